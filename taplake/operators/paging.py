@@ -8,8 +8,9 @@ feed of any length is spread over all tasks.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from taplake.functions.json_text import array_elements, array_length, is_json
+from taplake.functions.json_text import array_elements, array_length, is_json, parse_exact
 from taplake.functions.times import utc_hour
 from taplake.operators.joins import lookup
 from taplake.operators.versions import keep_last
@@ -131,14 +132,18 @@ def served_twice(responses: DataFrame) -> DataFrame:
     A listing that shifts while it is being paged repeats records, and these would inflate gold. Only ids
     are shuffled, never bodies.
     """
-    parsed_id = F.from_json("record", "id variant")["id"]
+    body, with_id = F.col("body"), StructType().add("id", VariantType())
+    # An array that holds anything but objects has to be taken apart element by element.
+    records = F.coalesce(
+        parse_exact(body, ArrayType(with_id)),
+        F.transform(array_elements(body), lambda element: F.from_json(element, with_id)),
+    )
+    ids = F.transform(records, lambda r: F.when(F.schema_of_variant(r["id"]) == "STRING", r["id"].cast("string")))
     served = (
         responses.where(is_ok(F.col("status")))
-        .select(*PAGE, F.posexplode(array_elements(F.col("body"))).alias("index", "record"))
-        .select(*PAGE, "index", F.explode(F.array(parsed_id)).alias("id"))
-        .where(F.schema_of_variant("id") == "STRING")
-        .withColumn("id", F.col("id").cast("string"))
+        .select(*PAGE, ids.alias("ids"))
         .distinct()
+        .select(*PAGE, F.explode(F.array_compact("ids")).alias("id"))
     )
     return (
         served.groupBy(*ATTEMPT, "id")

@@ -59,24 +59,31 @@ class RawJson:
         return F.array_size(self.objects(StructType()))
 
 
-def parse_records(raw: RawJson, schema: StructType = RECORD_SCHEMA, quoted_numbers: bool = True) -> DataFrame:
-    """One row per record, and one all-null row per malformed text with that text in ``_corrupt_record``.
+def parse_records(
+    raw: RawJson, schema: StructType = RECORD_SCHEMA, quoted_numbers: bool = True, keep_malformed: bool = True
+) -> DataFrame:
+    """One row per record, with its origin and the fields of ``schema``.
 
     A value of the wrong type never spoils its record: a string column takes its JSON text and any other
-    column takes null. With ``quoted_numbers``, a numeric column also takes a string such as "12.5".
+    column takes null. With ``quoted_numbers``, a numeric column also takes a string such as "12.5". With
+    ``keep_malformed``, a malformed text gives one all-null row with that text in ``_corrupt_record``.
     """
 
     def read_as(field: StructField) -> DataType:
-        return VariantType() if isinstance(field.dataType, NumericType) and not quoted_numbers else StringType()
+        is_strict_number = isinstance(field.dataType, NumericType) and not quoted_numbers
+        return VariantType() if is_strict_number else StringType()
 
     by_key = StructType([StructField(f.metadata.get(JSON_KEY, f.name), read_as(f)) for f in schema])
     # JSON keys may differ in case alone, which column names cannot, so fields are addressed by position.
     by_position = StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(by_key)])
-    records, record = F.col("_records"), F.col("_record")
+    parsed = raw.objects(by_key).cast(ArrayType(by_position))
+    record, records = F.col("_record"), F.col("_records")
     fields = [_convert(record[f"_{i}"], read_as(f), f.dataType).alias(f.name) for i, f in enumerate(schema)]
+    if not keep_malformed:
+        return raw.rows.select(*raw.origin, F.explode(parsed).alias("_record")).select(*raw.origin, *fields)
     # The text of a good file is dropped before the explode, or every record would carry a copy of it.
     return (
-        raw.rows.withColumn("_records", raw.objects(by_key).cast(ArrayType(by_position)))
+        raw.rows.withColumn("_records", parsed)
         .select(*raw.origin, records, F.when(records.isNull(), raw.text).alias(CORRUPT))
         .select(*raw.origin, CORRUPT, F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("_record"))
         .select(*raw.origin, *fields, CORRUPT)
@@ -93,11 +100,6 @@ def _convert(value: Column, read_as: DataType, target: DataType) -> Column:
     return value.try_cast(target)
 
 
-def well_formed(records: DataFrame) -> DataFrame:
-    """The rows of :func:`parse_records` that are real records."""
-    return records.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-
-
 def malformed_texts(raw: RawJson) -> DataFrame:
     """The origin of each malformed text, with the text in ``_corrupt_record``."""
     return raw.rows.where(raw.record_count().isNull()).select(*raw.origin, raw.text.alias(CORRUPT))

@@ -1,11 +1,12 @@
 """Checks that run before a job replaces anything."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from taplake.errors import EmptyInputError
 
 
 def require_rows(rows: DataFrame, layer: str) -> None:
     """Raise :class:`EmptyInputError` if there is no row. The scan stops at the first one it finds."""
-    if rows.isEmpty():
+    if rows.select(F.lit(1)).first() is None:
         raise EmptyInputError(f"The {layer} input holds no record")

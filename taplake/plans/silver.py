@@ -16,7 +16,7 @@ from taplake.operators.aliases import apply_aliases
 from taplake.operators.locations import with_place_keys
 from taplake.operators.quality import with_problems
 from taplake.operators.raw_schema import infer_record_schema
-from taplake.operators.records import RawJson, malformed_texts, parse_records, well_formed
+from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.guards import require_rows
 from taplake.sources.silver import write_silver
 from taplake.sources.storage import replace_table
@@ -87,7 +87,7 @@ def build_silver_with_quarantine(
     """Replace silver by bronze's records, and send malformed texts to a quarantine table so gold won't count them."""
     _require_records(bronze)
     report = SplitReport(
-        accepted=_write(well_formed(parse_records(bronze, schema)), table, as_of),
+        accepted=_write(parse_records(bronze, schema, keep_malformed=False), table, as_of),
         quarantined=replace_table(malformed_texts(bronze), quarantine_path).count(),
     )
     log.info("Quarantined %d malformed texts in %s", report.quarantined, quarantine_path)

@@ -13,6 +13,13 @@ from taplake.sources.storage import read_marker, write_marker
 # all cores instead of being coalesced into one task.
 SPREAD_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# On a local disk Hadoop would put a checksum file beside every data file, doubling the files of a table that
+# has too many already. No other file system is affected by these write options.
+NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 BUCKET = "bucket"
 
 
@@ -41,7 +48,7 @@ def write_partitioned(
             cluster_by_folder(rows, columns)
             .observe(written, F.count("*").alias("rows"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "DYNAMIC" if keep_other_folders else "STATIC")
+            .options(partitionOverwriteMode="DYNAMIC" if keep_other_folders else "STATIC", **NO_SIDE_FILES)
             .save(path, format=file_format, partitionBy=list(columns))
         )
     return written.get["rows"]

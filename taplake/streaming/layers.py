@@ -9,7 +9,7 @@ from taplake.catalog import COARSER_GRAINS, FINEST_GRAIN, RECORD_SCHEMA, TYPE_AN
 from taplake.functions.times import run_time
 from taplake.operators.counts import count_by
 from taplake.operators.locations import with_place_keys
-from taplake.operators.records import RawJson, malformed_texts, parse_records, well_formed
+from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.gold import derive_grain, publish_counts
 from taplake.plans.silver import SilverTable
 from taplake.sources.partitioned import cluster_by_folder
@@ -29,7 +29,7 @@ def ingest_silver(
     Both are Parquet sinks, whose commit log hides the files of an unfinished batch from Spark's readers.
     No state is kept, so no line is ever too late.
     """
-    records = table.clean(well_formed(parse_records(bronze, schema))).withColumn("processed_at", F.current_timestamp())
+    records = table.clean(parse_records(bronze, schema, keep_malformed=False)).withColumn("processed_at", F.current_timestamp())
     writers = {
         "silver": cluster_by_folder(records, table.partition_by)
         .writeStream.partitionBy(*table.partition_by)
