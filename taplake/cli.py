@@ -1,0 +1,259 @@
+"""The command line: ``taplake <job> ...``, or the same arguments after ``spark-submit taplake/cli.py``.
+
+Every job exits with 0 on success and with 1 on failure, so that a scheduler can chain, retry and alert.
+"""
+
+import logging
+import sys
+import uuid
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from taplake.catalog import GRAINS, LOCATION, RECORD_SCHEMA, TYPE_AND_LOCATION, record_schema
+from taplake.errors import LakeError
+from taplake.functions.places import PLACE_KEYS
+from taplake.functions.times import run_time
+from taplake.operators.quality import preview, reconcile
+from taplake.operators.records import RawJson, parse_records
+from taplake.plans.bronze import land_pull, request_with_retries
+from taplake.plans.gold import build_gold
+from taplake.plans.maintenance import compact_silver
+from taplake.plans.refresh import Lake, daily_steps, run_steps
+from taplake.plans.silver import SilverTable, build_silver, build_silver_with_quarantine
+from taplake.queries import all_queries
+from taplake.session import build_session
+from taplake.sources.bronze import holds_pulls, read_files, read_lines, read_pulls
+from taplake.sources.gold import read_all_gold, read_gold
+from taplake.sources.service import ServiceClient
+from taplake.sources.silver import read_silver
+from taplake.sources.storage import replace_table
+from taplake.streaming.layers import ingest_silver, maintain_gold
+from taplake.streaming.runner import await_all
+
+log = logging.getLogger("taplake")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status. A session that was already open is used and left open."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    callers_session = SparkSession.getActiveSession()
+    spark = callers_session or build_session(f"taplake-{options.job}")
+    try:
+        options.run(spark, options)
+    except LakeError as error:
+        log.error("The %s job stopped: %s", options.job, error)
+        return 1
+    except Exception:
+        log.exception("The %s job failed", options.job)
+        return 1
+    finally:
+        if callers_session is None:
+            spark.stop()
+    return 0
+
+
+def _pull(spark: SparkSession, options: Namespace) -> None:
+    """Pull the catalog service into bronze."""
+    report = land_pull(_responses(spark, options), Lake.under(options.lake).bronze, options.complete_only)
+    report.check(options.max_stale_share)
+
+
+def _silver(spark: SparkSession, options: Namespace) -> None:
+    """Replace silver by the cleaned records of bronze."""
+    bronze, table = _bronze(spark, options), _silver_table(spark, options)
+    if options.quarantine:
+        build_silver_with_quarantine(bronze, table, f"{options.lake}/quarantine")
+    else:
+        build_silver(bronze, table, options.schema)
+
+
+def _gold(spark: SparkSession, options: Namespace) -> None:
+    """Replace the three gold tables by counts of silver."""
+    lake = Lake.under(options.lake)
+    build_gold(spark, lake.silver.path, lake.gold, files=options.gold_files or None)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Run bronze, silver and gold in order."""
+    lake = replace(
+        Lake.under(options.lake),
+        silver=_silver_table(spark, options),
+        schema=options.schema,
+        gold_files=options.gold_files or None,
+    )
+    steps = daily_steps(spark, lambda: _responses(spark, options), lake, options.complete_only, options.max_stale_share)
+    run_steps(spark, steps, options.run_id, retry_delay_seconds=options.retry_delay)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep silver and gold current as raw JSON lands in bronze."""
+    lake, checkpoints = Lake.under(options.lake), f"{options.lake}/checkpoints"
+    if holds_pulls(spark, lake.bronze):
+        raise LakeError(f"A stream needs files that are only ever added, but every pull replaces {lake.bronze}")
+    bronze, table = _bronze(spark, options, as_stream=True), _silver_table(spark, options)
+    records = table.clean(parse_records(bronze, record_schema(*TYPE_AND_LOCATION), keep_malformed=False))
+    await_all(
+        ingest_silver(bronze, table, f"{options.lake}/quarantine", f"{checkpoints}/silver", every=options.every)
+        + maintain_gold(records, lake.gold, f"{checkpoints}/gold", options.gold_files or None, options.every)
+    )
+
+
+def _show(spark: SparkSession, options: Namespace) -> None:
+    """Print the schema and some uncut rows of one table, or a few rows of silver and of all gold."""
+    lake = Lake.under(options.lake)
+    if options.table is None:
+        rows = preview(read_silver(spark, lake.silver.path), read_all_gold(spark, lake.gold))
+    elif options.table == "bronze":
+        rows = parse_records(_bronze(spark, options))
+    elif options.table == "silver":
+        rows = read_silver(spark, lake.silver.path)
+    else:
+        rows = read_gold(spark, lake.gold, options.table)
+    _print(rows, options.rows)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Check that bronze, silver and each gold table account for the same records."""
+    lake = Lake.under(options.lake)
+    layers = reconcile(_bronze(spark, options), read_silver(spark, lake.silver.path), read_all_gold(spark, lake.gold))
+    figures = layers.collect()
+    for row in figures:
+        log.info("%s: %d rows for %d records", row.layer, row.row_count, row.record_total)
+    if unbalanced := [row.layer for row in figures if not row.is_balanced]:
+        raise LakeError(f"These layers disagree with bronze: {', '.join(unbalanced)}")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Copy silver into one folder per country and state, with few and bounded files."""
+    compact_silver(spark, Lake.under(options.lake).silver.path, options.target, max_file_rows=options.max_file_rows)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    result = all_queries()[options.name](spark, options.data_dir)
+    if options.output:
+        replace_table(result, options.output)
+    else:
+        _print(result, options.rows)
+
+
+def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.replay:
+        return spark.read.parquet(options.replay)
+    if options.feeds:
+        feeds = spark.read.parquet(options.feeds)
+    else:
+        feeds = spark.createDataFrame(enumerate(options.url, 1), "feed_id long, url string")
+    today = run_time().date()
+    log_path = f"{options.lake}/responses/{today}-{uuid.uuid4().hex}"
+    client = ServiceClient(lanes=options.lanes)
+    return request_with_retries(client, feeds, today, log_path, options.complete_only, options.retry_delay)
+
+
+def _bronze(spark: SparkSession, options: Namespace, as_stream: bool = False) -> RawJson:
+    path = Lake.under(options.lake).bronze
+    if holds_pulls(spark, path):
+        return RawJson.lines(read_pulls(spark, path))
+    if options.json_lines:
+        return RawJson.lines(read_lines(spark, path, as_stream))
+    return RawJson.files(read_files(spark, path, as_stream))
+
+
+def _silver_table(spark: SparkSession, options: Namespace) -> SilverTable:
+    aliases = spark.read.parquet(options.aliases) if options.aliases else None
+    folders = LOCATION[: LOCATION.index(options.folders_by) + 1]
+    return SilverTable(Lake.under(options.lake).silver.path, PLACE_KEYS[options.place_keys], aliases, folders)
+
+
+def _print(rows: DataFrame, limit: int) -> None:
+    rows.printSchema()
+    rows.show(limit, truncate=False)
+
+
+def _add_lake(job: ArgumentParser) -> None:
+    job.add_argument("lake", help="the folder that holds bronze, silver and gold")
+
+
+def _add_service(job: ArgumentParser) -> None:
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", action="append", help="a paged feed; repeat for more, numbered from 1")
+    source.add_argument("--feeds", help="a Parquet table of feeds, with feed_id and url")
+    source.add_argument("--replay", help="a Parquet log of responses to use instead of a live service")
+    job.add_argument("--lanes", type=int, default=4, help="parallel requests per feed (default: %(default)s)")
+    job.add_argument("--complete-only", action="store_true", help="never land a pull that is empty or cut short")
+    job.add_argument("--max-stale-share", type=float, help="share of feeds that may fail (default: %(default)s)")
+    job.add_argument("--retry-delay", type=float, default=60, help="seconds before a retry (default: %(default)s)")
+
+
+def _add_bronze_format(job: ArgumentParser) -> None:
+    job.add_argument("--json-lines", action="store_true", help="bronze files hold one record per line")
+
+
+def _add_silver_layout(job: ArgumentParser) -> None:
+    job.add_argument("--place-keys", choices=PLACE_KEYS, default="ascii", help="how place names are normalized")
+    job.add_argument("--aliases", help="a Parquet table of abbreviations and renames to expand")
+    job.add_argument("--folders-by", choices=LOCATION, default="city", help="silver's finest folder level")
+
+
+def _add_schema(job: ArgumentParser) -> None:
+    help_text = "keep only the catalog's known fields, which saves the pass that infers the schema"
+    job.add_argument("--known-fields", dest="schema", action="store_const", const=RECORD_SCHEMA, help=help_text)
+
+
+def _add_gold_layout(job: ArgumentParser) -> None:
+    job.add_argument("--gold-files", type=int, default=1, help="files per gold table; 0 picks them by size")
+
+
+def _add_rows(job: ArgumentParser) -> None:
+    job.add_argument("--rows", type=int, default=35, help="the most rows to print (default: %(default)s)")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="taplake", description="A bronze, silver and gold lake for a brewery catalog.")
+    jobs = parser.add_subparsers(dest="job", required=True)
+
+    def add_job(name: str, run, *option_groups) -> ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(job)
+        return job
+
+    job = add_job("refresh", _refresh, _add_lake, _add_service, _add_silver_layout, _add_schema, _add_gold_layout)
+    job.add_argument("--run-id", help="a name for the run; started again under it, the run skips what it finished")
+    # A feed that failed keeps its previous pull, which is no reason to hold back the counts of all others.
+    job.set_defaults(max_stale_share=1.0)
+
+    add_job("pull", _pull, _add_lake, _add_service).set_defaults(max_stale_share=0.0)
+
+    job = add_job("silver", _silver, _add_lake, _add_bronze_format, _add_silver_layout, _add_schema)
+    job.add_argument("--quarantine", action="store_true", help="set malformed JSON aside, and keep known fields only")
+
+    add_job("gold", _gold, _add_lake, _add_gold_layout)
+
+    job = add_job("stream", _stream, _add_lake, _add_bronze_format, _add_silver_layout, _add_gold_layout)
+    job.add_argument("--every", help="keep running with a batch this often, such as '5 minutes'")
+
+    job = add_job("show", _show, _add_lake, _add_bronze_format, _add_rows)
+    job.add_argument("table", nargs="?", choices=["bronze", "silver", *GRAINS], help="a layer, or a grain of gold")
+
+    add_job("reconcile", _reconcile, _add_lake, _add_bronze_format)
+
+    job = add_job("compact", _compact, _add_lake)
+    job.add_argument("target", help="the folder of the new table")
+    job.add_argument("--max-file-rows", type=int, default=50_000, help="the most rows in a file (default: %(default)s)")
+
+    job = add_job("query", _query, _add_rows)
+    job.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    job.add_argument("data_dir", help="the folder of the input tables")
+    job.add_argument("--output", help="write the result here as Parquet instead of printing it")
+    return parser
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -4,6 +4,8 @@ Spark's JSON functions stop after the first value and accept a few things that a
 records glued together would pass for one. These expressions accept a text only if all of it is one value.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
@@ -22,6 +24,9 @@ _STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
 
 STRING_TAG = "s"
 
+# The keys of the frame in which a text is parsed. They are random, so that no text can close the frame itself.
+_ITEMS, _END = (uuid.uuid4().hex[:12] for _ in range(2))
+
 
 def first_token(text: Column) -> Column:
     """The first character that is not white space; empty for blank text."""
@@ -34,13 +39,13 @@ def parse_exact(text: Column, data_type: DataType) -> Column:
     The text is parsed inside a frame. Anything after its first value either breaks the frame or shows
     up as a further item.
     """
-    frame = StructType().add("items", ArrayType(data_type)).add("end", BooleanType()).add("error", StringType())
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',null],"end":true}'))
+    frame = StructType().add(_ITEMS, ArrayType(data_type)).add(_END, BooleanType()).add("error", StringType())
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',null],"{_END}":true}}'))
 
     def unframe(parsed: Column) -> Column:
-        items = parsed["items"]
+        items = parsed[_ITEMS]
         alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(parsed["error"].isNull() & parsed["end"] & alone, F.get(items, 0))
+        return F.when(parsed["error"].isNull() & parsed[_END] & alone, F.get(items, 0))
 
     return let(F.from_json(framed, frame, _STRICT), unframe)
 
@@ -82,7 +87,10 @@ def tagged_type(value: Column) -> Column:
 
 
 def array_elements(text: Column) -> Column:
-    """The one-line JSON text of each element of an array; null unless the text is exactly one array."""
+    """The one-line JSON text of each element of an array; null unless the text is exactly one array.
+
+    Integers keep all their digits. Other numbers pass through a double, and beyond its range become "Infinity".
+    """
     texts = ArrayType(StringType())
 
     def as_json(element: Column, tagged: Column) -> Column:

@@ -41,7 +41,8 @@ def normalize_text(text: Column, separators: str = ASCII_SEPARATORS) -> Column:
 
 def fold_accents(text: Column) -> Column:
     """Drop accents from Latin letters, composed or combining. Letters such as 'ß' and 'ø' stay."""
-    return F.translate(text, ACCENTED_LETTERS + COMBINING_MARKS, BASE_LETTERS)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, ACCENTED_LETTERS + COMBINING_MARKS, BASE_LETTERS))
 
 
 def place_key(name: Column) -> Column:

@@ -63,7 +63,9 @@ def _rough_centers(points: DataFrame, count: int, seed: int) -> list[Center]:
     # KMeans ignores weights when it picks its seeds, so a crowded cell enters as several lighter points.
     shares = F.ceil(F.col("rows") * _SUMMARY_POINTS / points.agg(F.count("*")).scalar())
     summary = cells.withColumn("shares", shares).select(
-        array_to_vector(F.col("mean")).alias("features"), (F.col("rows") / F.col("shares")).alias("weight"), F.explode(F.sequence(F.lit(1), "shares"))
+        array_to_vector(F.col("mean")).alias("features"),
+        (F.col("rows") / F.col("shares")).alias("weight"),
+        F.explode(F.sequence(F.lit(1), "shares")),
     )
     model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=10, tol=_CELL_DEGREES).fit(summary)
     return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]

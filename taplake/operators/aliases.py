@@ -48,7 +48,8 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame, key: PlaceKey = place_key
     active = active_aliases(aliases, key)
     rows = rows.withColumn("changed_count", F.lit(0))
     for field in LOCATION:
-        table = active.where(F.col("location_field") == field).select(F.col("place_name").alias(field), "canonical_name")
+        in_field = active.where(F.col("location_field") == field)
+        table = in_field.select(F.col("place_name").alias(field), "canonical_name")
         replaced = F.coalesce("canonical_name", field)
         changed_count = F.col("changed_count") + (~replaced.eqNullSafe(F.col(field))).cast("int")
         rows = lookup(rows, table, [field])

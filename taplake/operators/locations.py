@@ -62,7 +62,7 @@ def suggest_city_spellings(records: DataFrame) -> DataFrame:
     before, after = F.shiftright(edit, 1), F.shiftright(edit + 1, 1)
     pattern = F.concat(F.left(city, before), F.lit("*"), F.substr(city, after + 1))
     patterns = cities.withColumn("edit", F.explode(F.sequence(F.lit(0), 2 * F.length(city)))).withColumn(
-        "pattern", F.when(F.length(city) > _DIGEST_LENGTH, F.sha2(pattern, 256)).otherwise(pattern)
+        "pattern", F.when(F.length(pattern) > _DIGEST_LENGTH, F.sha2(pattern, 256)).otherwise(pattern)
     )
     commonest_first = F.struct((-F.col("row_count")).alias("minus_count"), city)
     return (

@@ -86,8 +86,7 @@ def reconcile(bronze: RawJson, silver: DataFrame, gold: Mapping[str, DataFrame])
     """
 
     def figures(rows: DataFrame, row_count: Column, record_total: Column) -> DataFrame:
-        zero = F.lit(0)
-        return rows.agg(F.coalesce(row_count, zero).alias("row_count"), F.coalesce(record_total, zero).alias("record_total"))
+        return rows.agg(row_count.alias("row_count"), record_total.alias("record_total")).fillna(0)
 
     per_text = bronze.rows.select(F.coalesce(bronze.record_count(), F.lit(1)).alias("records"))
     layers = {

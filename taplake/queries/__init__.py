@@ -4,3 +4,28 @@ Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Quer
 write them to a new folder under ``spark.checkpoint.dir`` and return them read back. Where DuckDB can
 state a result, a ``*_SQL`` constant beside the query does so, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -39,8 +39,8 @@ def _active_aliases_sql(place_key=key) -> str:
 def _expanded_sql(place_key=key) -> str:
     return f"""(
     WITH active AS {_active_aliases_sql(place_key)}
-    SELECT record_id, brewery_type, coalesce(n.canonical, b.country) AS country, coalesce(s.canonical, b.state) AS state,
-           coalesce(c.canonical, b.city) AS city,
+    SELECT record_id, brewery_type, coalesce(n.canonical, b.country) AS country,
+           coalesce(s.canonical, b.state) AS state, coalesce(c.canonical, b.city) AS city,
            (n.raw IS DISTINCT FROM n.canonical)::INT + (s.raw IS DISTINCT FROM s.canonical)::INT
                + (c.raw IS DISTINCT FROM c.canonical)::INT AS changed_count
     FROM {cleaned("breweries", place_key)} AS b

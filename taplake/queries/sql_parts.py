@@ -90,12 +90,15 @@ ATTEMPTS = f"""(
         SELECT feed_id, pull_date, attempt, page + 1, collected + len(records)
         FROM walk JOIN logged USING (feed_id, pull_date, attempt, page) WHERE has_records
     ),
-    stops AS (SELECT feed_id, pull_date, attempt, max(page) AS page, max(collected) AS collected FROM walk GROUP BY ALL),
+    stops AS (
+        SELECT feed_id, pull_date, attempt, max(page) AS page, max(collected) AS collected FROM walk GROUP BY ALL
+    ),
     ends AS (SELECT feed_id, pull_date, attempt, max(page) FILTER (has_records) AS last_page FROM logged GROUP BY ALL)
     SELECT feed_id, pull_date, attempt, page AS stop_page, status AS stop_status, collected, last_page,
            CASE WHEN is_json IS NULL OR (status = 200 AND len(records) = 0) THEN 'complete'
                 WHEN is_json THEN 'truncated' ELSE 'failed' END AS outcome
-    FROM stops LEFT JOIN logged USING (feed_id, pull_date, attempt, page) JOIN ends USING (feed_id, pull_date, attempt)
+    FROM stops LEFT JOIN logged USING (feed_id, pull_date, attempt, page)
+    JOIN ends USING (feed_id, pull_date, attempt)
 )"""
 
 # One row per record of each feed's first saving attempt of the latest day that has one.

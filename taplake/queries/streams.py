@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taplake.catalog import FINEST_GRAIN, LOCATION, TYPE, TYPE_AND_LOCATION
+from taplake.catalog import FINEST_GRAIN, LOCATION, TYPE, TYPE_AND_LOCATION, record_schema
 from taplake.operators.counts import stack
-from taplake.operators.records import RawJson
+from taplake.operators.locations import with_place_keys
+from taplake.operators.records import RawJson, parse_records
 from taplake.operators.versions import FETCH_ORDER
 from taplake.plans.silver import SilverTable
 from taplake.queries.sql_parts import FILE_RECORDS, LINE_RECORDS, PAGES, PLACE, PULLS, three_grains, with_fields
@@ -35,7 +36,8 @@ def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three gold tables current from the stream of raw files, and return them stacked."""
     folder = scratch_folder(spark, "stream")
     files = RawJson.files(stream_table(spark, data_dir, "bronze_files"))
-    await_all(maintain_gold(files, f"{folder}/gold", f"{folder}/checkpoint"))
+    records = with_place_keys(parse_records(files, record_schema(*TYPE_AND_LOCATION)))
+    await_all(maintain_gold(records, f"{folder}/gold", f"{folder}/checkpoint"))
     return stack(read_all_gold(spark, f"{folder}/gold"), "grain").drop("created_at")
 
 
@@ -47,7 +49,7 @@ def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     pulls = stream_table(spark, data_dir, "brewery_pulls")
     await_all(maintain_catalog(pulls, f"{folder}/catalog", f"{folder}/checkpoint"))
-    catalog = read_catalog(spark, f"{folder}/catalog", pulls)
+    catalog = read_catalog(spark, f"{folder}/catalog")
     return catalog.select("id", "fetch_id", "fetched_at", "first_fetched_at", "name", *TYPE_AND_LOCATION)
 
 

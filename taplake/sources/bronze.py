@@ -13,29 +13,31 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.sources.partitioned import BUCKET, Buckets, write_partitioned
-from taplake.sources.storage import qualified, require_folder
+from taplake.sources.partitioned import write_partitioned
+from taplake.sources.storage import exists, fixed_setting, qualified, require_folder
 
 PULL_ORIGIN = "feed_id long, pull_date date, attempt int, page int, record_no int"
 FEED_BUCKETS = 32
 
+_BUCKETS_MARKER = "_BUCKETS"
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """One row per file of a folder: ``source_file`` and ``content``. Files that can't be opened are skipped."""
-    return _read_text(spark, path, "content", whole_files=True)
+    return _read_text(spark, path, "content", as_stream, whole_files=True)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """One row per line of a folder of JSON Lines: ``source_file`` and ``payload``."""
-    return _read_text(spark, path, "payload", whole_files=False)
+    return _read_text(spark, path, "payload", as_stream, whole_files=False)
 
 
-def _read_text(spark: SparkSession, path: str, column: str, whole_files: bool) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, column: str, as_stream: bool, whole_files: bool) -> DataFrame:
     require_folder(spark, path, "bronze")
-    texts = spark.read.options(**_SKIP_UNREADABLE).text(path, wholetext=whole_files, recursiveFileLookup=True)
+    reader = spark.readStream if as_stream else spark.read
+    texts = reader.options(**_SKIP_UNREADABLE).text(path, wholetext=whole_files, recursiveFileLookup=True)
     return texts.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias(column))
 
 
@@ -95,19 +97,28 @@ def read_landed(spark: SparkSession, path: str, origin_schema: str) -> DataFrame
 def write_pulls(pulls: DataFrame, records: DataFrame, path: str, buckets: int = FEED_BUCKETS) -> None:
     """Replace the records of the feeds in ``pulls`` and keep those of all other feeds.
 
-    Every pull also gets a line without a record, so that an empty pull replaces its predecessor too. The
-    old folders stay in place until the new ones are fully written.
+    Feeds are hashed into a fixed number of folders, and only the folders of the pulled feeds are rewritten.
+    The old ones stay in place until the new ones are fully written. Every pull also gets a line without a
+    record, so that an empty pull replaces its predecessor too.
     """
     spark = pulls.sparkSession
-    table = Buckets.open(spark, path, "feed_id", buckets)
+    buckets = fixed_setting(spark, f"{path}/{_BUCKETS_MARKER}", buckets)
+    bucket = F.pmod(F.xxhash64(F.col("feed_id").cast("long")), F.lit(buckets)).cast("int").alias("bucket")
     landed = records.unionByName(pulls.select("feed_id", "pull_date", "attempt"), allowMissingColumns=True)
-    lines = landed.select(_landed_line(landed), table.number())
+    lines = landed.select(_landed_line(landed), bucket)
 
     stored = spark.read.text(path)
-    if BUCKET in stored.columns:
-        neighbors = stored.where(table.holding(pulls)).withColumn("feed_id", _landed_origin(PULL_ORIGIN)["feed_id"])
+    if "bucket" in stored.columns:
+        touched = [row.bucket for row in pulls.select(bucket).distinct().collect()]
+        neighbors = stored.where(F.col("bucket").isin(touched))
+        neighbors = neighbors.withColumn("feed_id", _landed_origin(PULL_ORIGIN)["feed_id"])
         lines = lines.unionByName(neighbors.join(pulls, "feed_id", "left_anti").drop("feed_id"))
-    write_partitioned(lines, path, [BUCKET], keep_other_folders=True, file_format="text")
+    write_partitioned(lines, path, ["bucket"], keep_other_folders=True, file_format="text")
+
+
+def holds_pulls(spark: SparkSession, path: str) -> bool:
+    """Whether the folder was written by :func:`write_pulls`, and not filled with raw files by someone else."""
+    return exists(spark, f"{path}/{_BUCKETS_MARKER}")
 
 
 def read_pulls(spark: SparkSession, path: str) -> DataFrame:

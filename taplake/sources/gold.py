@@ -31,7 +31,8 @@ def read_gold(spark: SparkSession, gold_path: str, grain: str) -> DataFrame:
     """One gold table; ``grain`` is 'location', 'type' or 'type_location'."""
     path = gold_table_path(gold_path, grain)
     require_folder(spark, path, "gold")
-    return spark.read.parquet(path)
+    keys = ", ".join(f"{key} string" for key in GRAINS[grain])
+    return spark.read.schema(f"{keys}, {COUNT} long, created_at timestamp").parquet(path)
 
 
 def read_all_gold(spark: SparkSession, gold_path: str) -> dict[str, DataFrame]:

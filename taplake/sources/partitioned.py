@@ -1,13 +1,11 @@
-"""Writing tables that are split into folders, by column values or by hash buckets of a key."""
+"""Writing tables that are split into one folder per value of some columns."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from taplake.session import session_settings
-from taplake.sources.storage import read_marker, write_marker
 
 # A partitioned write pays for each folder as well as for each byte, so even little data is spread over
 # all cores instead of being coalesced into one task.
@@ -20,15 +18,24 @@ NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-BUCKET = "bucket"
+# The limit of local disks and of HDFS.
+_MAX_FOLDER_NAME_BYTES = 255
 
 
 def cluster_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that a small folder gets one file.
 
-    Unlike ``repartition``, a rebalance lets Spark cut an oversized folder into many tasks.
+    Unlike ``repartition``, a rebalance lets Spark cut an oversized folder into many tasks. A value that can't
+    name a folder fails the job here, before the shuffle, while the old table is still whole.
     """
-    return rows.hint("rebalance", *columns)
+    texts = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
+    return rows.withColumns({name: _fit_for_folder(name) for name in texts}).hint("rebalance", *columns)
+
+
+def _fit_for_folder(name: str) -> Column:
+    value = F.col(name)
+    refusal = F.raise_error(F.concat(F.lit(f"This {name} is too long for a folder name: "), value))
+    return F.when(F.octet_length(value) > _MAX_FOLDER_NAME_BYTES - len(f"{name}="), refusal).otherwise(value)
 
 
 def write_partitioned(
@@ -52,32 +59,3 @@ def write_partitioned(
             .save(path, format=file_format, partitionBy=list(columns))
         )
     return written.get["rows"]
-
-
-@dataclass(frozen=True)
-class Buckets:
-    """A table split by the hash of a key, so that replacing some keys rewrites only their folders.
-
-    The number of folders stays fixed however many keys there are, and a key never changes its folder.
-    """
-
-    path: str
-    key: str
-    count: int
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, key: str, count: int) -> "Buckets":
-        """Open or create the table. An existing one keeps the count it was created with."""
-        marker = f"{path}/_BUCKETS"
-        stored_count = read_marker(spark, marker)
-        if not stored_count:
-            write_marker(spark, marker, str(count))
-        return cls(path, key, int(stored_count or count))
-
-    def number(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int").alias(BUCKET)
-
-    def holding(self, rows: DataFrame) -> Column:
-        """A filter that prunes the stored table to the folders of the keys in ``rows``."""
-        numbers = rows.select(self.number()).distinct().collect()
-        return F.col(BUCKET).isin([row[BUCKET] for row in numbers])

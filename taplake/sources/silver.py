@@ -1,5 +1,6 @@
 """The silver table: Parquet with one folder per location."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,7 +12,11 @@ from taplake.catalog import LOCATION
 from taplake.errors import EmptyInputError
 from taplake.session import session_settings
 from taplake.sources.partitioned import write_partitioned
-from taplake.sources.storage import require_folder
+from taplake.sources.storage import exists, require_folder
+
+# What Spark names the folder of a null value, and the folder in which a stream logs its finished files.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_LOG = "_spark_metadata"
 
 
 def write_silver(
@@ -28,30 +33,37 @@ def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False) -
     silver leave it off, since they would make the loss permanent.
     """
     require_folder(spark, path, "silver")
-    # The schema comes from one file's footer. Only if that file is damaged are all footers read.
-    for all_footers in (False, True):
-        silver = _scan(spark, path, skip_unreadable, all_footers)
-        if silver is not None:
-            untyped = [field.name for field in silver.schema if isinstance(field.dataType, NullType)]
-            return silver.withColumns({name: F.col(name).cast("string") for name in untyped})
-    raise EmptyInputError(f"The silver folder holds no readable file: {path}")
+    return _read(spark, path, ignoreCorruptFiles=skip_unreadable)
 
 
-def _scan(spark: SparkSession, path: str, skip_unreadable: bool, all_footers: bool) -> DataFrame | None:
+def read_state(spark: SparkSession, path: str, country: str | None, state: str | None) -> DataFrame:
+    """The rows of one state, given by its normalized names. No other state's files are scanned.
+
+    If the state has a folder, no other folder is even listed. A table that a stream writes is listed from
+    the stream's log instead, because its folders may hold files of an unfinished batch.
+    """
+    names = [_NULL_FOLDER if name is None else name for name in (country, state)]
+    folder = "{}/country={}/state={}".format(path, *names)
+    has_folder = all(re.fullmatch(r"\w+", name) for name in names) and exists(spark, folder)
+    if has_folder and not exists(spark, f"{path}/{_STREAM_LOG}"):
+        return _read(spark, folder, basePath=path)
+    return read_silver(spark, path).where(F.col("country").eqNullSafe(country) & F.col("state").eqNullSafe(state))
+
+
+def _read(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
     discovery = {
         "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    try:
-        with session_settings(spark, discovery):
-            return spark.read.options(ignoreCorruptFiles=skip_unreadable, mergeSchema=all_footers).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
-
-
-def read_state(spark: SparkSession, path: str, country: str | None, state: str | None) -> DataFrame:
-    """The rows of one state, given by its normalized names. Only that state's files are scanned."""
-    in_state = F.col("country").eqNullSafe(country) & F.col("state").eqNullSafe(state)
-    return read_silver(spark, path).where(in_state)
+    # The schema comes from one file's footer. Only if that file is damaged are all footers read.
+    for all_footers in (False, True):
+        try:
+            with session_settings(spark, discovery):
+                silver = spark.read.options(mergeSchema=all_footers, **options).parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            untyped = [field.name for field in silver.schema if isinstance(field.dataType, NullType)]
+            return silver.withColumns({name: F.col(name).cast("string") for name in untyped})
+    raise EmptyInputError(f"The silver folder holds no readable file: {folder}")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.errors import LakeError, MissingInputError
@@ -50,17 +51,29 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text stored by :func:`write_marker`, or None if there is no such file."""
+    """The text stored by :func:`write_marker`, or None if there is no such file or a crash has torn it."""
     fs, hadoop_path = _locate(spark, path)
     if not fs.exists(hadoop_path):
         return None
     stream = fs.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            return None
+        raise
     finally:
         stream.close()
 
 
+def fixed_setting(spark: SparkSession, path: str, value: int) -> int:
+    """A number that a table has to keep for life: the one in its marker file, or ``value`` if the table is new."""
+    stored = read_marker(spark, path)
+    if not stored:
+        write_marker(spark, path, str(value))
+    return int(stored or value)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

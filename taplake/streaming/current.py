@@ -1,22 +1,55 @@
-"""The newest record of every brewery, and live counts of these, from a stream of pulled records."""
+"""The newest record of every brewery, and live counts of these, from a stream of pulled records.
 
-from collections.abc import Callable
+The ids of even a small batch are scattered over every file of a large table, so rewriting the files that
+they touch would rewrite everything. Instead a batch stores only its own ids, and every so many batches
+these upserts are merged into a new snapshot. A batch never writes to a folder that it reads from an earlier
+one, so it can be repeated after a stop at any point.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taplake.catalog import COUNT, FINEST_GRAIN, TYPE_AND_LOCATION
-from taplake.operators.counts import sum_by
+from taplake.errors import MissingInputError
+from taplake.operators.counts import count_by, sum_by
 from taplake.operators.locations import with_place_keys
 from taplake.operators.versions import FETCH_ORDER, identified, keep_last
 from taplake.plans.gold import publish_counts
-from taplake.sources.gold import read_gold
-from taplake.sources.partitioned import BUCKET, Buckets, write_partitioned
-from taplake.sources.storage import read_marker, replace_table, require_folder, write_marker
+from taplake.sources.storage import fixed_setting, read_marker, replace_table, write_marker
 from taplake.streaming.runner import start
 
-ID_BUCKETS = 32
+SNAPSHOT_EVERY = 20
+
+
+@dataclass(frozen=True)
+class _Folders:
+    """The folders of a catalog. They are reused in turn, but not until a whole snapshot period has passed."""
+
+    path: str
+    snapshot_every: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> "_Folders":
+        return cls(path, fixed_setting(spark, f"{path}/_SNAPSHOT_EVERY", snapshot_every))
+
+    def upserts(self, batch_id: int) -> str:
+        return f"{self.path}/upserts-{batch_id % (2 * self.snapshot_every)}"
+
+    def snapshot(self, batch_id: int) -> str:
+        """The last snapshot up to a batch. The first batch's upserts serve as the first."""
+        number = batch_id // self.snapshot_every
+        return f"{self.path}/snapshot-{number % 2}" if number else self.upserts(0)
+
+    def counts(self, batch_id: int) -> str:
+        return f"{self.path}/counts-{batch_id % 2}"
+
+    def as_of(self, batch_id: int) -> list[str]:
+        """The last snapshot up to a batch, and the upserts since."""
+        since = range(batch_id - batch_id % self.snapshot_every + 1, batch_id + 1)
+        return [self.snapshot(batch_id), *map(self.upserts, since)]
 
 
 def maintain_catalog(
@@ -24,71 +57,74 @@ def maintain_catalog(
     catalog_path: str,
     checkpoint: str,
     gold_path: str | None = None,
-    buckets: int = ID_BUCKETS,
+    snapshot_every: int = SNAPSHOT_EVERY,
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Upsert a stream of pulled records into a table with one row per id: its newest, whenever that arrives.
 
-    With ``gold_path``, the counts of these breweries by type and location are kept there too, by moving
-    each changed brewery from its old group to its new one.
-
-    A batch rewrites only the hash buckets of its ids. Everything it will write is staged in the checkpoint
-    folder first, so a batch that stops halfway is finished from there and never merged into its own output.
+    With ``gold_path``, which has to be given from the first run on, the counts of these breweries by type
+    and location are kept there too, by moving each changed brewery from its old group to its new one.
     """
-    table = Buckets.open(pulls.sparkSession, catalog_path, "id", buckets)
+    folders = _Folders.open(pulls.sparkSession, catalog_path, snapshot_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = _stage(spark, f"{checkpoint}/staged-catalog", batch_id, lambda: _merge(batch, table))
+        arrived = _newest(batch.withColumn("first_fetched_at", F.col("fetched_at")))
+        upserts = replace_table(with_place_keys(arrived), folders.upserts(batch_id))
         if gold_path is not None:
-            counts = _stage(spark, f"{checkpoint}/staged-counts", batch_id, lambda: _recount(merged, gold_path, batch_id))
+            counts = replace_table(_recount(upserts, folders, batch_id), folders.counts(batch_id))
             publish_counts(counts, gold_path, FINEST_GRAIN)
-        write_partitioned(merged.drop("_counted_in"), table.path, [BUCKET], keep_other_folders=True)
+        if batch_id > 0 and batch_id % folders.snapshot_every == 0:
+            merged = _merge(spark, *folders.as_of(batch_id - 1), folders.upserts(batch_id))
+            replace_table(merged.hint("rebalance"), folders.snapshot(batch_id))
+        write_marker(spark, f"{catalog_path}/_BATCH", str(batch_id))
 
     records = identified(pulls)
-    return [start(records, records.writeStream.foreachBatch(upsert), f"{checkpoint}/stream", every)]
-
-
-def read_catalog(spark: SparkSession, catalog_path: str, pulls: DataFrame) -> DataFrame:
-    """The table that :func:`maintain_catalog` keeps: the columns of ``pulls`` and ``first_fetched_at``."""
-    require_folder(spark, catalog_path, "catalog")
-    return _read_buckets(spark, catalog_path, pulls).drop(BUCKET)
-
-
-def _read_buckets(spark: SparkSession, path: str, pulls: DataFrame) -> DataFrame:
-    return spark.read.schema(f"{pulls.schema.toDDL()}, first_fetched_at timestamp, {BUCKET} int").parquet(path)
-
-
-def _stage(spark: SparkSession, folder: str, batch_id: int, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The rows staged for this batch, computed unless an earlier try of the batch got that far."""
-    marker = f"{folder}/_BATCH"
-    if read_marker(spark, marker) == f"{batch_id}\n":
-        return spark.read.parquet(folder)
-    staged = replace_table(compute(), folder)
-    write_marker(spark, marker, f"{batch_id}\n")
-    return staged
-
-
-def _merge(batch: DataFrame, table: Buckets) -> DataFrame:
-    """The new content of the batch's buckets, with the group that each id was ``_counted_in`` until now."""
-    stored = _read_buckets(batch.sparkSession, table.path, batch).where(table.holding(batch))
-    arrived = with_place_keys(batch).select("*", F.col("fetched_at").alias("first_fetched_at"), table.number())
-    return keep_last(
-        stored.withColumn("_counted_in", F.struct(*TYPE_AND_LOCATION)).unionByName(arrived, allowMissingColumns=True),
-        ["id"],
-        FETCH_ORDER,
-        first_fetched_at=F.min("first_fetched_at"),
-        _counted_in=F.max("_counted_in"),
+    return [start(records, records.writeStream.foreachBatch(upsert), checkpoint, every)]
+
+
+def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
+    """The table that :func:`maintain_catalog` keeps: each id's newest record and its ``first_fetched_at``."""
+    last_batch = read_marker(spark, f"{catalog_path}/_BATCH")
+    if not last_batch:
+        raise MissingInputError(f"The catalog folder holds no finished batch: {catalog_path}")
+    return _merge(spark, *_Folders.open(spark, catalog_path).as_of(int(last_batch)))
+
+
+def _newest(records: DataFrame) -> DataFrame:
+    return keep_last(records, ["id"], FETCH_ORDER, first_fetched_at=F.min("first_fetched_at"))
+
+
+def _merge(spark: SparkSession, snapshot_path: str, *upsert_paths: str) -> DataFrame:
+    """One row per id. While the upserts are small, the snapshot's other rows pass through without a shuffle."""
+    snapshot = spark.read.parquet(snapshot_path)
+    if not upsert_paths:
+        return snapshot
+    upserts = spark.read.schema(snapshot.schema).parquet(*upsert_paths)
+    ids = upserts.select("id")
+    contested = snapshot.join(ids, "id", "left_semi").unionByName(upserts)
+    return snapshot.join(ids, "id", "left_anti").unionByName(_newest(contested))
+
+
+def _recount(upserts: DataFrame, folders: _Folders, batch_id: int) -> DataFrame:
+    """The counts before the batch, less one for each brewery that left a group and plus one for each that joined."""
+    if batch_id == 0:
+        return count_by(upserts, TYPE_AND_LOCATION)
+
+    spark = upserts.sparkSession
+    stored = spark.read.schema(upserts.schema).parquet(*folders.as_of(batch_id - 1))
+    known = stored.join(upserts.select("id"), "id", "left_semi").withColumn("_is_known", F.lit(True))
+    group, version = F.struct(*TYPE_AND_LOCATION), F.struct(*FETCH_ORDER)
+    moved = (
+        known.unionByName(upserts, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max_by(group, F.when(F.col("_is_known"), version)).alias("old"), F.max_by(group, version).alias("new"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
     )
-
-
-def _recount(merged: DataFrame, gold_path: str, batch_id: int) -> DataFrame:
-    """The stored counts, less one for each brewery that left a group and plus one for each that joined."""
-    old, new = F.col("_counted_in"), F.struct(*TYPE_AND_LOCATION)
-    moved = merged.where(~new.eqNullSafe(old))
-    changes = moved.select(*TYPE_AND_LOCATION, F.lit(1).alias(COUNT)).unionByName(
-        moved.where(old.isNotNull()).select("_counted_in.*", F.lit(-1).alias(COUNT))
+    changes = (
+        moved.select(F.posexplode(F.array("old", "new")).alias("is_new", "group"))
+        .where(F.col("group").isNotNull())
+        .select("group.*", F.when(F.col("is_new") == 1, 1).otherwise(-1).alias(COUNT))
     )
-    if batch_id > 0:
-        changes = changes.unionByName(read_gold(merged.sparkSession, gold_path, FINEST_GRAIN).drop("created_at"))
-    return sum_by(changes, TYPE_AND_LOCATION).where(F.col(COUNT) > 0)
+    before = spark.read.parquet(folders.counts(batch_id - 1))
+    return sum_by(before.unionByName(changes), TYPE_AND_LOCATION).where(F.col(COUNT) > 0)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from taplake.catalog import COARSER_GRAINS, FINEST_GRAIN, RECORD_SCHEMA, TYPE_AND_LOCATION, record_schema
+from taplake.catalog import COARSER_GRAINS, FINEST_GRAIN, RECORD_SCHEMA, TYPE_AND_LOCATION
 from taplake.functions.times import run_time
 from taplake.operators.counts import count_by
-from taplake.operators.locations import with_place_keys
 from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.gold import derive_grain, publish_counts
 from taplake.plans.silver import SilverTable
-from taplake.sources.partitioned import cluster_by_folder
+from taplake.sources.partitioned import NO_SIDE_FILES, cluster_by_folder
 from taplake.streaming.runner import start
 
 
@@ -29,25 +28,23 @@ def ingest_silver(
     Both are Parquet sinks, whose commit log hides the files of an unfinished batch from Spark's readers.
     No state is kept, so no line is ever too late.
     """
-    records = table.clean(parse_records(bronze, schema, keep_malformed=False)).withColumn("processed_at", F.current_timestamp())
+    records = table.clean(parse_records(bronze, schema, keep_malformed=False))
+    rows = cluster_by_folder(records.withColumn("processed_at", F.current_timestamp()), table.partition_by)
     writers = {
-        "silver": cluster_by_folder(records, table.partition_by)
-        .writeStream.partitionBy(*table.partition_by)
-        .option("path", table.path),
-        "quarantine": malformed_texts(bronze).writeStream.option("path", quarantine_path),
+        "silver": rows.writeStream.partitionBy(*table.partition_by).options(path=table.path, **NO_SIDE_FILES),
+        "quarantine": malformed_texts(bronze).writeStream.options(path=quarantine_path),
     }
     return [start(records, writer.format("parquet"), f"{checkpoint}/{name}", every) for name, writer in writers.items()]
 
 
 def maintain_gold(
-    bronze: RawJson, gold_path: str, checkpoint: str, files: int | None = 1, every: str | None = None
+    records: DataFrame, gold_path: str, checkpoint: str, files: int | None = 1, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the three gold tables equal to a build over everything that has landed.
+    """Keep the three gold tables equal to a build over all of a stream of cleaned records.
 
     The state is one count per type and location, and old input is never read again. Each batch publishes
     whole counts instead of adding to them, so a replayed batch doubles nothing.
     """
-    records = with_place_keys(parse_records(bronze, record_schema(*TYPE_AND_LOCATION)))
     counts = count_by(records, TYPE_AND_LOCATION)
 
     def publish(totals: DataFrame, _batch_id: int) -> None:

@@ -2,17 +2,69 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from taplake.catalog import RECORD_SCHEMA
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
 TABLES = ("breweries", "brewery_pulls", "api_pages", "bronze_files", "bronze_lines", "location_aliases")
 
+FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
+BREWERIES = f"record_id long, {FIELDS}"
+PULLS = f"fetch_id long, pull_date date, fetched_at timestamp, landed_at timestamp, {FIELDS}"
+PAGES = "feed_id long, pull_date date, attempt int, page int, fetched_at timestamp, status int, body string"
+ALIASES = "alias_id long, location_field string, raw_name string, canonical_name string"
+
+
+def day(number: int) -> date:
+    return date(2025, 1, number)
+
+
+def at(day_number: int, hours: float = 0) -> datetime:
+    return datetime(2025, 1, day_number, tzinfo=UTC) + timedelta(hours=hours)
+
+
+def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A table from tuples, or from dicts that name only the columns that are not null."""
+    schema = StructType.fromDDL(ddl)
+    dicts = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(schema)), schema)
+
+
+def breweries(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    """A catalog whose records are numbered from 1."""
+    return table(spark, BREWERIES, [{"record_id": number, **record} for number, record in enumerate(records, 1)])
+
+
+def place(country: str | None, state: str | None, city: str | None, **fields) -> dict:
+    return {"country": country, "state": state, "city": city, **fields}
+
+
+def fetch(fetch_id: int, day_number: int, hours: float = 0, **fields) -> dict:
+    """A pulled record that landed the moment it was fetched, unless ``fields`` say otherwise."""
+    times = {"pull_date": day(day_number), "fetched_at": at(day_number, hours), "landed_at": at(day_number, hours)}
+    return {"fetch_id": fetch_id, **times, **fields}
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
 
 def _comparable(value):
     if isinstance(value, datetime):
@@ -34,11 +86,16 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert not unexpected and not missing, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the columns and the rows that DuckDB gives over the same tables."""
+def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
+    """The column names and the rows that DuckDB gives over a folder of input tables."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+    columns, rows = run_sql(sql, data_dir)
+    assert result.columns == columns
+    assert_same_rows(result, rows)
