@@ -4,6 +4,7 @@ Spark's JSON functions stop after the first value and accept a few things that a
 records glued together would pass for one. These expressions accept a text only if all of it is one value.
 """
 
+import string
 import uuid
 
 from pyspark.sql import Column
@@ -18,21 +19,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# JSON's grammar for numbers and strings.
+# JSON's grammar for numbers.
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
-
-STRING_TAG = "s"
 
 # The keys of the frame in which a text is parsed. They are random, so that no text can close the frame itself.
 _ITEMS, _END = (uuid.uuid4().hex[:12] for _ in range(2))
 
 
-def first_token(text: Column) -> Column:
-    """The first character that is not white space; empty for blank text."""
-    return F.regexp_extract(text, r"\S", 0)
-
-
 def parse_exact(text: Column, data_type: DataType) -> Column:
     """The value of a text that is exactly one JSON value of ``data_type``, otherwise null.
 
@@ -58,7 +51,8 @@ def is_json(text: Column) -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of elements of a text that is exactly one JSON array, otherwise null."""
-    return F.array_size(parse_exact(text, ArrayType(StringType())))
+    # Objects can be skipped without being decoded. Only an array of anything else needs the second parse.
+    return F.coalesce(*[F.array_size(parse_exact(text, ArrayType(kind))) for kind in (StructType(), StringType())])
 
 
 def is_number(text: Column) -> Column:
@@ -67,18 +61,26 @@ def is_number(text: Column) -> Column:
 
 
 def tag_strings(text: Column) -> Column:
-    """Put ``STRING_TAG`` at the start of every string in a JSON text, keys included.
+    """Make every string in a JSON text start with a space, keys included.
 
-    Read as text, 7 and "7" look alike. Once tagged, the first character tells a value's type.
+    Read as text, 7 and "7" look alike. Once tagged, the first character tells a value's type. A space
+    follows every quote, which means nothing outside a string, so valid and invalid texts both stay so.
     """
-    return F.regexp_replace(text, _STRING, f'"{STRING_TAG}$1"')
+    # A quote that is written as its code point has to get its space too, or untagging would remove a real one.
+    plain_quotes = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+\\)u0022", '$1"')
+    return F.replace(F.when(text.contains("u0022"), plain_quotes).otherwise(text), F.lit('"'), F.lit('" '))
+
+
+def untag(tagged: Column) -> Column:
+    """The original of a string that was read after :func:`tag_strings`."""
+    return F.replace(F.substr(tagged, F.lit(2)), F.lit('" '), F.lit('"'))
 
 
 def tagged_type(value: Column) -> Column:
     """The JSON type of a value that was read as text after :func:`tag_strings`."""
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(STRING_TAG), "string")
+        .when(value.startswith(" "), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
@@ -95,7 +97,7 @@ def array_elements(text: Column) -> Column:
 
     def as_json(element: Column, tagged: Column) -> Column:
         quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-        return F.when(tagged.startswith(STRING_TAG), quoted).otherwise(F.coalesce(element, F.lit("null")))
+        return F.when(tagged.startswith(" "), quoted).otherwise(F.coalesce(element, F.lit("null")))
 
     def restore_quotes(elements: Column) -> Column:
         # The parser unquotes string elements. Telling them apart takes a second parse, which the usual
@@ -115,15 +117,13 @@ def parse_objects(text: Column, object_type: DataType, allow_array: bool) -> Col
     is a struct, a map, or a string to get each object's one-line JSON text.
     """
     as_text = isinstance(object_type, StringType)
-
-    def parse(token: Column) -> Column:
-        parsed = F.when(token == "", F.array()).when(token == "{", F.array(parse_exact(text, object_type)))
-        if not allow_array:
-            return parsed
+    trimmed = F.ltrim(text, F.lit(string.whitespace))
+    parsed = F.when(trimmed.startswith("{"), F.array(parse_exact(text, object_type))).when(trimmed == "", F.array())
+    if allow_array:
         elements = array_elements(text) if as_text else parse_exact(text, ArrayType(object_type))
-        return parsed.when(token == "[", elements)
+        parsed = parsed.when(trimmed.startswith("["), elements)
 
     def is_object(item: Column) -> Column:
         return item.startswith("{") if as_text else item.isNotNull()
 
-    return let(let(first_token(text), parse), lambda items: F.when(F.forall(items, is_object), items))
+    return let(parsed, lambda items: F.when(F.forall(items, is_object), items))

@@ -34,6 +34,11 @@ def is_missing(text: Column) -> Column:
     return text.isNull() | (F.trim(text) == "")
 
 
+def is_unreadable(name: Column) -> Column:
+    """True if the name's key is ``UNREADABLE``. This is cheaper than making the key, as one letter settles it."""
+    return ~is_missing(name) & ~trim_and_lower(name).rlike("[a-z0-9]")
+
+
 def normalize_text(text: Column, separators: str = ASCII_SEPARATORS) -> Column:
     """Trim, lower-case and turn each run of ``separators`` into '_'. Blank text stays empty."""
     return F.regexp_replace(trim_and_lower(text), separators, "_")

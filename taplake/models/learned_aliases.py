@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taplake.catalog import LOCATION
 from taplake.functions.geo import grid_cell, is_located
-from taplake.functions.places import UNREADABLE, any_script_place_key, fold_accents, is_missing, place_key
+from taplake.functions.places import any_script_place_key, fold_accents, is_missing, is_unreadable
 from taplake.operators.counts import count_by, sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.versions import keep_last
@@ -55,7 +55,7 @@ def learn_aliases(records: DataFrame, min_support: int = 2) -> DataFrame:
         & _is_majority("by_cell", "cells")
         & (support >= min_support)
         & (F.col("leader.votes") > F.col("profile.votes"))
-        & (place_key(raw) != UNREADABLE)
+        & ~is_unreadable(raw)
     ).select(
         F.xxhash64("location_field", raw).alias("alias_id"),
         "location_field",

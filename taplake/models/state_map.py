@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.geo import grid_cell, is_located
+from taplake.functions.places import is_missing
 from taplake.models.splits import TRAIN, data_split
-from taplake.operators.counts import count_by, sum_by
+from taplake.operators.counts import count_raw_by, sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.locations import with_place_keys
 from taplake.operators.versions import keep_last
@@ -38,8 +39,8 @@ def _enclosing_cells() -> Column:
 
 
 def learn_state_map(points: DataFrame) -> DataFrame:
-    """One row per occupied ``cell`` with its majority ``country`` and ``state``, from located, labeled records."""
-    finest = count_by(_with_finest_cell(points), ["_x", "_y", *_STATE], "votes")
+    """One row per occupied ``cell`` with the normalized ``country`` and ``state`` that most of its records name."""
+    finest = count_raw_by(_with_finest_cell(points), ["_x", "_y", *_STATE], "votes")
     votes = sum_by(finest.withColumn("cell", _enclosing_cells()), ["cell", *_STATE], "votes")
     return keep_last(votes, ["cell"], ["votes", *_STATE])
 
@@ -65,6 +66,6 @@ def place_on_map(points: DataFrame, state_map: DataFrame) -> DataFrame:
 
 def propose_states(records: DataFrame) -> DataFrame:
     """Learn from the training split, and return all located records with ``data_split`` and their prediction."""
-    points = with_place_keys(records.where(is_located(F.col("longitude"), F.col("latitude"))))
-    split = points.withColumn("data_split", data_split(F.col("country").isNotNull() & F.col("state").isNotNull()))
-    return place_on_map(split, learn_state_map(split.where(F.col("data_split") == TRAIN)))
+    points = records.where(is_located(F.col("longitude"), F.col("latitude")))
+    split = points.withColumn("data_split", data_split(~is_missing(F.col("country")) & ~is_missing(F.col("state"))))
+    return place_on_map(with_place_keys(split), learn_state_map(split.where(F.col("data_split") == TRAIN)))

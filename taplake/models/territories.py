@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taplake.functions.geo import grid_cell, is_located
+from taplake.sources.storage import replace_table, temporary_folder
 
 Center = tuple[float, float]
 
@@ -45,7 +46,7 @@ def learn_centers(points: DataFrame, count: int = 20, seed: int = 0, tolerance:
 def with_nearest_center(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
     """Add ``territory``, ``center_longitude`` and ``center_latitude``. Distance is Euclidean in degrees."""
     table = F.lit([list(center) for center in centers]).cast("array<array<double>>")
-    distances = F.transform(table, lambda c: (F.col("longitude") - c[0]) ** 2 + (F.col("latitude") - c[1]) ** 2)
+    distances = F.array(*[_squared_distance(*center) for center in centers]).cast("array<double>")
     nearest = F.array_position("_distances", F.array_min("_distances")) - 1
     center = table[F.col("territory")]
     return (
@@ -56,18 +57,25 @@ def with_nearest_center(points: DataFrame, centers: Sequence[Center]) -> DataFra
     )
 
 
+def _squared_distance(longitude: Column | float, latitude: Column | float) -> Column:
+    east, north = F.col("longitude") - longitude, F.col("latitude") - latitude
+    return east * east + north * north
+
+
 def _rough_centers(points: DataFrame, count: int, seed: int) -> list[Center]:
-    cells = points.groupBy(*grid_cell(F.col("longitude"), F.col("latitude"), _CELL_DEGREES)).agg(
+    grid = points.groupBy(*grid_cell(F.col("longitude"), F.col("latitude"), _CELL_DEGREES)).agg(
         F.array(F.avg("longitude"), F.avg("latitude")).alias("mean"), F.count("*").alias("rows")
     )
-    # KMeans ignores weights when it picks its seeds, so a crowded cell enters as several lighter points.
-    shares = F.ceil(F.col("rows") * _SUMMARY_POINTS / points.agg(F.count("*")).scalar())
-    summary = cells.withColumn("shares", shares).select(
-        array_to_vector(F.col("mean")).alias("features"),
-        (F.col("rows") / F.col("shares")).alias("weight"),
-        F.explode(F.sequence(F.lit(1), "shares")),
-    )
-    model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=10, tol=_CELL_DEGREES).fit(summary)
+    with temporary_folder(points.sparkSession, "grid") as folder:
+        cells = replace_table(grid.select("mean", "rows"), f"{folder}/cells")
+        # KMeans ignores weights when it picks its seeds, so a crowded cell enters as several lighter points.
+        shares = F.ceil(F.col("rows") * _SUMMARY_POINTS / cells.agg(F.sum("rows")).first()[0])
+        summary = cells.select(
+            array_to_vector(F.col("mean")).alias("features"),
+            (F.col("rows") / shares).alias("weight"),
+            F.explode(F.sequence(F.lit(1), shares)),
+        )
+        model = KMeans(k=count, seed=seed, weightCol="weight", maxIter=10, tol=_CELL_DEGREES).fit(summary)
     return [(float(longitude), float(latitude)) for longitude, latitude in model.clusterCenters()]
 
 
@@ -75,9 +83,9 @@ def _measure(points: DataFrame, centers: Sequence[Center]) -> list[Row]:
     """One row per occupied territory: its cost, mean and farthest point, and the gain of moving to the mean."""
     longitude, latitude = F.col("longitude"), F.col("latitude")
     center_longitude, center_latitude = F.col("center_longitude"), F.col("center_latitude")
-    distance = (longitude - center_longitude) ** 2 + (latitude - center_latitude) ** 2
+    distance = _squared_distance(center_longitude, center_latitude)
     is_spread = (F.min(longitude) < F.max(longitude)) | (F.min(latitude) < F.max(latitude))
-    farthest = F.max_by(F.array(longitude, latitude), distance)
+    farthest = F.array(F.max_by(longitude, distance), F.max_by(latitude, distance))
     # The average of many copies of one point is not exactly that point.
     mean = F.when(is_spread, F.array(F.avg(longitude), F.avg(latitude))).otherwise(farthest)
     gain = F.count("*") * ((mean[0] - center_longitude) ** 2 + (mean[1] - center_latitude) ** 2)

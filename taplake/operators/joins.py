@@ -18,4 +18,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     packed = F.struct(*keys)
     keyed_table = table.withColumn(_KEY, packed).drop(*keys)
-    return rows.join(keyed_table, packed == F.col(_KEY), how).drop(_KEY)
+    # Structs are slow to compare, so a sort-merge join is given their hash to sort by first.
+    matches = (F.xxhash64(packed) == F.xxhash64(_KEY)) & (packed == F.col(_KEY))
+    return rows.join(keyed_table, matches, how).drop(_KEY)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taplake.functions.places import trim_and_lower
+from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
 from taplake.sources.storage import replace_table, scratch_folder
 
@@ -21,32 +22,39 @@ _BATCHES_PER_CHUNK = 200
 
 
 def related_listings(records: DataFrame) -> DataFrame:
-    """Each record's ``group_id``, the lowest ``record_id`` that it is linked to, and its ``group_size``."""
-    members = connected_components(_shared_value_edges(records))
-    sizes = members.groupBy("parent").agg((F.count("*") + 1).alias("group_size"))
-    grouped = lookup(members, sizes, ["parent"]).unionByName(sizes.withColumn("child", F.col("parent")))
+    """Each record's ``group_id``, the lowest ``record_id`` that it is linked to, and its ``group_size``.
+
+    Each shared value is stood for by its first holder, and only records that bridge two such holders make
+    an edge. So a chain with a million listings under one website is a single node of the graph.
+    """
+    linked = replace_table(_first_holders(records), scratch_folder(records.sparkSession, "links"))
+    lowest = F.array_min("holders")
+    bridges = linked.select(F.explode("holders").alias("child"), lowest.alias("parent")).where("child != parent")
+    roots = connected_components(bridges.distinct())
+    members = lookup(linked.select("record_id", lowest.alias("child")), roots, ["child"]).select(
+        "record_id", F.coalesce("parent", "child").alias("group_id")
+    )
+    grouped = lookup(members, count_by(members, ["group_id"], "group_size"), ["group_id"])
     return (
         records.select("record_id")
-        .join(grouped, F.col("record_id") == F.col("child"), "left")
-        .select(
-            "record_id",
-            F.coalesce("parent", "record_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
+        .join(grouped, "record_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "record_id"))
+        .fillna({"group_size": 1})
     )
 
 
-def _shared_value_edges(records: DataFrame) -> DataFrame:
-    """Tie each record to the first that has the same value: n - 1 edges for n records, never all pairs."""
-    links = F.array("id", F.regexp_replace("phone", "[^0-9]+", ""), trim_and_lower(F.col("website_url")))
-    values = records.select(F.col("record_id").alias("child"), F.posexplode(links).alias("kind", "value"))
-    values = values.where(F.col("value") != "")
-    firsts = (
+def _first_holders(records: DataFrame) -> DataFrame:
+    """One row per record that shares a value, with ``holders``: the lowest record that has each such value."""
+    links = [F.col("id"), F.regexp_replace("phone", "[^0-9]+", ""), trim_and_lower(F.col("website_url"))]
+    values = records.select("record_id", F.posexplode(F.array(*links)).alias("kind", "value")).where("value != ''")
+    shared = (
         values.groupBy("kind", "value")
-        .agg(F.min("child").alias("parent"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .agg(F.min("record_id").alias("holder"), F.count("*").alias("uses"))
+        .where(F.col("uses") > 1)
     )
-    return lookup(values, firsts, ["kind", "value"], "inner").where("child != parent").select("child", "parent")
+    holders = [F.min(F.when(F.col("kind") == kind, F.col("holder"))) for kind in range(len(links))]
+    sharing = lookup(values, shared, ["kind", "value"], "inner")
+    return sharing.groupBy("record_id").agg(F.array(*holders).alias("holders"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

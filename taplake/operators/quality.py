@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taplake.catalog import COUNT, LOCATION
 from taplake.functions.columns import named
 from taplake.functions.geo import on_globe
-from taplake.functions.places import UNREADABLE, is_missing, place_key
+from taplake.functions.places import is_missing, is_unreadable
 from taplake.operators.counts import count_by, stack
 from taplake.operators.joins import lookup
 from taplake.operators.records import RawJson
@@ -21,7 +21,7 @@ def with_problems(records: DataFrame) -> DataFrame:
         "missing_id": is_missing(F.col("id")),
         "missing_type": is_missing(F.col("brewery_type")),
         "missing_location": F.greatest(*[is_missing(F.col(name)) for name in LOCATION]),
-        "unreadable_location": F.greatest(*[place_key(F.col(name)) == UNREADABLE for name in LOCATION]),
+        "unreadable_location": F.greatest(*[is_unreadable(F.col(name)) for name in LOCATION]),
         "bad_coordinates": (longitude.isNotNull() | latitude.isNotNull()) & ~on_globe(longitude, latitude),
     }
     return records.withColumn("problems", F.concat_ws(",", *[F.when(hit, code) for code, hit in checks.items()]))

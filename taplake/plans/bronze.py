@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from taplake.errors import PullFailedError
 from taplake.operators import paging
 from taplake.operators.records import RawJson, malformed_texts, record_texts
+from taplake.session import SMALL_FILES, session_defaults
 from taplake.sources.bronze import read_pulls, write_landed, write_pulls
 from taplake.sources.service import ServiceClient
 from taplake.sources.storage import replace_table, temporary_folder
@@ -73,7 +74,8 @@ def land_pull(responses: DataFrame, bronze_path: str, complete_only: bool = Fals
         F.count("attempt").alias("saved"),
         F.count_if("is_stale").alias("stale"),
     )
-    with temporary_folder(responses.sparkSession, "pull") as folder:
+    spark = responses.sparkSession
+    with temporary_folder(spark, "pull") as folder, session_defaults(spark, SMALL_FILES):
         pulls = replace_table(choices, f"{folder}/choices").where(F.col("attempt").isNotNull())
         write_pulls(pulls, paging.pulled_records(responses, pulls), bronze_path)
     report = PullReport(**figures.get)

@@ -7,15 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.catalog import LOCATION
 from taplake.functions.columns import named
 from taplake.functions.times import run_time
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
 from taplake.operators.versions import FETCH_ORDER, identified, keep_last
 from taplake.plans.silver import SilverTable, store_silver
-from taplake.session import session_settings
-from taplake.sources.partitioned import SPREAD_FOLDERS
-from taplake.sources.silver import read_silver, write_silver
+from taplake.session import SMALL_FILES, session_defaults
+from taplake.sources.partitioned import NO_SIDE_FILES, SPREAD_FOLDERS
+from taplake.sources.silver import read_silver, with_folder_names, write_silver
 from taplake.sources.storage import replace_table, require_apart, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     """
     spark, folder = pulls.sparkSession, table.partition_by
     stored = read_silver(spark, table.path)
-    with temporary_folder(spark, "upsert") as scratch:
+    with temporary_folder(spark, "upsert") as scratch, session_defaults(spark, SMALL_FILES):
         changes = replace_table(_newer_records(pulls, stored, table, as_of), f"{scratch}/changes")
         changed = changes.count()
         if changed == 0:
@@ -99,7 +100,8 @@ def compact_silver(
     """Copy silver into coarser folders of few files, none above ``max_file_rows``. The source stays readable.
 
     A folder that needs n files is cut into n slices, which are written in parallel. A slice that runs
-    over the limit adds a file, so the folder never has more than 2n.
+    over the limit adds a file, so the folder never has more than 2n. Files are sorted by location, so a
+    filter on a city can still skip most of their pages.
     """
     require_apart(spark, source_path, target_path)
     silver = read_silver(spark, source_path)
@@ -107,13 +109,15 @@ def compact_silver(
     slices = F.coalesce(F.ceil(F.col("_folder_rows") / max_file_rows), F.lit(1))
     # A row's place in the source tells even exact copies apart, and is the same when a task is retried.
     placed = silver.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    with temporary_folder(spark, "compaction") as scratch, session_settings(spark, SPREAD_FOLDERS):
+    with temporary_folder(spark, "compaction") as scratch, session_defaults(spark, {**SMALL_FILES, **SPREAD_FOLDERS}):
+        sized = lookup(placed, replace_table(sizes, f"{scratch}/sizes"), partition_by)
         (
-            lookup(placed, replace_table(sizes, f"{scratch}/sizes"), partition_by)
+            with_folder_names(sized, partition_by)
             .repartition(*partition_by, F.pmod("_place", slices))
             .drop("_place", "_folder_rows")
+            .sortWithinPartitions(*dict.fromkeys([*partition_by, *LOCATION]))
             .write.mode("overwrite")
-            .options(maxRecordsPerFile=max_file_rows, partitionOverwriteMode="STATIC")
+            .options(maxRecordsPerFile=max_file_rows, partitionOverwriteMode="STATIC", **NO_SIDE_FILES)
             .parquet(target_path, partitionBy=list(partition_by))
         )
 

@@ -18,7 +18,8 @@ from taplake.operators.quality import with_problems
 from taplake.operators.raw_schema import infer_record_schema
 from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.guards import require_rows
-from taplake.sources.silver import write_silver
+from taplake.session import SMALL_FILES, session_defaults
+from taplake.sources.silver import FULL_LOCATION, write_silver
 from taplake.sources.storage import replace_table
 
 log = logging.getLogger(__name__)
@@ -74,7 +75,9 @@ def build_silver(
     a ``schema``, one more pass over bronze infers one that carries every field.
     """
     _require_records(bronze)
-    return _write(parse_records(bronze, schema or infer_record_schema(bronze)), table, as_of)
+    with session_defaults(bronze.rows.sparkSession, SMALL_FILES):
+        schema = schema or infer_record_schema(bronze, reserved=("processed_at", FULL_LOCATION))
+        return _write(parse_records(bronze, schema), table, as_of)
 
 
 def build_silver_with_quarantine(
@@ -86,10 +89,11 @@ def build_silver_with_quarantine(
 ) -> SplitReport:
     """Replace silver by bronze's records, and send malformed texts to a quarantine table so gold won't count them."""
     _require_records(bronze)
-    report = SplitReport(
-        accepted=_write(parse_records(bronze, schema, keep_malformed=False), table, as_of),
-        quarantined=replace_table(malformed_texts(bronze), quarantine_path).count(),
-    )
+    with session_defaults(bronze.rows.sparkSession, SMALL_FILES):
+        report = SplitReport(
+            accepted=_write(parse_records(bronze, schema, keep_malformed=False), table, as_of),
+            quarantined=replace_table(malformed_texts(bronze), quarantine_path).count(),
+        )
     log.info("Quarantined %d malformed texts in %s", report.quarantined, quarantine_path)
     return report
 

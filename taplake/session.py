@@ -1,15 +1,20 @@
 """Spark sessions. Jobs run in whatever session the caller owns and leave its settings as they were."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Raw files and city folders are often tiny, while a few megabytes of compressed JSON keep a core busy for
+# seconds. A low charge per file packs more of the first into a task and splits the second over more tasks.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "512k"}
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    **SMALL_FILES,
 }
 
 
@@ -33,3 +38,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`session_settings`, for settings that only tune a job: the caller's own choices prevail."""
+    return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})

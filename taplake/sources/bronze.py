@@ -10,8 +10,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from taplake.sources.partitioned import write_partitioned
 from taplake.sources.storage import exists, fixed_setting, qualified, require_folder
@@ -20,25 +21,34 @@ PULL_ORIGIN = "feed_id long, pull_date date, attempt int, page int, record_no in
 FEED_BUCKETS = 32
 
 _BUCKETS_MARKER = "_BUCKETS"
-_SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 
 
 def read_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """One row per file of a folder: ``source_file`` and ``content``. Files that can't be opened are skipped."""
-    return _read_text(spark, path, "content", as_stream, whole_files=True)
+    # Spark's binary reader takes a quarter of the text reader's time per file, but cannot decompress.
+    if not as_stream:
+        files = _reader(spark, path, as_stream).load(path, format="binaryFile")
+        if files.where(F.col("_metadata.file_name").rlike(_COMPRESSED)).select("path").first() is None:
+            return files.select(_source_file(), F.col("content").cast("string"))
+    texts = _reader(spark, path, as_stream).text(path, wholetext=True)
+    return texts.select(_source_file(), F.col("value").alias("content"))
 
 
 def read_lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """One row per line of a folder of JSON Lines: ``source_file`` and ``payload``."""
-    return _read_text(spark, path, "payload", as_stream, whole_files=False)
+    return _reader(spark, path, as_stream).text(path).select(_source_file(), F.col("value").alias("payload"))
 
 
-def _read_text(spark: SparkSession, path: str, column: str, as_stream: bool, whole_files: bool) -> DataFrame:
+def _reader(spark: SparkSession, path: str, as_stream: bool) -> DataFrameReader | DataStreamReader:
     require_folder(spark, path, "bronze")
     reader = spark.readStream if as_stream else spark.read
-    texts = reader.options(**_SKIP_UNREADABLE).text(path, wholetext=whole_files, recursiveFileLookup=True)
-    return texts.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias(column))
+    return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+
+
+def _source_file() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")
 
 
 def unpack_files(archive: DataFrame, path: str) -> int:
@@ -81,6 +91,12 @@ def _landed_origin(origin_schema: str) -> Column:
     return F.from_json(F.substr(head, F.lit(len(_ORIGIN_OPENS) + 1)), origin_schema)
 
 
+def _landed_record() -> Column:
+    """Cut out by byte offsets, which spares counting the characters of every line."""
+    skipped = F.octet_length(F.substring_index("value", _RECORD_OPENS, 1)) + len(_RECORD_OPENS)
+    return F.substr(F.col("value").cast("binary"), skipped + 1, F.octet_length("value") - skipped - 1).cast("string")
+
+
 def write_landed(records: DataFrame, path: str) -> None:
     """Replace a folder by landed lines. ``record`` holds one-line JSON; the other columns are its origin."""
     records.select(_landed_line(records)).write.mode("overwrite").text(path)
@@ -89,9 +105,8 @@ def write_landed(records: DataFrame, path: str) -> None:
 def read_landed(spark: SparkSession, path: str, origin_schema: str) -> DataFrame:
     """The origin columns of each landed line, and its record as ``payload``, which is empty if it has none."""
     require_folder(spark, path, "bronze")
-    tail = F.coalesce(F.get(F.split("value", _RECORD_OPENS, 2), 1), F.lit("}"))
-    lines = spark.read.text(path).select(_landed_origin(origin_schema).alias("origin"), tail.alias("tail"))
-    return lines.select("origin.*", F.left("tail", F.length("tail") - 1).alias("payload"))
+    lines = spark.read.text(path).withColumn("origin", _landed_origin(origin_schema))
+    return lines.select("origin.*", _landed_record().alias("payload"))
 
 
 def write_pulls(pulls: DataFrame, records: DataFrame, path: str, buckets: int = FEED_BUCKETS) -> None:

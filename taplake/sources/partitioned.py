@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from taplake.session import session_settings
+from taplake.session import session_defaults
 
 # A partitioned write pays for each folder as well as for each byte, so even little data is spread over
 # all cores instead of being coalesced into one task.
@@ -18,25 +18,6 @@ NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# The limit of local disks and of HDFS.
-_MAX_FOLDER_NAME_BYTES = 255
-
-
-def cluster_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each folder's rows together, so that a small folder gets one file.
-
-    Unlike ``repartition``, a rebalance lets Spark cut an oversized folder into many tasks. A value that can't
-    name a folder fails the job here, before the shuffle, while the old table is still whole.
-    """
-    texts = [name for name, data_type in rows.dtypes if name in columns and data_type == "string"]
-    return rows.withColumns({name: _fit_for_folder(name) for name in texts}).hint("rebalance", *columns)
-
-
-def _fit_for_folder(name: str) -> Column:
-    value = F.col(name)
-    refusal = F.raise_error(F.concat(F.lit(f"This {name} is too long for a folder name: "), value))
-    return F.when(F.octet_length(value) > _MAX_FOLDER_NAME_BYTES - len(f"{name}="), refusal).otherwise(value)
-
 
 def write_partitioned(
     rows: DataFrame,
@@ -47,12 +28,14 @@ def write_partitioned(
 ) -> int:
     """Write one folder per value of ``columns`` and return the number of rows written.
 
-    The whole table is replaced or, with ``keep_other_folders``, only the folders that get a row.
+    The whole table is replaced or, with ``keep_other_folders``, only the folders that get a row. Each
+    folder's rows are brought together first, so that a small folder gets one file. That is done by a
+    rebalance, which unlike ``repartition`` lets Spark cut an oversized folder into many tasks.
     """
     written = Observation()
-    with session_settings(rows.sparkSession, SPREAD_FOLDERS):
+    with session_defaults(rows.sparkSession, SPREAD_FOLDERS):
         (
-            cluster_by_folder(rows, columns)
+            rows.hint("rebalance", *columns)
             .observe(written, F.count("*").alias("rows"))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="DYNAMIC" if keep_other_folders else "STATIC", **NO_SIDE_FILES)

@@ -11,7 +11,8 @@ from taplake.operators.counts import count_by
 from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.gold import derive_grain, publish_counts
 from taplake.plans.silver import SilverTable
-from taplake.sources.partitioned import NO_SIDE_FILES, cluster_by_folder
+from taplake.sources.partitioned import NO_SIDE_FILES
+from taplake.sources.silver import with_folder_names
 from taplake.streaming.runner import start
 
 
@@ -29,7 +30,8 @@ def ingest_silver(
     No state is kept, so no line is ever too late.
     """
     records = table.clean(parse_records(bronze, schema, keep_malformed=False))
-    rows = cluster_by_folder(records.withColumn("processed_at", F.current_timestamp()), table.partition_by)
+    stamped = records.withColumn("processed_at", F.current_timestamp())
+    rows = with_folder_names(stamped, table.partition_by).hint("rebalance", *table.partition_by)
     writers = {
         "silver": rows.writeStream.partitionBy(*table.partition_by).options(path=table.path, **NO_SIDE_FILES),
         "quarantine": malformed_texts(bronze).writeStream.options(path=quarantine_path),

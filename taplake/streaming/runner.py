@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from taplake.session import session_settings
+from taplake.session import SMALL_FILES, session_defaults
 from taplake.sources.partitioned import SPREAD_FOLDERS
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No row is ever too late for these jobs, so their state never expires and has to be able to outgrow the heap.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -22,10 +22,8 @@ def start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every: s
 
     It runs a batch ``every`` so often, such as '5 minutes', or with None works off what has arrived and ends.
     """
-    spark = stream.sparkSession
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    state_store = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
-    with session_settings(spark, {**SPREAD_FOLDERS, **state_store}):
+    with session_defaults(stream.sparkSession, {**SMALL_FILES, **SPREAD_FOLDERS, **_STATE_ON_DISK}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

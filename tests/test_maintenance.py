@@ -90,3 +90,16 @@ def test_compaction_bounds_files_and_changes_no_row(spark, tmp_path, silver):
 def test_compaction_refuses_to_write_over_its_source(spark, tmp_path, silver, target):
     with pytest.raises(LakeError, match="overlaps"):
         maintenance.compact_silver(spark, silver.path, f"{tmp_path}/{target}")
+
+
+def test_long_names_survive_an_upsert_and_a_compaction(spark, tmp_path, silver):
+    long_name, target = "n" * 300, str(tmp_path / "compact")
+    maintenance.start_keyed_silver(breweries(spark, [{"id": "a", "city": "x"}, {"id": "b", "city": "x"}]), silver)
+    for number, moved in enumerate([{"id": "a", "city": long_name}, {"id": "c", "state": long_name}], 1):
+        maintenance.upsert_silver(table(spark, PULLS, [fetch(number, number, **moved)]), silver)
+    maintenance.compact_silver(spark, silver.path, target)
+
+    rows = read_silver(spark, target).select("id", "state", "city")
+    assert_same_rows(rows, [("a", None, long_name), ("b", None, "x"), ("c", long_name, None)])
+    layout = maintenance.describe_layout(spark, target)
+    assert_same_rows(layout.select("state", "row_count"), [(None, 2), (long_name, 1)])

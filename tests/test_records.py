@@ -62,6 +62,17 @@ def test_the_last_of_two_equal_keys_wins(spark):
     assert_same_rows(infer_field_types(raw), [("id", "string", 1, 1)])
 
 
+def test_repeated_keys_inside_a_value_hide_no_field_from_the_schema(spark):
+    schema = infer_record_schema(lines(spark, '{"owner": {"since": 1, "since": 2}, "taps": 4}'))
+    assert schema[len(RECORD_SCHEMA) :].simpleString() == "struct<owner:struct<since:bigint>,taps:bigint>"
+
+
+def test_field_names_keep_their_quotes_spaces_and_backslashes(spark):
+    names = ["", " ", " a", 'a"', '" "', 'a" b', "\\", '\\"', "\\u0022"]
+    raw = lines(spark, dict.fromkeys(names, '"7'), '{"b\\u0022 c": "\\u0022"}')
+    assert_same_rows(infer_field_types(raw), [(name, "string", 1, 1) for name in [*names, 'b" c']])
+
+
 def test_a_field_gets_the_type_that_fits_all_its_values(spark):
     columns = {
         "bigint": [1, -(2**63), None],

@@ -1,11 +1,13 @@
 """Building and reading silver. The broken files in here are made up for the tests."""
 
+import gzip
 import json
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from taplake.catalog import CORRUPT, LOCATION
 from taplake.errors import EmptyInputError, MissingInputError
@@ -63,12 +65,21 @@ def test_locations_stay_text_when_all_are_digits_or_all_are_null(spark, silver):
     assert_same_rows(locations(spark, silver), [("01", None, "007"), ("1", None, "1e3")])
 
 
-def test_a_file_that_cannot_be_opened_is_skipped(spark, tmp_path, silver):
-    bronze = raw_folder(spark, tmp_path, {"good.json": '{"id": "a"}', "damaged.json.gz": "not gzip", "gone.json": "{}"})
+@pytest.mark.parametrize("more_files", [{}, {"damaged.json.gz": "not gzip"}])
+def test_a_file_that_cannot_be_opened_is_skipped(spark, tmp_path, silver, more_files):
+    bronze = raw_folder(spark, tmp_path, {"good.json": '{"id": "a"}', "gone.json": "{}", **more_files})
     (tmp_path / "bronze" / "gone.json").unlink()
     assert build_silver(bronze, silver) == 1
 
 
+def test_compressed_files_and_subfolders_are_read_too(spark, tmp_path):
+    write_files(tmp_path / "day=1", {"plain.json": '{"id": "ä"}', "_SUCCESS": "skipped"})
+    assert_same_rows(read_files(spark, str(tmp_path)).drop("source_file"), [('{"id": "ä"}',)])
+
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"[{}]"))
+    assert_same_rows(read_files(spark, str(tmp_path)).drop("source_file"), [('{"id": "ä"}',), ("[{}]",)])
+
+
 def test_a_second_run_leaves_nothing_of_the_first(spark, silver):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -94,11 +105,25 @@ def test_bronze_without_a_record_fails_and_leaves_silver_as_it_was(spark, tmp_pa
     assert data_files(silver.path) == before
 
 
-def test_a_name_too_long_for_a_folder_fails_and_leaves_silver_as_it_was(spark, silver):
-    store_silver(breweries(spark, [place("us", "a", "b" * 250)]), silver)
-    with pytest.raises((PySparkException, Py4JJavaError), match="too long for a folder name"):
-        store_silver(breweries(spark, [place("us", "a", "b" * 251)]), silver)
-    assert_same_rows(locations(spark, silver), [("us", "a", "b" * 250)])
+def test_names_too_long_for_a_folder_come_back_whole(spark, tmp_path):
+    silver = SilverTable(str(tmp_path / "silver"), any_script_place_key)
+    places = [("us", "a", "b" * length) for length in (250, 251, 5_000)] + [("us", "東" * 84, None), (None, "a", "b")]
+    store_silver(breweries(spark, [place(*names) for names in places]), silver)
+
+    assert_same_rows(locations(spark, silver), places)
+    assert len({file.parent for file in data_files(silver.path)}) == len(places)
+    assert read_silver(spark, silver.path).columns[-4:] == ["processed_at", *LOCATION]
+    assert_same_rows(read_state(spark, silver.path, "us", "a").select(*LOCATION), places[:3])
+    assert_same_rows(read_state(spark, silver.path, "us", "東" * 84).select(*LOCATION), places[3:4])
+
+
+def test_a_failure_while_cleaning_leaves_silver_as_it_was(spark, silver):
+    records = breweries(spark, [place("us", "a", "b")])
+    store_silver(records, silver)
+    failure = F.raise_error("unreadable input").cast("string")
+    with pytest.raises((PySparkException, Py4JJavaError), match="unreadable input"):
+        store_silver(records.repartition(2).withColumn("name", failure), silver)
+    assert_same_rows(locations(spark, silver), [("us", "a", "b")])
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):
