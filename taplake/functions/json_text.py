@@ -22,6 +22,9 @@ _STRICT = {
 # JSON's grammar for numbers.
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# Everything from the end of the last match up to the next bracket that is not inside a string.
+_UP_TO_BRACKET = r'(?s)\G(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+[{}\[\]]'
+
 # The keys of the frame in which a text is parsed. They are random, so that no text can close the frame itself.
 _ITEMS, _END = (uuid.uuid4().hex[:12] for _ in range(2))
 
@@ -117,7 +120,7 @@ def parse_objects(text: Column, object_type: DataType, allow_array: bool) -> Col
     is a struct, a map, or a string to get each object's one-line JSON text.
     """
     as_text = isinstance(object_type, StringType)
-    trimmed = F.ltrim(text, F.lit(string.whitespace))
+    trimmed = _trimmed(text)
     parsed = F.when(trimmed.startswith("{"), F.array(parse_exact(text, object_type))).when(trimmed == "", F.array())
     if allow_array:
         elements = array_elements(text) if as_text else parse_exact(text, ArrayType(object_type))
@@ -127,3 +130,27 @@ def parse_objects(text: Column, object_type: DataType, allow_array: bool) -> Col
         return item.startswith("{") if as_text else item.isNotNull()
 
     return let(parsed, lambda items: F.when(F.forall(items, is_object), items))
+
+
+def close_cut_off_array(text: Column) -> Column:
+    """An array that breaks off, closed after its last whole object; null if it is no such array or has none.
+
+    Only the brackets are followed here, so the result still has to be parsed.
+    """
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(piece.endswith("{") | piece.endswith("["), 1).otherwise(-1)
+        read = state["read"] + F.length(piece)
+        whole = F.when((depth == 1) & piece.endswith("}"), read).otherwise(state["whole"])
+        return F.struct(depth.alias("depth"), read.alias("read"), whole.alias("whole"))
+
+    def close(state: Column) -> Column:
+        return F.when((state["depth"] > 0) & (state["whole"] > 0), F.concat(F.left(text, state["whole"]), F.lit("]")))
+
+    start = F.struct(*[F.lit(0).alias(name) for name in ("depth", "read", "whole")])
+    closed = F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), start, step, close)
+    return F.when(_trimmed(text).startswith("["), closed)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.ltrim(text, F.lit(string.whitespace))

@@ -14,7 +14,10 @@ from taplake.functions.places import any_script_place_key, fold_accents, is_miss
 from taplake.operators.counts import count_by, sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.versions import keep_last
-from taplake.sources.storage import replace_table, scratch_folder
+from taplake.sources.storage import materialize
+
+# The fields of a record that aliases are learned from.
+EVIDENCE = (*LOCATION, "postal_code", "longitude", "latitude")
 
 ANCHOR_CELL_DEGREES = 0.25
 
@@ -30,7 +33,7 @@ def learn_aliases(records: DataFrame, min_support: int = 2) -> DataFrame:
     'other_name'. The commoner name is always the canonical one, so the table has no circles. Each name
     appears in its commonest spelling.
     """
-    spellings = replace_table(_spellings_by_anchor(records), scratch_folder(records.sparkSession, "anchors"))
+    spellings = materialize(_spellings_by_anchor(records), "anchors")
     names = keep_last(
         sum_by(spellings, [*_NAME, "spelling"], "votes"), _NAME, ["votes", "spelling"], votes=F.sum("votes")
     ).select(*_NAME, F.struct("votes", "spelling").alias("profile"))

@@ -15,7 +15,7 @@ from taplake.operators.counts import count_raw_by, sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.locations import with_place_keys
 from taplake.operators.versions import keep_last
-from taplake.sources.storage import replace_table, scratch_folder
+from taplake.sources.storage import materialize
 
 FINEST_CELL_DEGREES = 0.25
 
@@ -60,8 +60,7 @@ def place_on_map(points: DataFrame, state_map: DataFrame) -> DataFrame:
         .groupBy("_x", "_y")
         .agg(*[F.min_by(name, "cell.level").alias(f"predicted_{name}") for name in _STATE])
     )
-    stored = replace_table(answers, scratch_folder(points.sparkSession, "state-map"))
-    return lookup(points, stored, ["_x", "_y"]).drop("_x", "_y")
+    return lookup(points, materialize(answers, "state-map"), ["_x", "_y"]).drop("_x", "_y")
 
 
 def propose_states(records: DataFrame) -> DataFrame:

@@ -123,6 +123,20 @@ def follow_chains(aliases: DataFrame, key: PlaceKey = place_key) -> DataFrame:
     )
 
 
+def flatten_aliases(aliases: DataFrame, key: PlaceKey = place_key) -> DataFrame:
+    """An alias table that leads from each name straight to the end of its chain. Circular chains are left out."""
+    return (
+        follow_chains(aliases, key)
+        .where(~F.col("is_circular"))
+        .select(
+            F.xxhash64(*_NAME).alias("alias_id"),
+            "location_field",
+            F.col("place_name").alias("raw_name"),
+            F.col("final_name").alias("canonical_name"),
+        )
+    )
+
+
 def resolve_places(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every place name in ``records`` with its row count and the end of its alias chain."""
     has_no_alias = F.col("is_circular").isNull()

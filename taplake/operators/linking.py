@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from taplake.functions.places import trim_and_lower
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
-from taplake.sources.storage import replace_table, scratch_folder
+from taplake.sources.storage import materialize, replace_table, scratch_folder
 
 # The most Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
 _BATCHES_PER_CHUNK = 200
@@ -27,7 +27,7 @@ def related_listings(records: DataFrame) -> DataFrame:
     Each shared value is stood for by its first holder, and only records that bridge two such holders make
     an edge. So a chain with a million listings under one website is a single node of the graph.
     """
-    linked = replace_table(_first_holders(records), scratch_folder(records.sparkSession, "links"))
+    linked = materialize(_first_holders(records), "links")
     lowest = F.array_min("holders")
     bridges = linked.select(F.explode("holders").alias("child"), lowest.alias("parent")).where("child != parent")
     roots = connected_components(bridges.distinct())

@@ -50,13 +50,18 @@ def collisions(records: DataFrame) -> DataFrame:
 
 
 def suggest_city_spellings(records: DataFrame) -> DataFrame:
-    """For each city, the commonest city of its state that has more rows and is one edit away.
+    """For each city of ``records``, the commonest city of its state that has more rows and is one edit away."""
+    return commoner_spellings(count_raw_by(records, LOCATION, "row_count"))
+
+
+def commoner_spellings(counts: DataFrame) -> DataFrame:
+    """Like :func:`suggest_city_spellings`, from the ``row_count`` of each normalized location.
 
     A name's patterns have '*' in place of one character or between two. Two different names share a
     pattern exactly if they are one edit apart, and a pattern fits at most 38 normalized names. So no
     candidate is missed, and no pairs are formed however many cities a state has.
     """
-    cities = count_raw_by(records, LOCATION, "row_count").dropna()
+    cities = counts.dropna()
     city, edit = F.col("city"), F.col("edit")
     # Even edits put the wildcard before character edit/2, and odd edits put it in its place.
     before, after = F.shiftright(edit, 1), F.shiftright(edit + 1, 1)
@@ -73,21 +78,23 @@ def suggest_city_spellings(records: DataFrame) -> DataFrame:
     )
 
 
+def majority_states(counts: DataFrame) -> DataFrame:
+    """The ``state`` of each country and city, from the ``row_count`` of each normalized location.
+
+    A state needs more than half of the city's stated records, so a name that two states share about
+    evenly gets no row.
+    """
+    majority = F.when(2 * F.max("row_count") > F.sum("row_count"), F.max_by("state", "row_count"))
+    return counts.dropna().groupBy("country", "city").agg(majority.alias("state")).dropna()
+
+
 def fill_states(records: DataFrame) -> DataFrame:
     """Normalize locations, and give a record without a state the one that most records of its city name.
 
-    A state needs more than half of the city's stated records, so a name that two states share about
-    evenly is left alone. Only the records that lack a state go through the join.
+    Only the records that lack a state go through the join.
     """
-    city = ["country", "city"]
-    majorities = (
-        count_raw_by(records, LOCATION, "row_count")
-        .dropna()
-        .groupBy(*city)
-        .agg(F.when(2 * F.max("row_count") > F.sum("row_count"), F.max_by("state", "row_count")).alias("state"))
-        .dropna()
-    )
+    majorities = majority_states(count_raw_by(records, LOCATION, "row_count"))
     lacks_state = is_missing(F.col("state"))
     stated = with_place_keys(records.where(~lacks_state)).withColumn("was_filled", F.lit(False))
-    filled = lookup(with_place_keys(records.where(lacks_state)).drop("state"), majorities, city)
+    filled = lookup(with_place_keys(records.where(lacks_state)).drop("state"), majorities, ["country", "city"])
     return stated.unionByName(filled.withColumn("was_filled", F.col("state").isNotNull()))

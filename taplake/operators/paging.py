@@ -155,15 +155,12 @@ def served_twice(responses: DataFrame) -> DataFrame:
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Responses, errors, unusable bodies and records per UTC hour, from a batch or a streaming log."""
     ok, elements = is_ok(F.col("status")), F.col("elements")
-    pages = responses.select(
-        *PAGE,
-        "status",
-        utc_hour(F.col("fetched_at")).alias("hour_start"),
-        F.when(ok, array_length(F.col("body"))).alias("elements"),
-    )
+    # The time tells a response that was logged twice from that of a pull which was run again on the same day.
+    response = [*PAGE, "fetched_at"]
     return (
-        pages.dropDuplicates(list(PAGE))
-        .groupBy("hour_start")
+        responses.select(*response, "status", F.when(ok, array_length(F.col("body"))).alias("elements"))
+        .dropDuplicates(response)
+        .groupBy(utc_hour(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("response_count"),
             F.count_if(~ok).alias("error_count"),

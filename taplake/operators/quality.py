@@ -12,6 +12,7 @@ from taplake.functions.places import is_missing, is_unreadable
 from taplake.operators.counts import count_by, stack
 from taplake.operators.joins import lookup
 from taplake.operators.records import RawJson
+from taplake.sources.storage import materialize
 
 
 def with_problems(records: DataFrame) -> DataFrame:
@@ -53,18 +54,17 @@ def profile_text(records: DataFrame, columns: Sequence[str] | None = None) -> Da
 def audit_files(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Each raw file's ``verdict``, records and bytes, and the first file of which it is an exact copy.
 
-    Files are compared by their SHA-256 digest, so their content is never shuffled.
+    Files are compared by their SHA-256 digest, so their content is read once and never shuffled.
     """
     raw = RawJson.files(files)
-    digest = F.unhex(F.sha2(raw.text, 256)).alias("digest")
-    originals = (
-        files.groupBy(digest)
-        .agg(F.min(key).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    measured = files.select(
-        key, digest, raw.record_count().alias("records"), F.octet_length(raw.text).cast("long").alias("byte_count")
+    measures = files.select(
+        key,
+        F.unhex(F.sha2(raw.text, 256)).alias("digest"),
+        raw.record_count().alias("records"),
+        F.octet_length(raw.text).cast("long").alias("byte_count"),
     )
+    measured = materialize(measures, "file-audit")
+    originals = measured.groupBy("digest").agg(F.min(key).alias("original"))
     records = F.col("records")
     return lookup(measured, originals, ["digest"]).select(
         key,
@@ -79,16 +79,19 @@ def _as_layers(gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {f"gold_{grain}": table for grain, table in gold.items()}
 
 
-def reconcile(bronze: RawJson, silver: DataFrame, gold: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile(
+    bronze: RawJson, silver: DataFrame, gold: Mapping[str, DataFrame], count_malformed: bool = True
+) -> DataFrame:
     """Each layer's rows, the records that it accounts for, and whether these equal bronze's.
 
-    A malformed text counts as one record, because that is what silver makes of it.
+    A malformed text counts as one record, because that is what silver makes of it. Turn ``count_malformed``
+    off if such texts went to quarantine instead.
     """
 
     def figures(rows: DataFrame, row_count: Column, record_total: Column) -> DataFrame:
         return rows.agg(row_count.alias("row_count"), record_total.alias("record_total")).fillna(0)
 
-    per_text = bronze.rows.select(F.coalesce(bronze.record_count(), F.lit(1)).alias("records"))
+    per_text = bronze.rows.select(F.coalesce(bronze.record_count(), F.lit(int(count_malformed))).alias("records"))
     layers = {
         "bronze": figures(per_text, F.sum("records"), F.sum("records")),
         "silver": figures(silver, F.count("*"), F.count("*")),

@@ -1,6 +1,6 @@
 """Turning raw JSON text into typed records."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from pyspark.sql.types import (
 )
 
 from taplake.catalog import CORRUPT, RECORD_SCHEMA
-from taplake.functions.json_text import is_number, parse_objects
+from taplake.functions.columns import let
+from taplake.functions.json_text import close_cut_off_array, is_number, parse_objects
 
 # Field metadata: the JSON key that a column is read from, where that differs from the column's name.
 JSON_KEY = "json_key"
@@ -78,7 +79,10 @@ def parse_records(
     by_position = StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(by_key)])
     parsed = raw.objects(by_key).cast(ArrayType(by_position))
     record, records = F.col("_record"), F.col("_records")
-    fields = [_convert(record[f"_{i}"], read_as(f), f.dataType).alias(f.name) for i, f in enumerate(schema)]
+    fields = [
+        _convert(record[f"_{index}"], read_as(field), field.dataType).alias(field.name, metadata=field.metadata)
+        for index, field in enumerate(schema)
+    ]
     if not keep_malformed:
         return raw.rows.select(*raw.origin, F.explode(parsed).alias("_record")).select(*raw.origin, *fields)
     # The text of a good file is dropped before the explode, or every record would carry a copy of it.
@@ -110,3 +114,18 @@ def record_texts(raw: RawJson) -> DataFrame:
     return raw.rows.select(*raw.origin, F.posexplode(raw.objects(StringType())).alias("_index", "record")).select(
         *raw.origin, (F.col("_index") + 1).alias("record_no"), "record"
     )
+
+
+def salvage(raw: RawJson) -> RawJson:
+    """Shorten each cut-off array to the records that it holds in full, and mark it ``is_salvaged``.
+
+    A writer that dies near the end of a large file would otherwise cost all of the file's records. Sound
+    texts stay as they are, and so do those that are broken in any other way.
+    """
+
+    def if_sound(closed: Column) -> Column:
+        return F.when(parse_objects(closed, StructType(), raw.allow_array).isNotNull(), closed)
+
+    closed = F.when(raw.record_count().isNull(), let(close_cut_off_array(raw.text), if_sound))
+    repaired = {raw.column: F.coalesce("_closed", raw.text), "is_salvaged": F.col("_closed").isNotNull()}
+    return replace(raw, rows=raw.rows.withColumn("_closed", closed).withColumns(repaired).drop("_closed"))

@@ -1,4 +1,4 @@
-"""Jobs that fill and tidy the bronze layer."""
+"""Jobs that fill, open and tidy the bronze layer."""
 
 import logging
 import time
@@ -9,11 +9,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from taplake.errors import PullFailedError
+from taplake.errors import LakeError, PullFailedError
 from taplake.operators import paging
 from taplake.operators.records import RawJson, malformed_texts, record_texts
 from taplake.session import SMALL_FILES, session_defaults
-from taplake.sources.bronze import read_pulls, write_landed, write_pulls
+from taplake.sources.bronze import (
+    landed_origin_schema,
+    read_files,
+    read_landed,
+    read_lines,
+    read_pulls,
+    write_landed,
+    write_pulls,
+)
 from taplake.sources.service import ServiceClient
 from taplake.sources.storage import replace_table, temporary_folder
 
@@ -99,6 +107,17 @@ def feed_status(spark: SparkSession, bronze_path: str, responses: DataFrame) ->
     )
 
 
+def open_bronze(spark: SparkSession, path: str, json_lines: bool = False, as_stream: bool = False) -> RawJson:
+    """Open a bronze folder of any kind. Pulled and converted ones are recognized; others need ``json_lines``."""
+    if origin_schema := landed_origin_schema(spark, path):
+        if as_stream:
+            raise LakeError(f"A stream needs files that are only ever added, but each run replaces those of {path}")
+        return RawJson.lines(read_landed(spark, path, origin_schema))
+    if json_lines:
+        return RawJson.lines(read_lines(spark, path, as_stream))
+    return RawJson.files(read_files(spark, path, as_stream))
+
+
 def convert_to_json_lines(files: RawJson, lines_path: str, rejects_path: str) -> None:
     """Rewrite JSON files as landed lines with every field kept, and set the malformed files aside."""
     write_landed(record_texts(files), lines_path)

@@ -15,7 +15,7 @@ from taplake.operators.joins import lookup
 from taplake.operators.versions import FETCH_ORDER, identified, keep_last
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.session import SMALL_FILES, session_defaults
-from taplake.sources.partitioned import NO_SIDE_FILES, SPREAD_FOLDERS
+from taplake.sources.partitioned import NO_SIDE_FILES, SPREAD_FOLDERS, prune_to_folders
 from taplake.sources.silver import read_silver, with_folder_names, write_silver
 from taplake.sources.storage import replace_table, require_apart, temporary_folder
 
@@ -29,11 +29,12 @@ def refresh_locations(pulls: DataFrame, table: SilverTable, as_of: datetime | No
     Returns the rows written.
     """
     folder = table.partition_by
-    rows = table.clean(pulls)
-    last_pulls = rows.groupBy(*folder).agg(F.max("pull_date").alias("pull_date"))
-    surviving = lookup(rows, last_pulls, [*folder, "pull_date"], "left_semi")
-    stamped = surviving.withColumn("processed_at", F.lit(run_time(as_of)))
-    return write_silver(stamped, table.path, folder, keep_other_locations=True)
+    rows = table.clean(pulls).withColumn("processed_at", F.lit(run_time(as_of)))
+    last_pull = F.max("pull_date").alias("pull_date")
+    last_pulls = table.clean(pulls.groupBy(*LOCATION).agg(last_pull)).groupBy(*folder).agg(last_pull)
+    with temporary_folder(pulls.sparkSession, "refresh") as scratch:
+        surviving = lookup(rows, replace_table(last_pulls, f"{scratch}/last"), [*folder, "pull_date"], "left_semi")
+        return write_silver(surviving, table.path, folder, keep_other_locations=True)
 
 
 def start_keyed_silver(records: DataFrame, table: SilverTable, as_of: datetime | None = None) -> int:
@@ -51,8 +52,9 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     """Merge pulled records into the table by id and return the number of breweries that changed.
 
     A record replaces the stored one, whole, only if it was fetched later, so a repeated or late merge
-    does no harm. Only the folders that gain or lose a row are rewritten. If one would be left without
-    rows the whole table is, because Parquet folders can be replaced one by one but not emptied.
+    does no harm. Only the folders that gain or lose a row are read in full and rewritten. If one would be
+    left without rows the whole table is, because Parquet folders can be replaced one by one but not emptied.
+    That befalls a small city often and a state rarely, so a table that is merged into is best kept by state.
     """
     spark, folder = pulls.sparkSession, table.partition_by
     stored = read_silver(spark, table.path)
@@ -63,13 +65,17 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
             return 0
 
         arriving = changes.select(*map(named, stored.columns))
-        left_folders = changes.where(F.col("_left").isNotNull()).select("_left.*").distinct()
-        merged = stored.join(changes.select("id"), "id", "left_anti").unionByName(arriving)
-        if left_folders.subtract(merged.select(*folder).distinct()).isEmpty():
-            touched = arriving.select(*folder).union(left_folders).distinct()
-            write_silver(lookup(merged, touched, folder, "left_semi"), table.path, folder, keep_other_locations=True)
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.join(changes.select("id"), "id", "left_anti").unionByName(arriving)
+
+        left_folders = changes.where(F.col("_left").isNotNull()).select("_left.*")
+        only_left = left_folders.subtract(arriving.select(*folder))
+        if only_left.subtract(merged(prune_to_folders(stored, only_left)).select(*folder).distinct()).isEmpty():
+            touched = prune_to_folders(stored, left_folders.union(arriving.select(*folder)))
+            write_silver(merged(touched), table.path, folder, keep_other_locations=True)
         else:
-            write_silver(replace_table(merged, f"{scratch}/merged"), table.path, folder)
+            write_silver(replace_table(merged(stored), f"{scratch}/merged"), table.path, folder)
     log.info("Merged %d changed breweries into %s", changed, table.path)
     return changed
 

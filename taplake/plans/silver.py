@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.catalog import LOCATION, RECORD_SCHEMA
-from taplake.functions.places import PlaceKey, place_key
+from taplake.errors import LakeError
+from taplake.functions.places import PlaceKey, folded_place_key, place_key
 from taplake.functions.times import run_time
 from taplake.operators.aliases import apply_aliases
+from taplake.operators.crosswalk import apply_crosswalk
 from taplake.operators.locations import with_place_keys
 from taplake.operators.quality import with_problems
 from taplake.operators.raw_schema import infer_record_schema
@@ -29,21 +31,28 @@ log = logging.getLogger(__name__)
 class SilverTable:
     """Where a silver table lies and how its locations are cleaned and laid out.
 
-    Accent folding (through ``key``) and ``aliases`` are off by default. With very many small cities,
-    partition by country and state only.
+    Accent folding (through ``key``), ``aliases`` and a ``crosswalk`` are off by default. With very many
+    small cities, partition by country and state only.
     """
 
     path: str
     key: PlaceKey = place_key
     aliases: DataFrame | None = None
     partition_by: Sequence[str] = LOCATION
+    crosswalk: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.crosswalk is not None and (self.key is not folded_place_key or self.aliases is not None):
+            raise LakeError("A crosswalk needs folded place keys, and takes the place of the alias table")
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The records with their locations as this table stores them."""
         cleaned = with_place_keys(records, self.key)
-        if self.aliases is None:
-            return cleaned
-        return apply_aliases(cleaned, self.aliases, self.key).drop("changed_count")
+        if self.crosswalk is not None:
+            return apply_crosswalk(cleaned, self.crosswalk)
+        if self.aliases is not None:
+            return apply_aliases(cleaned, self.aliases, self.key).drop("changed_count")
+        return cleaned
 
 
 @dataclass(frozen=True)

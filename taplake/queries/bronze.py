@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.catalog import TYPE_AND_LOCATION, record_schema
 from taplake.operators.quality import audit_files
-from taplake.operators.raw_schema import infer_field_types, schema_drift
-from taplake.operators.records import RawJson, parse_records
+from taplake.operators.raw_schema import infer_field_types, infer_record_schema, schema_drift
+from taplake.operators.records import RawJson, parse_records, salvage
 from taplake.plans.bronze import convert_to_json_lines
 from taplake.queries.sql_parts import FILE_RECORDS, FILES, LINE_RECORDS
 from taplake.sources.bronze import archived_file_id, read_files, read_landed, unpack_files
@@ -13,6 +14,10 @@ from taplake.sources.storage import scratch_folder
 from taplake.sources.tables import read_table
 
 
+def _archived_files(spark: SparkSession, data_dir: str) -> RawJson:
+    return RawJson.files(read_table(spark, data_dir, "bronze_files").select("file_id", "content"))
+
+
 def restored_bronze_folder(spark: SparkSession, data_dir: str) -> RawJson:
     """The ``bronze_files`` archive restored to a folder of JSON files, and opened from there."""
     folder = scratch_folder(spark, "bronze")
@@ -37,11 +42,22 @@ FROM {FILE_RECORDS}
 """
 
 
+def bronze_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files as a table with a typed column for every key that they have, without a declared schema."""
+    files = _archived_files(spark, data_dir)
+    return parse_records(files, infer_record_schema(files))
+
+
+def bronze_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the raw files, those that can be saved from cut-off arrays included and marked."""
+    files = salvage(_archived_files(spark, data_dir))
+    return parse_records(files, record_schema("id", "name", *TYPE_AND_LOCATION), keep_malformed=False)
+
+
 def bronze_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw files as JSON Lines, and return each written record with its number of keys."""
     folder = scratch_folder(spark, "json-lines")
-    files = RawJson.files(read_table(spark, data_dir, "bronze_files").select("file_id", "content"))
-    convert_to_json_lines(files, f"{folder}/lines", f"{folder}/rejects")
+    convert_to_json_lines(_archived_files(spark, data_dir), f"{folder}/lines", f"{folder}/rejects")
     return read_landed(spark, f"{folder}/lines", "file_id long, record_no int").select(
         "file_id",
         "record_no",
@@ -60,7 +76,7 @@ FROM {FILE_RECORDS} WHERE record IS NOT NULL
 
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key in the raw files, with its inferred type and how often it is present and filled."""
-    return infer_field_types(RawJson.files(read_table(spark, data_dir, "bronze_files")))
+    return infer_field_types(_archived_files(spark, data_dir))
 
 
 BRONZE_SCHEMA_INFERENCE_SQL = f"""

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from taplake.sources.partitioned import write_partitioned
-from taplake.sources.storage import exists, fixed_setting, qualified, require_folder
+from taplake.sources.storage import exists, fixed_setting, qualified, read_marker, require_folder, write_marker
 
 PULL_ORIGIN = "feed_id long, pull_date date, attempt int, page int, record_no int"
 FEED_BUCKETS = 32
 
-_BUCKETS_MARKER = "_BUCKETS"
+_BUCKETS_MARKER, _ORIGIN_MARKER = "_BUCKETS", "_ORIGIN"
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 
@@ -100,6 +100,7 @@ def _landed_record() -> Column:
 def write_landed(records: DataFrame, path: str) -> None:
     """Replace a folder by landed lines. ``record`` holds one-line JSON; the other columns are its origin."""
     records.select(_landed_line(records)).write.mode("overwrite").text(path)
+    write_marker(records.sparkSession, f"{path}/{_ORIGIN_MARKER}", records.drop("record").schema.simpleString())
 
 
 def read_landed(spark: SparkSession, path: str, origin_schema: str) -> DataFrame:
@@ -131,9 +132,11 @@ def write_pulls(pulls: DataFrame, records: DataFrame, path: str, buckets: int =
     write_partitioned(lines, path, ["bucket"], keep_other_folders=True, file_format="text")
 
 
-def holds_pulls(spark: SparkSession, path: str) -> bool:
-    """Whether the folder was written by :func:`write_pulls`, and not filled with raw files by someone else."""
-    return exists(spark, f"{path}/{_BUCKETS_MARKER}")
+def landed_origin_schema(spark: SparkSession, path: str) -> str | None:
+    """The origin columns of a folder of landed lines, or None if someone else filled it with raw files."""
+    if exists(spark, f"{path}/{_BUCKETS_MARKER}"):
+        return PULL_ORIGIN
+    return read_marker(spark, f"{path}/{_ORIGIN_MARKER}")
 
 
 def read_pulls(spark: SparkSession, path: str) -> DataFrame:

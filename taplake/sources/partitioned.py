@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from taplake.errors import LakeError
 from taplake.session import session_defaults
+from taplake.sources.storage import subfolders
 
 # A partitioned write pays for each folder as well as for each byte, so even little data is spread over
 # all cores instead of being coalesced into one task.
@@ -19,6 +21,14 @@ NO_SIDE_FILES = {
 }
 
 
+def folder_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns by which a stored table is split, read from the folder names along one of its paths."""
+    for name in subfolders(spark, path):
+        if "=" in name:
+            return [name.partition("=")[0], *folder_columns(spark, f"{path}/{name}")]
+    return []
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -32,6 +42,8 @@ def write_partitioned(
     folder's rows are brought together first, so that a small folder gets one file. That is done by a
     rebalance, which unlike ``repartition`` lets Spark cut an oversized folder into many tasks.
     """
+    if keep_other_folders and (stored := folder_columns(rows.sparkSession, path)) not in ([], list(columns)):
+        raise LakeError(f"{path} is split by {', '.join(stored)}, and folders of another depth would ruin it")
     written = Observation()
     with session_defaults(rows.sparkSession, SPREAD_FOLDERS):
         (
@@ -42,3 +54,13 @@ def write_partitioned(
             .save(path, format=file_format, partitionBy=list(columns))
         )
     return written.get["rows"]
+
+
+def prune_to_folders(table: DataFrame, folders: DataFrame) -> DataFrame:
+    """Whole folders of a stored table, among them all that ``folders`` names. No other folder is opened.
+
+    The folders are matched by a list of their hashes, which is no longer than Spark's own listing of them.
+    """
+    folder_hash = f"xxhash64({', '.join(folders.columns)})"
+    hashes = [f"{value}L" for (value,) in folders.selectExpr(folder_hash).distinct().collect()]
+    return table.where(f"{folder_hash} IN ({', '.join(hashes)})" if hashes else "false")

@@ -27,6 +27,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the folders inside a path, listed as they are asked for; none if the path does not exist."""
+    fs, hadoop_path = _locate(spark, path)
+    if not fs.exists(hadoop_path):
+        return
+    entries = fs.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isDirectory():
+            yield entry.getPath().getName()
+
+
 def require_folder(spark: SparkSession, path: str, layer: str) -> None:
     """Raise :class:`MissingInputError`, naming the layer, unless the path exists."""
     if not exists(spark, path):
@@ -115,3 +127,8 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, into a scratch folder of their own, and return them read back."""
+    return replace_table(rows, scratch_folder(rows.sparkSession, label))

@@ -11,12 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream, which also picks up files that are added to its folder later."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A folder or glob of Parquet files as a stream, which also picks up files that are added later."""
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A file stream refuses the path of a single file, but takes a glob that matches it.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    return stream_parquet(spark, table_path(data_dir, "{" + name + "}"))

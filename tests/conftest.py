@@ -2,6 +2,7 @@ import pytest
 
 from taplake.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.support import DATA_ROOT
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +25,8 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["typical", "odd"])
+def data_dir(request, odd_dir) -> str:
+    return odd_dir if request.param == "odd" else str(DATA_ROOT / "sf0.001")

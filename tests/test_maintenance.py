@@ -7,6 +7,7 @@ import pytest
 from taplake.errors import LakeError
 from taplake.plans import maintenance
 from taplake.plans.silver import SilverTable, store_silver
+from taplake.sources.partitioned import prune_to_folders
 from taplake.sources.silver import read_silver
 from tests.support import PULLS, assert_same_rows, breweries, data_files, fetch, place, table
 
@@ -48,6 +49,27 @@ def test_an_upsert_rewrites_only_the_folders_that_change(spark, silver):
     assert files_of(silver, "c") == untouched
 
 
+def test_a_table_is_not_updated_in_a_layout_other_than_its_own(spark, silver):
+    maintenance.start_keyed_silver(breweries(spark, [{"id": "a"}]), silver)
+    files, pulls = data_files(silver.path), table(spark, PULLS, [fetch(1, 1, id="b")])
+
+    for update in (maintenance.upsert_silver, maintenance.refresh_locations):
+        with pytest.raises(LakeError, match="is split by country, state, city"):
+            update(pulls, SilverTable(silver.path, partition_by=["country"]))
+    assert data_files(silver.path) == files
+
+
+def test_pruning_opens_no_other_folder(spark, silver):
+    store_silver(breweries(spark, [{"city": "a"}, {"city": "b"}, {}]), silver)
+    stored = read_silver(spark, silver.path)
+    [file] = files_of(silver, "b")
+    file.write_bytes(b"made-up damage that fails any read")
+
+    wanted = table(spark, "country string, state string, city string", [(None, None, "a"), (None, None, None)])
+    assert_same_rows(prune_to_folders(stored, wanted).select("record_id"), [(1,), (3,)])
+    assert prune_to_folders(stored, wanted.limit(0)).isEmpty()
+
+
 def test_the_last_brewery_to_leave_a_location_leaves_no_row_there(spark, silver):
     maintenance.start_keyed_silver(breweries(spark, [{"id": "a", "name": "Old", "city": "x"}, {"id": "b"}]), silver)
     maintenance.upsert_silver(table(spark, PULLS, [fetch(1, 1, id="a", city="y")]), silver)

@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
+from taplake.operators.records import JSON_KEY
 from taplake.queries import bronze, changes, gold, locations, pulls, quality, runs, silver, streams
 from taplake.queries.sql_parts import BREWERIES, FILE_RECORDS, PLACE
-from tests.support import DATA_ROOT, assert_matches_sql, assert_same_rows, bag, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, bag, run_sql
 
 STATEMENTS = {
     pulls.bronze_pull: pulls.BRONZE_PULL_SQL,
@@ -48,6 +51,8 @@ STATEMENTS = {
     locations.location_collisions: locations.LOCATION_COLLISIONS_SQL,
     locations.city_spelling_suggestions: locations.CITY_SPELLING_SUGGESTIONS_SQL,
     locations.fill_missing_states: locations.FILL_MISSING_STATES_SQL,
+    locations.location_crosswalk: locations.LOCATION_CROSSWALK_SQL,
+    locations.gold_repaired_locations: locations.GOLD_REPAIRED_LOCATIONS_SQL,
     quality.record_validation: quality.RECORD_VALIDATION_SQL,
     quality.field_profile: quality.FIELD_PROFILE_SQL,
     quality.related_listing_groups: quality.RELATED_LISTING_GROUPS_SQL,
@@ -69,11 +74,6 @@ STAMPS = ("created_at", "processed_at")
 OPEN_COLUMNS = (*STAMPS, "record_json", "file_count", "max_file_rows")
 
 
-@pytest.fixture(params=["typical", "odd"])
-def data_dir(request, odd_dir) -> str:
-    return odd_dir if request.param == "odd" else str(DATA_ROOT / "sf0.001")
-
-
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, query, data_dir):
     result = query(spark, data_dir)
@@ -93,6 +93,30 @@ def test_json_lines_hold_the_same_values_as_their_files(spark, data_dir):
     assert written == {(file_id, record_no): json.loads(record) for file_id, record_no, record in records}
 
 
+def _as_stored(value, data_type: DataType):
+    """What a JSON value should become in a column of the given type."""
+    if value is None:
+        return None
+    if isinstance(data_type, StructType):
+        fields = {field.metadata.get(JSON_KEY, field.name): field for field in data_type}
+        assert value.keys() <= fields.keys()
+        return Row(**{field.name: _as_stored(value.get(key), field.dataType) for key, field in fields.items()})
+    if isinstance(data_type, ArrayType):
+        return [_as_stored(element, data_type.elementType) for element in value]
+    if isinstance(data_type, StringType) and not isinstance(value, str):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return float(value) if isinstance(data_type, DoubleType) else value
+
+
+def test_an_inferred_schema_loses_no_value_of_any_record(spark, data_dir):
+    result = bronze.bronze_read_inferred(spark, data_dir)
+    fields = result.schema[1:-1]
+    _, records = run_sql(f"SELECT file_id, coalesce(record, '{{}}'), _corrupt_record FROM {FILE_RECORDS}", data_dir)
+
+    expected = [(file_id, *_as_stored(json.loads(record), fields), text) for file_id, record, text in records]
+    assert_same_rows([map(repr, row) for row in result.collect()], [map(repr, row) for row in expected])
+
+
 def test_preview_shows_a_few_true_rows_of_each_table(spark, data_dir):
     preview = runs.layer_preview(spark, data_dir)
     _, records = run_sql(f"SELECT record_id, brewery_type, {PLACE} FROM {BREWERIES}", data_dir)
