@@ -8,6 +8,9 @@ TYPE_AND_LOCATION = (TYPE, *LOCATION)
 COUNT = "brewery_count"
 CORRUPT = "_corrupt_record"
 
+# In stored silver, the whole location of a row whose place name had to be cut to fit a folder name.
+FULL_LOCATION = "_full_location"
+
 # The keys of the gold counts, by grain.
 GRAINS = {"type_location": TYPE_AND_LOCATION, "location": LOCATION, "type": (TYPE,)}
 FINEST_GRAIN = "type_location"

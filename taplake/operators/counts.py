@@ -62,8 +62,10 @@ def sum_grains(counts: DataFrame, grains: Mapping[str, Sequence[str]] = GRAINS)
 
 def location_rollup(counts: DataFrame) -> DataFrame:
     """Totals per city, state, country and overall, each with its share of the total one level up."""
-    levels = {"city": LOCATION, "state": LOCATION[:2], "country": LOCATION[:1], "total": ()}
-    totals = sum_grains(counts, levels)
+    places = sum_grains(counts, {"city": LOCATION, "state": LOCATION[:2], "country": LOCATION[:1]})
+    # A grouping set would give no overall total for an empty table.
+    overall = counts.agg(F.lit("total").alias("grain"), F.coalesce(F.sum(COUNT), F.lit(0)).alias(COUNT))
+    totals = places.unionByName(overall, allowMissingColumns=True)
     grain = F.col("grain")
     parents = totals.where(grain != "city").select(
         F.struct("grain", "country", "state").alias("parent"), F.col(COUNT).alias("parent_count")

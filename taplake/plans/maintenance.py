@@ -15,9 +15,10 @@ from taplake.operators.joins import lookup
 from taplake.operators.versions import FETCH_ORDER, identified, keep_last
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.session import SMALL_FILES, session_defaults
+from taplake.sources.long_names import cut_long_names
 from taplake.sources.partitioned import NO_SIDE_FILES, SPREAD_FOLDERS, prune_to_folders
-from taplake.sources.silver import read_silver, with_folder_names, write_silver
-from taplake.sources.storage import replace_table, require_apart, temporary_folder
+from taplake.sources.silver import read_silver, write_silver
+from taplake.sources.storage import exists, replace_table, require_apart, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def start_keyed_silver(records: DataFrame, table: SilverTable, as_of: datetime |
 
 
 def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None = None) -> int:
-    """Merge pulled records into the table by id and return the number of breweries that changed.
+    """Merge pulled records into the table by id, or start it with them. Returns how many breweries changed.
 
     A record replaces the stored one, whole, only if it was fetched later, so a repeated or late merge
     does no harm. Only the folders that gain or lose a row are read in full and rewritten. If one would be
@@ -57,9 +58,13 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     That befalls a small city often and a state rarely, so a table that is merged into is best kept by state.
     """
     spark, folder = pulls.sparkSession, table.partition_by
+    newest = keep_last(identified(pulls), ["id"], FETCH_ORDER)
+    if not exists(spark, table.path):
+        return store_silver(newest.withColumn("origin", F.lit("inserted")), table, as_of)
+
     stored = read_silver(spark, table.path)
     with temporary_folder(spark, "upsert") as scratch, session_defaults(spark, SMALL_FILES):
-        changes = replace_table(_newer_records(pulls, stored, table, as_of), f"{scratch}/changes")
+        changes = replace_table(_newer_records(newest, stored, table, as_of), f"{scratch}/changes")
         changed = changes.count()
         if changed == 0:
             return 0
@@ -80,7 +85,7 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     return changed
 
 
-def _newer_records(pulls: DataFrame, stored: DataFrame, table: SilverTable, as_of: datetime | None) -> DataFrame:
+def _newer_records(newest: DataFrame, stored: DataFrame, table: SilverTable, as_of: datetime | None) -> DataFrame:
     """The pulled records that beat the stored ones, each with the folder that it leaves in ``_left``."""
     version = F.struct(*FETCH_ORDER)
     known = stored.select(
@@ -88,7 +93,7 @@ def _newer_records(pulls: DataFrame, stored: DataFrame, table: SilverTable, as_o
     )
     origin = F.when(F.col("_origin").isin("kept", "updated"), "updated").otherwise("inserted")
     return (
-        table.clean(keep_last(identified(pulls), ["id"], FETCH_ORDER))
+        table.clean(newest)
         .join(known, "id", "left")
         .where(F.col("_version").isNull() | (version > F.col("_version")))
         .withColumns({"origin": origin, "processed_at": F.lit(run_time(as_of))})
@@ -118,7 +123,7 @@ def compact_silver(
     with temporary_folder(spark, "compaction") as scratch, session_defaults(spark, {**SMALL_FILES, **SPREAD_FOLDERS}):
         sized = lookup(placed, replace_table(sizes, f"{scratch}/sizes"), partition_by)
         (
-            with_folder_names(sized, partition_by)
+            cut_long_names(sized, partition_by)
             .repartition(*partition_by, F.pmod("_place", slices))
             .drop("_place", "_folder_rows")
             .sortWithinPartitions(*dict.fromkeys([*partition_by, *LOCATION]))

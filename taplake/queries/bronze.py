@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from taplake.catalog import TYPE_AND_LOCATION, record_schema
 from taplake.operators.quality import audit_files
-from taplake.operators.raw_schema import infer_field_types, infer_record_schema, schema_drift
+from taplake.operators.raw_fields import infer_field_types, schema_drift
+from taplake.operators.raw_schema import infer_record_schema
 from taplake.operators.records import RawJson, parse_records, salvage
 from taplake.plans.bronze import convert_to_json_lines
 from taplake.queries.sql_parts import FILE_RECORDS, FILES, LINE_RECORDS

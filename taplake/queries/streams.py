@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taplake.catalog import FINEST_GRAIN, LOCATION, TYPE, TYPE_AND_LOCATION, record_schema
+from taplake.catalog import FINEST_GRAIN, TYPE_AND_LOCATION, record_schema
 from taplake.operators.counts import stack
 from taplake.operators.locations import with_place_keys
 from taplake.operators.records import RawJson, parse_records
@@ -24,7 +24,8 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     lines, table = RawJson.lines(stream_table(spark, data_dir, "bronze_lines")), SilverTable(f"{folder}/silver")
     await_all(ingest_silver(lines, table, f"{folder}/quarantine", f"{folder}/checkpoint"))
-    return read_silver(spark, table.path).select("line_id", "landed_at", "id", "name", TYPE, "processed_at", *LOCATION)
+    fields = "line_id long, landed_at timestamp, id string, name string, brewery_type string, processed_at timestamp"
+    return read_silver(spark, table.path, columns=f"{fields}, country string, state string, city string")
 
 
 STREAM_SILVER_INGEST_SQL = f"""

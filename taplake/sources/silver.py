@@ -2,17 +2,16 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
-from taplake.catalog import LOCATION
+from taplake.catalog import FULL_LOCATION, LOCATION
 from taplake.errors import EmptyInputError
-from taplake.session import session_settings
+from taplake.session import session_defaults, session_settings
+from taplake.sources.long_names import cut_long_names, restore_long_names
 from taplake.sources.partitioned import write_partitioned
 from taplake.sources.storage import exists, require_folder
 
@@ -20,58 +19,26 @@ from taplake.sources.storage import exists, require_folder
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
 
-# The longest folder name of local disks and of HDFS, and the mark of a name that was cut to fit.
-_MAX_FOLDER_NAME_BYTES = 255
-_CUT = "~"
-
-# The stored column that holds the whole location of a row whose folder name was cut. Readers never see it.
-FULL_LOCATION = "_full_location"
-
-
-def with_folder_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Cut the place names that are too long for a folder, so that one such record cannot fail a whole run.
-
-    A digest keeps the folders of different places apart, and :func:`read_silver` puts the whole names back.
-    """
-    places = [name for name in partition_by if name in LOCATION]
-    is_long = {name: F.octet_length(name) > _MAX_FOLDER_NAME_BYTES - len(f"{name}=") for name in places}
-
-    def folder_name(name: str) -> Column:
-        cut = F.concat(F.left(name, F.lit(40)), F.lit(_CUT), F.sha2(name, 256))
-        return F.when(is_long[name], cut).otherwise(F.col(name))
-
-    full_location = F.when(reduce(or_, is_long.values(), F.lit(False)), F.array(*LOCATION))
-    return rows.withColumns({FULL_LOCATION: full_location, **{name: folder_name(name) for name in places}})
-
-
-def _with_whole_names(stored: DataFrame) -> DataFrame:
-    """Undo :func:`with_folder_names`, but only for columns that were cut, so that filters still prune the rest."""
-    if FULL_LOCATION not in stored.columns:
-        return stored
-    path = F.col("_metadata.file_path")
-    in_cut_folders = stored.where(path.rlike(f"{_CUT}[0-9a-f]{{64}}/"))
-    if in_cut_folders.select(path).first() is None:
-        return stored.drop(FULL_LOCATION)
-    whole = {name: F.coalesce(F.col(FULL_LOCATION)[index], name) for index, name in enumerate(LOCATION)}
-    was_cut = in_cut_folders.agg(*[F.bool_or(F.col(name) != whole[name]).alias(name) for name in LOCATION]).first()
-    return stored.withColumns({name: whole[name] for name in LOCATION if was_cut[name]}).drop(FULL_LOCATION)
+_FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 def write_silver(
     rows: DataFrame, path: str, partition_by: Sequence[str] = LOCATION, keep_other_locations: bool = False
 ) -> int:
     """Replace the table, or only the locations that ``rows`` contains. Returns the rows written."""
-    return write_partitioned(with_folder_names(rows, partition_by), path, partition_by, keep_other_locations)
+    return write_partitioned(cut_long_names(rows, partition_by), path, partition_by, keep_other_locations)
 
 
-def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, columns: str | None = None) -> DataFrame:
     """Read the table. Locations come back as text, so '007' keeps its zeros.
 
     With ``skip_unreadable``, damaged files are left out instead of failing the job. Jobs that rewrite
-    silver leave it off, since they would make the loss permanent.
+    silver leave it off, since they would make the loss permanent. With ``columns`` declared in DDL, the
+    location among them, even a table that has no file yet can be read.
     """
     require_folder(spark, path, "silver")
-    return _read(spark, path, ignoreCorruptFiles=skip_unreadable)
+    reader = spark.read.option("ignoreCorruptFiles", skip_unreadable)
+    return _read(spark, reader.schema(f"{FULL_LOCATION} array<string>, {columns}") if columns else reader, path)
 
 
 def read_state(spark: SparkSession, path: str, country: str | None, state: str | None) -> DataFrame:
@@ -84,26 +51,25 @@ def read_state(spark: SparkSession, path: str, country: str | None, state: str |
     folder = "{}/country={}/state={}".format(path, *names)
     has_folder = all(re.fullmatch(r"\w+", name) for name in names) and exists(spark, folder)
     if has_folder and not exists(spark, f"{path}/{_STREAM_LOG}"):
-        return _read(spark, folder, basePath=path)
+        return _read(spark, spark.read.option("basePath", path), folder)
     return read_silver(spark, path).where(F.col("country").eqNullSafe(country) & F.col("state").eqNullSafe(state))
 
 
-def _read(spark: SparkSession, folder: str, **options: str | bool) -> DataFrame:
-    discovery = {
-        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
-        # One job lists all countries, instead of one job for each state that has many cities.
+def _read(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    # One job lists all countries, instead of one job for each state that has many cities.
+    listing = {
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
     # The schema comes from one file's footer. Only if that file is damaged are all footers read.
     for all_footers in (False, True):
         try:
-            with session_settings(spark, discovery):
-                silver = spark.read.options(mergeSchema=all_footers, **options).parquet(folder)
+            with session_settings(spark, _FOLDER_NAMES_AS_TEXT), session_defaults(spark, listing):
+                silver = reader.option("mergeSchema", all_footers).parquet(folder)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
         else:
             untyped = [field.name for field in silver.schema if isinstance(field.dataType, NullType)]
-            return _with_whole_names(silver.withColumns({name: F.col(name).cast("string") for name in untyped}))
+            return restore_long_names(silver.withColumns({name: F.col(name).cast("string") for name in untyped}))
     raise EmptyInputError(f"The silver folder holds no readable file: {folder}")

@@ -49,6 +49,12 @@ def test_an_upsert_rewrites_only_the_folders_that_change(spark, silver):
     assert files_of(silver, "c") == untouched
 
 
+def test_the_first_upsert_starts_a_missing_table(spark, silver):
+    for number in (1, 2):
+        assert maintenance.upsert_silver(table(spark, PULLS, [fetch(number, number, id="a")]), silver) == 1
+        assert_same_rows(read_silver(spark, silver.path).select("fetch_id", "origin"), [(number, "inserted")])
+
+
 def test_a_table_is_not_updated_in_a_layout_other_than_its_own(spark, silver):
     maintenance.start_keyed_silver(breweries(spark, [{"id": "a"}]), silver)
     files, pulls = data_files(silver.path), table(spark, PULLS, [fetch(1, 1, id="b")])

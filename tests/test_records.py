@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from taplake.catalog import CORRUPT, RECORD_SCHEMA, record_schema
 from taplake.errors import LakeError
 from taplake.operators import raw_schema
-from taplake.operators.raw_schema import infer_field_types, infer_record_schema, schema_drift
+from taplake.operators.raw_fields import infer_field_types, schema_drift
+from taplake.operators.raw_schema import infer_record_schema
 from taplake.operators.records import RawJson, malformed_texts, parse_records
 from tests.support import assert_same_rows, at, day, table
 
@@ -109,6 +110,18 @@ def test_an_inferred_schema_carries_every_field_through_parquet(spark, tmp_path)
     assert (second["processed_at_"], second["longitude"]) == ("then", 3)
 
 
+def test_values_too_deep_or_too_varied_for_a_typed_column_stay_json_text(spark):
+    def nested(depth: int) -> str:
+        return "[" * depth + "]" * depth
+
+    records = [{"ratings": {f"user-{number}": 5}} for number in range(100)]
+    raw = lines(spark, f'{{"deep": {nested(12)}, "deeper": {nested(600)}}}', *records)
+    first, *others = sorted(parse_records(raw, infer_record_schema(raw)).collect())
+
+    assert (first.deep, first.deeper) == ([[[[[[[[nested(4)]]]]]]]], nested(600))
+    assert [{"ratings": json.loads(row.ratings)} for row in others] == records
+
+
 def test_a_declared_schema_may_add_typed_fields(spark):
     schema = StructType.fromDDL("taps int, is_open boolean, tags array<string>")
     raw = lines(spark, {"taps": 4, "is_open": True, "tags": ["a"]}, {"taps": "many", "is_open": [], "tags": 1})
