@@ -119,6 +119,9 @@ def open_bronze(spark: SparkSession, path: str, json_lines: bool = False, as_str
 
 
 def convert_to_json_lines(files: RawJson, lines_path: str, rejects_path: str) -> None:
-    """Rewrite JSON files as landed lines with every field kept, and set the malformed files aside."""
+    """Rewrite JSON files as landed lines with every field kept, and set the malformed files aside.
+
+    ``record_no`` counts within a row of ``files``, so it is always 1 for a large file that was read in pieces.
+    """
     write_landed(record_texts(files), lines_path)
     replace_table(malformed_texts(files), rejects_path)

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps hot keys visible to adaptive execution in shuffles of more than 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.ui.enabled": "false",
     **SMALL_FILES,
 }

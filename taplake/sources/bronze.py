@@ -14,26 +14,52 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from taplake.sources.partitioned import write_partitioned
+from taplake.sources.large_arrays import RECORD_START, label_pieces, piece_records, unsplittable_files
+from taplake.sources.partitioned import folder_columns, write_partitioned
 from taplake.sources.storage import exists, fixed_setting, qualified, read_marker, require_folder, write_marker
 
 PULL_ORIGIN = "feed_id long, pull_date date, attempt int, page int, record_no int"
 FEED_BUCKETS = 32
+MAX_WHOLE_BYTES = 32 * 2**20
 
 _BUCKETS_MARKER, _ORIGIN_MARKER = "_BUCKETS", "_ORIGIN"
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 
 
-def read_files(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """One row per file of a folder: ``source_file`` and ``content``. Files that can't be opened are skipped."""
+def read_files(
+    spark: SparkSession, path: str, as_stream: bool = False, max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
+    """One row per file of a folder: ``source_file`` and ``content``. Files that can't be opened are skipped.
+
+    Except in a stream, a sound and indented array above ``max_whole_bytes`` is read by many tasks and gives
+    one row per record instead. It parses to the same records either way.
+    """
+    if as_stream:
+        return _whole_texts(spark, path, as_stream).select(_source_file(), "content")
+
     # Spark's binary reader takes a quarter of the text reader's time per file, but cannot decompress.
-    if not as_stream:
-        files = _reader(spark, path, as_stream).load(path, format="binaryFile")
-        if files.where(F.col("_metadata.file_name").rlike(_COMPRESSED)).select("path").first() is None:
-            return files.select(_source_file(), F.col("content").cast("string"))
-    texts = _reader(spark, path, as_stream).text(path, wholetext=True)
-    return texts.select(_source_file(), F.col("value").alias("content"))
+    listing = _reader(spark, path).load(path, format="binaryFile")
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_large = (F.col("_metadata.file_size") > max_whole_bytes) & ~is_compressed
+    files = _whole_texts(spark, path) if _has_file(listing, is_compressed) else listing
+    columns = [_source_file(), F.col("content").cast("string")]
+    if not _has_file(listing, is_large):
+        return files.select(columns)
+
+    # A failed read is not skipped here, since that would lose a part of a file unnoticed.
+    pieces = label_pieces(spark.read.text(path, lineSep=RECORD_START, recursiveFileLookup=True).where(is_large))
+    unsplittable = unsplittable_files(pieces)
+    whole = files.where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
+    return whole.select(columns).union(piece_records(pieces.where(~F.col("source_file").isin(unsplittable))))
+
+
+def _whole_texts(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
+    return _reader(spark, path, as_stream).text(path, wholetext=True).withColumnRenamed("value", "content")
+
+
+def _has_file(listing: DataFrame, condition: Column) -> bool:
+    return listing.where(condition).select("path").first() is not None
 
 
 def read_lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
@@ -41,7 +67,7 @@ def read_lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataF
     return _reader(spark, path, as_stream).text(path).select(_source_file(), F.col("value").alias("payload"))
 
 
-def _reader(spark: SparkSession, path: str, as_stream: bool) -> DataFrameReader | DataStreamReader:
+def _reader(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrameReader | DataStreamReader:
     require_folder(spark, path, "bronze")
     reader = spark.readStream if as_stream else spark.read
     return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
@@ -123,10 +149,9 @@ def write_pulls(pulls: DataFrame, records: DataFrame, path: str, buckets: int =
     landed = records.unionByName(pulls.select("feed_id", "pull_date", "attempt"), allowMissingColumns=True)
     lines = landed.select(_landed_line(landed), bucket)
 
-    stored = spark.read.text(path)
-    if "bucket" in stored.columns:
+    if folder_columns(spark, path) == ["bucket"]:
         touched = [row.bucket for row in pulls.select(bucket).distinct().collect()]
-        neighbors = stored.where(F.col("bucket").isin(touched))
+        neighbors = spark.read.text(path).where(F.col("bucket").isin(touched))
         neighbors = neighbors.withColumn("feed_id", _landed_origin(PULL_ORIGIN)["feed_id"])
         lines = lines.unionByName(neighbors.join(pulls, "feed_id", "left_anti").drop("feed_id"))
     write_partitioned(lines, path, ["bucket"], keep_other_folders=True, file_format="text")

@@ -20,6 +20,18 @@ NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# With more shuffle partitions than this, Spark records only their average size and cannot tell which to split.
+_SHUFFLE_PARTITIONS = 2_000
+
+
+def cluster_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, so that a small folder gets one file.
+
+    Unlike ``repartition``, a rebalance lets Spark merge small partitions and cut an oversized one into many
+    tasks. Any folder in a partition is cut along with it, so there are enough for few folders to share one.
+    """
+    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *columns)
+
 
 def folder_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns by which a stored table is split, read from the folder names along one of its paths."""
@@ -38,16 +50,14 @@ def write_partitioned(
 ) -> int:
     """Write one folder per value of ``columns`` and return the number of rows written.
 
-    The whole table is replaced or, with ``keep_other_folders``, only the folders that get a row. Each
-    folder's rows are brought together first, so that a small folder gets one file. That is done by a
-    rebalance, which unlike ``repartition`` lets Spark cut an oversized folder into many tasks.
+    The whole table is replaced or, with ``keep_other_folders``, only the folders that get a row.
     """
     if keep_other_folders and (stored := folder_columns(rows.sparkSession, path)) not in ([], list(columns)):
         raise LakeError(f"{path} is split by {', '.join(stored)}, and folders of another depth would ruin it")
     written = Observation()
     with session_defaults(rows.sparkSession, SPREAD_FOLDERS):
         (
-            rows.hint("rebalance", *columns)
+            cluster_by_folder(rows, columns)
             .observe(written, F.count("*").alias("rows"))
             .write.mode("overwrite")
             .options(partitionOverwriteMode="DYNAMIC" if keep_other_folders else "STATIC", **NO_SIDE_FILES)

@@ -12,7 +12,7 @@ from taplake.operators.records import RawJson, malformed_texts, parse_records
 from taplake.plans.gold import derive_grain, publish_counts
 from taplake.plans.silver import SilverTable
 from taplake.sources.long_names import cut_long_names
-from taplake.sources.partitioned import NO_SIDE_FILES
+from taplake.sources.partitioned import NO_SIDE_FILES, cluster_by_folder
 from taplake.streaming.runner import start
 
 
@@ -31,7 +31,7 @@ def ingest_silver(
     """
     records = table.clean(parse_records(bronze, schema, keep_malformed=False))
     stamped = records.withColumn("processed_at", F.current_timestamp())
-    rows = cut_long_names(stamped, table.partition_by).hint("rebalance", *table.partition_by)
+    rows = cluster_by_folder(cut_long_names(stamped, table.partition_by), table.partition_by)
     writers = {
         "silver": rows.writeStream.partitionBy(*table.partition_by).options(path=table.path, **NO_SIDE_FILES),
         "quarantine": malformed_texts(bronze).writeStream.options(path=quarantine_path),

@@ -1,6 +1,7 @@
 """The properties of the plans that matter on a large cluster."""
 
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,6 +95,13 @@ def test_a_hot_city_is_written_by_many_tasks_and_a_small_one_gets_one_file(spark
     assert "ReadSchema: struct<brewery_type:string>" in plan_of(counts)
 
 
+def test_small_cities_are_not_cut_up_along_with_a_hot_one(spark, skewed, tmp_path):
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "4"}):
+        store_silver(skewed, SilverTable(str(tmp_path)))
+    files = Counter(file.parent.name for file in data_files(tmp_path))
+    assert files["city=hot"] >= 8 and sum(count == 1 for count in files.values()) >= 0.9 * len(files)
+
+
 def test_a_lookup_spreads_a_hot_key_over_many_tasks(spark, skewed):
     with session_settings(spark, AS_IF_LARGE):
         joined = lookup(skewed, count_by(skewed, LOCATION), LOCATION)
