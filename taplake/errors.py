@@ -6,7 +6,7 @@ class LakeError(Exception):
 
 
 class MissingInputError(LakeError):
-    """An input folder does not exist."""
+    """An input folder does not exist, or its writer has not finished it."""
 
 
 class EmptyInputError(LakeError):

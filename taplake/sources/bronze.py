@@ -4,6 +4,7 @@ A landed line is ``{"origin": {...}, "record": {...}}``. Unlike one big array, s
 pieces, and the record's own keys can never clash with those of its origin.
 """
 
+import functools
 import re
 import uuid
 from collections.abc import Iterator
@@ -80,21 +81,23 @@ def _source_file() -> Column:
 def unpack_files(archive: DataFrame, path: str) -> int:
     """Restore files that were archived in a table to a folder, as ``<file_id>.json``, byte for byte.
 
-    The executors write the files. Each gets its name only when it is whole, so a retried task does no harm.
-    Returns the number of files.
+    The executors write the files, into numbered subfolders so that they do not all contend for one. Each file
+    gets its name only when it is whole, so a retried task does no harm. Returns the number of files.
     """
     # Hadoop's name for S3 is s3a, Arrow's is s3.
     uri = re.sub("^s3a:", "s3:", qualified(archive.sparkSession, path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, folder = FileSystem.from_uri(uri)
-        fs.create_dir(folder)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        fs, root = FileSystem.from_uri(uri)
+        make_folder, unfinished = functools.cache(fs.create_dir), f".{uuid.uuid4().hex}"
+        make_folder(root)
         for batch in batches:
-            for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
-                with fs.open_output_stream(unfinished) as stream:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+                folder = f"{root}/{file_id // 1_000 % 1_000}"
+                make_folder(folder)
+                with fs.open_output_stream(f"{folder}/{unfinished}") as stream:
                     stream.write(content.as_buffer())
-                fs.move(unfinished, f"{folder}/{file_id}.json")
+                fs.move(f"{folder}/{unfinished}", f"{folder}/{file_id}.json")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     files = archive.select(F.col("file_id").cast("long"), "content").mapInArrow(write, "files long")

@@ -40,9 +40,11 @@ def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def require_folder(spark: SparkSession, path: str, layer: str) -> None:
-    """Raise :class:`MissingInputError`, naming the layer, unless the path exists."""
+    """Raise :class:`MissingInputError`, naming the layer, unless the path exists and its writer has finished."""
     if not exists(spark, path):
         raise MissingInputError(f"The {layer} folder does not exist: {path}")
+    if exists(spark, f"{path}/_temporary") and not exists(spark, f"{path}/_SUCCESS"):
+        raise MissingInputError(f"The {layer} folder is only partly written: {path}")
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:

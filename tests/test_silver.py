@@ -133,6 +133,18 @@ def test_a_missing_folder_is_named(spark, tmp_path):
         read_silver(spark, str(tmp_path / "nowhere"))
 
 
+def test_a_table_whose_writer_died_is_not_taken_for_a_whole_one(spark, silver):
+    store_silver(breweries(spark, [place("us", "a", "b")]), silver)
+    # What a writer leaves behind if it stops while it moves its files into place.
+    Path(silver.path, "_SUCCESS").unlink()
+    Path(silver.path, "_temporary").mkdir()
+
+    with pytest.raises(MissingInputError, match="only partly written"):
+        read_silver(spark, silver.path, skip_unreadable=True)
+    store_silver(breweries(spark, [place("us", "a", "b")]), silver)
+    assert read_silver(spark, silver.path).count() == 1
+
+
 def test_malformed_lines_can_be_quarantined(spark, tmp_path, silver):
     folder = write_files(tmp_path / "bronze", {"a.jsonl": '{"id": "a"}\n\n{"id": \n{}\n[1]\n'})
     quarantine = str(tmp_path / "quarantine")
@@ -212,7 +224,7 @@ def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
     contents = {-1: "", 2: '[\r\n{"name": "🍺"}]\n'}
     folder = tmp_path / "with space"
     assert unpack_files(table(spark, "file_id long, content string", contents.items()), str(folder)) == 2
-    assert {int(file.stem): file.read_bytes().decode() for file in folder.iterdir()} == contents
+    assert {int(file.stem): file.read_bytes().decode() for file in folder.rglob("*") if file.is_file()} == contents
 
 
 def test_conversion_to_lines_replaces_its_output_and_sets_malformed_files_aside(spark, tmp_path):
