@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.catalog import LOCATION
+from taplake.errors import LakeError
 from taplake.functions.columns import named
 from taplake.functions.times import run_time
 from taplake.operators.counts import count_by
@@ -34,7 +35,7 @@ def refresh_locations(pulls: DataFrame, table: SilverTable, as_of: datetime | No
     last_pull = F.max("pull_date").alias("pull_date")
     last_pulls = table.clean(pulls.groupBy(*LOCATION).agg(last_pull)).groupBy(*folder).agg(last_pull)
     with temporary_folder(pulls.sparkSession, "refresh") as scratch:
-        surviving = lookup(rows, replace_table(last_pulls, f"{scratch}/last"), [*folder, "pull_date"], "left_semi")
+        surviving = lookup(rows, replace_table(last_pulls, f"{scratch}/last"), [*folder, "pull_date"], "inner")
         return write_silver(surviving, table.path, folder, keep_other_locations=True)
 
 
@@ -55,36 +56,42 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     A record replaces the stored one, whole, only if it was fetched later, so a repeated or late merge
     does no harm. Only the folders that gain or lose a row are read in full and rewritten. If one would be
     left without rows the whole table is, because Parquet folders can be replaced one by one but not emptied.
-    That befalls a small city often and a state rarely, so a table that is merged into is best kept by state.
+    Small cities run empty often and states rarely, so a table that is merged into is best split by state.
     """
-    spark, folder = pulls.sparkSession, table.partition_by
+    spark = pulls.sparkSession
     newest = keep_last(identified(pulls), ["id"], FETCH_ORDER)
     if not exists(spark, table.path):
         return store_silver(newest.withColumn("origin", F.lit("inserted")), table, as_of)
 
     stored = read_silver(spark, table.path)
+    if not {*FETCH_ORDER, "origin"} <= set(stored.columns):
+        raise LakeError(f"{table.path} is not kept by brewery id; start it from the whole catalog first")
     with temporary_folder(spark, "upsert") as scratch, session_defaults(spark, SMALL_FILES):
         changes = replace_table(_newer_records(newest, stored, table, as_of), f"{scratch}/changes")
         changed = changes.count()
-        if changed == 0:
-            return 0
-
-        arriving = changes.select(*map(named, stored.columns))
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return rows.join(changes.select("id"), "id", "left_anti").unionByName(arriving)
-
-        left_folders = changes.where(F.col("_left").isNotNull()).select("_left.*")
-        only_left = left_folders.subtract(arriving.select(*folder))
-        if only_left.subtract(merged(prune_to_folders(stored, only_left)).select(*folder).distinct()).isEmpty():
-            touched = prune_to_folders(stored, left_folders.union(arriving.select(*folder)))
-            write_silver(merged(touched), table.path, folder, keep_other_locations=True)
-        else:
-            write_silver(replace_table(merged(stored), f"{scratch}/merged"), table.path, folder)
+        if changed:
+            _write_changes(changes, stored, table, scratch)
     log.info("Merged %d changed breweries into %s", changed, table.path)
     return changed
 
 
+def _write_changes(changes: DataFrame, stored: DataFrame, table: SilverTable, scratch: str) -> None:
+    folder = table.partition_by
+    arriving = changes.select(*map(named, stored.columns))
+    gaining, losing = arriving.select(*folder), changes.where(F.col("_left").isNotNull()).select("_left.*")
+
+    def staying(rows: DataFrame) -> DataFrame:
+        return rows.join(changes.select("id"), "id", "left_anti")
+
+    only_losing = losing.subtract(gaining)
+    emptied = only_losing.subtract(staying(prune_to_folders(stored, only_losing)).select(*folder).distinct())
+    if emptied.isEmpty():
+        touched = prune_to_folders(stored, gaining.union(losing))
+        write_silver(staying(touched).unionByName(arriving), table.path, folder, keep_other_locations=True)
+    else:
+        write_silver(replace_table(staying(stored).unionByName(arriving), f"{scratch}/merged"), table.path, folder)
+
+
 def _newer_records(newest: DataFrame, stored: DataFrame, table: SilverTable, as_of: datetime | None) -> DataFrame:
     """The pulled records that beat the stored ones, each with the folder that it leaves in ``_left``."""
     version = F.struct(*FETCH_ORDER)

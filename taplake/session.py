@@ -45,3 +45,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """Like :func:`session_settings`, for settings that only tune a job: the caller's own choices prevail."""
     return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def parallel_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have one job list all of a table's top folders, instead of one job for each large folder further down."""
+    prefix = "spark.sql.sources.parallelPartitionDiscovery"
+    cores = spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {f"{prefix}.threshold": "8", f"{prefix}.parallelism": str(cores)})

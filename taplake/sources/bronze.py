@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from taplake.session import parallel_listing
 from taplake.sources.large_arrays import RECORD_START, label_pieces, piece_records, unsplittable_files
 from taplake.sources.partitioned import folder_columns, write_partitioned
 from taplake.sources.storage import exists, fixed_setting, qualified, read_marker, require_folder, write_marker
@@ -40,7 +41,8 @@ def read_files(
         return _whole_texts(spark, path, as_stream).select(_source_file(), "content")
 
     # Spark's binary reader takes a quarter of the text reader's time per file, but cannot decompress.
-    listing = _reader(spark, path).load(path, format="binaryFile")
+    with parallel_listing(spark):
+        listing = _reader(spark, path).load(path, format="binaryFile")
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
     is_large = (F.col("_metadata.file_size") > max_whole_bytes) & ~is_compressed
     files = _whole_texts(spark, path) if _has_file(listing, is_compressed) else listing

@@ -10,7 +10,7 @@ from pyspark.sql.types import NullType
 
 from taplake.catalog import FULL_LOCATION, LOCATION
 from taplake.errors import EmptyInputError
-from taplake.session import session_defaults, session_settings
+from taplake.session import parallel_listing, session_settings
 from taplake.sources.long_names import cut_long_names, restore_long_names
 from taplake.sources.partitioned import write_partitioned
 from taplake.sources.storage import exists, require_folder
@@ -57,15 +57,10 @@ def read_state(spark: SparkSession, path: str, country: str | None, state: str |
 
 
 def _read(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    # One job lists all countries, instead of one job for each state that has many cities.
-    listing = {
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
     # The schema comes from one file's footer. Only if that file is damaged are all footers read.
     for all_footers in (False, True):
         try:
-            with session_settings(spark, _FOLDER_NAMES_AS_TEXT), session_defaults(spark, listing):
+            with session_settings(spark, _FOLDER_NAMES_AS_TEXT), parallel_listing(spark):
                 silver = reader.option("mergeSchema", all_footers).parquet(folder)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

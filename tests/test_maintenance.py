@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 
 from taplake.errors import LakeError
@@ -55,6 +56,12 @@ def test_the_first_upsert_starts_a_missing_table(spark, silver):
         assert_same_rows(read_silver(spark, silver.path).select("fetch_id", "origin"), [(number, "inserted")])
 
 
+def test_an_upsert_refuses_a_table_that_may_hold_an_id_twice(spark, silver):
+    store_silver(breweries(spark, [{"id": "a"}] * 2), silver)
+    with pytest.raises(LakeError, match="not kept by brewery id"):
+        maintenance.upsert_silver(table(spark, PULLS, [fetch(1, 1, id="a")]), silver)
+
+
 def test_a_table_is_not_updated_in_a_layout_other_than_its_own(spark, silver):
     maintenance.start_keyed_silver(breweries(spark, [{"id": "a"}]), silver)
     files, pulls = data_files(silver.path), table(spark, PULLS, [fetch(1, 1, id="b")])
@@ -112,6 +119,9 @@ def test_compaction_bounds_files_and_changes_no_row(spark, tmp_path, silver):
     assert_same_rows([row[:4] for row in layout], [("us", "big", 730, 31), ("us", None, 2, 1), (None, None, 1, 0)])
     assert all(row.max_file_rows <= 100 and row.file_count <= 2 * math.ceil(row.row_count / 100) for row in layout)
     assert sum(row.file_count for row in layout) == len(data_files(target))
+    for file in data_files(f"{target}/country=us/state=big"):
+        cities = pq.ParquetFile(file).read(["city"])["city"].to_pylist()
+        assert cities == sorted(cities)
 
 
 @pytest.mark.parametrize("target", ["silver", "silver/inside", "."])
