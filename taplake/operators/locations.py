@@ -10,7 +10,7 @@ from taplake.functions.places import UNREADABLE, PlaceKey, is_missing, place_key
 from taplake.operators.counts import count_by, count_raw_by, sum_by
 from taplake.operators.joins import lookup
 
-# Longer spelling patterns are shuffled as their digest, so a name costs bytes in proportion to its length.
+# Longer spelling patterns are shuffled and sorted as their digest.
 _DIGEST_LENGTH = 64
 
 
