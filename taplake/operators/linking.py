@@ -96,12 +96,17 @@ def _shorten_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Replace each bounded chunk of edges by stars that connect the same nodes, which saves whole passes."""
     for chunk in itertools.batched(batches, _BATCHES_PER_CHUNK):
         table = pa.Table.from_batches(chunk)
-        nodes, ends = np.unique(np.concatenate([table["child"], table["parent"]]), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while not np.array_equal(*(roots := root[ends])):
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-        is_child = root != np.arange(len(nodes))
-        yield pa.record_batch({"child": nodes[is_child], "parent": nodes[root[is_child]]})
+        yield pa.record_batch(list(spanning_stars(np.stack([table["child"], table["parent"]]))), ["child", "parent"])
+
+
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """For edges given as two rows of nodes, a row of children over a row of the lowest node that each is tied to."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(edges.shape)
+    root = np.arange(len(nodes))
+    while not np.array_equal(*(roots := root[ends])):
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+    is_child = root != np.arange(len(nodes))
+    return np.stack([nodes[is_child], nodes[root[is_child]]])
