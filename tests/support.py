@@ -89,8 +89,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and the rows that DuckDB gives over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
