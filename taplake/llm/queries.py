@@ -4,23 +4,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.llm.packing import cut_pieces, pack_pieces
+from taplake.llm.prefix_forest import nearest_neighbours
 from taplake.llm.quality_classifier import THRESHOLD, QualityModel, fit_quality_model, score_documents
 from taplake.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger
+from taplake.llm.sentence_pieces import encode_pieces
+from taplake.llm.sharding import assign_shards, links_within_groups
 from taplake.llm.simhash import near_duplicate_groups
 from taplake.llm.substring_dedup import remove_repeats
 from taplake.llm.token_counts import count_tokens
+from taplake.llm.token_files import read_token_files, write_token_files
 from taplake.llm.tokenizing import vocabulary_path
 from taplake.llm.words import single_spaced
-from taplake.sources.storage import materialize
+from taplake.sources.storage import materialize, scratch_folder
 from taplake.sources.tables import read_table
 
 REPEAT_WORDS = 35
 SEQUENCE_TOKENS = 1024
 CONTEXT_TOKENS = 2048
+SHARDS = 24
+RECORD_OVERHEAD_BYTES = 8
+NEIGHBOURS = 5
+QUERY_STRIDE = 50
 
 # Vocabulary files, each with the id that ends a document.
 BYTE_VOCABULARY, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +75,13 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read each document's place, length and checksum back from them."""
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary_path(WORD_VOCABULARY), WORD_END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a model's context."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(WORD_VOCABULARY))
@@ -80,3 +96,74 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_policy(ledger).select(
         "doc_id", *measurements, base_failed.alias("base_failed"), "kept", "n_lines", "failures", "policy_version"
     )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot, with equal numbers of rows per shard and equal texts kept together."""
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES
+    summaries = read_table(spark, data_dir, "documents").select(
+        "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("digest")
+    )
+    summaries = materialize(summaries, "summaries")
+    placed = assign_shards(summaries.drop("digest"), links_within_groups(summaries, F.col("digest")), SHARDS)
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trips")
+
+
+# DuckDB statements over the same tables, which the tests compare the queries with.
+
+_WORDS_SQL = r"""
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+"""
+
+SUBSTRING_DEDUP_SQL = f"""
+    WITH split AS ({_WORDS_SQL}),
+    placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n FROM split),
+    windows AS (
+        SELECT doc_id, place,
+            string_agg(word, ' ') OVER (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {REPEAT_WORDS - 1} FOLLOWING) AS passage
+        FROM placed QUALIFY place + {REPEAT_WORDS} <= n),
+    repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
+    covered AS (SELECT doc_id, unnest(range(place, place + {REPEAT_WORDS})) AS place FROM repeated),
+    kept AS (
+        SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+        FROM placed ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+        sha256(coalesce(kept_text, '')) AS kept_sha256
+    FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+TEXT_MEASUREMENTS_SQL = rf"""
+    WITH split AS ({_WORDS_SQL}),
+    placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n FROM split),
+    windows AS (
+        SELECT doc_id, place,
+            string_agg(word, ' ') OVER (
+                PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS passage
+        FROM placed QUALIFY place + 5 <= n),
+    repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
+    covered AS (SELECT doc_id, unnest(range(place, place + 5)) AS place FROM repeated),
+    repeats AS (SELECT doc_id, count(DISTINCT place) AS n_covered FROM covered GROUP BY doc_id),
+    lined AS (
+        SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM split)
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n_covered, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM lined LEFT JOIN repeats USING (doc_id)
+"""
