@@ -44,26 +44,25 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = M
 
     The weights are fitted on the features of at most ``max_fit_rows`` rows of either kind, chosen by a hash. The
     prior is estimated over all rows. A null id is never trusted, an id counts as trusted once however often it
-    is named, and repeated documents count each time. Without any trusted document, the model accepts everything.
+    is named, and repeated documents count each time. Without any trusted document, or any sign of bad text, the
+    model accepts everything.
     """
     described = docs.select("doc_id", text_features(F.col("text")).alias("features"))
     marks = trusted.select("doc_id").dropna().distinct().withColumn("is_trusted", F.lit(True))
     with temporary_folder(docs.sparkSession, "features") as folder:
-        rows = replace_table(lookup(described, marks, ["doc_id"]), folder)
-        positives, unlabelled = (_sample(part, max_fit_rows) for part in (rows.where("is_trusted"), rows))
-        if not len(positives):
-            return QualityModel((0.0,) * len(FEATURES), 40.0, 1.0)
-
-        mean, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.01)
-        positives, unlabelled = (np.c_[(part - mean) / spread, np.ones(len(part))] for part in (positives, unlabelled))
-
-        def model(weights: np.ndarray, prior: float) -> QualityModel:
-            unscaled = weights[:-1] / spread
-            return QualityModel(tuple(unscaled.tolist()), float(weights[-1] - unscaled @ mean), prior)
-
+        fold = F.xxhash64("features") % 2 == 0
+        rows = replace_table(lookup(described, marks, ["doc_id"]).withColumn("fold", fold), folder)
+        (positives, positive_fold), (unlabelled, unlabelled_fold) = (
+            _sample(part, max_fit_rows) for part in (rows.where("is_trusted"), rows)
+        )
         # At a prior of one half, the risk is that of telling trusted from unlabelled rows, which ranks good over bad.
-        prior = _estimate_prior(rows, model(minimize_risk(positives, unlabelled, 0.5), 0.5))
-    return model(minimize_risk(positives, unlabelled, prior), prior)
+        # A ranker would flatter the trusted rows that it was fitted on, so each half is ranked by the other's.
+        first, second = (
+            _fit(positives[positive_fold == half], unlabelled[unlabelled_fold == half], 0.5).score(F.col("features"))
+            for half in (False, True)
+        )
+        prior = _estimate_prior(rows, F.when(F.col("fold"), first).otherwise(second)) if len(positives) else 1.0
+    return _fit(positives, unlabelled, prior)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -97,20 +96,30 @@ def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return weights
 
 
-def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(limit).select("features").toArrow()
-    return chosen["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+def _fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+    if prior == 1 or not len(positives) or not len(unlabelled):
+        return QualityModel((0.0,) * len(FEATURES), float("inf"), 1.0)
+    mean, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.01)
+    scaled = (np.c_[(part - mean) / spread, np.ones(len(part))] for part in (positives, unlabelled))
+    *weights, bias = minimize_risk(*scaled, prior)
+    return QualityModel(tuple((weights / spread).tolist()), float(bias - (weights / spread) @ mean), prior)
+
+
+def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(limit).select("features", "fold").toArrow()
+    features = chosen["features"].combine_chunks().flatten().to_numpy()
+    return features.reshape(-1, len(FEATURES)), chosen["fold"].to_numpy()
 
 
-def _estimate_prior(rows: DataFrame, ranker: QualityModel) -> float:
+def _estimate_prior(rows: DataFrame, score: Column) -> float:
     """Above a score that only good text reaches, the share of unlabelled rows over that of trusted ones is the prior.
 
-    The score is chosen where an upper confidence bound on that ratio is lowest.
+    The score is chosen where an upper confidence bound on that ratio is lowest. Of good text, up to 3/n may by chance
+    be unlike all n trusted documents, which is added so that a clean corpus loses nothing.
     """
-    score_bin = F.floor(ranker.score(F.col("features")) * _SCORE_BINS).alias("bin")
-    histogram = rows.groupBy(score_bin).agg(F.count("*"), F.count("is_trusted")).collect()
+    histogram = rows.groupBy(F.floor(score * _SCORE_BINS)).agg(F.count("*"), F.count("is_trusted")).collect()
     above = np.cumsum(np.array(sorted(histogram, reverse=True))[:, 1:], axis=0)
     unlabelled, trusted = (above[above[:, 1] > 0] / above[-1]).T
     margin = np.sqrt(np.log(40) / (2 * above[-1])).sum()
     best = np.argmin((unlabelled + margin) / trusted)
-    return float(unlabelled[best] / trusted[best])
+    return min(1.0, float(unlabelled[best] / trusted[best] + 3 / above[-1, 1]))
