@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.catalog import COUNT, GRAINS
-from taplake.sources.storage import require_folder
+from taplake.sources.storage import publish_table, published_folder, require_folder
 
 
 def gold_table_path(gold_path: str, grain: str) -> str:
@@ -12,24 +12,19 @@ def gold_table_path(gold_path: str, grain: str) -> str:
 
 
 def write_gold(counts: DataFrame, gold_path: str, grain: str, files: int | None = 1) -> int:
-    """Replace one gold table and return the sum of its counts.
+    """Replace one gold table, which :func:`read_gold` can read throughout, and return the sum of its counts.
 
     One file suits the tools that read gold; with ``files=None`` Spark picks the number by size. Either
     way the counting runs in parallel, and only finished counts are moved to the writing tasks.
     """
     written = Observation()
-    arranged = counts.hint("rebalance") if files is None else counts.repartition(files)
-    (
-        arranged.observe(written, F.sum(COUNT).alias("total"))
-        .write.mode("overwrite")
-        .parquet(gold_table_path(gold_path, grain))
-    )
+    publish_table(counts.observe(written, F.sum(COUNT).alias("total")), gold_table_path(gold_path, grain), files)
     return written.get["total"] or 0
 
 
 def read_gold(spark: SparkSession, gold_path: str, grain: str) -> DataFrame:
     """One gold table; ``grain`` is 'location', 'type' or 'type_location'."""
-    path = gold_table_path(gold_path, grain)
+    path = published_folder(spark, gold_table_path(gold_path, grain))
     require_folder(spark, path, "gold")
     keys = ", ".join(f"{key} string" for key in GRAINS[grain])
     return spark.read.schema(f"{keys}, {COUNT} long, created_at timestamp").parquet(path)

@@ -1,5 +1,6 @@
 """Folders and small marker files on any file system that Spark can reach, and shared scratch space."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,8 +8,14 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.errors import LakeError, MissingInputError
+from taplake.session import session_settings
+
+# Session settings: the folder of the innermost scratch scope, and that of a local session without a shared one.
+_SCOPE_FOLDER, _LOCAL_FOLDER = "taplake.scratch.scope", "taplake.scratch.local"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,6 +46,20 @@ def subfolders(spark: SparkSession, path: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``source_file`` of every file in Spark's own listing for a scan, also of those that give it no row."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    # Without a host, a scan's rows spell their file's URI with one slash.
+    return uris.select(F.regexp_replace("value", "^([^/]+):///", "$1:/").alias("source_file"))
+
+
+def count_listed_files(scan: DataFrame) -> int:
+    return len(scan._jdf.inputFiles())
+
+
 def require_folder(spark: SparkSession, path: str, layer: str) -> None:
     """Raise :class:`MissingInputError`, naming the layer, unless the path exists and its writer has finished."""
     if not exists(spark, path):
@@ -89,14 +110,15 @@ def fixed_setting(spark: SparkSession, path: str, value: int) -> int:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    context, conf = spark.sparkContext, spark.conf
+    root = conf.get(_SCOPE_FOLDER, None) or conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise LakeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="taplake-"))
-    return context.getCheckpointDir()
+    if not conf.get(_LOCAL_FOLDER, None):
+        conf.set(_LOCAL_FOLDER, tempfile.mkdtemp(prefix="taplake-"))
+    return conf.get(_LOCAL_FOLDER)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -121,6 +143,18 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     fs.delete(own_folder, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release all scratch tables that the session makes during a block. Store or collect results inside it."""
+    with temporary_folder(spark, "job") as folder, session_settings(spark, {_SCOPE_FOLDER: folder}):
+        yield
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that the optimizer knows to have no rows."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a plain Parquet table over its predecessor and return it read back.
 
@@ -134,3 +168,32 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a scratch folder of their own, and return them read back."""
     return replace_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+def publish_table(rows: DataFrame, path: str, files: int | None = None) -> None:
+    """Replace a small Parquet table so that :func:`published_folder` finds a whole one wherever the writer stops.
+
+    The new rows go to a standby copy first, which is read while the table itself is unfinished. With
+    ``files=None`` Spark picks the number of files by size.
+    """
+
+    def arranged(table: DataFrame) -> DataFrame:
+        return table.hint("rebalance") if files is None else table.repartition(files)
+
+    if _is_finished(rows.sparkSession, path):
+        rows = replace_table(arranged(rows), _standby(path))
+    arranged(rows).write.mode("overwrite").parquet(path)
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """Where to read a table that :func:`publish_table` keeps."""
+    return _standby(path) if not _is_finished(spark, path) and _is_finished(spark, _standby(path)) else path
+
+
+def _is_finished(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def _standby(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, "_standby", name)

@@ -16,8 +16,6 @@ from taplake.catalog import RECORD_SCHEMA
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
-TABLES = ("breweries", "brewery_pulls", "api_pages", "bronze_files", "bronze_lines", "location_aliases")
-
 FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
 BREWERIES = f"record_id long, {FIELDS}"
 PULLS = f"fetch_id long, pull_date date, fetched_at timestamp, landed_at timestamp, {FIELDS}"
