@@ -1,59 +1,57 @@
-"""Proposing a type for records that lack one, from the words of the name and the fields that are filled."""
+"""Proposing a type for records that lack one, from the words of the name and the fields that are filled.
 
-import math
+The model is naive Bayes, kept as a table and applied by a join, so it has room for any number of words and types.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.catalog import TYPE
-from taplake.errors import LakeError
 from taplake.functions.places import is_missing, trim_and_lower
 from taplake.models.splits import TRAIN, data_split
-
-# The model is sent to every executor, so types times words is held to this many weights (32 MB).
-MAX_WEIGHTS = 2**22
-MAX_TYPES = 2**14
+from taplake.operators.counts import count_by
+from taplake.operators.joins import lookup
+from taplake.sources.storage import materialize
 
 _OPTIONAL_FIELDS = ("street", "phone", "website_url", "longitude")
 
+# Every record has this clue, so its counts are those of the types, and every type is scored for every record.
+_ANY = "*"
+
 
-def _with_clues(records: DataFrame) -> DataFrame:
+def _clues() -> Column:
     name = trim_and_lower(F.coalesce("name", F.lit("")))
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0))
     filled = [F.when(F.col(field).isNull(), f"-{field}").otherwise(f"+{field}") for field in _OPTIONAL_FIELDS]
-    return records.withColumn("clues", F.concat(words, F.array(*filled)))
-
-
-def train_type_model(labeled: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes to records with a ``known_type``; None if there are none. It can be saved and reused."""
-    counts = labeled.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").limit(MAX_TYPES + 1).collect()
-    if not counts:
-        return None
-    if len(counts) > MAX_TYPES:
-        raise LakeError(f"The records have more than {MAX_TYPES} brewery types, which are too many to learn")
-
-    types = [row["known_type"] for row in counts]
-    # In all but tiny catalogs, a word seen under five times is a proper name and only adds noise.
-    min_uses = min(5, math.ceil(sum(row["count"] for row in counts) / 200))
-    stages = [
-        CountVectorizer(
-            inputCol="clues", outputCol="features", binary=True, minDF=min_uses, vocabSize=MAX_WEIGHTS // len(types)
-        ),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types),
-    ]
-    indexed = StringIndexerModel.from_labels(types, inputCol="known_type", outputCol="label").transform(labeled)
-    return Pipeline(stages=stages).fit(_with_clues(indexed))
-
-
-def apply_type_model(model: PipelineModel | None, records: DataFrame) -> DataFrame:
-    """Add ``predicted_type``, which is null only if there is no model."""
-    if model is None:
-        return records.withColumn("predicted_type", F.lit(None).cast("string"))
-    return model.transform(_with_clues(records)).drop("clues", "features", "rawPrediction", "probability", "prediction")
+    return F.explode(F.concat(words, F.array(F.lit(_ANY), *filled))).alias("clue")
+
+
+def train_type_model(labeled: DataFrame, smoothing: float = 20.0) -> DataFrame:
+    """Learn from records with a ``known_type``: one row per ``clue`` and ``known_type`` that occur together.
+
+    A type's score is the sum of the ``weight`` of a record's clues. Each clue is counted as if ``smoothing`` more
+    records of the usual mix of types had it, so that a rare word, which is mostly a proper name, weighs little.
+    """
+    counts = materialize(count_by(labeled.select("known_type", _clues()), ["clue", "known_type"], "uses"), "clues")
+    of_types = counts.where(F.col("clue") == _ANY)
+    shares = of_types.select("known_type", (F.col("uses") / of_types.agg(F.sum("uses")).scalar()).alias("share"))
+    evidence = F.log1p(F.col("uses") / (smoothing * F.col("share")))
+    weight = F.when(F.col("clue") == _ANY, F.log("share")).otherwise(evidence)
+    # Decimals add up alike in any order, so ties fall the same way in every run.
+    exact_weight = weight.cast("decimal(8,6)").alias("weight")
+    return lookup(counts, shares, ["known_type"]).select("clue", "known_type", exact_weight)
+
+
+def apply_type_model(model: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``predicted_type`` to records with distinct values of ``record_id``. It is null only if the model is empty."""
+    scores = (
+        records.select("record_id", _clues())
+        .join(model, "clue")
+        .groupBy("record_id", "known_type")
+        .agg(F.sum("weight").alias("score"))
+    )
+    best = F.max(F.struct("score", "known_type"))["known_type"].alias("predicted_type")
+    return records.join(scores.groupBy("record_id").agg(best), "record_id", "left")
 
 
 def propose_types(records: DataFrame) -> DataFrame:

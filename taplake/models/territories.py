@@ -14,7 +14,6 @@ Center = tuple[float, float]
 
 _CELL_DEGREES = 0.05
 _SUMMARY_POINTS = 50_000
-_MAX_PASSES = 100
 
 
 def assign_territories(records: DataFrame, count: int = 20, seed: int = 0) -> DataFrame:
@@ -28,19 +27,20 @@ def learn_centers(points: DataFrame, count: int = 20, seed: int = 0, tolerance:
 
     Most iterations run on a grid summary whose size does not grow with the data. Passes over all points
     then move the centers until that would gain less than ``tolerance`` of the cost, and restart any missing
-    center at the farthest point of a costly territory.
+    center at the farthest point of a costly territory. Every further pass lowers the cost, so they end.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     if points.isEmpty():
         return []
     centers = _rough_centers(points, count, seed)
-    for _ in range(_MAX_PASSES):
+    while True:
         territories = _measure(points, centers)
-        divisible = sorted((t for t in territories if t.is_spread), key=lambda t: -t.cost)
+        divisible = sorted((t for t in territories if t.is_spread and t.cost > 0), key=lambda t: -t.cost)
         added = [tuple(t.farthest) for t in divisible[: count - len(territories)]]
         if not added and sum(t.gain for t in territories) <= tolerance * sum(t.cost for t in territories):
             return sorted(centers[t.territory] for t in territories)
         centers = [tuple(t.mean) for t in territories] + added
-    return sorted(centers)
 
 
 def with_nearest_center(points: DataFrame, centers: Sequence[Center]) -> DataFrame:
