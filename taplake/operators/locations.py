@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.catalog import LOCATION
@@ -10,9 +10,6 @@ from taplake.functions.places import UNREADABLE, PlaceKey, is_missing, place_key
 from taplake.operators.counts import count_by, count_raw_by, sum_by
 from taplake.operators.joins import lookup
 
-# Longer spelling patterns are shuffled and sorted as their digest.
-_DIGEST_LENGTH = 64
-
 
 def with_place_keys(records: DataFrame, key: PlaceKey = place_key, columns: Sequence[str] = LOCATION) -> DataFrame:
     """Replace the location columns by their keys and leave every other column as it is."""
@@ -57,27 +54,56 @@ def suggest_city_spellings(records: DataFrame) -> DataFrame:
 def commoner_spellings(counts: DataFrame) -> DataFrame:
     """Like :func:`suggest_city_spellings`, from the ``row_count`` of each normalized location.
 
-    A name's patterns have '*' in place of one character or between two. Two different names share a
-    pattern exactly if they are one edit apart, and a pattern fits at most 38 normalized names. So no
-    candidate is missed, and no pairs are formed however many cities a state has.
+    A name's patterns have a gap in place of one character or between two. Two different names share a
+    pattern exactly if they are one edit apart, and a pattern fits one name per letter of the alphabet at most.
+    So no candidate is missed, however many cities a state has. Patterns are matched by rolling hashes and each
+    match is verified once, so the work on a name grows with its length only.
     """
-    cities = counts.dropna()
-    city, edit = F.col("city"), F.col("edit")
-    # Even edits put the wildcard before character edit/2, and odd edits put it in its place.
-    before, after = F.shiftright(edit, 1), F.shiftright(edit + 1, 1)
-    pattern = F.concat(F.left(city, before), F.lit("*"), F.substr(city, after + 1))
-    patterns = cities.withColumn("edit", F.explode(F.sequence(F.lit(0), 2 * F.length(city)))).withColumn(
-        "pattern", F.when(F.length(pattern) > _DIGEST_LENGTH, F.sha2(pattern, 256)).otherwise(pattern)
+    cities = counts.dropna().withColumn("place", F.unhex(F.md5(F.to_json(F.struct(*LOCATION)))))
+    sharing = Window.partitionBy("head", "tail", "pattern")
+    matches = (
+        _patterns(cities)
+        .withColumn("rivals", F.collect_list(F.struct("place", "row_count")).over(sharing))
+        .withColumn("rival", F.explode(F.filter("rivals", lambda rival: rival["row_count"] > F.col("row_count"))))
+        .groupBy("place", F.col("rival.place").alias("rival_place"))
+        .agg(F.min(F.struct("head", "tail")).alias("kept"))
     )
-    commonest_first = F.struct((-F.col("row_count")).alias("minus_count"), city)
+    rivals = cities.select(F.col("place").alias("rival_place"), F.struct(*LOCATION, "row_count").alias("rival"))
+
+    def kept(location: Column) -> Column:
+        ends = F.left(location["city"], F.col("kept.head")), F.right(location["city"], F.col("kept.tail"))
+        return F.array(location["country"], location["state"], *ends)
+
+    best = F.min(F.struct((-F.col("rival.row_count")).alias("minus_count"), "rival.city"))
     return (
-        patterns.withColumn("best", F.min(commonest_first).over(Window.partitionBy("country", "state", "pattern")))
-        .where(-F.col("best.minus_count") > F.col("row_count"))
+        matches.join(rivals, "rival_place")
+        .join(cities, "place")
+        .where(kept(F.struct(*LOCATION)) == kept(F.col("rival")))
         .groupBy(*LOCATION, "row_count")
-        .agg(F.min("best")["city"].alias("suggested_city"), (-F.min("best")["minus_count"]).alias("suggested_count"))
+        .agg(best["city"].alias("suggested_city"), (-best["minus_count"]).alias("suggested_count"))
     )
 
 
+def _patterns(cities: DataFrame) -> DataFrame:
+    """Each ``place``'s patterns: how many characters stand before and after the gap, and a hash of these."""
+    characters = cities.select(
+        "place", "row_count", F.xxhash64("country", "state").alias("region"), F.length("city").alias("size"), "city"
+    ).select("place", "row_count", "region", "size", F.posexplode(F.array_append(F.split("city", ""), "")))
+    head, rest, whole_name = F.col("pos"), F.col("size") - F.col("pos"), Window.partitionBy("place")
+    before = whole_name.orderBy(head).rowsBetween(Window.unboundedPreceding, -1)
+    from_start, from_end = F.xxhash64("col", head), F.xxhash64("col", rest)
+    head_hash = F.coalesce(F.bit_xor(from_start).over(before), F.lit(0))
+    rest_hash = F.bit_xor(from_end).over(whole_name).bitwiseXOR(F.coalesce(F.bit_xor(from_end).over(before), F.lit(0)))
+
+    def pattern(tail: Column, tail_hash: Column) -> Column:
+        digest = F.xxhash64("region", "head_hash", tail_hash)
+        return F.struct(head.alias("head"), tail.alias("tail"), digest.alias("pattern"))
+
+    both = F.array(pattern(rest, F.col("rest_hash")), pattern(rest - 1, F.col("rest_hash").bitwiseXOR(from_end)))
+    hashed = characters.withColumns({"head_hash": head_hash, "rest_hash": rest_hash})
+    return hashed.select("place", "row_count", F.inline(both)).where("tail >= 0")
+
+
 def majority_states(counts: DataFrame) -> DataFrame:
     """The ``state`` of each country and city, from the ``row_count`` of each normalized location.
 

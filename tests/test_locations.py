@@ -36,6 +36,13 @@ def test_suggestions_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(suggest_city_spellings(breweries(spark, records)), expected)
 
 
+def test_very_long_names_find_their_neighbours(spark):
+    varied, plain = "".join(random.Random(0).choices("abc", k=100_000)), "a" * 100_000
+    typos = {varied[:50_000] + "x" + varied[50_001:]: varied, plain[1:]: plain}
+    records = breweries(spark, [place("c", "s", city) for city in [*typos, varied, varied, plain, plain]])
+    assert_same_rows(suggest_city_spellings(records).select("city", "suggested_city"), typos.items())
+
+
 def test_a_state_is_filled_only_from_a_strict_majority_of_its_city(spark):
     stated = [place("us", state, "clear") for state in "AAb"] + [place("us", state, "split") for state in "ab"]
     stated += [place(None, "a", "clear"), place("us", "a", None)]
