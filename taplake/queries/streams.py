@@ -15,7 +15,7 @@ from taplake.sources.storage import scratch_folder
 from taplake.sources.tables import stream_table
 from taplake.streaming.current import maintain_catalog, read_catalog
 from taplake.streaming.layers import ingest_silver, maintain_gold
-from taplake.streaming.monitors import watch_arrivals, watch_service
+from taplake.streaming.monitors import read_report, watch_arrivals, watch_service
 from taplake.streaming.runner import await_all
 
 
@@ -79,7 +79,7 @@ def stream_daily_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     pulls = stream_table(spark, data_dir, "brewery_pulls")
     await_all(watch_arrivals(pulls, f"{folder}/counts", f"{folder}/late", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/counts")
+    return read_report(spark, f"{folder}/counts")
 
 
 STREAM_DAILY_TYPE_COUNTS_SQL = """
@@ -94,7 +94,7 @@ def stream_pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the service's responses, errors and unusable bodies hour by hour, from the streamed log."""
     folder = scratch_folder(spark, "stream")
     await_all(watch_service(stream_table(spark, data_dir, "api_pages"), f"{folder}/health", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/health")
+    return read_report(spark, f"{folder}/health")
 
 
 STREAM_PULL_HEALTH_SQL = f"""

@@ -3,7 +3,8 @@
 The ids of even a small batch are scattered over every file of a large table, so rewriting the files that
 they touch would rewrite everything. Instead a batch stores only its own ids, and every so many batches
 these upserts are merged into a new snapshot. A batch never writes to a folder that it reads from an earlier
-one, so it can be repeated after a stop at any point.
+one, so it can be repeated after a stop at any point. All of them are sorted by id, so a small batch reads only
+the Parquet pages that its ids lie in.
 """
 
 from dataclasses import dataclass
@@ -23,6 +24,12 @@ from taplake.streaming.runner import start
 
 SNAPSHOT_EVERY = 20
 
+# The most ids that are handed to the Parquet reader as a filter. Results are the same without one.
+_MAX_SOUGHT_IDS = 1_000
+
+# The last finished batch is noted twice, so that a stop tears one note at most.
+_BATCH_MARKERS = ("_BATCH", "_BATCH_COPY")
+
 
 @dataclass(frozen=True)
 class _Folders:
@@ -59,6 +66,7 @@ def maintain_catalog(
     gold_path: str | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
     every: str | None = None,
+    files: int | None = 1,
 ) -> list[StreamingQuery]:
     """Upsert a stream of pulled records into a table with one row per id: its newest, whenever that arrives.
 
@@ -70,14 +78,15 @@ def maintain_catalog(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrived = _newest(batch.withColumn("first_fetched_at", F.col("fetched_at")))
-        upserts = replace_table(with_place_keys(arrived), folders.upserts(batch_id))
+        upserts = replace_table(with_place_keys(arrived).orderBy("id"), folders.upserts(batch_id))
         if gold_path is not None:
             counts = replace_table(_recount(upserts, folders, batch_id), folders.counts(batch_id))
-            publish_counts(counts, gold_path, FINEST_GRAIN)
+            publish_counts(counts, gold_path, FINEST_GRAIN, files=files)
         if batch_id > 0 and batch_id % folders.snapshot_every == 0:
             merged = _merge(spark, *folders.as_of(batch_id - 1), folders.upserts(batch_id))
-            replace_table(merged.hint("rebalance"), folders.snapshot(batch_id))
-        write_marker(spark, f"{catalog_path}/_BATCH", str(batch_id))
+            replace_table(merged.orderBy("id"), folders.snapshot(batch_id))
+        for marker in _BATCH_MARKERS:
+            write_marker(spark, f"{catalog_path}/{marker}", str(batch_id))
 
     records = identified(pulls)
     return [start(records, records.writeStream.foreachBatch(upsert), checkpoint, every)]
@@ -85,8 +94,8 @@ def maintain_catalog(
 
 def read_catalog(spark: SparkSession, catalog_path: str) -> DataFrame:
     """The table that :func:`maintain_catalog` keeps: each id's newest record and its ``first_fetched_at``."""
-    last_batch = read_marker(spark, f"{catalog_path}/_BATCH")
-    if not last_batch:
+    notes = (read_marker(spark, f"{catalog_path}/{marker}") for marker in _BATCH_MARKERS)
+    if not (last_batch := next(filter(None, notes), None)):
         raise MissingInputError(f"The catalog folder holds no finished batch: {catalog_path}")
     return _merge(spark, *_Folders.open(spark, catalog_path).as_of(int(last_batch)))
 
@@ -95,6 +104,14 @@ def _newest(records: DataFrame) -> DataFrame:
     return keep_last(records, ["id"], FETCH_ORDER, first_fetched_at=F.min("first_fetched_at"))
 
 
+def rows_of_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a Parquet table sorted by ``id`` that have one of the ``ids``."""
+    sought = [row.id for row in ids.take(_MAX_SOUGHT_IDS + 1)]
+    if len(sought) <= _MAX_SOUGHT_IDS:
+        return stored.where(F.col("id").isin(sought))
+    return stored.join(ids, "id", "left_semi")
+
+
 def _merge(spark: SparkSession, snapshot_path: str, *upsert_paths: str) -> DataFrame:
     """One row per id. While the upserts are small, the snapshot's other rows pass through without a shuffle."""
     snapshot = spark.read.parquet(snapshot_path)
@@ -113,7 +130,7 @@ def _recount(upserts: DataFrame, folders: _Folders, batch_id: int) -> DataFrame:
 
     spark = upserts.sparkSession
     stored = spark.read.schema(upserts.schema).parquet(*folders.as_of(batch_id - 1))
-    known = stored.join(upserts.select("id"), "id", "left_semi").withColumn("_is_known", F.lit(True))
+    known = rows_of_ids(stored, upserts.select("id")).withColumn("_is_known", F.lit(True))
     group, version = F.struct(*TYPE_AND_LOCATION), F.struct(*FETCH_ORDER)
     moved = (
         known.unionByName(upserts, allowMissingColumns=True)

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taplake.catalog import TYPE
 from taplake.functions.times import utc_date
 from taplake.operators.paging import hourly_health
-from taplake.sources.storage import replace_table
+from taplake.sources.storage import publish_table, published_folder
 from taplake.streaming.runner import start
 
 
@@ -48,10 +48,15 @@ def watch_service(
     return [_keep_report(hourly_health(responses), report_path, checkpoint, every)]
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The counts or the health report that a stream keeps, also while a batch replaces them."""
+    return spark.read.parquet(published_folder(spark, path))
+
+
 def _keep_report(report: DataFrame, path: str, checkpoint: str, every: str | None) -> StreamingQuery:
     """Replace a stored report by a streaming aggregate after each batch, which is safe to repeat."""
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
-        replace_table(totals, path)
+        publish_table(totals, path)
 
     return start(report, report.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)

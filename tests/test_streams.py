@@ -19,9 +19,10 @@ from taplake.sources.silver import read_silver, read_state
 from taplake.sources.tables import read_table, stream_table
 from taplake.streaming import current
 from taplake.streaming.layers import ingest_silver, maintain_gold
-from taplake.streaming.monitors import watch_arrivals, watch_service
+from taplake.streaming.monitors import read_report, watch_arrivals, watch_service
 from taplake.streaming.runner import await_all
-from tests.support import PULLS, assert_matches_sql, assert_same_rows, data_files, fetch, table
+from tests.fake_service import END, ERROR, LOST, page
+from tests.support import PAGES, PULLS, assert_matches_sql, assert_same_rows, at, data_files, day, fetch, table
 
 
 @pytest.fixture
@@ -125,6 +126,37 @@ def test_a_batch_writes_only_its_own_ids(spark, tmp_path):
     assert_same_rows(rows.where("id = '7'").select("fetch_id", *LOCATION), [(50, None, None, "new")])
 
 
+def test_a_small_batch_reads_only_the_pages_of_its_ids(spark, tmp_path):
+    ids = spark.range(400_000).selectExpr("md5(string(id)) AS id")
+    ids.orderBy("id").write.parquet(path := f"{tmp_path}/snapshot")
+    found = current.rows_of_ids(spark.read.parquet(path), ids.limit(1))
+
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20_000
+    assert current.rows_of_ids(spark.read.parquet(path), ids.limit(1_000)).count() == 1_000
+    assert current.rows_of_ids(spark.read.parquet(path), ids.limit(1_001)).count() == 1_001
+
+
+def test_a_row_is_late_only_after_more_than_a_day(spark, tmp_path):
+    delays = {1: 0, 2: 24, 3: 24 + 1e-9, 4: 72}
+    pulls = [fetch(number, 1, 23.5, brewery_type="a", landed_at=at(1, 23.5 + delay)) for number, delay in delays.items()]
+    table(spark, PULLS, [*pulls, pulls[3], fetch(5, 1, 24)]).write.parquet(f"{tmp_path}/pulls.parquet")
+    paths = [f"{tmp_path}/{name}" for name in ("counts", "late", "checkpoint")]
+    await_all(watch_arrivals(stream_table(spark, str(tmp_path), "pulls"), *paths))
+
+    assert_same_rows(read_report(spark, paths[0]), [(day(1), "a", 2, 2), (day(2), None, 1, 0)])
+    assert_same_rows(spark.read.parquet(paths[1]).select("fetch_id"), [(3,), (4,)])
+
+
+def test_service_health_tells_errors_from_unusable_bodies(spark, tmp_path):
+    responses = [page("a", "b"), END, ERROR, LOST, (404, page("c")[1]), (200, "{}"), (200, None)]
+    log = [(1, day(1), 1, number, at(1, 0.999), *response) for number, response in enumerate(responses, 1)]
+    table(spark, PAGES, [*log, log[0], (2, day(1), 1, 1, at(1, 1), *ERROR)]).write.parquet(f"{tmp_path}/log.parquet")
+    await_all(watch_service(stream_table(spark, str(tmp_path), "log"), f"{tmp_path}/health", f"{tmp_path}/checkpoint"))
+    assert_same_rows(read_report(spark, f"{tmp_path}/health"), [(at(1), 7, 3, 2, 2), (at(1, 1), 1, 1, 0, 0)])
+
+
 def test_redeliveries_count_once_and_late_rows_are_set_aside_once(spark, odd_dir, tmp_path, deliver):
     paths = [f"{tmp_path}/{name}" for name in ("counts", "late", "checkpoint")]
     deliver("brewery_pulls", lambda pulls: watch_arrivals(pulls, *paths))
