@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from taplake.cli.arguments import build_parser
 from taplake.errors import LakeError
 from taplake.session import build_session
+from taplake.sources.storage import scratch_scope
 
 log = logging.getLogger("taplake")
 
@@ -23,7 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     callers_session = SparkSession.getActiveSession()
     spark = callers_session or build_session(f"taplake-{options.job}")
     try:
-        options.run(spark, options)
+        with scratch_scope(spark):
+            options.run(spark, options)
     except LakeError as error:
         log.error("The %s job stopped: %s", options.job, error)
         return 1

@@ -26,7 +26,9 @@ def build_parser() -> ArgumentParser:
     # A feed that failed keeps its previous pull, which is no reason to hold back the counts of all others.
     job.set_defaults(max_stale_share=1.0)
 
-    add_job(jobs.pull, _lake, _service).set_defaults(max_stale_share=0.0)
+    job = add_job(jobs.pull, _lake, _service)
+    job.add_argument("--replace-newer", action="store_true", help="let a replayed pull replace one of a later day")
+    job.set_defaults(max_stale_share=0.0)
 
     job = add_job(jobs.silver, _lake, _bronze_format, _silver_layout, _known_fields)
     job.add_argument("--quarantine", action="store_true", help="set malformed JSON aside, and keep known fields only")
@@ -34,7 +36,8 @@ def build_parser() -> ArgumentParser:
     add_job(jobs.gold, _lake, _gold_layout)
 
     job = add_job(jobs.show, _lake, _bronze_format, _known_fields, _rows)
-    job.add_argument("table", nargs="?", choices=["bronze", "silver", *GRAINS], help="a layer, or a grain of gold")
+    tables = ["bronze", "pulls", "silver", *GRAINS]
+    job.add_argument("table", nargs="?", choices=tables, help="a layer, bronze's manifest, or a grain of gold")
 
     job = add_job(jobs.reconcile, _lake, _bronze_format)
     job.add_argument("--quarantine", action="store_true", help="malformed JSON was set aside, as streams always do")
@@ -42,6 +45,8 @@ def build_parser() -> ArgumentParser:
     job = add_job(jobs.convert, _lake, _bronze_format)
     job.add_argument("target", help="the folder of the other lake")
 
+    add_job(jobs.audit, _lake)
+
     job = add_job(jobs.crosswalk, _lake, _bronze_format)
     job.add_argument("--aliases", help="a Parquet table of abbreviations and renames; without it they are learned")
 
@@ -51,13 +56,12 @@ def build_parser() -> ArgumentParser:
 
     job = add_job(jobs.merge, _lake, _pulls, _silver_layout)
     job.add_argument("--start-from", help="a Parquet table of the whole catalog, which first replaces silver")
-    job.set_defaults(folders_by="state")
 
     job = add_job(jobs.backfill, _lake, _pulls)
     job.add_argument("--day", type=date.fromisoformat, action="append", help="replace only this day; repeat for more")
 
     add_job(jobs.stream, _lake, _bronze_format, _silver_layout, _gold_layout, _every)
-    add_job(jobs.follow, _lake, _pulls, _every)
+    add_job(jobs.follow, _lake, _pulls, _gold_layout, _every)
     add_job(jobs.watch, _lake, _every)
 
     job = add_job(jobs.query, _rows)
@@ -94,6 +98,7 @@ def _bronze_format(job: ArgumentParser) -> None:
 def _known_fields(job: ArgumentParser) -> None:
     help_text = "keep only the catalog's known fields, which saves the pass that infers the schema"
     job.add_argument("--known-fields", action="store_true", help=help_text)
+    job.add_argument("--other-fields", action="store_true", help="likewise, but keep all other keys in one map column")
 
 
 def _silver_layout(job: ArgumentParser) -> None:

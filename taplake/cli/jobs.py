@@ -16,14 +16,16 @@ from taplake.models.learned_aliases import EVIDENCE, learn_aliases
 from taplake.operators import quality
 from taplake.operators.crosswalk import build_crosswalk
 from taplake.operators.raw_schema import infer_record_schema
-from taplake.operators.records import RawJson, parse_records, salvage
+from taplake.operators.records import OTHER_FIELDS, RawJson, parse_records, salvage
 from taplake.plans import maintenance
-from taplake.plans.bronze import convert_to_json_lines, land_pull, open_bronze, request_with_retries
+from taplake.plans.bronze import audit_folder, convert_to_json_lines, land_pull, open_bronze, request_with_retries
 from taplake.plans.gold import backfill_daily_counts, build_gold
 from taplake.plans.refresh import Lake, daily_steps, run_steps
 from taplake.plans.silver import SilverTable, build_silver, build_silver_with_quarantine
 from taplake.queries import all_queries
+from taplake.sources.bronze import passed_over_files
 from taplake.sources.gold import read_all_gold, read_gold
+from taplake.sources.pulls import read_manifest
 from taplake.sources.service import ServiceClient
 from taplake.sources.silver import read_silver
 from taplake.sources.storage import replace_table, require_apart, temporary_folder
@@ -50,17 +52,19 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 
 def pull(spark: SparkSession, options: Namespace) -> None:
     """Pull the catalog service into bronze."""
-    report = land_pull(_responses(spark, options), Lake.under(options.lake).bronze, options.complete_only)
+    bronze_path = Lake.under(options.lake).bronze
+    report = land_pull(_responses(spark, options), bronze_path, options.complete_only, options.replace_newer)
     report.check(options.max_stale_share)
 
 
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Replace silver by the cleaned records of bronze."""
-    bronze, table = _bronze(spark, options), _silver_table(spark, options)
+    bronze, table, schema = _bronze(spark, options), _silver_table(spark, options), _declared_schema(options)
     if options.quarantine:
-        build_silver_with_quarantine(bronze, table, f"{options.lake}/quarantine")
+        build_silver_with_quarantine(bronze, table, f"{options.lake}/quarantine", schema or RECORD_SCHEMA)
     else:
-        build_silver(bronze, table, _declared_schema(options))
+        build_silver(bronze, table, schema)
+    _log_skipped_files(bronze, options)
 
 
 def gold(spark: SparkSession, options: Namespace) -> None:
@@ -77,6 +81,8 @@ def show(spark: SparkSession, options: Namespace) -> None:
     elif options.table == "bronze":
         bronze = _bronze(spark, options)
         rows = parse_records(bronze, _declared_schema(options) or infer_record_schema(bronze))
+    elif options.table == "pulls":
+        rows = read_manifest(spark, lake.bronze)
     elif options.table == "silver":
         rows = read_silver(spark, lake.silver.path)
     else:
@@ -99,7 +105,15 @@ def convert(spark: SparkSession, options: Namespace) -> None:
     """Copy bronze's JSON files into another lake as JSON Lines, which can be read in pieces."""
     source, target = Lake.under(options.lake).bronze, Lake.under(options.target).bronze
     require_apart(spark, source, target)
-    convert_to_json_lines(_bronze(spark, options), target, f"{options.target}/rejects")
+    bronze = _bronze(spark, options)
+    convert_to_json_lines(bronze, target, f"{options.target}/rejects")
+    _log_skipped_files(bronze, options)
+
+
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """Write a table that says of each bronze file whether it is usable, empty, malformed, unreadable or a copy."""
+    report = replace_table(audit_folder(spark, Lake.under(options.lake).bronze), f"{options.lake}/audit")
+    log.info("Files by verdict: %s", dict(report.groupBy("verdict").count().collect()))
 
 
 def crosswalk(spark: SparkSession, options: Namespace) -> None:
@@ -145,8 +159,9 @@ def follow(spark: SparkSession, options: Namespace) -> None:
     """Keep each brewery's newest record, counts of these and a report of late arrivals, as pulled records land."""
     pulls = stream_parquet(spark, options.pulls)
     current, checkpoints, every = f"{options.lake}/current", f"{options.lake}/checkpoints", options.every
+    counts = {"gold_path": current, "files": options.gold_files}
     await_all(
-        maintain_catalog(pulls, f"{current}/catalog", f"{checkpoints}/catalog", gold_path=current, every=every)
+        maintain_catalog(pulls, f"{current}/catalog", f"{checkpoints}/catalog", every=every, **counts)
         + watch_arrivals(pulls, f"{current}/arrivals", f"{current}/late", f"{checkpoints}/arrivals", every=every)
     )
 
@@ -184,7 +199,17 @@ def _bronze(spark: SparkSession, options: Namespace, as_stream: bool = False) ->
     return salvage(bronze) if options.salvage else bronze
 
 
+def _log_skipped_files(bronze: RawJson, options: Namespace) -> None:
+    """Only whole files are ever skipped; a damaged file of lines fails the job."""
+    if bronze.allow_array:
+        passed_over = passed_over_files(bronze.rows.sparkSession, Lake.under(options.lake).bronze)
+        for file in passed_over.where("byte_count > 0").toLocalIterator():
+            log.warning("Skipped an unreadable bronze file: %s", file.source_file)
+
+
 def _declared_schema(options: Namespace) -> StructType | None:
+    if options.other_fields:
+        return StructType([*RECORD_SCHEMA, OTHER_FIELDS])
     return RECORD_SCHEMA if options.known_fields else None
 
 

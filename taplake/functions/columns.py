@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 def named(name: str) -> Column:
     """The column with exactly this name. Names that come from JSON keys may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """Any column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

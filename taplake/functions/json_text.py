@@ -4,12 +4,14 @@ Spark's JSON functions stop after the first value and accept a few things that a
 records glued together would pass for one. These expressions accept a text only if all of it is one value.
 """
 
+import re
 import string
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
 from taplake.functions.columns import let
 
@@ -17,17 +19,23 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    "maxNumLen": str(2**31 - 1),
 }
 
-# JSON's grammar for numbers.
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# JSON's grammar for numbers and strings.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# Everything from the end of the last match up to the next bracket that is not inside a string.
-_UP_TO_BRACKET = r'(?s)\G(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+[{}\[\]]'
+# Everything from the end of the last match up to the next bracket, or number value, that is not inside a string.
+_UP_TO_BRACKET = rf'(?s)\G(?:[^"{{}}\[\]]++|{_STRING})*+[{{}}\[\]]'
+_UP_TO_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
 
 # The keys of the frame in which a text is parsed. They are random, so that no text can close the frame itself.
 _ITEMS, _END = (uuid.uuid4().hex[:12] for _ in range(2))
 
+# What starts a string that stands for a number. It is random too, so that no real string does.
+_NUMBER_MARK = uuid.uuid4().hex[:16]
+
 
 def parse_exact(text: Column, data_type: DataType) -> Column:
     """The value of a text that is exactly one JSON value of ``data_type``, otherwise null.
@@ -60,7 +68,32 @@ def array_length(text: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """True if the text is a JSON number and nothing else."""
-    return text.rlike(_NUMBER)
+    return text.rlike(rf"\A{_NUMBER}\z")
+
+
+def mark_numbers(text: Column) -> Column:
+    """Turn the numbers in a JSON array or object into marked strings. Valid and invalid texts both stay so.
+
+    Spark's parser passes a fraction through a double even if it is asked for text. A string keeps every digit.
+    """
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def may_hold_fraction(text: Column, other_than: Iterable[str]) -> Column:
+    """False only if all numbers of a text are integers, apart from the values of the keys ``other_than``."""
+    keys = "|".join(map(re.escape, other_than)) or "(?!)"
+    return text.rlike(rf'[:,\[](?=[ \t\r\n]*+-?[0-9]++[.eE])(?<!"(?:{keys})":)')
+
+
+def marked_number(value: Column) -> Column:
+    """The digits of a value that was read as text after :func:`mark_numbers`, or null if it was no number."""
+    return F.when(value.startswith(_NUMBER_MARK), F.substr(value, F.lit(len(_NUMBER_MARK) + 1)))
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value that was read as text after :func:`mark_numbers`, with its numbers as they were written."""
+    unmarked = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), unmarked).otherwise(value)
 
 
 def tag_strings(text: Column) -> Column:
@@ -94,23 +127,50 @@ def tagged_type(value: Column) -> Column:
 def array_elements(text: Column) -> Column:
     """The one-line JSON text of each element of an array; null unless the text is exactly one array.
 
-    Integers keep all their digits. Other numbers pass through a double, and beyond its range become "Infinity".
+    Numbers stay as they were written.
     """
     texts = ArrayType(StringType())
 
-    def as_json(element: Column, tagged: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-        return F.when(tagged.startswith(" "), quoted).otherwise(F.coalesce(element, F.lit("null")))
-
     def restore_quotes(elements: Column) -> Column:
         # The parser unquotes string elements. Telling them apart takes a second parse, which the usual
         # array of objects is spared unless one of its strings could be taken for an object.
         has_lookalike = text.contains('"{') | text.contains('"\\u007')
         all_objects = F.forall(elements, lambda element: element.startswith("{")) & ~has_lookalike
-        restored = F.zip_with(elements, parse_exact(tag_strings(text), texts), as_json)
-        return F.when(all_objects, elements).otherwise(restored)
+        restored = F.zip_with(elements, parse_exact(tag_strings(text), texts), _as_json)
+        return F.transform(F.when(all_objects, elements).otherwise(restored), unmark_numbers)
+
+    return let(parse_exact(mark_numbers(text), texts), restore_quotes)
+
+
+def object_members(text: Column) -> Column:
+    """A map from each key of an object to the one-line JSON text of its value, with numbers as they were written."""
+    members, tagged = (
+        last_entry_per_key(parse_exact(changed, MapType(StringType(), StringType())))
+        for changed in (mark_numbers(text), tag_strings(text))
+    )
+
+    def with_json_value(member: Column, tagged_member: Column) -> Column:
+        return F.struct(member["key"], unmark_numbers(_as_json(member["value"], tagged_member["value"])))
+
+    return F.map_from_entries(F.zip_with(members, tagged, with_json_value))
+
+
+def last_entry_per_key(members: Column) -> Column:
+    """The entries of a map that was parsed from JSON, where a key may be repeated."""
+
+    def distinct(entries: Column) -> Column:
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(entries["key"], index + 2, F.size(entries)), entry["key"])
+
+        is_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+        return F.when(is_distinct, entries).otherwise(F.filter(entries, is_last))
+
+    return let(F.map_entries(members), distinct)
+
 
-    return let(parse_exact(text, texts), restore_quotes)
+def _as_json(value: Column, tagged: Column) -> Column:
+    quoted = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    return F.when(tagged.startswith(" "), quoted).otherwise(F.coalesce(value, F.lit("null")))
 
 
 def parse_objects(text: Column, object_type: DataType, allow_array: bool) -> Column:
@@ -121,7 +181,10 @@ def parse_objects(text: Column, object_type: DataType, allow_array: bool) -> Col
     """
     as_text = isinstance(object_type, StringType)
     trimmed = _trimmed(text)
-    parsed = F.when(trimmed.startswith("{"), F.array(parse_exact(text, object_type))).when(trimmed == "", F.array())
+    single = parse_exact(text, object_type)
+    if as_text:
+        single = let(parse_exact(mark_numbers(text), object_type), unmark_numbers)
+    parsed = F.when(trimmed.startswith("{"), F.array(single)).when(trimmed == "", F.array())
     if allow_array:
         elements = array_elements(text) if as_text else parse_exact(text, ArrayType(object_type))
         parsed = parsed.when(trimmed.startswith("["), elements)

@@ -12,7 +12,7 @@ PlaceKey = Callable[[Column], Column]
 ASCII_SEPARATORS = "[^a-z0-9]+"
 ANY_SCRIPT_SEPARATORS = r"[^\p{L}\p{M}\p{Nd}]+"
 
-# The key of a name without a single ASCII letter or digit.
+# The key of a name without a single letter or digit that is kept.
 UNREADABLE = "_"
 
 _LATIN_LETTERS = [chr(code) for code in range(0x00C0, 0x0250)]
@@ -65,8 +65,14 @@ def any_script_place_key(name: Column) -> Column:
     return F.when(~is_missing(name), normalize_text(name, ANY_SCRIPT_SEPARATORS))
 
 
+def folded_any_script_place_key(name: Column) -> Column:
+    """Both at once: 'Köln' gives 'koln', and '東京' stays."""
+    return any_script_place_key(fold_accents(name))
+
+
 PLACE_KEYS: dict[str, PlaceKey] = {
     "ascii": place_key,
     "folded": folded_place_key,
     "any-script": any_script_place_key,
+    "folded-any-script": folded_any_script_place_key,
 }

@@ -9,26 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taplake.catalog import LOCATION
-from taplake.functions.places import folded_place_key
+from taplake.functions.places import UNREADABLE, folded_any_script_place_key
 from taplake.operators.aliases import apply_aliases, flatten_aliases
 from taplake.operators.counts import count_raw_by, sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.locations import commoner_spellings, majority_states
 from taplake.sources.storage import materialize
 
-# Shorter names are one edit apart by chance too often.
-MIN_TYPO_LENGTH = 5
 
-
-def build_crosswalk(records: DataFrame, aliases: DataFrame, typo_odds: int = 10) -> DataFrame:
-    """One row per location under ``folded_place_key``, with its ``row_count`` and its ``standard_`` names.
+def build_crosswalk(
+    records: DataFrame, aliases: DataFrame, typo_odds: int = 10, min_typo_length: int = 5
+) -> DataFrame:
+    """One row per location under ``folded_any_script_place_key``, with its ``row_count`` and ``standard_`` names.
 
     ``repairs`` lists what was done: 'alias' follows abbreviations and renames to their end, 'typo' moves a
     city to one that is one edit away and has ``typo_odds`` times its rows, and 'state' fills a missing state.
+    Short names are often one edit apart by chance, so a typo is fixed only towards a name of ``min_typo_length``
+    characters or more. A name without any letter or digit says nothing, so no repair leads to or from it.
     """
-    typed = count_raw_by(records, LOCATION, "row_count", folded_place_key).withColumn("typed", F.struct(*LOCATION))
-    expanded = materialize(apply_aliases(typed, flatten_aliases(aliases, folded_place_key)), "expanded-places")
-    respelled = materialize(_fix_typos(expanded, typo_odds), "respelled-places")
+    key = folded_any_script_place_key
+    typed = count_raw_by(records, LOCATION, "row_count", key).withColumn("typed", F.struct(*LOCATION))
+    readable = aliases.where((key(F.col("raw_name")) != UNREADABLE) & (key(F.col("canonical_name")) != UNREADABLE))
+    expanded = materialize(apply_aliases(typed, flatten_aliases(readable, key), key), "expanded-places")
+    respelled = materialize(_fix_typos(expanded, typo_odds, min_typo_length), "respelled-places")
     repairs = {"alias": F.col("changed_count") > 0, "typo": F.col("is_respelled"), "state": F.col("is_filled")}
     return _fill_states(respelled).select(
         "typed.*",
@@ -39,21 +42,22 @@ def build_crosswalk(records: DataFrame, aliases: DataFrame, typo_odds: int = 10)
 
 
 def apply_crosswalk(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Move rows, normalized with ``folded_place_key``, to their standard location. Unlisted locations stay."""
+    """Move rows, keyed as in :func:`build_crosswalk`, to their standard location. Unlisted locations stay."""
     standard = F.struct(*[F.col(f"standard_{name}").alias(name) for name in LOCATION])
     moves = crosswalk.where(standard != F.struct(*LOCATION)).select(*LOCATION, standard.alias("_standard"))
     location = F.coalesce("_standard", F.struct(*LOCATION))
     return lookup(rows, moves, LOCATION).withColumns({name: location[name] for name in LOCATION}).drop("_standard")
 
 
-def _fix_typos(places: DataFrame, odds: int) -> DataFrame:
+def _fix_typos(places: DataFrame, odds: int, min_length: int) -> DataFrame:
     def digits(name: str) -> Column:
         return F.regexp_replace(name, "[^0-9]+", "")
 
     # 'sector_12' and 'sector_13' are two places, however rare one of them is.
     typos = commoner_spellings(sum_by(places, LOCATION, "row_count")).where(
         (F.col("suggested_count") >= odds * F.col("row_count"))
-        & (F.length("suggested_city") >= MIN_TYPO_LENGTH)
+        & (F.length("suggested_city") >= min_length)
+        & ~F.lit(UNREADABLE).isin(F.col("city"), F.col("suggested_city"))
         & (digits("city") == digits("suggested_city"))
     )
     return lookup(places, typos.select(*LOCATION, "suggested_city"), LOCATION).withColumns(
@@ -62,7 +66,8 @@ def _fix_typos(places: DataFrame, odds: int) -> DataFrame:
 
 
 def _fill_states(places: DataFrame) -> DataFrame:
-    majorities = majority_states(sum_by(places, LOCATION, "row_count")).withColumnRenamed("state", "usual_state")
+    readable = places.where((F.col("state") != UNREADABLE) & (F.col("city") != UNREADABLE))
+    majorities = majority_states(sum_by(readable, LOCATION, "row_count")).withColumnRenamed("state", "usual_state")
     is_filled = F.col("state").isNull() & F.col("usual_state").isNotNull()
     return lookup(places, majorities, ["country", "city"]).withColumns(
         {"state": F.coalesce("state", "usual_state"), "is_filled": is_filled}

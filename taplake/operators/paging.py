@@ -32,7 +32,7 @@ def is_ok(status: Column) -> Column:
 
 
 def summarize_pages(responses: DataFrame) -> DataFrame:
-    """One row per logged page, without its body: ``status``, ``elements`` and ``outcome``.
+    """Each logged page without its body: ``status``, ``elements`` and ``outcome``.
 
     ``outcome`` is null for a page that brings records, and otherwise says how it would end an attempt:
     complete (an empty array), truncated (any other JSON, such as an error message) or failed (no JSON).
@@ -45,7 +45,7 @@ def summarize_pages(responses: DataFrame) -> DataFrame:
         .otherwise(FAILED)
     )
     counted = responses.withColumn("elements", array_length(F.col("body")))
-    return counted.select(*PAGE, "status", elements, outcome.alias("outcome")).distinct()
+    return counted.select(*PAGE, "status", elements, outcome.alias("outcome"))
 
 
 def summarize_attempts(pages: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def summarize_attempts(pages: DataFrame) -> DataFrame:
 
 def pull_outcomes(responses: DataFrame) -> DataFrame:
     """How each feed's daily pull ended: by its first attempt that did not fail, or else by its last."""
-    pages = summarize_pages(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)))
+    pages = summarize_pages(responses.where(F.col("attempt").between(1, MAX_ATTEMPTS))).distinct()
     attempts = summarize_attempts(pages).drop("has_later_records")
     saved = F.col("outcome") != FAILED
     used = keep_last(attempts, PULL, [saved, F.when(saved, -F.col("attempt")).otherwise(F.col("attempt"))])
@@ -95,35 +95,28 @@ def choose_pulls(responses: DataFrame, complete_only: bool = False) -> DataFrame
 
     By default any of a day's first four attempts is usable unless it failed, even if an error cut it
     short. With ``complete_only``, an attempt must have records, end regularly and have no records beyond
-    its end. One row per feed: ``pull_date``, ``attempt`` and ``stop_page``, all null if nothing is usable,
-    and ``is_stale``, which is false only if the feed's latest day was usable.
+    its end. One row per feed: ``pull_date``, ``attempt``, ``stop_page``, ``stop_status`` and ``is_truncated``,
+    all null if nothing is usable, and ``is_stale``, which is false only if the feed's latest day was usable.
     """
     if complete_only:
         usable = (F.col("outcome") == COMPLETE) & (F.col("stop_page") > 1) & ~F.col("has_later_records")
     else:
         usable = (F.col("outcome") != FAILED) & F.col("attempt").between(1, MAX_ATTEMPTS)
     preference = F.when(usable, F.struct("pull_date", -F.col("attempt").cast("long")))
+    is_truncated = (F.col("outcome") == TRUNCATED).alias("is_truncated")
+    pull = F.struct("pull_date", "attempt", "stop_page", "stop_status", is_truncated)
     return (
         summarize_attempts(summarize_pages(responses))
         .groupBy(*FEED)
-        .agg(
-            F.max_by(F.struct("pull_date", "attempt", "stop_page"), preference).alias("kept"),
-            F.max("pull_date").alias("latest_date"),
-        )
+        .agg(F.max_by(pull, preference).alias("kept"), F.max("pull_date").alias("latest_date"))
         .select(*FEED, "kept.*", (~F.col("kept.pull_date").eqNullSafe(F.col("latest_date"))).alias("is_stale"))
     )
 
 
-def pulled_records(responses: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The JSON text of every record that the chosen ``pulls`` read, with its page and place on the page."""
-    stops = pulls.select(*ATTEMPT, "stop_page")
-    return (
-        lookup(responses.where(is_ok(F.col("status"))), stops, ATTEMPT, "inner")
-        .where(F.col("page").between(1, F.col("stop_page") - 1))
-        .dropDuplicates(list(PAGE))
-        .select(*PAGE, F.posexplode(array_elements(F.col("body"))).alias("index", "record"))
-        .select(*PAGE, (F.col("index") + 1).alias("record_no"), "record")
-    )
+def pulled_pages(responses: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The responses that bring the records of the chosen ``pulls``, as often as they were logged."""
+    read = lookup(responses.where(is_ok(F.col("status"))), pulls.select(*ATTEMPT, "stop_page"), ATTEMPT, "inner")
+    return read.where(F.col("page").between(1, F.col("stop_page") - 1)).drop("stop_page")
 
 
 def served_twice(responses: DataFrame) -> DataFrame:

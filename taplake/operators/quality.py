@@ -12,6 +12,7 @@ from taplake.functions.places import is_missing, is_unreadable
 from taplake.operators.counts import count_by, stack
 from taplake.operators.joins import lookup
 from taplake.operators.records import RawJson
+from taplake.sources.large_arrays import PIECE, number_pieces
 from taplake.sources.storage import materialize
 
 
@@ -54,16 +55,9 @@ def profile_text(records: DataFrame, columns: Sequence[str] | None = None) -> Da
 def audit_files(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Each raw file's ``verdict``, records and bytes, and the first file of which it is an exact copy.
 
-    Files are compared by their SHA-256 digest, so their content is read once and never shuffled.
+    Files are compared by their SHA-256 digest, so their content is never shuffled.
     """
-    raw = RawJson.files(files)
-    measures = files.select(
-        key,
-        F.unhex(F.sha2(raw.text, 256)).alias("digest"),
-        raw.record_count().alias("records"),
-        F.octet_length(raw.text).cast("long").alias("byte_count"),
-    )
-    measured = materialize(measures, "file-audit")
+    measured = materialize(_measure_files(files, key), "file-audit")
     originals = measured.groupBy("digest").agg(F.min(key).alias("original"))
     records = F.col("records")
     return lookup(measured, originals, ["digest"]).select(
@@ -75,6 +69,24 @@ def audit_files(files: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
+def _measure_files(files: DataFrame, key: str) -> DataFrame:
+    """Equal files are both whole or both in pieces, so the two kinds need not share their kind of digest."""
+    raw, columns = RawJson.files(files), (key, "digest", "records", "byte_count")
+    of_whole = key, F.sha2(raw.text, 256), raw.record_count(), F.octet_length(raw.text).cast("long")
+    if PIECE not in files.columns:
+        return files.select(*of_whole).toDF(*columns)
+
+    piece = F.col(PIECE)
+    parts = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in range(1, 60, 15)]
+    of_pieces = (
+        number_pieces(files.where(piece.isNotNull()), "number")
+        .withColumn("digest", F.sha2(F.concat_ws(" ", "number", piece["text"]), 256))
+        .groupBy(key)
+        .agg(F.concat_ws(" ", *map(F.bit_xor, parts)), F.max("number"), F.max(piece["file_bytes"]))
+    )
+    return files.where(piece.isNull()).select(*of_whole).union(of_pieces).toDF(*columns)
+
+
 def _as_layers(gold: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {f"gold_{grain}": table for grain, table in gold.items()}
 

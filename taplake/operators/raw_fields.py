@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from taplake.functions.json_text import tag_strings, tagged_type, untag
+from taplake.functions.json_text import last_entry_per_key, tag_strings, tagged_type, untag
 from taplake.functions.times import utc_date
 from taplake.operators.records import RawJson
 from taplake.sources.storage import materialize
@@ -21,22 +21,13 @@ def count_fields(raw: RawJson, *keys: Column) -> DataFrame:
     records = tagged.objects(MapType(StringType(), StringType()))
     return (
         tagged.rows.select(*raw.origin, F.explode(records).alias("_record"))
-        .select(*raw.origin, F.inline_outer(_last_entry_per_key(F.col("_record"))))
+        .select(*raw.origin, F.inline_outer(last_entry_per_key(F.col("_record"))))
         .groupBy(F.col("key").alias("field_name"), tagged_type(F.col("value")).alias("json_type"), *keys)
         .agg(F.count("*").alias("record_count"))
         .withColumn("field_name", untag(F.col("field_name")))
     )
 
 
-def _last_entry_per_key(record: Column) -> Column:
-    keys, entries = F.map_keys(record), F.map_entries(record)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
-
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
-
-
 def infer_field_types(raw: RawJson) -> DataFrame:
     """Per top-level key: the column type that fits all its values, and how often it is present and filled.
 

@@ -1,5 +1,6 @@
 """Turning raw JSON text into typed records."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -7,21 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    FractionalType,
     MapType,
     NumericType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from taplake.catalog import CORRUPT, RECORD_SCHEMA
-from taplake.functions.columns import let
-from taplake.functions.json_text import close_cut_off_array, is_number, parse_objects
+from taplake.functions.columns import let, quoted
+from taplake.functions.json_text import (
+    close_cut_off_array,
+    is_number,
+    mark_numbers,
+    marked_number,
+    may_hold_fraction,
+    object_members,
+    parse_objects,
+    unmark_numbers,
+)
+from taplake.sources.large_arrays import PIECE, number_pieces
 
 # Field metadata: the JSON key that a column is read from, where that differs from the column's name.
 JSON_KEY = "json_key"
 
+# Added to a declared schema, this takes every key that the schema lacks, with the JSON text of its value.
+OTHER_FIELDS = StructField("other_fields", MapType(StringType(), StringType()), metadata={"other_keys": True})
+
 
 @dataclass(frozen=True)
 class RawJson:
@@ -49,7 +63,7 @@ class RawJson:
 
     @property
     def origin(self) -> list[str]:
-        return [name for name in self.rows.columns if name != self.column]
+        return [name for name in self.rows.columns if name not in (self.column, PIECE)]
 
     def objects(self, object_type: DataType) -> Column:
         """Each row's records as an array, which is null if the text is malformed."""
@@ -69,39 +83,73 @@ def parse_records(
     column takes null. With ``quoted_numbers``, a numeric column also takes a string such as "12.5". With
     ``keep_malformed``, a malformed text gives one all-null row with that text in ``_corrupt_record``.
     """
+    keyed = {field.metadata.get(JSON_KEY, field.name): field for field in schema if field != OTHER_FIELDS}
+    text = mark_numbers(raw.text)
+    if quoted_numbers:
+        # Numeric columns need no marks then, and most texts have no other fraction whose digits could be lost.
+        numeric_keys = [key for key, field in keyed.items() if isinstance(field.dataType, FractionalType)]
+        text = F.when(may_hold_fraction(raw.text, numeric_keys), text).otherwise(raw.text)
 
-    def read_as(field: StructField) -> DataType:
-        is_strict_number = isinstance(field.dataType, NumericType) and not quoted_numbers
-        return VariantType() if is_strict_number else StringType()
+    def texts_named(names: Iterable[str]) -> StructType:
+        return StructType([StructField(name, StringType()) for name in names])
 
-    by_key = StructType([StructField(f.metadata.get(JSON_KEY, f.name), read_as(f)) for f in schema])
     # JSON keys may differ in case alone, which column names cannot, so fields are addressed by position.
-    by_position = StructType([StructField(f"_{i}", f.dataType) for i, f in enumerate(by_key)])
-    parsed = raw.objects(by_key).cast(ArrayType(by_position))
-    record, records = F.col("_record"), F.col("_records")
-    fields = [
-        _convert(record[f"_{index}"], read_as(field), field.dataType).alias(field.name, metadata=field.metadata)
-        for index, field in enumerate(schema)
-    ]
+    by_position = texts_named(f"_{position}" for position in range(len(keyed)))
+    parsed = parse_objects(text, texts_named(keyed), raw.allow_array).cast(ArrayType(by_position))
+    if OTHER_FIELDS in schema:
+        parsed = _with_other_fields(parsed, raw, list(keyed))
     if not keep_malformed:
-        return raw.rows.select(*raw.origin, F.explode(parsed).alias("_record")).select(*raw.origin, *fields)
+        return _typed_fields(raw.rows.select(*raw.origin, F.explode(parsed).alias("_record")), schema, quoted_numbers)
     # The text of a good file is dropped before the explode, or every record would carry a copy of it.
-    return (
+    records = F.col("_records")
+    rows = (
         raw.rows.withColumn("_records", parsed)
         .select(*raw.origin, records, F.when(records.isNull(), raw.text).alias(CORRUPT))
-        .select(*raw.origin, CORRUPT, F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("_record"))
-        .select(*raw.origin, *fields, CORRUPT)
+        .select(*raw.origin, F.explode(F.coalesce(records, F.array(F.lit(None)))).alias("_record"), CORRUPT)
     )
+    return _typed_fields(rows, schema, quoted_numbers)
+
+
+def _typed_fields(rows: DataFrame, schema: StructType, quoted_numbers: bool) -> DataFrame:
+    """Put the fields of ``schema`` in the place of ``_record``, which has their texts by position.
+
+    All fields of one type are converted as one array, which keeps the plan small however many there are.
+    """
+    texts: dict[DataType, list[str]] = {}
+    values = {OTHER_FIELDS.name: f"_record.{OTHER_FIELDS.name}"}
+    for position, field in enumerate(field for field in schema if field != OTHER_FIELDS):
+        alike = texts.setdefault(field.dataType, [])
+        values[field.name] = f"_values{list(texts).index(field.dataType)}[{len(alike)}]"
+        alike.append(f"_record._{position}")
 
+    def converted(data_type: DataType) -> Column:
+        alike = F.expr(f"array({', '.join(texts[data_type])})")
+        return F.transform(alike, lambda text: _convert(text, data_type, quoted_numbers))
 
-def _convert(value: Column, read_as: DataType, target: DataType) -> Column:
-    if isinstance(read_as, VariantType):
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(target))
+    columns, place = list(map(quoted, rows.columns)), rows.columns.index("_record")
+    columns[place : place + 1] = [f"{values[name]} AS {quoted(name)}" for name in schema.names]
+    arrays = {f"_values{number}": converted(data_type) for number, data_type in enumerate(texts)}
+    typed, metadata = rows.withColumns(arrays).selectExpr(columns), {field.name: field.metadata for field in schema}
+    if not any(metadata.values()):
+        return typed
+    return typed.to(StructType([StructField(f.name, f.dataType, metadata=metadata.get(f.name)) for f in typed.schema]))
+
+
+def _with_other_fields(records: Column, raw: RawJson, known_keys: list[str]) -> Column:
+    def extend(record: Column, text: Column) -> Column:
+        others = F.map_filter(object_members(text), lambda key, _: ~key.isin(known_keys))
+        return record.withField(OTHER_FIELDS.name, others)
+
+    return F.zip_with(records, raw.objects(StringType()), extend)
+
+
+def _convert(marked: Column, target: DataType, quoted_numbers: bool) -> Column:
     if isinstance(target, NumericType):
-        return F.when(is_number(value), value.try_cast(target))
+        digits = marked_number(marked)
+        return (F.when(is_number(marked), marked).otherwise(digits) if quoted_numbers else digits).try_cast(target)
     if isinstance(target, ArrayType | StructType | MapType):
-        return F.from_json(value, target)
-    return value.try_cast(target)
+        return F.from_json(unmark_numbers(marked), target)
+    return unmark_numbers(marked).try_cast(target)
 
 
 def malformed_texts(raw: RawJson) -> DataFrame:
@@ -111,8 +159,12 @@ def malformed_texts(raw: RawJson) -> DataFrame:
 
 def record_texts(raw: RawJson) -> DataFrame:
     """One row per record: its origin, its place there (``record_no``, from 1) and its one-line JSON."""
-    return raw.rows.select(*raw.origin, F.posexplode(raw.objects(StringType())).alias("_index", "record")).select(
-        *raw.origin, (F.col("_index") + 1).alias("record_no"), "record"
+    records = F.posexplode(raw.objects(StringType())).alias("_index", "record")
+    record_no = F.coalesce("_piece_no", F.col("_index") + 1).cast("int")
+    return (
+        number_pieces(raw.rows, "_piece_no")
+        .select(*raw.origin, "_piece_no", records)
+        .select(*raw.origin, record_no.alias("record_no"), "record")
     )
 
 

@@ -8,37 +8,46 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from taplake.errors import LakeError, PullFailedError
+from taplake.functions.json_text import parse_exact, tag_strings
 from taplake.operators import paging
+from taplake.operators.quality import audit_files
 from taplake.operators.records import RawJson, malformed_texts, record_texts
 from taplake.session import SMALL_FILES, session_defaults
 from taplake.sources.bronze import (
+    MAX_WHOLE_BYTES,
     landed_origin_schema,
+    passed_over_files,
     read_files,
     read_landed,
     read_lines,
-    read_pulls,
     write_landed,
-    write_pulls,
 )
+from taplake.sources.pulls import holds_pulls, read_manifest, read_pulls, write_pulls
 from taplake.sources.service import ServiceClient
-from taplake.sources.storage import replace_table, temporary_folder
+from taplake.sources.storage import materialize, replace_table, temporary_folder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class PullReport:
-    """How many feeds were asked, how many had a pull saved, and how many lack their latest day."""
+    """How many feeds were asked, how many had a pull saved, and how many lack their latest day.
+
+    ``truncated`` of the saved pulls were cut short, and ``outdated`` others were older than what bronze holds.
+    """
 
     feeds: int
     saved: int
     stale: int
+    truncated: int = 0
+    outdated: int = 0
 
     def check(self, max_stale_share: float = 1.0) -> "PullReport":
-        """Raise :class:`PullFailedError` if nothing was saved or too many of the feeds are stale."""
-        if self.saved == 0 or self.stale > max_stale_share * self.feeds:
+        """Raise :class:`PullFailedError` if no pull was usable or too many of the feeds are stale."""
+        if self.saved + self.outdated == 0 or self.stale > max_stale_share * self.feeds:
             raise PullFailedError(f"The latest pull failed for {self.stale} of {self.feeds} feeds")
         return self
 
@@ -70,37 +79,55 @@ def request_with_retries(
     return reduce(DataFrame.unionByName, attempts)
 
 
-def land_pull(responses: DataFrame, bronze_path: str, complete_only: bool = False) -> PullReport:
+def land_pull(
+    responses: DataFrame, bronze_path: str, complete_only: bool = False, replace_newer: bool = False
+) -> PullReport:
     """Land the records of each feed's chosen pull in bronze, in place of that feed's previous ones.
 
-    A feed without a usable pull keeps what it has. See ``paging.choose_pulls`` for what is usable.
+    A feed without a usable pull keeps what it has; see ``paging.choose_pulls`` for what is usable. So does
+    a feed that holds a pull of a later day, unless ``replace_newer`` is set.
     """
-    figures = Observation()
-    choices = paging.choose_pulls(responses, complete_only).observe(
+    spark, figures = responses.sparkSession, Observation()
+    held = read_manifest(spark, bronze_path).select("feed_id", F.col("pull_date").alias("held_date"))
+    is_outdated = F.coalesce(F.col("pull_date") < F.col("held_date"), F.lit(False)) & F.lit(not replace_newer)
+    is_saved = F.col("attempt").isNotNull() & ~is_outdated
+    choices = paging.choose_pulls(responses, complete_only).join(held, "feed_id", "left").observe(
         figures,
         F.count("*").alias("feeds"),
-        F.count("attempt").alias("saved"),
+        F.count_if(is_saved).alias("saved"),
         F.count_if("is_stale").alias("stale"),
+        F.count_if(is_saved & F.col("is_truncated")).alias("truncated"),
+        F.count_if(is_outdated).alias("outdated"),
     )
-    spark = responses.sparkSession
     with temporary_folder(spark, "pull") as folder, session_defaults(spark, SMALL_FILES):
-        pulls = replace_table(choices, f"{folder}/choices").where(F.col("attempt").isNotNull())
-        write_pulls(pulls, paging.pulled_records(responses, pulls), bronze_path)
+        pulls = replace_table(choices, f"{folder}/choices").where(is_saved)
+        write_pulls(pulls, paging.pulled_pages(responses, pulls), bronze_path)
     report = PullReport(**figures.get)
-    log.info("Landed in %s: %s", bronze_path, report)
+    log.log(logging.WARNING if report.truncated else logging.INFO, "Landed in %s: %s", bronze_path, report)
     return report
 
 
-def feed_status(spark: SparkSession, bronze_path: str, responses: DataFrame) -> DataFrame:
-    """For every logged feed, the pull that bronze holds, its records, and whether a later day was missed."""
-    held = (
+def describe_pulls(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Bronze's manifest, with the ``record_count`` and the ``id_count`` of distinct string ids in each feed's files."""
+    tagged_id = parse_exact(tag_strings(F.col("payload")), StructType().add(" id", StringType()))[" id"]
+    counts = (
         read_pulls(spark, bronze_path)
-        .groupBy("feed_id", F.col("pull_date").alias("kept_date"), F.col("attempt").alias("kept_attempt"))
-        .agg(F.count("record_no").alias("record_count"))
+        .groupBy("feed_id", tagged_id.alias("id"))
+        .count()
+        .groupBy("feed_id")
+        .agg(F.sum("count").alias("record_count"), F.count_if(F.col("id").startswith(" ")).alias("id_count"))
     )
+    return read_manifest(spark, bronze_path).join(counts, "feed_id", "left").fillna(0, ["record_count", "id_count"])
+
+
+def feed_status(spark: SparkSession, bronze_path: str, responses: DataFrame) -> DataFrame:
+    """For every logged feed, the pull that bronze holds, its records, and whether a later day was missed."""
+    held = read_manifest(spark, bronze_path).selectExpr("feed_id", "pull_date AS kept_date", "attempt AS kept_attempt")
+    counts = read_pulls(spark, bronze_path).groupBy("feed_id").agg(F.count("*").alias("record_count"))
     asked = responses.groupBy("feed_id").agg(F.max("pull_date").alias("latest_date"))
     return (
         asked.join(held, "feed_id", "left")
+        .join(counts, "feed_id", "left")
         .fillna({"record_count": 0})
         .withColumn("is_stale", ~F.col("kept_date").eqNullSafe(F.col("latest_date")))
         .drop("latest_date")
@@ -109,19 +136,26 @@ def feed_status(spark: SparkSession, bronze_path: str, responses: DataFrame) ->
 
 def open_bronze(spark: SparkSession, path: str, json_lines: bool = False, as_stream: bool = False) -> RawJson:
     """Open a bronze folder of any kind. Pulled and converted ones are recognized; others need ``json_lines``."""
-    if origin_schema := landed_origin_schema(spark, path):
+    origin_schema = landed_origin_schema(spark, path)
+    if origin_schema or holds_pulls(spark, path):
         if as_stream:
             raise LakeError(f"A stream needs files that are only ever added, but each run replaces those of {path}")
-        return RawJson.lines(read_landed(spark, path, origin_schema))
+        return RawJson.lines(read_landed(spark, path, origin_schema) if origin_schema else read_pulls(spark, path))
     if json_lines:
         return RawJson.lines(read_lines(spark, path, as_stream))
     return RawJson.files(read_files(spark, path, as_stream))
 
 
 def convert_to_json_lines(files: RawJson, lines_path: str, rejects_path: str) -> None:
-    """Rewrite JSON files as landed lines with every field kept, and set the malformed files aside.
-
-    ``record_no`` counts within a row of ``files``, so it is always 1 for a large file that was read in pieces.
-    """
+    """Rewrite JSON files as landed lines with every field kept, and set the malformed files aside."""
     write_landed(record_texts(files), lines_path)
     replace_table(malformed_texts(files), rejects_path)
+
+
+def audit_folder(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """``audit_files`` for every ``source_file`` of a folder. One that cannot be read has the verdict 'unreadable'."""
+    passed_over = materialize(passed_over_files(spark, path, max_whole_bytes), "passed-over")
+    empty = passed_over.where("byte_count = 0").select("source_file", F.lit("").alias("content"))
+    unreadable = passed_over.where("byte_count > 0").selectExpr("*", "'unreadable' AS verdict", "0 AS record_count")
+    files = read_files(spark, path, max_whole_bytes=max_whole_bytes).unionByName(empty, allowMissingColumns=True)
+    return audit_files(files, "source_file").unionByName(unreadable, allowMissingColumns=True)

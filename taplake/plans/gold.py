@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.catalog import COARSER_GRAINS, COUNT, FINEST_GRAIN, GRAINS, TYPE_AND_LOCATION
 from taplake.functions.times import run_time
-from taplake.operators.counts import count_by, sum_by
+from taplake.operators.counts import sum_by
 from taplake.operators.joins import lookup
 from taplake.operators.pull_days import daily_counts
 from taplake.plans.guards import require_rows
 from taplake.sources.gold import read_gold, write_gold
-from taplake.sources.partitioned import write_partitioned
-from taplake.sources.silver import read_silver
-from taplake.sources.storage import replace_table, require_folder, temporary_folder
+from taplake.sources.long_names import restore_long_names
+from taplake.sources.partitioned import folder_columns, write_partitioned
+from taplake.sources.silver import scan_silver, unreadable_files
+from taplake.sources.storage import count_listed_files, replace_table, require_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ class SilverReport:
 
     rows: int
     schema: StructType
+    skipped_files: int
 
 
 def publish_counts(
@@ -45,13 +47,25 @@ def count_silver(
 ) -> SilverReport:
     """Build the finest gold table, by type and location. This is the only full scan of silver that gold needs.
 
-    Unreadable silver files are skipped. Missing or empty silver fails before anything is written.
+    Unreadable silver files are skipped, counted and logged by name. Missing or empty silver fails before
+    anything is written.
     """
-    silver = read_silver(spark, silver_path, skip_unreadable=True)
+    scan, files_read = scan_silver(spark, silver_path, skip_unreadable=True), Observation()
+    marked = scan.withColumn("_opens_file", F.col("_metadata.row_index") == 0)
+    silver = restore_long_names(marked, folder_columns(spark, silver_path))
     require_rows(silver, "silver")
-    rows = publish_counts(count_by(silver, TYPE_AND_LOCATION), gold_path, FINEST_GRAIN, as_of, files)
-    log.info("Counted %d silver rows with the schema\n%s", rows, silver.schema.treeString())
-    return SilverReport(rows, silver.schema)
+    counts = (
+        silver.groupBy(*TYPE_AND_LOCATION)
+        .agg(F.count("*").alias(COUNT), F.count_if("_opens_file").alias("files"))
+        .observe(files_read, F.sum("files").alias("files"))
+    )
+    rows, skipped = publish_counts(counts.drop("files"), gold_path, FINEST_GRAIN, as_of, files), 0
+    if files_read.get["files"] != count_listed_files(scan):
+        for skipped, name in enumerate(unreadable_files(scan), 1):
+            log.warning("Skipped unreadable silver file %d: %s", skipped, name)
+    schema = silver.drop("_opens_file").schema
+    log.info("Counted %d silver rows with the schema\n%s", rows, schema.treeString())
+    return SilverReport(rows, schema, skipped)
 
 
 def derive_grain(

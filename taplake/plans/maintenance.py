@@ -3,22 +3,28 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taplake.catalog import LOCATION
 from taplake.errors import LakeError
-from taplake.functions.columns import named
 from taplake.functions.times import run_time
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
 from taplake.operators.versions import FETCH_ORDER, identified, keep_last
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.session import SMALL_FILES, session_defaults
-from taplake.sources.long_names import cut_long_names
-from taplake.sources.partitioned import NO_SIDE_FILES, SPREAD_FOLDERS, prune_to_folders
-from taplake.sources.silver import read_silver, write_silver
+from taplake.sources.long_names import cut_long_names, restore_long_names
+from taplake.sources.partitioned import (
+    NO_SIDE_FILES,
+    SPREAD_FOLDERS,
+    folder_columns,
+    prune_to_folders,
+    write_empty_folders,
+)
+from taplake.sources.silver import scan_silver, write_silver
 from taplake.sources.storage import exists, replace_table, require_apart, temporary_folder
 
 log = logging.getLogger(__name__)
@@ -54,16 +60,15 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
     """Merge pulled records into the table by id, or start it with them. Returns how many breweries changed.
 
     A record replaces the stored one, whole, only if it was fetched later, so a repeated or late merge
-    does no harm. Only the folders that gain or lose a row are read in full and rewritten. If one would be
-    left without rows the whole table is, because Parquet folders can be replaced one by one but not emptied.
-    Small cities run empty often and states rarely, so a table that is merged into is best split by state.
+    does no harm, and one that was stopped is finished by repeating it. Only the folders that gain or lose a row
+    are read in full and rewritten. Columns that the table lacks are added to it.
     """
     spark = pulls.sparkSession
     newest = keep_last(identified(pulls), ["id"], FETCH_ORDER)
     if not exists(spark, table.path):
         return store_silver(newest.withColumn("origin", F.lit("inserted")), table, as_of)
 
-    stored = read_silver(spark, table.path)
+    stored = scan_silver(spark, table.path)
     if not {*FETCH_ORDER, "origin"} <= set(stored.columns):
         raise LakeError(f"{table.path} is not kept by brewery id; start it from the whole catalog first")
     with temporary_folder(spark, "upsert") as scratch, session_defaults(spark, SMALL_FILES):
@@ -76,38 +81,54 @@ def upsert_silver(pulls: DataFrame, table: SilverTable, as_of: datetime | None =
 
 
 def _write_changes(changes: DataFrame, stored: DataFrame, table: SilverTable, scratch: str) -> None:
-    folder = table.partition_by
-    arriving = changes.select(*map(named, stored.columns))
-    gaining, losing = arriving.select(*folder), changes.where(F.col("_left").isNotNull()).select("_left.*")
+    """Emptied folders are written last. After a stop before that, their rows are still beaten by the same pulls."""
+    folder = list(table.partition_by)
+    arriving, losing = changes.drop("_left"), changes.select(F.inline("_left"))
+    gaining = cut_long_names(arriving, folder).select(folder)
+
+    def staying(folders: DataFrame) -> DataFrame:
+        return prune_to_folders(stored, folders.select(folder)).join(changes.select("id"), "id", "left_anti")
 
-    def staying(rows: DataFrame) -> DataFrame:
-        return rows.join(changes.select("id"), "id", "left_anti")
+    only_losing = replace_table(lookup(losing.distinct(), gaining.distinct(), folder, "left_anti"), f"{scratch}/losing")
+    emptied = lookup(only_losing, staying(only_losing).select(folder).distinct(), folder, "left_anti")
+    emptied = replace_table(emptied.select("_path"), f"{scratch}/emptied")
 
-    only_losing = losing.subtract(gaining)
-    emptied = only_losing.subtract(staying(prune_to_folders(stored, only_losing)).select(*folder).distinct())
-    if emptied.isEmpty():
-        touched = prune_to_folders(stored, gaining.union(losing))
-        write_silver(staying(touched).unionByName(arriving), table.path, folder, keep_other_locations=True)
-    else:
-        write_silver(replace_table(staying(stored).unionByName(arriving), f"{scratch}/merged"), table.path, folder)
+    touched = restore_long_names(staying(gaining.union(only_losing.select(folder))), folder)
+    merged = touched.unionByName(arriving, allowMissingColumns=True)
+    write_silver(merged, table.path, folder, keep_other_locations=True)
+    paths = (unquote(path) for (path,) in emptied.toLocalIterator())
+    write_empty_folders(changes.sparkSession, paths, stored.drop(*folder).schema)
 
 
 def _newer_records(newest: DataFrame, stored: DataFrame, table: SilverTable, as_of: datetime | None) -> DataFrame:
-    """The pulled records that beat the stored ones, each with the folder that it leaves in ``_left``."""
+    """The pulled records that beat a stored row and lose to none, each with its id's stored folders in ``_left``."""
     version = F.struct(*FETCH_ORDER)
-    known = stored.select(
-        "id", version.alias("_version"), F.col("origin").alias("_origin"), F.struct(*table.partition_by).alias("_left")
+    path = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_path")
+    known = (
+        stored.select("id", "origin", *FETCH_ORDER, F.struct(*table.partition_by, path).alias("_folder"))
+        .groupBy("id")
+        .agg(
+            F.min(version).alias("_oldest"),
+            F.max(version).alias("_latest"),
+            F.bool_or(F.col("origin") != "inserted").alias("_was_kept"),
+            F.collect_list("_folder").alias("_left"),
+        )
     )
-    origin = F.when(F.col("_origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    origin = F.when(F.col("_was_kept"), "updated").otherwise("inserted")
     return (
         table.clean(newest)
         .join(known, "id", "left")
-        .where(F.col("_version").isNull() | (version > F.col("_version")))
+        .where(F.col("_left").isNull() | ((version > F.col("_oldest")) & (version >= F.col("_latest"))))
         .withColumns({"origin": origin, "processed_at": F.lit(run_time(as_of))})
-        .select(*map(named, stored.columns), "_left")
+        .drop("_oldest", "_latest", "_was_kept")
     )
 
 
+def _with_file_column(spark: SparkSession, path: str, name: str, value: Column) -> DataFrame:
+    """Silver with a further column that is made from the files' ``_metadata``."""
+    return restore_long_names(scan_silver(spark, path).withColumn(name, value), folder_columns(spark, path))
+
+
 def compact_silver(
     spark: SparkSession,
     source_path: str,
@@ -122,11 +143,10 @@ def compact_silver(
     filter on a city can still skip most of their pages.
     """
     require_apart(spark, source_path, target_path)
-    silver = read_silver(spark, source_path)
-    sizes = count_by(silver, partition_by, "_folder_rows").where(F.col("_folder_rows") > max_file_rows)
-    slices = F.coalesce(F.ceil(F.col("_folder_rows") / max_file_rows), F.lit(1))
     # A row's place in the source tells even exact copies apart, and is the same when a task is retried.
-    placed = silver.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    placed = _with_file_column(spark, source_path, "_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    sizes = count_by(placed, partition_by, "_folder_rows").where(F.col("_folder_rows") > max_file_rows)
+    slices = F.coalesce(F.ceil(F.col("_folder_rows") / max_file_rows), F.lit(1))
     with temporary_folder(spark, "compaction") as scratch, session_defaults(spark, {**SMALL_FILES, **SPREAD_FOLDERS}):
         sized = lookup(placed, replace_table(sizes, f"{scratch}/sizes"), partition_by)
         (
@@ -142,7 +162,7 @@ def compact_silver(
 
 def describe_layout(spark: SparkSession, path: str, by: Sequence[str] = ("country", "state")) -> DataFrame:
     """Rows, cities, data files and the rows of the largest file, for each value of ``by`` in stored silver."""
-    rows = read_silver(spark, path).withColumn("_file", F.col("_metadata.file_path"))
+    rows = _with_file_column(spark, path, "_file", F.col("_metadata.file_path"))
     pieces = count_by(rows, list(dict.fromkeys([*by, "city", "_file"])), "rows").withColumn("_city", F.col("city"))
     is_file = F.col("_file").isNotNull()
     return (

@@ -19,8 +19,8 @@ from taplake.operators.records import RawJson
 from taplake.plans.bronze import land_pull
 from taplake.plans.gold import count_silver, derive_grain
 from taplake.plans.silver import SilverTable, build_silver
-from taplake.sources.bronze import read_pulls
 from taplake.sources.gold import gold_table_path
+from taplake.sources.pulls import read_pulls
 from taplake.sources.storage import read_marker, write_marker
 
 log = logging.getLogger(__name__)
@@ -53,13 +53,16 @@ class Step:
 
 
 def silver_and_gold_steps(spark: SparkSession, read_bronze: Callable[[], RawJson], lake: Lake) -> list[Step]:
-    """The steps from any bronze input to the three gold tables."""
+    """The steps from any bronze input to the three gold tables. A malformed text counts as one record."""
+
+    def silver(as_of: datetime) -> None:
+        build_silver(read_bronze(), lake.silver, lake.schema, as_of, count_malformed=True)
 
     def gold_step(grain: str, build: Callable[..., object]) -> Step:
         return Step(f"gold_{grain}", gold_table_path(lake.gold, grain), partial(build, files=lake.gold_files))
 
     return [
-        Step("silver", lake.silver.path, lambda as_of: build_silver(read_bronze(), lake.silver, lake.schema, as_of)),
+        Step("silver", lake.silver.path, silver),
         gold_step(FINEST_GRAIN, partial(count_silver, spark, lake.silver.path, lake.gold)),
         *[gold_step(grain, partial(derive_grain, spark, lake.gold, grain)) for grain in COARSER_GRAINS],
     ]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from taplake.catalog import LOCATION, RECORD_SCHEMA
 from taplake.errors import LakeError
-from taplake.functions.places import PlaceKey, folded_place_key, place_key
+from taplake.functions.places import PlaceKey, folded_any_script_place_key, place_key
 from taplake.functions.times import run_time
 from taplake.operators.aliases import apply_aliases
 from taplake.operators.crosswalk import apply_crosswalk
@@ -42,8 +42,8 @@ class SilverTable:
     crosswalk: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        if self.crosswalk is not None and (self.key is not folded_place_key or self.aliases is not None):
-            raise LakeError("A crosswalk needs folded place keys, and takes the place of the alias table")
+        if self.crosswalk is not None and (self.key is not folded_any_script_place_key or self.aliases is not None):
+            raise LakeError("A crosswalk needs folded-any-script place keys, and takes the place of the alias table")
 
     def clean(self, records: DataFrame) -> DataFrame:
         """The records with their locations as this table stores them."""
@@ -76,14 +76,19 @@ def store_silver(
 
 
 def build_silver(
-    bronze: RawJson, table: SilverTable, schema: StructType | None = None, as_of: datetime | None = None
+    bronze: RawJson,
+    table: SilverTable,
+    schema: StructType | None = None,
+    as_of: datetime | None = None,
+    count_malformed: bool = False,
 ) -> int:
     """Replace silver by all of bronze and return the number of rows.
 
     A malformed text stays visible as one row with null fields and the text in ``_corrupt_record``. Without
-    a ``schema``, one more pass over bronze infers one that carries every field.
+    a ``schema``, one more pass over bronze infers one that carries every field. Bronze without a record is
+    refused, for which a malformed text counts as one only with ``count_malformed``.
     """
-    _require_records(bronze)
+    _require_records(bronze, count_malformed)
     with session_defaults(bronze.rows.sparkSession, SMALL_FILES):
         return _write(parse_records(bronze, schema or infer_record_schema(bronze)), table, as_of)
 
@@ -118,8 +123,8 @@ def screen_records(records: DataFrame, accepted_path: str, quarantine_path: str)
     return report
 
 
-def _require_records(bronze: RawJson) -> None:
-    require_rows(bronze.rows.where(bronze.record_count() > 0), "bronze")
+def _require_records(bronze: RawJson, count_malformed: bool = False) -> None:
+    require_rows(bronze.rows.where(F.coalesce(bronze.record_count() > 0, F.lit(count_malformed))), "bronze")
 
 
 def _write(records: DataFrame, table: SilverTable, as_of: datetime | None, keep_other_locations: bool = False) -> int:

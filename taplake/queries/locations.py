@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taplake.catalog import FINEST_GRAIN, LOCATION, TYPE_AND_LOCATION
-from taplake.functions.places import folded_place_key, normalize_text
+from taplake.functions.places import folded_any_script_place_key, folded_place_key, normalize_text
 from taplake.operators.aliases import apply_aliases, check_aliases, resolve_places, standardized_counts
 from taplake.operators.counts import count_raw_by, sum_by
 from taplake.operators.crosswalk import apply_crosswalk, build_crosswalk
 from taplake.operators.locations import collisions, fill_states, suggest_city_spellings, with_place_keys
 from taplake.plans.gold import publish_counts
-from taplake.queries.sql_parts import BREWERIES, PLACE, cleaned, folded_key, key, normalized
+from taplake.queries.sql_parts import (
+    BREWERIES,
+    PLACE,
+    cleaned,
+    folded_any_script_key,
+    folded_key,
+    key,
+    normalized,
+    one_edit_apart,
+)
 from taplake.sources.gold import read_gold
 from taplake.sources.storage import scratch_folder
 from taplake.sources.tables import read_table
@@ -182,7 +191,10 @@ def location_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOCATION_CROSSWALK_SQL = f"""
-WITH RECURSIVE steps AS (SELECT * FROM {_active_aliases_sql(folded_key)} WHERE raw <> canonical),
+WITH RECURSIVE steps AS (
+    SELECT * FROM {_aliases_sql(folded_any_script_key)} WHERE usable AND '_' NOT IN (raw, canonical)
+    QUALIFY alias_id = max(alias_id) OVER (PARTITION BY location_field, raw) AND raw <> canonical
+),
 walk AS (
     SELECT location_field, raw, canonical FROM steps
     UNION SELECT walk.location_field, walk.raw, steps.canonical
@@ -192,7 +204,7 @@ ends AS (FROM walk ANTI JOIN steps ON steps.location_field = walk.location_field
 expanded AS (
     SELECT b.*, coalesce(n.canonical, country) AS n, coalesce(s.canonical, state) AS s,
            coalesce(c.canonical, city) AS c, coalesce(n.raw, s.raw, c.raw) IS NOT NULL AS has_alias
-    FROM (SELECT {PLACE}, count(*) AS row_count FROM {cleaned("breweries", folded_key)} GROUP BY ALL) AS b
+    FROM (SELECT {PLACE}, count(*) AS row_count FROM {cleaned("breweries", folded_any_script_key)} GROUP BY ALL) AS b
     LEFT JOIN ends AS n ON n.location_field = 'country' AND n.raw = country
     LEFT JOIN ends AS s ON s.location_field = 'state' AND s.raw = state
     LEFT JOIN ends AS c ON c.location_field = 'city' AND c.raw = city
@@ -200,13 +212,13 @@ expanded AS (
 cities AS (SELECT n, s, c, sum(row_count) AS uses FROM expanded GROUP BY ALL),
 typos AS (
     SELECT n, s, rare.c, common.c AS meant FROM cities AS rare JOIN cities AS common USING (n, s)
-    WHERE common.uses >= 10 * rare.uses AND levenshtein(rare.c, common.c) = 1
+    WHERE common.uses >= 10 * rare.uses AND {one_edit_apart("rare.c", "common.c")}
     QUALIFY row_number() OVER (PARTITION BY n, s, rare.c ORDER BY common.uses DESC, common.c) = 1
         AND length(meant) >= 5 AND regexp_extract_all(rare.c, '[0-9]') = regexp_extract_all(meant, '[0-9]')
 ),
 respelled AS (SELECT * REPLACE (coalesce(meant, c) AS c) FROM (FROM expanded LEFT JOIN typos USING (n, s, c))),
 majorities AS (
-    SELECT n, c, s AS usual_state FROM respelled WHERE s IS NOT NULL
+    SELECT n, c, s AS usual_state FROM respelled WHERE s <> '_' AND c <> '_'
     GROUP BY n, s, c QUALIFY 2 * sum(row_count) > sum(sum(row_count)) OVER (PARTITION BY n, c)
 )
 SELECT {PLACE}, row_count, n AS standard_country, coalesce(s, usual_state) AS standard_state, c AS standard_city,
@@ -219,7 +231,7 @@ FROM respelled LEFT JOIN majorities USING (n, c)
 def gold_repaired_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish counts by type and location with every repair of the crosswalk made, and read them back."""
     gold_path = scratch_folder(spark, "gold")
-    counts = count_raw_by(read_table(spark, data_dir, "breweries"), TYPE_AND_LOCATION, key=folded_place_key)
+    counts = count_raw_by(read_table(spark, data_dir, "breweries"), TYPE_AND_LOCATION, key=folded_any_script_place_key)
     moved = apply_crosswalk(counts, location_crosswalk(spark, data_dir))
     publish_counts(sum_by(moved, TYPE_AND_LOCATION), gold_path, FINEST_GRAIN)
     return read_gold(spark, gold_path, FINEST_GRAIN).drop("created_at")
@@ -228,7 +240,7 @@ def gold_repaired_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_REPAIRED_LOCATIONS_SQL = f"""
 SELECT brewery_type, standard_country AS country, standard_state AS state, standard_city AS city,
        count(*) AS brewery_count
-FROM {cleaned("breweries", folded_key)} AS b JOIN ({LOCATION_CROSSWALK_SQL}) AS x
+FROM {cleaned("breweries", folded_any_script_key)} AS b JOIN ({LOCATION_CROSSWALK_SQL}) AS x
 ON (b.country, b.state, b.city) IS NOT DISTINCT FROM (x.country, x.state, x.city)
 GROUP BY ALL
 """

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taplake.catalog import CORRUPT, TYPE_AND_LOCATION, record_schema
+from taplake.catalog import TYPE_AND_LOCATION, record_schema
 from taplake.operators import paging
 from taplake.operators.records import RawJson, parse_records
-from taplake.plans.bronze import feed_status, land_pull
+from taplake.plans.bronze import describe_pulls, feed_status, land_pull
 from taplake.queries.sql_parts import ATTEMPTS, PAGES, PULLED_RECORDS
-from taplake.sources.bronze import read_pulls
+from taplake.sources.pulls import read_manifest, read_pulls
 from taplake.sources.storage import scratch_folder
 from taplake.sources.tables import read_table
 
@@ -16,8 +16,10 @@ def bronze_pull(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every feed's latest saved pull in bronze, and return its records with their page and place."""
     bronze_path = scratch_folder(spark, "bronze")
     land_pull(read_table(spark, data_dir, "api_pages"), bronze_path)
-    landed = RawJson.lines(read_pulls(spark, bronze_path))
-    return parse_records(landed, record_schema("id", "name", *TYPE_AND_LOCATION)).drop("attempt", CORRUPT)
+    fields = record_schema("id", "name", *TYPE_AND_LOCATION)
+    records = parse_records(RawJson.lines(read_pulls(spark, bronze_path)), fields)
+    dated = records.join(read_manifest(spark, bronze_path), "feed_id")
+    return dated.select("feed_id", "pull_date", "page", "record_no", *fields.names)
 
 
 BRONZE_PULL_SQL = f"""
@@ -28,6 +30,26 @@ FROM {PULLED_RECORDS}
 """
 
 
+def bronze_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every feed's latest saved pull, and return the manifest of how each ended, with counts of its files."""
+    bronze_path = scratch_folder(spark, "bronze")
+    land_pull(read_table(spark, data_dir, "api_pages"), bronze_path)
+    return describe_pulls(spark, bronze_path)
+
+
+BRONZE_PUBLISH_SQL = f"""
+WITH counts AS (
+    SELECT feed_id, count(*) AS records,
+           count(DISTINCT record ->> '$.id') FILTER (json_type(record, '$.id') = 'VARCHAR') AS ids
+    FROM {PULLED_RECORDS} GROUP BY feed_id
+)
+SELECT feed_id, pull_date, attempt, stop_page, stop_status, outcome = 'truncated' AS is_truncated,
+       coalesce(records, 0) AS record_count, coalesce(ids, 0) AS id_count
+FROM {ATTEMPTS} LEFT JOIN counts USING (feed_id) WHERE outcome <> 'failed' AND attempt BETWEEN 1 AND 4
+QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY pull_date DESC, attempt) = 1
+"""
+
+
 def bronze_pull_complete_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land complete pulls only, and report which pull bronze holds for each feed and whether it is stale."""
     responses = read_table(spark, data_dir, "api_pages")

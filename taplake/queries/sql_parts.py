@@ -1,12 +1,12 @@
 """Pieces of DuckDB SQL that the queries' SQL statements share."""
 
 from taplake.catalog import LOCATION
-from taplake.functions.places import ACCENTED_LETTERS, ASCII_SEPARATORS, BASE_LETTERS
+from taplake.functions.places import ACCENTED_LETTERS, BASE_LETTERS
 
 PLACE = "country, state, city"
 
 
-def normalized(text: str, separators: str = ASCII_SEPARATORS) -> str:
+def normalized(text: str, separators: str = "[^a-z0-9]+") -> str:
     """Trimmed, lower-cased text with each run of separators made '_'. DuckDB alone would drop the dot of 'İ'."""
     lowered = f"lower(replace(trim({text}, ' '), 'İ', 'i' || chr(775)))"
     return f"regexp_replace({lowered}, '{separators}', '_', 'g')"
@@ -16,9 +16,28 @@ def key(text: str) -> str:
     return f"nullif({normalized(text)}, '')"
 
 
-def folded_key(text: str) -> str:
+def _folded(text: str) -> str:
     unaccented = f"translate({text}, '{ACCENTED_LETTERS}', '{BASE_LETTERS}')"
-    return key(rf"regexp_replace({unaccented}, '[\x{{300}}-\x{{36F}}]', '', 'g')")
+    return rf"regexp_replace({unaccented}, '[\x{{300}}-\x{{36F}}]', '', 'g')"
+
+
+def folded_key(text: str) -> str:
+    return key(_folded(text))
+
+
+def folded_any_script_key(text: str) -> str:
+    separators = r"[^\pL\pM\p{Nd}]+"
+    return f"nullif({normalized(_folded(text), separators)}, '')"
+
+
+def one_edit_apart(first: str, second: str) -> str:
+    """True for two different names that are one edit apart. DuckDB's own ``levenshtein`` counts bytes."""
+
+    def with_gaps(name: str) -> str:
+        gapped = f"left({name}, edit // 2) || '*' || substr({name}, (edit + 1) // 2 + 1)"
+        return f"[{gapped} FOR edit IN range(2 * length({name}) + 1)]"
+
+    return f"list_has_any({with_gaps(first)}, {with_gaps(second)})"
 
 
 def cleaned(table: str, place_key=key) -> str:

@@ -1,4 +1,4 @@
-"""The bronze layer: raw JSON, as whole files, as JSON Lines, or as landed lines that name their origin.
+"""Bronze that came as files: whole JSON files, JSON Lines, and files converted to landed lines that name their origin.
 
 A landed line is ``{"origin": {...}, "record": {...}}``. Unlike one big array, such lines can be read in
 pieces, and the record's own keys can never clash with those of its origin.
@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from taplake.session import parallel_listing
-from taplake.sources.large_arrays import RECORD_START, label_pieces, piece_records, unsplittable_files
-from taplake.sources.partitioned import folder_columns, write_partitioned
-from taplake.sources.storage import exists, fixed_setting, qualified, read_marker, require_folder, write_marker
+from taplake.sources.large_arrays import RECORD_START, split_arrays
+from taplake.sources.storage import listed_files, qualified, read_marker, require_folder, write_marker
 
-PULL_ORIGIN = "feed_id long, pull_date date, attempt int, page int, record_no int"
-FEED_BUCKETS = 32
 MAX_WHOLE_BYTES = 32 * 2**20
 
-_BUCKETS_MARKER, _ORIGIN_MARKER = "_BUCKETS", "_ORIGIN"
+_ORIGIN_MARKER = "_ORIGIN"
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 
@@ -32,48 +29,73 @@ _ORIGIN_OPENS, _RECORD_OPENS = '{"origin":', ',"record":'
 def read_files(
     spark: SparkSession, path: str, as_stream: bool = False, max_whole_bytes: int = MAX_WHOLE_BYTES
 ) -> DataFrame:
-    """One row per file of a folder: ``source_file`` and ``content``. Files that can't be opened are skipped.
+    """The ``source_file`` and ``content`` of a folder's files, apart from the :func:`passed_over_files`.
 
-    Except in a stream, a sound and indented array above ``max_whole_bytes`` is read by many tasks and gives
-    one row per record instead. It parses to the same records either way.
+    Except in a stream, a sound and indented array above ``max_whole_bytes`` is read by many tasks, as one row
+    per record. Its records, their numbers and its audit are the same either way.
     """
     if as_stream:
         return _whole_texts(spark, path, as_stream).select(_source_file(), "content")
 
+    listing, is_large = _listing(spark, path), _is_large(max_whole_bytes)
+    has_compressed, has_large = listing.agg(F.bool_or(_is_compressed()), F.bool_or(is_large)).first()
+    files = _whole_texts(spark, path) if has_compressed else listing
+    whole = files.where(~is_large).select(_source_file(), F.col("content").cast("string"))
+    if not has_large:
+        return whole
+    # A failed read is not skipped here, since that would lose a part of a file unnoticed.
+    pieces = spark.read.text(path, lineSep=RECORD_START, recursiveFileLookup=True).where(is_large)
+    return whole.unionByName(split_arrays(pieces), allowMissingColumns=True)
+
+
+def passed_over_files(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """The ``source_file`` and ``byte_count`` of the files that give no row: empty ones, and those that can't be read."""
+    listing = _listing(spark, path)
+    sizes = listing.select(_source_file(), F.col("length").alias("byte_count"), _is_large(max_whole_bytes).alias("large"))
+    opened = _whole_texts(spark, path).where(~_is_large(max_whole_bytes)).select(_source_file())
+    return (
+        listed_files(listing)
+        .join(sizes, "source_file", "left")
+        .where("large IS NOT TRUE")
+        .join(opened, "source_file", "left_anti")
+        .select("source_file", F.coalesce("byte_count", F.lit(0)).alias("byte_count"))
+    )
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
     # Spark's binary reader takes a quarter of the text reader's time per file, but cannot decompress.
     with parallel_listing(spark):
-        listing = _reader(spark, path).load(path, format="binaryFile")
-    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
-    is_large = (F.col("_metadata.file_size") > max_whole_bytes) & ~is_compressed
-    files = _whole_texts(spark, path) if _has_file(listing, is_compressed) else listing
-    columns = [_source_file(), F.col("content").cast("string")]
-    if not _has_file(listing, is_large):
-        return files.select(columns)
-
-    # A failed read is not skipped here, since that would lose a part of a file unnoticed.
-    pieces = label_pieces(spark.read.text(path, lineSep=RECORD_START, recursiveFileLookup=True).where(is_large))
-    unsplittable = unsplittable_files(pieces)
-    whole = files.where(~is_large | F.col("_metadata.file_path").isin(unsplittable))
-    return whole.select(columns).union(piece_records(pieces.where(~F.col("source_file").isin(unsplittable))))
+        return _reader(spark, path, skip_unreadable=True).load(path, format="binaryFile")
 
 
 def _whole_texts(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    return _reader(spark, path, as_stream).text(path, wholetext=True).withColumnRenamed("value", "content")
+    reader = _reader(spark, path, as_stream, skip_unreadable=True)
+    return reader.text(path, wholetext=True).withColumnRenamed("value", "content")
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(_COMPRESSED)
 
 
-def _has_file(listing: DataFrame, condition: Column) -> bool:
-    return listing.where(condition).select("path").first() is not None
+def _is_large(max_whole_bytes: int) -> Column:
+    return (F.col("_metadata.file_size") > max_whole_bytes) & ~_is_compressed()
 
 
 def read_lines(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """One row per line of a folder of JSON Lines: ``source_file`` and ``payload``."""
+    """One row per line of a folder of JSON Lines: ``source_file`` and ``payload``.
+
+    A damaged file fails the job under its name, because skipping its rest would pass a part for the whole.
+    """
     return _reader(spark, path, as_stream).text(path).select(_source_file(), F.col("value").alias("payload"))
 
 
-def _reader(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrameReader | DataStreamReader:
+def _reader(
+    spark: SparkSession, path: str, as_stream: bool = False, skip_unreadable: bool = False
+) -> DataFrameReader | DataStreamReader:
     require_folder(spark, path, "bronze")
     reader = spark.readStream if as_stream else spark.read
-    return reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    skipping = dict.fromkeys(("ignoreCorruptFiles", "ignoreMissingFiles"), skip_unreadable)
+    return reader.options(recursiveFileLookup=True, **skipping)
 
 
 def _source_file() -> Column:
@@ -113,8 +135,7 @@ def archived_file_id(source_file: Column) -> Column:
 
 def _landed_line(rows: DataFrame) -> Column:
     origin = F.to_json(F.struct(*[name for name in rows.columns if name != "record"]))
-    record = F.concat(F.lit(_RECORD_OPENS), "record")
-    return F.concat_ws("", F.lit(_ORIGIN_OPENS), origin, record, F.lit("}")).alias("value")
+    return F.concat(F.lit(_ORIGIN_OPENS), origin, F.lit(_RECORD_OPENS), "record", F.lit("}")).alias("value")
 
 
 def _landed_origin(origin_schema: str) -> Column:
@@ -135,40 +156,12 @@ def write_landed(records: DataFrame, path: str) -> None:
 
 
 def read_landed(spark: SparkSession, path: str, origin_schema: str) -> DataFrame:
-    """The origin columns of each landed line, and its record as ``payload``, which is empty if it has none."""
+    """The origin columns of each landed line, and its record as ``payload``."""
     require_folder(spark, path, "bronze")
     lines = spark.read.text(path).withColumn("origin", _landed_origin(origin_schema))
     return lines.select("origin.*", _landed_record().alias("payload"))
 
 
-def write_pulls(pulls: DataFrame, records: DataFrame, path: str, buckets: int = FEED_BUCKETS) -> None:
-    """Replace the records of the feeds in ``pulls`` and keep those of all other feeds.
-
-    Feeds are hashed into a fixed number of folders, and only the folders of the pulled feeds are rewritten.
-    The old ones stay in place until the new ones are fully written. Every pull also gets a line without a
-    record, so that an empty pull replaces its predecessor too.
-    """
-    spark = pulls.sparkSession
-    buckets = fixed_setting(spark, f"{path}/{_BUCKETS_MARKER}", buckets)
-    bucket = F.pmod(F.xxhash64(F.col("feed_id").cast("long")), F.lit(buckets)).cast("int").alias("bucket")
-    landed = records.unionByName(pulls.select("feed_id", "pull_date", "attempt"), allowMissingColumns=True)
-    lines = landed.select(_landed_line(landed), bucket)
-
-    if folder_columns(spark, path) == ["bucket"]:
-        touched = [row.bucket for row in pulls.select(bucket).distinct().collect()]
-        neighbors = spark.read.text(path).where(F.col("bucket").isin(touched))
-        neighbors = neighbors.withColumn("feed_id", _landed_origin(PULL_ORIGIN)["feed_id"])
-        lines = lines.unionByName(neighbors.join(pulls, "feed_id", "left_anti").drop("feed_id"))
-    write_partitioned(lines, path, ["bucket"], keep_other_folders=True, file_format="text")
-
-
 def landed_origin_schema(spark: SparkSession, path: str) -> str | None:
-    """The origin columns of a folder of landed lines, or None if someone else filled it with raw files."""
-    if exists(spark, f"{path}/{_BUCKETS_MARKER}"):
-        return PULL_ORIGIN
+    """The origin columns of a folder of landed lines, or None if it is of another kind."""
     return read_marker(spark, f"{path}/{_ORIGIN_MARKER}")
-
-
-def read_pulls(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of :func:`write_pulls`. A pull's own line has a null ``page`` and an empty ``payload``."""
-    return read_landed(spark, path, PULL_ORIGIN)

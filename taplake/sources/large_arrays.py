@@ -5,63 +5,110 @@ with two spaces and a brace starts a record, and Spark's text reader can split t
 guess about the layout until the pieces are shown to add up to a sound array.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taplake.functions.json_text import parse_exact
+from taplake.operators.joins import lookup
+from taplake.sources.storage import materialize
 
 RECORD_START = "\n  {"
 
+# The column that places a row in its file if it is only a piece of that. It is null for a whole file.
+PIECE = "_piece"
+
 _BROKEN, _OPENING, _INNER_RECORD, _LAST_RECORD = range(4)
+_BYTE_ORDER_MARK = "\ufeff"
+
 
+def split_arrays(scan: DataFrame) -> DataFrame:
+    """From a text scan with ``RECORD_START`` as its line separator: ``source_file``, ``content`` and ``PIECE``.
 
-def label_pieces(scan: DataFrame) -> DataFrame:
-    """From a text scan with ``RECORD_START`` as its line separator: each piece's record, role and place."""
-    piece = F.btrim("value", F.lit(" \t\r\n"))
-    content = F.concat(F.lit("{"), F.left(piece, F.length(piece) - 1))
+    A sound array gives one row per record, after a blank one for its opening. Any other file, whether broken
+    or of another layout, is put together again.
+    """
+    pieces = _label_pieces(scan)
+    verdicts = materialize(_judge_files(pieces), "large-files")
+    whole_files = verdicts.where("NOT is_one_array")
+    if whole_files.isEmpty():
+        return pieces.drop("role")
+
+    # The text reader drops a byte order mark, and a separator that ends the file.
+    lost = F.col("lost_bytes")
+    mark, end = F.when(lost % len(RECORD_START) > 0, _BYTE_ORDER_MARK), F.when(lost >= len(RECORD_START), RECORD_START)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_of_piece("block", "place", "text"))))["text"], RECORD_START)
+    rejoined = (
+        pieces.join(whole_files, "source_file")
+        .groupBy("source_file", lost)
+        .agg(F.concat_ws("", mark, text, end).alias("content"))
+        .drop("lost_bytes")
+    )
+    sound = pieces.join(whole_files, "source_file", "left_anti").drop("role")
+    return sound.unionByName(rejoined, allowMissingColumns=True)
+
+
+def number_pieces(rows: DataFrame, name: str) -> DataFrame:
+    """Add each piece's number in its file, which is that of its record, or null for a row that is a whole file."""
+    if PIECE not in rows.columns:
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    placed = rows.withColumns(dict(zip(("_file", "_block", "_place"), _of_piece("file", "block", "place"), strict=True)))
+    before = F.sum("pieces").over(Window.partitionBy("_file").orderBy("_block")) - F.col("pieces")
+    shifts = (
+        placed.where(F.col("_file").isNotNull())
+        .groupBy("_file", "_block")
+        .agg(F.count("*").alias("pieces"), F.min("_place").alias("first"))
+        .select("_file", "_block", (before - F.col("first")).alias("_shift"))
+    )
+    return lookup(placed, shifts, ["_file", "_block"]).select(*rows.columns, F.expr("_place + _shift").alias(name))
+
+
+def _of_piece(*fields: str) -> list[Column]:
+    return [F.col(PIECE)[field].alias(field) for field in fields]
+
+
+def _label_pieces(scan: DataFrame) -> DataFrame:
+    text = F.btrim("value", F.lit(" \t\r\n"))
     role = (
-        F.when(piece == "[", _OPENING)
-        .when(piece.endswith(","), _INNER_RECORD)
-        .when(piece.endswith("]"), _LAST_RECORD)
+        F.when(text == "[", _OPENING)
+        .when(text.endswith(","), _INNER_RECORD)
+        .when(text.endswith("]"), _LAST_RECORD)
         .otherwise(_BROKEN)
     )
-    return scan.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        "_metadata.file_size",
-        "_metadata.file_block_start",
-        F.octet_length("value").alias("bytes"),
-        role.alias("role"),
-        content.alias("content"),
+    content = F.when(text == "[", "").otherwise(F.concat(F.lit("{"), F.left(text, F.length(text) - 1)))
+    # A task reads a block from start to end, so the places within one are consecutive.
+    piece = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("text"),
     )
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    return scan.select(source_file, content.alias("content"), piece.alias(PIECE), role.alias("role"))
 
 
-def unsplittable_files(pieces: DataFrame) -> list[str]:
-    """The files whose pieces are not exactly one array of objects: broken ones, and those of another layout."""
-    role, file = F.col("role"), ["source_file", "file_size"]
+def _judge_files(pieces: DataFrame) -> DataFrame:
+    """Whether each file's pieces are exactly one array of objects, and how many of its bytes they lack."""
+    role, file = F.col("role"), ["source_file", "file_bytes"]
     is_sound = (role == _OPENING) | ((role != _BROKEN) & parse_exact(F.col("content"), StructType()).isNotNull())
     blocks = (
-        pieces.withColumns({"is_sound": is_sound, "place": F.monotonically_increasing_id()})
-        .groupBy(*file, "file_block_start")
+        pieces.select("source_file", f"{PIECE}.*", role, is_sound.alias("is_sound"))
+        .groupBy(*file, "block")
         .agg(
             F.bool_and("is_sound").alias("is_sound"),
             F.min_by(role, "place").alias("first"),
             F.max_by(role, "place").alias("last"),
             F.count_if(role != _INNER_RECORD).alias("ends"),
-            F.sum(F.col("bytes") + len(RECORD_START)).alias("bytes"),
+            F.sum(F.octet_length("text") + len(RECORD_START)).alias("bytes"),
         )
     )
+    lost_bytes = F.col("file_bytes") - F.sum("bytes") + len(RECORD_START)
     is_one_array = (
         F.bool_and("is_sound")
-        & (F.min_by("first", "file_block_start") == _OPENING)
-        & (F.max_by("last", "file_block_start") == _LAST_RECORD)
+        & (F.min_by("first", "block") == _OPENING)
+        & (F.max_by("last", "block") == _LAST_RECORD)
         & (F.sum("ends") == 2)
-        & (F.sum("bytes") - len(RECORD_START) == F.col("file_size"))
+        & (lost_bytes == 0)
     )
-    files = blocks.groupBy(*file).agg(is_one_array.alias("is_one_array"))
-    return [row.source_file for row in files.where(~F.col("is_one_array")).collect()]
-
-
-def piece_records(pieces: DataFrame) -> DataFrame:
-    """One row per record, with its ``source_file`` and its JSON text as ``content``."""
-    return pieces.where(F.col("role") != _OPENING).select("source_file", "content")
+    return blocks.groupBy(*file).agg(is_one_array.alias("is_one_array"), lost_bytes.alias("lost_bytes"))

@@ -17,33 +17,36 @@ _MAX_FOLDER_NAME_BYTES = 255
 
 # Even at four bytes each, this many characters leave room for the digest.
 _KEPT_CHARACTERS = 40
-_CUT_FOLDER = "~[0-9a-f]{64}/"
+_CUT_NAME = "~[0-9a-f]{64}$"
 
 
-def cut_long_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Make the place names among ``partition_by`` fit a folder name."""
-    places = [name for name in partition_by if name in LOCATION]
-    is_long = {name: F.octet_length(name) > _MAX_FOLDER_NAME_BYTES - len(f"{name}=") for name in places}
+def folder_key(field: str, name: Column) -> Column:
+    """What the folder of a place is called: its name, unless that is too long. Writes and lookups both go by this."""
+    cut = F.concat(F.left(name, F.lit(_KEPT_CHARACTERS)), F.lit("~"), F.sha2(name, 256))
+    return F.when(_is_long(field, name), cut).otherwise(name)
 
-    def folder_name(name: str) -> Column:
-        cut = F.concat(F.left(name, F.lit(_KEPT_CHARACTERS)), F.lit("~"), F.sha2(name, 256))
-        return F.when(is_long[name], cut).otherwise(F.col(name))
 
-    full_location = F.when(reduce(or_, is_long.values(), F.lit(False)), F.array(*LOCATION))
-    return rows.withColumns({FULL_LOCATION: full_location, **{name: folder_name(name) for name in places}})
+def cut_long_names(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Replace the place names among ``partition_by`` by their folder keys."""
+    places = [name for name in partition_by if name in LOCATION]
+    has_long_name = reduce(or_, [_is_long(name, F.col(name)) for name in places], F.lit(False))
+    keys = {name: folder_key(name, F.col(name)) for name in places}
+    return rows.withColumns({FULL_LOCATION: F.when(has_long_name, F.array(*LOCATION)), **keys})
 
 
-def restore_long_names(stored: DataFrame) -> DataFrame:
+def restore_long_names(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Undo :func:`cut_long_names` on a scan of the stored table.
 
-    Columns in which nothing was cut are left alone, so that filters on them still skip folders. Finding
-    that out opens only the files in cut folders.
+    The cut folders, of which there are mostly none, are scanned apart. In all others the location stays the
+    folder key itself, so a filter on it skips folders.
     """
     if FULL_LOCATION not in stored.columns:
         return stored
-    in_cut_folders = stored.where(F.col("_metadata.file_path").rlike(_CUT_FOLDER))
-    if in_cut_folders.select(FULL_LOCATION).first() is None:
-        return stored.drop(FULL_LOCATION)
+    places = [name for name in partition_by if name in LOCATION]
+    is_cut = reduce(or_, [F.col(name).rlike(_CUT_NAME).eqNullSafe(True) for name in places], F.lit(False))
     whole = {name: F.coalesce(F.col(FULL_LOCATION)[index], name) for index, name in enumerate(LOCATION)}
-    was_cut = in_cut_folders.agg(*[F.bool_or(F.col(name) != whole[name]).alias(name) for name in LOCATION]).first()
-    return stored.withColumns({name: whole[name] for name in LOCATION if was_cut[name]}).drop(FULL_LOCATION)
+    return stored.where(~is_cut).union(stored.where(is_cut).withColumns(whole)).drop(FULL_LOCATION)
+
+
+def _is_long(field: str, name: Column) -> Column:
+    return F.octet_length(name) > _MAX_FOLDER_NAME_BYTES - len(f"{field}=")

@@ -1,13 +1,15 @@
 """Writing tables that are split into one folder per value of some columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taplake.errors import LakeError
 from taplake.session import session_defaults
-from taplake.sources.storage import subfolders
+from taplake.sources.storage import empty_table, subfolders
 
 # A partitioned write pays for each folder as well as for each byte, so even little data is spread over
 # all cores instead of being coalesced into one task.
@@ -20,8 +22,8 @@ NO_SIDE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# With more shuffle partitions than this, Spark records only their average size and cannot tell which to split.
-_SHUFFLE_PARTITIONS = 2_000
+# Beyond this many, Spark tells which partition to split only with spark.shuffle.accurateBlockSkewedFactor set.
+_LEAST_SHUFFLE_PARTITIONS = 2_000
 
 
 def cluster_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,7 +32,8 @@ def cluster_by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Unlike ``repartition``, a rebalance lets Spark merge small partitions and cut an oversized one into many
     tasks. Any folder in a partition is cut along with it, so there are enough for few folders to share one.
     """
-    return rows.hint("rebalance", _SHUFFLE_PARTITIONS, *columns)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", max(partitions, _LEAST_SHUFFLE_PARTITIONS), *columns)
 
 
 def folder_columns(spark: SparkSession, path: str) -> list[str]:
@@ -41,6 +44,11 @@ def folder_columns(spark: SparkSession, path: str) -> list[str]:
     return []
 
 
+def require_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    if (stored := folder_columns(spark, path)) not in ([], list(columns)):
+        raise LakeError(f"{path} is split by {', '.join(stored)}, and folders of another depth would ruin it")
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -52,8 +60,8 @@ def write_partitioned(
 
     The whole table is replaced or, with ``keep_other_folders``, only the folders that get a row.
     """
-    if keep_other_folders and (stored := folder_columns(rows.sparkSession, path)) not in ([], list(columns)):
-        raise LakeError(f"{path} is split by {', '.join(stored)}, and folders of another depth would ruin it")
+    if keep_other_folders:
+        require_layout(rows.sparkSession, path, columns)
     written = Observation()
     with session_defaults(rows.sparkSession, SPREAD_FOLDERS):
         (
@@ -66,11 +74,23 @@ def write_partitioned(
     return written.get["rows"]
 
 
+def write_empty_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> None:
+    """Replace each of a table's folders by a Parquet file without rows, which a partitioned write cannot do."""
+    no_rows = empty_table(spark, schema)
+
+    def write(folder: str) -> None:
+        no_rows.write.mode("overwrite").options(**NO_SIDE_FILES).parquet(folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, folders))
+
+
 def prune_to_folders(table: DataFrame, folders: DataFrame) -> DataFrame:
     """Whole folders of a stored table, among them all that ``folders`` names. No other folder is opened.
 
-    The folders are matched by a list of their hashes, which is no longer than Spark's own listing of them.
+    The broadcast has one hash per folder, which is less than Spark's own listing of them. Spark prunes a scan by a
+    join only if the other side is filtered, hence the test of the count.
     """
-    folder_hash = f"xxhash64({', '.join(folders.columns)})"
-    hashes = [f"{value}L" for (value,) in folders.selectExpr(folder_hash).distinct().collect()]
-    return table.where(f"{folder_hash} IN ({', '.join(hashes)})" if hashes else "false")
+    folder_hash = F.xxhash64(*folders.columns)
+    wanted = folders.groupBy(folder_hash.alias("_folder_hash")).count().where("count > 0")
+    return table.join(F.broadcast(wanted), folder_hash == F.col("_folder_hash"), "left_semi")

@@ -1,32 +1,49 @@
 """The silver table: Parquet with one folder per location."""
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
+from pyspark.sql.types import NullType, StructType
 
 from taplake.catalog import FULL_LOCATION, LOCATION
-from taplake.errors import EmptyInputError
+from taplake.errors import EmptyInputError, LakeError
 from taplake.session import parallel_listing, session_settings
-from taplake.sources.long_names import cut_long_names, restore_long_names
-from taplake.sources.partitioned import write_partitioned
-from taplake.sources.storage import exists, require_folder
+from taplake.sources.long_names import cut_long_names, folder_key, restore_long_names
+from taplake.sources.partitioned import folder_columns, require_layout, write_partitioned
+from taplake.sources.storage import exists, listed_files, read_marker, require_folder, write_marker
 
 # What Spark names the folder of a null value, and the folder in which a stream logs its finished files.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
 
+# The columns of all files together, since a partial update may bring some that older files lack.
+_SCHEMA_MARKER = "_SCHEMA"
+
 _FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
 
 def write_silver(
     rows: DataFrame, path: str, partition_by: Sequence[str] = LOCATION, keep_other_locations: bool = False
 ) -> int:
-    """Replace the table, or only the locations that ``rows`` contains. Returns the rows written."""
-    return write_partitioned(cut_long_names(rows, partition_by), path, partition_by, keep_other_locations)
+    """Replace the table, or only the locations that ``rows`` contains. Returns the rows written.
+
+    In the second case, new columns widen the table and are null in the other locations.
+    """
+    spark, stored = rows.sparkSession, cut_long_names(rows, partition_by)
+    if keep_other_locations:
+        require_layout(spark, path, partition_by)
+        write_marker(spark, f"{path}/{_SCHEMA_MARKER}", _widened_schema(spark, path, stored.schema).json())
+        return write_partitioned(stored, path, partition_by, keep_other_folders=True)
+    written = write_partitioned(stored, path, partition_by)
+    write_marker(spark, f"{path}/{_SCHEMA_MARKER}", stored.schema.json())
+    return written
 
 
 def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, columns: str | None = None) -> DataFrame:
@@ -36,9 +53,24 @@ def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, c
     silver leave it off, since they would make the loss permanent. With ``columns`` declared in DDL, the
     location among them, even a table that has no file yet can be read.
     """
+    return restore_long_names(scan_silver(spark, path, skip_unreadable, columns), folder_columns(spark, path))
+
+
+def scan_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, columns: str | None = None) -> DataFrame:
+    """Like :func:`read_silver`, but as stored: with folder keys for locations, and with the files' ``_metadata``."""
     require_folder(spark, path, "silver")
-    reader = spark.read.option("ignoreCorruptFiles", skip_unreadable)
-    return _read(spark, reader.schema(f"{FULL_LOCATION} array<string>, {columns}") if columns else reader, path)
+    reader = _reader(spark, path).option("ignoreCorruptFiles", skip_unreadable)
+    return _scan(spark, reader.schema(f"{FULL_LOCATION} array<string>, {columns}") if columns else reader, path)
+
+
+def unreadable_files(scan: DataFrame) -> Iterator[str]:
+    """The files that a scan with ``skip_unreadable`` leaves out. This opens every file's footer."""
+    with_rows = scan.select(F.col("_metadata.file_path").alias("source_file")).distinct()
+    for (name,) in listed_files(scan).join(with_rows, "source_file", "left_anti").toLocalIterator():
+        try:
+            scan.sparkSession.read.option("ignoreCorruptFiles", False).parquet(unquote(name)).first()
+        except (PySparkException, Py4JJavaError):
+            yield name
 
 
 def read_state(spark: SparkSession, path: str, country: str | None, state: str | None) -> DataFrame:
@@ -48,16 +80,45 @@ def read_state(spark: SparkSession, path: str, country: str | None, state: str |
     the stream's log instead, because its folders may hold files of an unfinished batch.
     """
     require_folder(spark, path, "silver")
-    names = [_NULL_FOLDER if name is None else name for name in (country, state)]
-    folder = "{}/country={}/state={}".format(path, *names)
-    has_folder = all(re.fullmatch(r"\w+", name) for name in names) and exists(spark, folder)
+    names = {"country": F.lit(country).cast("string"), "state": F.lit(state).cast("string")}
+    keys = spark.range(1, numPartitions=1).select(*map(folder_key, names, names.values())).first()
+    folder_names = [_NULL_FOLDER if key is None else key for key in keys]
+    folder = "{}/country={}/state={}".format(path, *folder_names)
+    has_folder = all(re.fullmatch(r"[\w~]+", name) for name in folder_names) and exists(spark, folder)
     if has_folder and not exists(spark, f"{path}/{_STREAM_LOG}"):
-        return _read(spark, spark.read.option("basePath", path), folder)
-    return read_silver(spark, path).where(F.col("country").eqNullSafe(country) & F.col("state").eqNullSafe(state))
+        rows = _scan(spark, _reader(spark, path).option("basePath", path), folder)
+    else:
+        rows = scan_silver(spark, path)
+    layout = folder_columns(spark, path)
+    for (field, name), key in zip(names.items(), keys, strict=True):
+        rows = rows.where(F.col(field).eqNullSafe(key if field in layout else name))
+    return restore_long_names(rows, layout)
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    with suppress(json.JSONDecodeError):
+        return StructType.fromJson(json.loads(read_marker(spark, f"{path}/{_SCHEMA_MARKER}") or ""))
+    return None
+
+
+def _widened_schema(spark: SparkSession, path: str, arriving: StructType) -> StructType:
+    if not folder_columns(spark, path):
+        return arriving
+    fields = {field.name.lower(): field for field in _stored_schema(spark, path) or scan_silver(spark, path).schema}
+    for field in arriving:
+        old, new = (known.dataType.simpleString() for known in (fields.setdefault(field.name.lower(), field), field))
+        if old != new:
+            raise LakeError(f"{path} stores {field.name} as {old}, so some of its files cannot hold it as {new}")
+    return StructType(list(fields.values()))
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    schema = None if exists(spark, f"{path}/{_STREAM_LOG}") else _stored_schema(spark, path)
+    return spark.read.schema(schema) if schema else spark.read
 
 
-def _read(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    # The schema comes from one file's footer. Only if that file is damaged are all footers read.
+def _scan(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
+    # Without a stored schema, it comes from one file's footer. Only if that file is damaged are all footers read.
     for all_footers in (False, True):
         try:
             with session_settings(spark, _FOLDER_NAMES_AS_TEXT), parallel_listing(spark):
@@ -67,5 +128,5 @@ def _read(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFram
                 raise
         else:
             untyped = [field.name for field in silver.schema if isinstance(field.dataType, NullType)]
-            return restore_long_names(silver.withColumns({name: F.col(name).cast("string") for name in untyped}))
+            return silver.withColumns({name: F.col(name).cast("string") for name in untyped})
     raise EmptyInputError(f"The silver folder holds no readable file: {folder}")

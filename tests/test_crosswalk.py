@@ -45,3 +45,22 @@ def test_doubtful_cases_are_left_alone(spark):
 
     assert [row.repairs for row in crosswalk.collect()] == [""] * 10
     assert_same_rows(crosswalk.select(STANDARD), crosswalk.select(*LOCATION))
+
+
+def test_places_in_other_scripts_stay_apart_and_no_repair_gives_an_underscore(spark):
+    places = {("KROG", "Лесовка"): 10, ("KROG", "Лесовко"): 1, ("VIM", "東京"): 2, (None, "東京"): 1}
+    unreadable = {("--", "Voldan"): 3, (None, "Voldan"): 1, ("X", "?"): 1, (None, "??"): 1}
+    aliases = [("state", "KROG", "Крогия"), ("state", "VIM", "Вимия"), ("state", "X", "?"), ("state", "*", "North")]
+    assert_same_rows(
+        crosswalk_of(spark, places | unreadable, *aliases).select("row_count", *STANDARD[1:], "repairs"),
+        [
+            (10, "крогия", "лесовка", "alias"),
+            (1, "крогия", "лесовка", "alias,typo"),
+            (2, "вимия", "東京", "alias"),
+            (1, "вимия", "東京", "state"),
+            (3, "_", "voldan", ""),
+            (1, None, "voldan", ""),
+            (1, "x", "_", ""),
+            (1, None, "_", ""),
+        ],
+    )

@@ -1,6 +1,9 @@
+from contextlib import suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from taplake.catalog import COUNT, FINEST_GRAIN, GRAINS, TYPE_AND_LOCATION
 from taplake.errors import EmptyInputError, MissingInputError
@@ -65,6 +68,37 @@ def test_gold_counts_rows_and_takes_null_for_a_group(spark, tmp_path, gold):
         assert spark.read.parquet(gold_table_path(gold, grain)).columns == [*keys, COUNT, "created_at"]
 
 
+def test_skipped_files_are_counted_and_named(spark, tmp_path, gold, caplog):
+    silver = stored(spark, tmp_path, RECORDS)
+    assert build_gold(spark, silver, gold).skipped_files == 0
+
+    file = min(data_files(silver))
+    pq.write_table(pq.ParquetFile(file).read()[:0], file.with_name("part-no-rows.parquet"))
+    # The damaged file's content is made up for the test.
+    file.with_name("part-damaged.parquet").write_bytes(b"not parquet")
+    report = build_gold(spark, silver, gold)
+    assert (report.rows, report.skipped_files) == (len(RECORDS), 1) and "part-damaged.parquet" in caplog.text
+
+
+def test_a_stop_at_any_write_leaves_a_whole_table_to_read(spark, gold, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def publish(count: int, dies_in: str | None = None) -> int:
+        def write_or_die(writer, path):
+            write(writer, path)
+            if Path(path).parent.name == dies_in:
+                for file in Path(path).iterdir():
+                    file.unlink()
+                raise OSError("a made-up crash, after the old files were removed")
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_or_die)
+        with suppress(OSError):
+            publish_counts(table(spark, f"brewery_type string, {COUNT} long", [("micro", count)]), gold, "type")
+        return read_gold(spark, gold, "type").first()[COUNT]
+
+    assert [publish(1), publish(2, "_standby"), publish(3, "gold"), publish(4, "gold"), publish(5)] == [1, 1, 3, 3, 5]
+
+
 def test_one_pass_gives_the_same_three_grains(spark):
     assert_same_rows(sum_grains(count_raw_by(breweries(spark, RECORDS), TYPE_AND_LOCATION)), COUNTS)
 

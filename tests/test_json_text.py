@@ -4,6 +4,7 @@ The broken and hostile texts in here are made up for the tests.
 """
 
 import json
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -22,6 +23,8 @@ TRICKY = [
     *['{"a":"line\nbreak"}', '{"a":"\\x"}', '{"a":"\\ud83c\\udf7a"}', '{"a":tru}', "\ufeff{}", "\u00a0{}", '{"a"'],
     *['["{\\"a\\":1}"]', '["\\u007b}"]', '[{"a":"{"}]', '[{"a":1},"b"]', "[[{}]]", '[{"a":1},null]', '["[]"]'],
     *['{},null],"end":true}', '{}],"items":[{}', '{"error":1}', '[{"a":1e300}]', '[{"a":123456789012345678901234}]'],
+    *['[1.50,-0.0,"2.5",1E+2]', '{"a":0.12345678901234567890123}', "[1.]", "[1 2]", "[-]", "[01]", "{1:2}", "[1e]"],
+    *['[{"a\\\\":1.10,"b":"\\":2.20,"}]', f'[{{"a":{"9" * 1200}}}]', f'{{"a":0.{"3" * 1200}}}'],
 ]
 
 values = st.recursive(
@@ -48,7 +51,7 @@ def strict(text: str):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return NOT_JSON
 
@@ -77,7 +80,7 @@ def check(spark, cases: list[str]) -> None:
     )
 
     def loaded(items: list[str] | None) -> list | None:
-        return items and [json.loads(item) for item in items]
+        return items and [strict(item) for item in items]
 
     for row in parsed.collect():
         value, in_file = strict(row.text), expected_objects(row.text, allow_array=True)
@@ -99,9 +102,10 @@ def test_generated_texts(spark, cases):
     check(spark, [case for case in cases if "\\ud" not in case])
 
 
-def test_fractions_pass_through_a_double(spark):
-    texts = table(spark, "text string", [('[{"a":1.50},{"a":1e400}]',)])
-    assert texts.select(array_elements(F.col("text"))).first()[0] == ['{"a":1.5}', '{"a":"Infinity"}']
+def test_numbers_stay_as_they_were_written(spark):
+    elements = ['{"a":1.50}', '{"a":[1e400,-0]}', "0.12345678901234567890123"]
+    texts = table(spark, "text string", [(f"[{', '.join(elements)}]",)])
+    assert texts.select(array_elements(F.col("text"))).first()[0] == elements
 
 
 def test_null_is_neither_json_nor_an_array(spark):

@@ -6,7 +6,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from taplake.operators.records import RawJson, parse_records
+from taplake.operators.records import RawJson, parse_records, record_texts
+from taplake.plans.bronze import audit_folder
 from taplake.session import session_settings
 from taplake.sources.bronze import read_files
 from tests.support import assert_same_rows, write_files
@@ -28,6 +29,7 @@ UNSPLITTABLE = {
     "twice": INDENTED + INDENTED,
     "early end": "[\n  {}]\n  {},",
     "trailing start": "[\n  {}]\n  {",
+    "marked": "\ufeff" + INDENTED,
     "no comma": "[\n  {}\n  {}]",
     "bad record": '[\n  {},\n  {"id": oops},\n  {}]',
 }
@@ -37,12 +39,37 @@ UNSPLITTABLE = {
 def test_pieces_give_the_same_records_as_whole_files(spark, tmp_path, task_bytes):
     folder = write_files(tmp_path, {**SPLITTABLE, **UNSPLITTABLE})
     (tmp_path / "packed.gz").write_bytes(gzip.compress(INDENTED.encode()))
-    whole = parse_records(RawJson.files(read_files(spark, folder))).collect()
+    whole = RawJson.files(read_files(spark, folder))
+    records, texts = parse_records(whole).collect(), record_texts(whole).collect()
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(task_bytes)}):
         in_pieces = read_files(spark, folder, max_whole_bytes=1)
-        assert_same_rows(parse_records(RawJson.files(in_pieces)), whole)
-        assert in_pieces.count() == 2 * len(RECORDS) + 1 + len(UNSPLITTABLE) + 1
+        assert_same_rows(parse_records(RawJson.files(in_pieces)), records)
+        assert_same_rows(record_texts(RawJson.files(in_pieces)), texts)
+        assert in_pieces.where("content != ''").count() == 2 * len(RECORDS) + 1 + len(UNSPLITTABLE) + 1
+
+
+@pytest.mark.parametrize("max_whole_bytes", [1, 10**6])
+def test_an_audit_has_one_row_for_every_file_of_any_size(spark, tmp_path, max_whole_bytes):
+    swapped, size = json.dumps(RECORDS[::-1], indent=2, ensure_ascii=False), len(INDENTED.encode())
+    folder = write_files(tmp_path / "a b", {"a": INDENTED, "b": INDENTED, "c": swapped, "d": "[\n  {},", "e": "", "f": ""})
+    (tmp_path / "a b" / "g.gz").write_bytes(gzip.compress(INDENTED.encode())[:99])
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        report = audit_folder(spark, folder, max_whole_bytes)
+    names = {column: F.substring_index(column, "/", -1) for column in ("source_file", "copy_of")}
+    assert_same_rows(
+        report.withColumns(names),
+        [
+            ("a", "ok", 20, size, None),
+            ("b", "ok", 20, size, "a"),
+            ("c", "ok", 20, size, None),
+            ("d", "malformed", 0, 7, None),
+            ("e", "empty", 0, 0, None),
+            ("f", "empty", 0, 0, "e"),
+            ("g.gz", "unreadable", 0, 99, None),
+        ],
+    )
 
 
 def test_one_file_is_read_by_many_tasks_wherever_their_limits_fall(spark, tmp_path):
@@ -50,6 +77,7 @@ def test_one_file_is_read_by_many_tasks_wherever_their_limits_fall(spark, tmp_pa
     folder = write_files(tmp_path, {"raw.json": json.dumps(records, indent=2), "small.json": "[\n  {},\n  {}\n]"})
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3"}):
-        rows = read_files(spark, folder, max_whole_bytes=100).select("content", F.spark_partition_id()).collect()
+        pieces = read_files(spark, folder, max_whole_bytes=100).where("content != ''")
+        rows = pieces.select("content", F.spark_partition_id()).collect()
     assert_same_rows([[str(json.loads(text))] for text, _ in rows], [[str(value)] for value in [*records, [{}, {}]]])
     assert len({task for _, task in rows}) == len(rows)

@@ -4,12 +4,13 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from taplake.errors import LakeError
 from taplake.plans import maintenance
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.sources.partitioned import prune_to_folders
-from taplake.sources.silver import read_silver
+from taplake.sources.silver import read_silver, scan_silver
 from tests.support import PULLS, assert_same_rows, breweries, data_files, fetch, place, table
 
 
@@ -74,7 +75,7 @@ def test_a_table_is_not_updated_in_a_layout_other_than_its_own(spark, silver):
 
 def test_pruning_opens_no_other_folder(spark, silver):
     store_silver(breweries(spark, [{"city": "a"}, {"city": "b"}, {}]), silver)
-    stored = read_silver(spark, silver.path)
+    stored = scan_silver(spark, silver.path)
     [file] = files_of(silver, "b")
     file.write_bytes(b"made-up damage that fails any read")
 
@@ -85,9 +86,35 @@ def test_pruning_opens_no_other_folder(spark, silver):
 
 def test_the_last_brewery_to_leave_a_location_leaves_no_row_there(spark, silver):
     maintenance.start_keyed_silver(breweries(spark, [{"id": "a", "name": "Old", "city": "x"}, {"id": "b"}]), silver)
+    untouched = data_files(silver.path) - files_of(silver, "x")
     maintenance.upsert_silver(table(spark, PULLS, [fetch(1, 1, id="a", city="y")]), silver)
-    rows = read_silver(spark, silver.path).select("id", "name", "city")
-    assert_same_rows(rows, [("a", None, "y"), ("b", None, None)])
+    for rows in (read_silver(spark, silver.path), spark.read.parquet(silver.path)):
+        assert_same_rows(rows.select("id", "name", "city"), [("a", None, "y"), ("b", None, None)])
+    assert untouched and untouched <= data_files(silver.path)
+
+
+def test_a_merge_that_stopped_before_it_emptied_a_folder_is_finished_by_repeating_it(spark, silver, monkeypatch):
+    def crash(*_):
+        raise OSError("a made-up crash")
+
+    maintenance.start_keyed_silver(breweries(spark, [{"id": "a", "city": "x"}]), silver)
+    pulls = table(spark, PULLS, [fetch(1, 1, id="a", city="y")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(maintenance, "write_empty_folders", crash)
+        maintenance.upsert_silver(pulls, silver)
+
+    assert [maintenance.upsert_silver(pulls, silver) for _ in range(2)] == [1, 0]
+    assert_same_rows(read_silver(spark, silver.path).select("id", "city", "origin"), [("a", "y", "updated")])
+
+
+@pytest.mark.parametrize("update", [maintenance.upsert_silver, maintenance.refresh_locations])
+def test_a_new_field_widens_the_table_and_a_new_type_is_refused(spark, silver, update):
+    maintenance.start_keyed_silver(breweries(spark, [{"id": "a", "city": "a"}]), silver)
+    update(table(spark, PULLS, [fetch(1, 1, id="b", city="b")]).withColumn("taps", F.lit(12)), silver)
+    update(table(spark, PULLS, [fetch(2, 2, id="c", city="c")]), silver)
+    with pytest.raises(LakeError, match="stores taps as int"):
+        update(table(spark, PULLS, [fetch(3, 3, id="d", city="d")]).withColumn("taps", F.lit(0.5)), silver)
+    assert_same_rows(read_silver(spark, silver.path).select("id", "taps"), [("a", None), ("b", 12), ("c", None)])
 
 
 def test_a_repeated_or_late_upsert_changes_nothing(spark, silver):

@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from decimal import Decimal
 
 import pytest
 
@@ -11,8 +12,8 @@ from taplake.catalog import record_schema
 from taplake.errors import PullFailedError
 from taplake.operators import paging
 from taplake.operators.records import RawJson, parse_records
-from taplake.plans.bronze import PullReport, feed_status, land_pull, request_with_retries
-from taplake.sources.bronze import read_pulls
+from taplake.plans.bronze import PullReport, describe_pulls, feed_status, land_pull, request_with_retries
+from taplake.sources.pulls import PAGES_PER_FILE, read_pulls
 from taplake.sources.service import ServiceClient, http_get, page_url
 from tests.fake_service import END, ERROR, HTML, LOST, page, publish_feed, response_log
 from tests.support import assert_same_rows, data_files, day, table
@@ -69,10 +70,37 @@ def test_a_saved_pull_replaces_its_feeds_records_and_a_failed_one_leaves_them(sp
     second = {(1, 2, 1): [page("new", "new"), ERROR], (2, 2, 1): [HTML], (3, 2, 1): [END], (200, 2, 1): [page("new")]}
     report = land_pull(response_log(spark, second), str(tmp_path))
 
-    assert report == PullReport(feeds=4, saved=3, stale=1)
+    assert report == PullReport(feeds=4, saved=3, stale=1, truncated=1)
     kept = {feed_id: ["old"] for feed_id in (2, *range(4, 101))}
     assert landed_ids(spark, tmp_path) == {1: ["new", "new"], 200: ["new"], **kept}
-    assert len(files_before - data_files(tmp_path)) <= 3
+    replaced = {file.relative_to(tmp_path).parts[0] for file in files_before - data_files(tmp_path)}
+    assert replaced == {"feed_id=1", "feed_id=3", "_manifest"}
+    assert_same_rows(spark.read.json(str(tmp_path)).select("id"), [("new",)] * 3 + [("old",)] * len(kept))
+    assert_same_rows(
+        describe_pulls(spark, str(tmp_path)).where("feed_id <= 3"),
+        [(1, day(2), 1, 2, 500, True, 2, 1), (2, day(1), 1, 2, 200, False, 1, 1), (3, day(2), 1, 1, 200, False, 0, 0)],
+    )
+
+
+def test_a_long_feed_has_several_files_and_a_shorter_pull_leaves_nothing_of_them(spark, tmp_path):
+    for number, pages in enumerate([2 * PAGES_PER_FILE + 1, PAGES_PER_FILE], 1):
+        log = response_log(spark, {(-1, number, 1): [page(f"{page_no}a", f"{page_no}b") for page_no in range(pages)]})
+        land_pull(log.union(log), str(tmp_path))
+        places = [(page_no, index, letter) for page_no in range(pages) for index, letter in enumerate("ab", 1)]
+        expected = [(-1, page_no + 1, index, f'{{"id":"{page_no}{letter}"}}') for page_no, index, letter in places]
+        assert_same_rows(read_pulls(spark, str(tmp_path)), expected)
+        assert spark.read.json(str(tmp_path)).count() == len(expected)
+    assert len(data_files(tmp_path / "feed_id=-1")) == 3
+
+
+def test_an_older_replay_replaces_a_newer_pull_only_on_request(spark, tmp_path):
+    land_pull(response_log(spark, {(1, 2, 1): [page("new")]}), str(tmp_path))
+    older = response_log(spark, {(1, 1, 1): [page("old")]})
+
+    assert land_pull(older, str(tmp_path)).check() == PullReport(feeds=1, saved=0, stale=0, outdated=1)
+    assert landed_ids(spark, tmp_path) == {1: ["new"]}
+    land_pull(older, str(tmp_path), replace_newer=True)
+    assert landed_ids(spark, tmp_path) == {1: ["old"]}
 
 
 def test_with_complete_only_a_short_or_empty_pull_never_replaces_a_good_one(spark, tmp_path):
@@ -93,13 +121,15 @@ def test_with_complete_only_a_short_or_empty_pull_never_replaces_a_good_one(spar
     assert_same_rows(feed_status(spark, str(tmp_path), responses), expected)
 
 
-def test_bronze_keeps_every_field_of_a_record(spark, tmp_path):
-    record = {"feed_id": "own", "origin": {"record": [1, None]}, "name": 'A\n"B" ,"record": 🍺 ', "none": None}
-    land_pull(response_log(spark, {(1, 1, 1): [(200, json.dumps([record], indent=2))]}), str(tmp_path))
+def test_bronze_keeps_every_field_and_digit_of_a_record_and_adds_nothing(spark, tmp_path):
+    fields = {"feed_id": "own", "origin": {"record": [1, None]}, "name": 'A \n"B" ,"record": 🍺 ', "none": None}
+    body = f'[{json.dumps(fields, indent=2)}, {{"a": 0.12345678901234567890123, "b": 1e400}}, 7.0, " "]'
+    land_pull(response_log(spark, {(1, 1, 1): [(200, body)]}), str(tmp_path))
 
-    [landed] = read_pulls(spark, str(tmp_path)).where("page IS NOT NULL").collect()
-    assert (landed.feed_id, json.loads(landed.payload)) == (1, record)
-    assert all(json.loads(line) for file in data_files(tmp_path) for line in file.read_bytes().splitlines())
+    [file] = data_files(tmp_path / "feed_id=1")
+    payloads = [row.payload for row in read_pulls(spark, str(tmp_path)).orderBy("record_no").collect()]
+    for lines in (file.read_bytes().splitlines(), payloads):
+        assert [json.loads(line, parse_float=Decimal) for line in lines] == json.loads(body, parse_float=Decimal)
 
 
 def test_a_report_fails_if_nothing_was_saved_or_too_many_feeds_are_stale(spark, tmp_path):

@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, assert_same_rows, bag, run_sql
 
 STATEMENTS = {
     pulls.bronze_pull: pulls.BRONZE_PULL_SQL,
+    pulls.bronze_publish: pulls.BRONZE_PUBLISH_SQL,
     pulls.bronze_pull_complete_only: pulls.BRONZE_PULL_COMPLETE_ONLY_SQL,
     pulls.bronze_pull_outcomes: pulls.BRONZE_PULL_OUTCOMES_SQL,
     pulls.page_overlap_audit: pulls.PAGE_OVERLAP_AUDIT_SQL,
@@ -30,6 +31,7 @@ STATEMENTS = {
     silver.silver_upsert: silver.SILVER_UPSERT_SQL,
     silver.silver_partition_refresh: silver.SILVER_PARTITION_REFRESH_SQL,
     silver.silver_compaction: silver.SILVER_COMPACTION_SQL,
+    silver.silver_schema_evolution: silver.SILVER_SCHEMA_EVOLUTION_SQL,
     gold.gold_build: gold.GOLD_COUNTS_SQL,
     gold.gold_single_pass: gold.GOLD_COUNTS_SQL,
     gold.gold_by_location: gold.GOLD_BY_LOCATION_SQL,

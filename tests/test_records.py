@@ -6,11 +6,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from taplake.catalog import CORRUPT, RECORD_SCHEMA, record_schema
-from taplake.errors import LakeError
-from taplake.operators import raw_schema
 from taplake.operators.raw_fields import infer_field_types, schema_drift
 from taplake.operators.raw_schema import infer_record_schema
-from taplake.operators.records import RawJson, malformed_texts, parse_records
+from taplake.operators.records import OTHER_FIELDS, RawJson, malformed_texts, parse_records
 from tests.support import assert_same_rows, at, day, table
 
 
@@ -45,6 +43,13 @@ def test_text_columns_take_other_values_as_json_text(spark):
     assert [row.id for row in sorted(parsed.collect())] == ["7", "1.5", "true", None, '[1,"a"]', '{"b":{}}', "007"]
 
 
+@pytest.mark.parametrize("quoted_numbers", [True, False])
+def test_text_columns_keep_every_digit_and_repeated_keys_spoil_no_coordinate(spark, quoted_numbers):
+    raw = files(spark, '[{"id": 12345678.5, "longitude": 1.5}, {"id": [1e400], "longitude": {"k": 1, "k": 2}}]')
+    parsed = parse_records(raw, record_schema("id", "longitude"), quoted_numbers)
+    assert_same_rows(parsed, [(0, "12345678.5", 1.5, None), (0, "[1e400]", None, None)])
+
+
 @pytest.mark.parametrize("quoted_numbers", [True, False])
 def test_a_bad_coordinate_is_null_and_spares_its_record(spark, quoted_numbers):
     numbers, quoted = [12, -0.5, 1e-7, 10**30], ["12.5", "-1e2"]
@@ -110,16 +115,22 @@ def test_an_inferred_schema_carries_every_field_through_parquet(spark, tmp_path)
     assert (second["processed_at_"], second["longitude"]) == ("then", 3)
 
 
-def test_values_too_deep_or_too_varied_for_a_typed_column_stay_json_text(spark):
-    def nested(depth: int) -> str:
-        return "[" * depth + "]" * depth
+def test_an_object_stays_a_struct_however_many_combinations_of_keys_it_has(spark):
+    records = [{"hours": {f"day{day}": "open" for day in range(7) if days >> day & 1}} for days in range(1, 128)]
+    raw = lines(spark, *records)
+    parsed = sorted(parse_records(raw, infer_record_schema(raw)).collect())
+    assert [{"hours": {day: text for day, text in row.hours.asDict().items() if text}} for row in parsed] == records
+
 
-    records = [{"ratings": {f"user-{number}": 5}} for number in range(100)]
-    raw = lines(spark, f'{{"deep": {nested(12)}, "deeper": {nested(600)}}}', *records)
-    first, *others = sorted(parse_records(raw, infer_record_schema(raw)).collect())
+def test_what_lies_below_the_typed_depth_stays_json_text(spark):
+    def nested(depth: int) -> str:
+        return "[" * depth + "1" + "]" * depth
 
-    assert (first.deep, first.deeper) == ([[[[[[[[nested(4)]]]]]]]], nested(600))
-    assert [{"ratings": json.loads(row.ratings)} for row in others] == records
+    raw = lines(spark, f'{{"deep": {nested(12)}, "deeper": {nested(600)}}}')
+    row = parse_records(raw, infer_record_schema(raw)).first()
+    assert row.deep == json.loads(nested(12))
+    assert row.deeper == json.loads(nested(32).replace("1", f'"{nested(568)}"'))
+    assert parse_records(raw, infer_record_schema(raw, typed_depth=1)).first().deep == [nested(11)]
 
 
 def test_a_declared_schema_may_add_typed_fields(spark):
@@ -128,10 +139,11 @@ def test_a_declared_schema_may_add_typed_fields(spark):
     assert sorted(parse_records(raw, schema, keep_malformed=False).collect()) == [(0, 4, True, ["a"]), (1, *[None] * 3)]
 
 
-def test_keys_that_are_data_are_refused_instead_of_becoming_columns(spark, monkeypatch):
-    monkeypatch.setattr(raw_schema, "MAX_COLUMNS", 3)
-    with pytest.raises(LakeError, match="declare a schema"):
-        infer_record_schema(lines(spark, *[{f"key-{number}": 1} for number in range(4)]))
+def test_keys_that_are_data_can_share_one_lossless_map(spark):
+    raw = files(spark, '[{"id": "a", "n": 1.10, "s": "1", "o": {"k": [2.50]}, "": null, "t": 0, "t": "{}"}, {}]', "[{")
+    parsed = parse_records(raw, StructType([RECORD_SCHEMA["id"], OTHER_FIELDS]))
+    others = {"n": "1.10", "s": '"1"', "o": '{"k":[2.50]}', "": "null", "t": '"{}"'}
+    assert parsed.collect() == [(0, "a", others, None), (0, None, {}, None), (1, None, None, "[{")]
 
 
 def test_drift_flags_what_turns_up_after_the_first_day(spark):

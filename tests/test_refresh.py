@@ -77,6 +77,12 @@ def test_a_restart_builds_only_what_is_missing_and_ends_like_an_unbroken_run(spa
     assert_same_rows(layers.select("record_total", "is_balanced"), [(3, True)] * 5)
 
 
+def test_nothing_but_malformed_texts_gives_groups_of_nulls(spark, lake):
+    # The broken lines are made up for the test.
+    run_steps(spark, silver_and_gold_steps(spark, lambda: lines(spark, "{", "[1]", " "), replace(lake, schema=None)))
+    assert_same_rows(read_gold(spark, lake.gold, "location").drop("created_at"), [(None, None, None, 2)])
+
+
 def test_reconciliation_points_at_the_layer_that_lost_rows(spark, lake):
     bronze = lines(spark, '{"city": "a"}', '{"city": "b"}')
     run_steps(spark, silver_and_gold_steps(spark, lambda: bronze, lake))

@@ -8,7 +8,8 @@ from taplake.operators.linking import related_listings
 from taplake.plans.bronze import land_pull
 from taplake.plans.silver import SilverTable, screen_records, store_silver
 from taplake.session import session_settings
-from taplake.sources.bronze import archived_file_id, read_files, read_pulls, unpack_files
+from taplake.sources.bronze import archived_file_id, read_files, unpack_files
+from taplake.sources.pulls import read_pulls
 from taplake.sources.silver import read_silver
 from taplake.sources.tables import read_table
 from tests.support import assert_same_rows

@@ -4,6 +4,7 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,6 +23,7 @@ from taplake.plans.silver import (
     screen_records,
     store_silver,
 )
+from taplake.queries.silver import silver_location_lookup
 from taplake.sources.bronze import read_files, read_landed, read_lines, unpack_files
 from taplake.sources.silver import read_silver, read_state
 from tests.support import ALIASES, assert_same_rows, at, breweries, data_files, place, table, write_files
@@ -117,6 +119,38 @@ def test_names_too_long_for_a_folder_come_back_whole(spark, tmp_path):
     assert_same_rows(read_state(spark, silver.path, "us", "東" * 84).select(*LOCATION), places[3:4])
 
 
+def test_one_long_name_does_not_make_lookups_open_other_folders(spark, silver):
+    long_name = "n" * 300
+    store_silver(breweries(spark, [place("us", state, "x") for state in ("tx", long_name, "ny")]), silver)
+    [other] = data_files(f"{silver.path}/country=us/state=ny")
+    other.write_bytes(b"made-up damage that fails any read")
+
+    for state in ("tx", long_name):
+        assert_same_rows(locations(spark, silver).where(F.col("state") == state), [("us", state, "x")])
+        found = read_state(spark, silver.path, "us", state)
+        assert [row.state for row in found.collect()] == [state] and len(found.inputFiles()) == 1
+
+
+def test_an_empty_catalog_gives_an_empty_lookup(spark, tmp_path):
+    breweries(spark, []).write.parquet(f"{tmp_path}/breweries.parquet")
+    assert silver_location_lookup(spark, str(tmp_path)).collect() == []
+
+
+def test_a_record_with_thousands_of_keys_keeps_them_all(spark, tmp_path, silver):
+    record = {f"key{number}": number for number in range(5_001)}
+    build_silver(raw_folder(spark, tmp_path, {"wide.json": json.dumps(record)}), silver)
+    [file] = data_files(silver.path)
+    assert pq.ParquetFile(file).read(list(record)).to_pylist() == [record]
+
+
+def test_half_a_file_of_lines_fails_under_its_name(spark, tmp_path, silver):
+    packed = gzip.compress("".join(f'{{"id": "{number}"}}\n' for number in range(50_000)).encode())
+    folder = write_files(tmp_path / "bronze", {})
+    Path(folder, "half.jsonl.gz").write_bytes(packed[: len(packed) // 2])
+    with pytest.raises((PySparkException, Py4JJavaError), match="half.jsonl.gz"):
+        build_silver_with_quarantine(RawJson.lines(read_lines(spark, folder)), silver, f"{tmp_path}/quarantine")
+
+
 def test_a_failure_while_cleaning_leaves_silver_as_it_was(spark, silver):
     records = breweries(spark, [place("us", "a", "b")])
     store_silver(records, silver)
