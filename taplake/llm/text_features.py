@@ -1,4 +1,4 @@
-"""Numbers that describe how a whole text is written, whatever its language or topic."""
+"""Numbers that describe how a whole text is written, whatever its language, topic or length."""
 
 import string
 from collections.abc import Iterator
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taplake.llm.arrays import byte_slices, flat_bytes, list_rows
+from taplake.llm.arrays import byte_slices, flat_bytes, list_rows, ragged
 from taplake.llm.words import RunHasher, Words
 
 # Kinds of characters whose share of a text is a feature.
@@ -21,21 +21,22 @@ _CHARACTER_KINDS = {
     "markup": "{}[]\\^~=_+`",
     "line_breaks": "\n",
 }
-_RUN_LENGTHS = (1, 2, 5)
+# Lengths of word runs, each with the size of the stretches within which its repeats are counted. Any long text
+# repeats its words, so short runs count only within short stretches.
+_RUNS = {1: 128, 2: 128, 5: 1 << 40}
 _SLICE_BYTES = 1 << 19
 
 FEATURES = (
     *_CHARACTER_KINDS,
-    "log_words",
     "log_word_bytes",
     "short_words",
     "long_words",
-    *(f"repeated_runs_of_{length}" for length in _RUN_LENGTHS),
+    *(f"repeated_runs_of_{length}" for length in _RUNS),
 )
 
 
 def text_features(text: Column) -> Column:
-    """The :data:`FEATURES` of a text as an array. They are all 0 for a null or empty text."""
+    """The square roots of a text's :data:`FEATURES`, which spread small shares out. A null or empty text gives zeros."""
 
     @F.arrow_udf("array<double>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,22 +49,21 @@ def text_features(text: Column) -> Column:
 
 def _features(texts: pa.Array) -> np.ndarray:
     words = Words.of(texts)
-    text_of_word, lengths, hasher = words.texts, words.ends - words.starts, RunHasher(words)
+    (text_of_word, place), lengths, hasher = ragged(words.counts), words.ends - words.starts, RunHasher(words)
 
     def mean_of_words(values: np.ndarray) -> np.ndarray:
         return np.bincount(text_of_word, values, len(texts)) / np.maximum(words.counts, 1)
 
     def repeated_runs(length: int) -> np.ndarray:
         hashes, text_bits = hasher.all(length), len(texts).bit_length()
-        text = text_of_word[: len(hashes)]
-        keys = text.astype(np.uint64) << (64 - text_bits) | hashes >> text_bits
+        text, stretch = text_of_word[: len(hashes)], place[: len(hashes)] // _RUNS[length]
+        keys = text.view(np.uint64) << (64 - text_bits) | hashes >> text_bits ^ stretch.view(np.uint64)
         keys = np.sort(keys[text == text_of_word[length - 1 :]])
         repeats = (keys[1:][keys[1:] == keys[:-1]] >> (64 - text_bits)).astype(np.int64)
         return np.bincount(repeats, minlength=len(texts)) / np.maximum(words.counts - length + 1, 1)
 
-    word_shape = np.log1p(words.counts), np.log1p(mean_of_words(lengths))
-    word_kinds = mean_of_words(lengths <= 3), mean_of_words(lengths > 20)
-    return np.column_stack([_character_shares(texts), *word_shape, *word_kinds, *map(repeated_runs, _RUN_LENGTHS)])
+    word_shapes = np.log1p(mean_of_words(lengths)), mean_of_words(lengths <= 3), mean_of_words(lengths > 20)
+    return np.sqrt(np.column_stack([_character_shares(texts), *word_shapes, *map(repeated_runs, _RUNS)]))
 
 
 def _character_shares(texts: pa.Array) -> np.ndarray:

@@ -42,8 +42,9 @@ def test_every_odd_row_gets_a_score_from_its_text_alone(spark, model):
 
 def test_features_cover_the_end_of_a_long_text(spark):
     docs = documents(spark, [(1, "a b c d e " * 2), (2, "ab " * 200_000 + "!" * 200_000), (3, None)])
-    found = {row[0]: dict(zip(FEATURES, row[1])) for row in docs.select("doc_id", text_features(F.col("text"))).collect()}
-    assert [found[1][f"repeated_runs_of_{length}"] for length in (1, 2, 5)] == [5 / 10, 4 / 9, 1 / 6]
+    rows = docs.select("doc_id", text_features(F.col("text"))).collect()
+    found = {doc_id: dict(zip(FEATURES, np.square(roots), strict=True)) for doc_id, roots in rows}
+    assert [found[1][f"repeated_runs_of_{length}"] for length in (1, 2, 5)] == pytest.approx([5 / 10, 4 / 9, 1 / 6])
     assert found[2]["exclamations"] == 0.25
     assert set(found[3].values()) == {0}
 
