@@ -14,7 +14,7 @@ from taplake.llm.quality_rules import keep_passing
 from taplake.llm.queries import REPEAT_WORDS, SEQUENCE_TOKENS, learn_quality, training_pieces
 from taplake.llm.simhash import drop_near_duplicates
 from taplake.llm.substring_dedup import remove_repeats
-from taplake.sources.storage import materialize
+from taplake.sources.storage import replace_table, scratch_folder, scratch_scope
 from taplake.sources.tables import read_table
 
 
@@ -57,7 +57,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, keeping each one's result under ``spark.checkpoint.dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope(spark):
+            docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
