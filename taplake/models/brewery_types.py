@@ -43,7 +43,7 @@ def train_type_model(labeled: DataFrame, smoothing: float = 20.0) -> DataFrame:
 
 
 def apply_type_model(model: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` to records with distinct values of ``record_id``. It is null only if the model is empty."""
+    """Add ``predicted_type`` to records with a unique ``record_id``. It is null only if the model is empty."""
     scores = (
         records.select("record_id", _clues())
         .join(model, "clue")

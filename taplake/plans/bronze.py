@@ -101,8 +101,9 @@ def land_pull(
     )
     with temporary_folder(spark, "pull") as folder, session_defaults(spark, SMALL_FILES):
         pulls = replace_table(choices, f"{folder}/choices").where(is_saved)
-        write_pulls(pulls, paging.pulled_pages(responses, pulls), bronze_path)
-    report = PullReport(**figures.get)
+        report = PullReport(**figures.get)
+        if report.saved or not holds_pulls(spark, bronze_path):
+            write_pulls(pulls, paging.pulled_pages(responses, pulls), bronze_path)
     log.log(logging.WARNING if report.truncated else logging.INFO, "Landed in %s: %s", bronze_path, report)
     return report
 

@@ -49,10 +49,10 @@ def read_files(
 
 
 def passed_over_files(spark: SparkSession, path: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
-    """The ``source_file`` and ``byte_count`` of the files that give no row: empty ones, and those that can't be read."""
-    listing = _listing(spark, path)
-    sizes = listing.select(_source_file(), F.col("length").alias("byte_count"), _is_large(max_whole_bytes).alias("large"))
-    opened = _whole_texts(spark, path).where(~_is_large(max_whole_bytes)).select(_source_file())
+    """The ``source_file`` and ``byte_count`` of the files that give no row: empty and unreadable ones."""
+    listing, is_large = _listing(spark, path), _is_large(max_whole_bytes)
+    sizes = listing.select(_source_file(), F.col("length").alias("byte_count"), is_large.alias("large"))
+    opened = _whole_texts(spark, path).where(~is_large).select(_source_file())
     return (
         listed_files(listing)
         .join(sizes, "source_file", "left")

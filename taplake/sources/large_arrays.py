@@ -37,7 +37,8 @@ def split_arrays(scan: DataFrame) -> DataFrame:
     # The text reader drops a byte order mark, and a separator that ends the file.
     lost = F.col("lost_bytes")
     mark, end = F.when(lost % len(RECORD_START) > 0, _BYTE_ORDER_MARK), F.when(lost >= len(RECORD_START), RECORD_START)
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_of_piece("block", "place", "text"))))["text"], RECORD_START)
+    in_order = F.sort_array(F.collect_list(F.struct(*_of_piece("block", "place", "text"))))
+    text = F.array_join(in_order["_text"], RECORD_START)
     rejoined = (
         pieces.join(whole_files, "source_file")
         .groupBy("source_file", lost)
@@ -52,7 +53,7 @@ def number_pieces(rows: DataFrame, name: str) -> DataFrame:
     """Add each piece's number in its file, which is that of its record, or null for a row that is a whole file."""
     if PIECE not in rows.columns:
         return rows.withColumn(name, F.lit(None).cast("long"))
-    placed = rows.withColumns(dict(zip(("_file", "_block", "_place"), _of_piece("file", "block", "place"), strict=True)))
+    placed = rows.select("*", *_of_piece("file", "block", "place"))
     before = F.sum("pieces").over(Window.partitionBy("_file").orderBy("_block")) - F.col("pieces")
     shifts = (
         placed.where(F.col("_file").isNotNull())
@@ -64,7 +65,7 @@ def number_pieces(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _of_piece(*fields: str) -> list[Column]:
-    return [F.col(PIECE)[field].alias(field) for field in fields]
+    return [F.col(PIECE)[field].alias(f"_{field}") for field in fields]
 
 
 def _label_pieces(scan: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def test_pieces_give_the_same_records_as_whole_files(spark, tmp_path, task_bytes
 @pytest.mark.parametrize("max_whole_bytes", [1, 10**6])
 def test_an_audit_has_one_row_for_every_file_of_any_size(spark, tmp_path, max_whole_bytes):
     swapped, size = json.dumps(RECORDS[::-1], indent=2, ensure_ascii=False), len(INDENTED.encode())
-    folder = write_files(tmp_path / "a b", {"a": INDENTED, "b": INDENTED, "c": swapped, "d": "[\n  {},", "e": "", "f": ""})
+    files = {"a": INDENTED, "b": INDENTED, "c": swapped, "d": "[\n  {},", "e": "", "f": ""}
+    folder = write_files(tmp_path / "a b", files)
     (tmp_path / "a b" / "g.gz").write_bytes(gzip.compress(INDENTED.encode())[:99])
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):

@@ -140,7 +140,7 @@ def test_a_small_batch_reads_only_the_pages_of_its_ids(spark, tmp_path):
 
 def test_a_row_is_late_only_after_more_than_a_day(spark, tmp_path):
     delays = {1: 0, 2: 24, 3: 24 + 1e-9, 4: 72}
-    pulls = [fetch(number, 1, 23.5, brewery_type="a", landed_at=at(1, 23.5 + delay)) for number, delay in delays.items()]
+    pulls = [fetch(n, 1, 23.5, brewery_type="a", landed_at=at(1, 23.5 + delay)) for n, delay in delays.items()]
     table(spark, PULLS, [*pulls, pulls[3], fetch(5, 1, 24)]).write.parquet(f"{tmp_path}/pulls.parquet")
     paths = [f"{tmp_path}/{name}" for name in ("counts", "late", "checkpoint")]
     await_all(watch_arrivals(stream_table(spark, str(tmp_path), "pulls"), *paths))
