@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from taplake.llm.arrays import binary_rows, flat_bytes
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _PLANE = 1 << 16
 
@@ -78,6 +78,8 @@ class SegmentMemo:
         store = self._store.value
         known = store.get("segments", segments[:0])
         coded = pc.dictionary_encode(pa.concat_arrays([known, segments]))
+        # Arrow's allocator would hold on to the hash table's memory, which NumPy and tokenizers cannot reuse.
+        pa.default_memory_pool().release_unused()
         values = compute(coded.dictionary[len(known) :].cast(pa.string()))
         if len(known):
             values = pa.concat_arrays([store["values"], values])

@@ -79,7 +79,7 @@ def repeated_spans(docs: DataFrame, window: int, group_leaves: int = GROUP_LEAVE
     texts = docs.select(*_document_key(), "text")
     plan = _plan_prefixes(texts, window, group_leaves)
     pieces = (
-        texts.mapInArrow(lambda batches: _parcels(_blocks(batches, window), plan), "subtree long, parcel binary")
+        texts.mapInArrow(lambda batches: _parcels(_blocks(batches, window), plan), "subtree int, parcel binary")
         .groupBy("subtree")
         .applyInArrow(lambda parcels: _repeats_in_subtrees(parcels["parcel"].to_pylist(), window), _SPANS)
     )
@@ -212,31 +212,31 @@ def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixP
 
 def _parcels(blocks: Iterable[_Block], plan: _PrefixPlan) -> Iterator[pa.RecordBatch]:
     """The leaves of the blocks, compressed into one parcel per group each time a buffer of them is full."""
-    lots, size = [], 0
+    groups, records, passages, size = [], [], [], 0
     for block in blocks:
-        for prefixes, records, passages in plan.deal(block):
-            records["passage_bytes"] = list(map(len, passages))
-            lots.append((prefixes % plan.groups, records, pa.array(passages, pa.large_binary())))
-            size += records.nbytes + int(records["passage_bytes"].sum())
+        for prefixes, lot, lot_passages in plan.deal(block):
+            lot["passage_bytes"] = list(map(len, lot_passages))
+            groups.append((prefixes % plan.groups).astype(np.int32))
+            records.append(lot)
+            passages += lot_passages
+            size += lot.nbytes + int(lot["passage_bytes"].sum())
         if size >= _PARCEL_BUFFER_BYTES:
-            yield _pack(lots)
-            lots, size = [], 0
+            yield _pack(np.concatenate(groups), np.concatenate(records), passages)
+            groups, records, passages, size = [], [], [], 0
     if size:
-        yield _pack(lots)
+        yield _pack(np.concatenate(groups), np.concatenate(records), passages)
 
 
-def _pack(lots: list[tuple[np.ndarray, np.ndarray, pa.Array]]) -> pa.RecordBatch:
-    groups, records, passages = zip(*lots, strict=True)
-    groups = np.concatenate(groups).astype(np.int64)
+def _pack(groups: np.ndarray, records: np.ndarray, passages: list[bytes]) -> pa.RecordBatch:
     order = np.argsort(groups, kind="stable")
-    records = np.concatenate(records)[order]
-    data, offsets = flat_bytes(pa.concat_arrays(passages).take(order))
     subtrees, firsts = np.unique(groups[order], return_index=True)
-    compressor, parcels = zstandard.ZstdCompressor(level=1), []
-    for first, end in zip(firsts.tolist(), [*firsts[1:].tolist(), len(order)], strict=True):
-        parts = (end - first).to_bytes(8), records[first:end].tobytes(), data[offsets[first] : offsets[end]].tobytes()
-        parcels.append(compressor.compress(b"".join(parts)))
-    return pa.record_batch({"subtree": subtrees, "parcel": pa.array(parcels, pa.binary())})
+    compressor, parcels, ends = zstandard.ZstdCompressor(level=1), bytearray(), [0]
+    for members in np.split(order, firsts[1:]):
+        parts = len(members).to_bytes(8), records[members].tobytes(), *map(passages.__getitem__, members.tolist())
+        parcels += compressor.compress(b"".join(parts))
+        ends.append(len(parcels))
+    contents = binary_rows(np.frombuffer(parcels, np.uint8), np.array(ends))
+    return pa.record_batch({"subtree": subtrees, "parcel": contents})
 
 
 def _unpack(parcels: Iterable[bytes]) -> tuple[np.ndarray, pa.Array]:

@@ -4,7 +4,6 @@ import itertools
 import json
 import os
 import string
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -60,8 +59,11 @@ class TextEncoder:
         if batch_bytes < 1:
             raise ValueError("batch_bytes must be positive")
         description = Path(path).read_text(encoding="utf-8")
+        tokenizer = Tokenizer.from_str(description)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self.batch_bytes = batch_bytes
-        self._description = spark.sparkContext.broadcast(description)
+        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._splits_words = _splits_words(json.loads(description))
         rules = dict.fromkeys(" \n", _is_not_space) | dict.fromkeys(",.", string.ascii_letters.__contains__)
         self._boundaries = Boundaries(rules if self._splits_words else {})
@@ -80,15 +82,6 @@ class TextEncoder:
         ids, offsets = self._known_ids.ids(texts, self._boundaries, self._encode_segments, self.batch_bytes)
         return np.insert(ids.astype("<u4"), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(self._description.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         texts = segments.to_numpy(zero_copy_only=False)
         in_line = np.array(pc.match_substring_regex(segments, _FITS_IN_A_LINE), bool) & self._splits_words
@@ -106,9 +99,11 @@ class TextEncoder:
         return list_rows(np.delete(ids, (ends[:, None] - np.arange(len(divider))).ravel()), offsets_of(lengths))
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, np.int32)], []
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, parts, lengths = self._tokenizer.value, [np.empty(0, np.int32)], []
         for some in itertools.batched(texts, _LINES_PER_CALL):
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             parts.append(np.fromiter(itertools.chain.from_iterable(ids), np.int32))
             lengths += map(len, ids)
         return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
