@@ -59,8 +59,9 @@ def remove_repeats(
     )
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
     outputs = ("text", "n_words", "n_removed") if with_counts else ("text",)
+    # A hash join streams the texts past the spans, where a merge join would sort and spill them.
     return (
-        docs.join(materialize(found, "repeats"), F.struct(*_document_key()) == F.col(key), "left")
+        docs.join(materialize(found, "repeats").hint("shuffle_hash"), F.struct(*_document_key()) == F.col(key), "left")
         .withColumn(result, cut("text", spans))
         .withColumns({name: F.col(result)[name] for name in outputs})
         .drop(key, spans, result)
