@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taplake.llm.arrays import binary_rows, byte_slices, flat_bytes, list_rows, offsets_of, ragged, scramble
-from taplake.llm.frames import unused_name
+from taplake.llm.frames import shuffle_partitions, unused_name
 from taplake.llm.suffix_trees import Leaves, choose_leaves, head_length, occurs_twice, repeated_windows
 from taplake.llm.words import RunHasher, Words
 from taplake.sources.storage import materialize, replace_table, temporary_folder
@@ -81,6 +81,7 @@ def repeated_spans(docs: DataFrame, window: int, group_leaves: int = GROUP_LEAVE
     plan = _plan_prefixes(texts, window, group_leaves)
     pieces = (
         texts.mapInArrow(lambda batches: _parcels(_blocks(batches, window), plan), "subtree int, parcel binary")
+        .repartitionById(shuffle_partitions(docs), "subtree")
         .groupBy("subtree")
         .applyInArrow(lambda parcels: _repeats_in_subtrees(parcels["parcel"].to_pylist(), window), _SPANS)
     )
@@ -185,7 +186,7 @@ class _PrefixPlan:
 
 
 def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixPlan:
-    """Size the groups from a draw of all leaves, as a range partitioner does."""
+    """Size the groups from a draw of all leaves, as a range partitioner does. Every task gets as many."""
     rate, head = min(1.0, 4 * _CROWDED_DRAWS / group_leaves), head_length(window)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,10 +202,10 @@ def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixP
         counts = leaves.select(F.explode(values).alias("value")).groupBy("value").count().where(F.col("count") >= least)
         return counts.orderBy(F.desc("count"), "value").limit(limit).toArrow()["value"]
 
-    spark = texts.sparkSession
-    with temporary_folder(spark, "leaves") as folder:
+    tasks = shuffle_partitions(texts)
+    with temporary_folder(texts.sparkSession, "leaves") as folder:
         leaves = replace_table(texts.mapInArrow(draw, "prefixes array<long>, windows array<binary>"), folder)
-        groups = max(int(leaves.count() / rate / group_leaves) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        groups = tasks * (int(leaves.count() / rate / group_leaves / tasks) + 1)
         crowded = commonest(F.col("prefixes"), max(2, round(rate * group_leaves / 4)), _MAX_CROWDED_PREFIXES)
         short_windows = F.filter("windows", lambda words: F.octet_length(words) <= _MAX_COMMON_WINDOW_BYTES)
         common = commonest(short_windows, 2, _MAX_COMMON_WINDOWS)
