@@ -22,8 +22,10 @@ THRESHOLD = 0.7
 
 _STEPS = 400
 _LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+# Penalties on the squared weights, per trusted row. A ranker needs only their direction, so it gets a stiffer one.
+_PENALTY, _RANKER_PENALTY = 1.0, 5.0
 _SCORE_BINS = 1000
+_LOTS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -58,10 +60,11 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, max_fit_rows: int = M
         # At a prior of one half, the risk is that of telling trusted from unlabelled rows, which ranks good over bad.
         # A ranker would flatter the trusted rows that it was fitted on, so each half is ranked by the other's.
         first, second = (
-            _fit(positives[positive_fold == half], unlabelled[unlabelled_fold == half], 0.5).score(F.col("features"))
+            _fit(positives[positive_fold == half], unlabelled[unlabelled_fold == half], 0.5, _RANKER_PENALTY)
             for half in (False, True)
         )
-        prior = _estimate_prior(rows, F.when(F.col("fold"), first).otherwise(second)) if len(positives) else 1.0
+        rank = F.when(F.col("fold"), first.score(F.col("features"))).otherwise(second.score(F.col("features")))
+        prior = _estimate_prior(rows, rank) if len(positives) else 1.0
     return _fit(positives, unlabelled, prior)
 
 
@@ -77,7 +80,7 @@ def keep_accepted(docs: DataFrame, model: QualityModel, threshold: float = THRES
     return described.where(model.score(F.col(features)) >= threshold).drop(features)
 
 
-def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = _PENALTY) -> np.ndarray:
     """The weights that Adam finds for the non-negative risk under the sigmoid loss. The last column is all ones."""
     weights, velocity, energy = np.zeros((3, positives.shape[1]))
 
@@ -87,7 +90,7 @@ def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
     for step in range(1, _STEPS + 1):
         (of_positives, positive_slope), (of_unlabelled, unlabelled_slope) = map(mean_score, (positives, unlabelled))
-        gradient = _WEIGHT_DECAY * np.append(weights[:-1], 0) - prior * positive_slope
+        gradient = penalty / len(positives) * np.append(weights[:-1], 0) - prior * positive_slope
         if of_unlabelled - prior * of_positives > 0:
             gradient += unlabelled_slope - prior * positive_slope
         velocity = 0.9 * velocity + 0.1 * gradient
@@ -96,17 +99,20 @@ def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
     return weights
 
 
-def _fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+def _fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float = _PENALTY) -> QualityModel:
     if prior == 1 or not len(positives) or not len(unlabelled):
         return QualityModel((0.0,) * len(FEATURES), float("inf"), 1.0)
     mean, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.01)
     scaled = (np.c_[(part - mean) / spread, np.ones(len(part))] for part in (positives, unlabelled))
-    *weights, bias = minimize_risk(*scaled, prior)
+    *weights, bias = minimize_risk(*scaled, prior, penalty)
     return QualityModel(tuple((weights / spread).tolist()), float(bias - (weights / spread) @ mean), prior)
 
 
 def _sample(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    chosen = rows.orderBy(F.xxhash64("doc_id", "features")).limit(limit).select("features", "fold").toArrow()
+    """The rows with the lowest lots. Only about twice as many as are wanted reach the task that picks them."""
+    lot = F.pmod(F.xxhash64("doc_id", "features"), _LOTS)
+    likely = rows.where(lot < _LOTS * (2 * limit + 100) / max(rows.count(), 1))
+    chosen = likely.orderBy(lot).limit(limit).select("features", "fold").toArrow()
     features = chosen["features"].combine_chunks().flatten().to_numpy()
     return features.reshape(-1, len(FEATURES)), chosen["fold"].to_numpy()
 
