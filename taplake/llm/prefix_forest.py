@@ -124,10 +124,11 @@ def _search(
         visits = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
         return _usable(rows).withColumn(own, place).withColumn(other, visits).groupBy("length", "segment", "block")
 
-    found = dealt(vectors, "segment", "block").cogroup(dealt(queries, "block", "segment"))
-    best = found.applyInArrow(
-        lambda segment, block: _best_in_segment(segment, block, k, candidates), "query_id long, vec_id long, score double"
-    )
+    def best_of(segment: pa.Table, block: pa.Table) -> pa.Table:
+        return _best_in_segment(segment, block, k, candidates)
+
+    meetings = dealt(vectors, "segment", "block").cogroup(dealt(queries, "block", "segment"))
+    best = meetings.applyInArrow(best_of, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -159,7 +160,7 @@ def _best_in_segment(segment: pa.Table, block: pa.Table, k: int, candidates: Can
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         for query_id, query, rows in zip(query_ids, queries, candidates(vectors, queries), strict=True):
             rows = rows[ids[rows] != query_id]
-            scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * np.sqrt(np.einsum("i,i", query, query)))
+            scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * np.linalg.norm(query))
             leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
             best = leading[np.argsort(-scores[leading], kind="stable")[:k]]
             results.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))

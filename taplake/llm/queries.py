@@ -15,7 +15,7 @@ from taplake.llm.token_counts import count_tokens
 from taplake.llm.token_files import read_token_files, write_token_files
 from taplake.llm.tokenizing import vocabulary_path
 from taplake.llm.words import single_spaced
-from taplake.sources.storage import materialize, scratch_folder
+from taplake.sources.storage import count_listed_files, materialize, scratch_folder
 from taplake.sources.tables import read_table
 
 REPEAT_WORDS = 35
@@ -32,9 +32,15 @@ WORD_VOCABULARY, WORD_END_ID = "word_bpe_49k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table. A single file often has a single row group, so it is dealt out to all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.repartition(spark.sparkContext.defaultParallelism) if count_listed_files(docs) == 1 else docs
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occur twice, and a digest of the words that it keeps."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
+    cleaned = remove_repeats(read_documents(spark, data_dir), REPEAT_WORDS)
     digest = F.sha2(single_spaced(F.col("text")), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
@@ -52,7 +58,7 @@ def learn_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from good examples and unlabelled text alone."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = score_documents(docs, learn_quality(spark, docs, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -60,7 +66,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the lowest id among its direct and indirect near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -72,25 +78,25 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and the place in it of every piece of every document."""
-    return pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(training_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read each document's place, length and checksum back from them."""
     folder = scratch_folder(spark, "tokens")
-    write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary_path(WORD_VOCABULARY), WORD_END_ID)
+    write_token_files(read_documents(spark, data_dir), folder, vocabulary_path(WORD_VOCABULARY), WORD_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than a model's context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), vocabulary_path(WORD_VOCABULARY))
+    counted = count_tokens(read_documents(spark, data_dir), vocabulary_path(WORD_VOCABULARY))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's measurements and failed rules, and apply the standard policy to what is stored."""
-    ledger = materialize(build_ledger(read_table(spark, data_dir, "documents")), "ledger")
+    ledger = materialize(build_ledger(read_documents(spark, data_dir)), "ledger")
     base_failed = ~BASE_POLICY.keeps(F.col("failures"))
     measurements = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return apply_policy(ledger).select(
@@ -102,7 +108,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with equal numbers of rows per shard and equal texts kept together."""
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES
-    summaries = read_table(spark, data_dir, "documents").select(
+    summaries = read_documents(spark, data_dir).select(
         "doc_id", size.alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("digest")
     )
     summaries = materialize(summaries, "summaries")
@@ -119,7 +125,7 @@ def forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL))
+    encoded = encode_pieces(read_documents(spark, data_dir), vocabulary_path(PIECE_MODEL))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trips")
 
 

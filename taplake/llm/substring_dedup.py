@@ -20,13 +20,15 @@ from taplake.llm.arrays import binary_rows, byte_slices, flat_bytes, list_rows,
 from taplake.llm.frames import shuffle_partitions, unused_name
 from taplake.llm.suffix_trees import Leaves, choose_leaves, head_length, occurs_twice, repeated_windows
 from taplake.llm.words import RunHasher, Words
-from taplake.sources.storage import materialize, replace_table, temporary_folder
+from taplake.sources.storage import materialize, scratch_scope
 
 GROUP_LEAVES = 1 << 16
 
 _SLICE_BYTES = 1 << 20
 _BLOCK_WORDS = 1 << 18
 _PARCEL_BUFFER_BYTES = 24 << 20
+# A leaf whose words are longer than this on average counts as several.
+_WORD_BYTES = 10
 # A prefix is crowded if it is drawn this often, at a rate at which that stands for a quarter of a group.
 _CROWDED_DRAWS = 32
 # These bound the plan that every task gets to a few tens of megabytes. It only balances groups.
@@ -198,20 +200,29 @@ def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixP
             prefixes = list_rows(hashes.ravel().view(np.int64), np.arange(len(hashes) + 1) * head)
             yield pa.record_batch({"prefixes": prefixes, "windows": list_rows(windows, offsets_of(drawn.windows))})
 
-    def commonest(values: Column, least: int, limit: int) -> pa.ChunkedArray:
-        counts = leaves.select(F.explode(values).alias("value")).groupBy("value").count().where(F.col("count") >= least)
-        return counts.orderBy(F.desc("count"), "value").limit(limit).toArrow()["value"]
-
     tasks = shuffle_partitions(texts)
-    with temporary_folder(texts.sparkSession, "leaves") as folder:
-        leaves = replace_table(texts.mapInArrow(draw, "prefixes array<long>, windows array<binary>"), folder)
-        groups = tasks * (int(leaves.count() / rate / group_leaves / tasks) + 1)
-        crowded = commonest(F.col("prefixes"), max(2, round(rate * group_leaves / 4)), _MAX_CROWDED_PREFIXES)
-        short_windows = F.filter("windows", lambda words: F.octet_length(words) <= _MAX_COMMON_WINDOW_BYTES)
-        common = commonest(short_windows, 2, _MAX_COMMON_WINDOWS)
+    weight = F.greatest(F.octet_length(F.col("windows")[0]) / (_WORD_BYTES * window), F.lit(1)).alias("weight")
+    short_windows = F.filter("windows", lambda words: F.octet_length(words) <= _MAX_COMMON_WINDOW_BYTES)
+    with scratch_scope(texts.sparkSession):
+        leaves = materialize(texts.mapInArrow(draw, "prefixes array<long>, windows array<binary>"), "leaves")
+        total = leaves.select(weight).agg(F.sum("weight")).first()[0] or 0
+        prefixes = leaves.select(F.explode("prefixes").alias("value"), weight)
+        crowded = _commonest(prefixes, max(2, rate * group_leaves / 4), _MAX_CROWDED_PREFIXES)
+        windows = leaves.select(F.explode(short_windows).alias("value"), F.lit(1).alias("weight"))
+        common = _commonest(windows, 2, _MAX_COMMON_WINDOWS)
+    groups = tasks * (int(total / rate / group_leaves / tasks) + 1)
     return _PrefixPlan(groups, np.sort(crowded.to_numpy().astype(np.uint64)), frozenset(common.to_pylist()))
 
 
+def _commonest(draws: DataFrame, least: float, limit: int) -> pa.ChunkedArray:
+    """Each ``value`` whose ``weight`` adds up to ``least``, doubled until at most ``limit`` values reach it."""
+    totals = draws.groupBy("value").agg(F.sum("weight").alias("weight"))
+    totals = materialize(totals.where(F.col("weight") >= least), "commonest")
+    while (common := totals.where(F.col("weight") >= least)).count() > limit:
+        least *= 2
+    return common.toArrow()["value"]
+
+
 def _parcels(blocks: Iterable[_Block], plan: _PrefixPlan) -> Iterator[pa.RecordBatch]:
     """The leaves of the blocks, compressed into one parcel per group each time a buffer of them is full."""
     groups, records, passages, size = [], [], [], 0

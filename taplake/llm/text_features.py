@@ -36,7 +36,7 @@ FEATURES = (
 
 
 def text_features(text: Column) -> Column:
-    """The square roots of a text's :data:`FEATURES`, which spread small shares out. A null or empty text gives zeros."""
+    """The square roots of a text's :data:`FEATURES`, which spread small shares out. Null or empty gives zeros."""
 
     @F.arrow_udf("array<double>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -9,6 +9,7 @@ file, written last, says where each part starts.
 """
 
 import bisect
+import functools
 import itertools
 import json
 import struct
@@ -35,6 +36,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _MAGIC = b"TOKDAC01"
 _STARTS = "_STARTS"
 _READ_TOKENS = 1 << 17
+_MAPPED_FILES = 256
 
 
 def write_token_files(
@@ -113,22 +115,28 @@ class TokenStream:
     """The whole corpus as one array for a trainer, over memory maps of a folder that is mounted on its machine."""
 
     def __init__(self, folder: str):
-        starts = json.loads(Path(folder, _STARTS).read_text())
-        paths = [path for path in Path(folder).glob("part-*") if path.stat().st_size]
-        self._files = sorted((TokenFile(np.memmap(path, mode="r"), starts) for path in paths), key=_start_of)
+        part_starts = json.loads(Path(folder, _STARTS).read_text())
+        self._open = functools.lru_cache(_MAPPED_FILES)(lambda path: TokenFile(np.memmap(path, mode="r"), part_starts))
+        paths = (path for path in Path(folder).glob("part-*") if path.stat().st_size)
+        files = sorted((self._open(path).start + len(self._open(path).tokens), path) for path in paths)
+        self._ends, self._paths = [end for end, _ in files], [path for _, path in files]
 
     def __len__(self) -> int:
-        return sum(file.start + len(file.tokens) for file in self._files[-1:])
+        return self._ends[-1] if self._ends else 0
 
     def __getitem__(self, position: int) -> int:
-        if not 0 <= position < len(self):
-            raise IndexError(f"The corpus has {len(self)} tokens")
-        file = self._files[bisect.bisect_right(self._files, position, key=_start_of) - 1]
-        return int(file.tokens.take([position - file.start])[0])
-
+        return int(self.read(position, position + 1)[0])
 
-def _start_of(file: TokenFile) -> int:
-    return file.start
+    def read(self, start: int, end: int) -> np.ndarray:
+        """The tokens from ``start`` up to ``end``, across documents and files."""
+        if not 0 <= start <= end <= len(self):
+            raise IndexError(f"The corpus has {len(self)} tokens")
+        parts = [np.empty(0, np.uint32)]
+        while start < end:
+            file = self._open(self._paths[bisect.bisect_right(self._ends, start)])
+            parts.append(file.tokens.between(start - file.start, min(end - file.start, len(file.tokens))))
+            start += len(parts[-1])
+        return np.concatenate(parts)
 
 
 def _file(part: int, before: int, batches: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -22,6 +22,7 @@ from taplake.llm.piece_model import SPACE_MARK, Kind, PieceModel
 START, END = "\ud800", "\ud801"
 
 _NONE = -1
+_FEW_PAIRS, _KNOWN_PAIRS = 64, 1 << 16
 
 
 def to_symbols(text: str) -> np.ndarray:
@@ -104,7 +105,7 @@ class PairAcceptor:
     """
 
     def __init__(self, pieces: Mapping[str, int], scores: list[float]):
-        self._size = len(scores)
+        self._size, self._known = len(scores), {}
         splits = {
             pieces[piece[:cut]] * self._size + pieces[piece[cut:]]: -scores[number]
             for piece, number in pieces.items()
@@ -113,7 +114,7 @@ class PairAcceptor:
         }
         self._pairs, self._pair_costs = pd.Index(list(splits), np.int64), np.array([*splits.values(), np.inf])
 
-        # A piece has one step before each of its merges, and one at the end: the cost of that merge, and its outer parts.
+        # A piece has a step before each of its merges and one at the end, with that merge's cost and its outer parts.
         steps, self._first_steps, self.reachable = [], np.zeros(self._size, np.int64), {}
         for piece, number in pieces.items():
             if not pieces.keys() >= set(piece):
@@ -133,7 +134,18 @@ class PairAcceptor:
 
     def weights(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """0 for a pair that stays apart, and infinity if a merge across it comes before both pieces are built."""
-        which, pairs = pd.factorize(lefts.astype(np.int64) * self._size + rights)
+        pairs = lefts.astype(np.int64) * self._size + rights
+        if len(pairs) > _FEW_PAIRS:
+            which, distinct = pd.factorize(pairs)
+            return self._replay_merges(distinct)[which]
+        # A very long word asks for a few pairs at each of its characters, and mostly for the same ones.
+        if len(self._known) > _KNOWN_PAIRS:
+            self._known.clear()
+        if new := [pair for pair in pairs.tolist() if pair not in self._known]:
+            self._known.update(zip(new, self._replay_merges(np.array(new)), strict=True))
+        return np.array([self._known[pair] for pair in pairs.tolist()])
+
+    def _replay_merges(self, pairs: np.ndarray) -> np.ndarray:
         weights, undecided = np.zeros(len(pairs)), np.arange(len(pairs))
         left, right = (self._first_steps[side] for side in np.divmod(pairs, self._size))
         while len(undecided):
@@ -146,7 +158,7 @@ class PairAcceptor:
             goes_on = np.flatnonzero(~crosses & (np.minimum(in_left, in_right) < np.inf))
             left_first = (in_left <= in_right)[goes_on]
             undecided, left, right = undecided[goes_on], left[goes_on] + left_first, right[goes_on] + ~left_first
-        return weights[which]
+        return weights
 
 
 class PieceTransducer:

@@ -63,9 +63,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """The odd texts, a very long one, a repeated row, one id with two texts, and rows without an id."""
-    twice = (50, prose(2, 60))
+    repeated = [(50, prose(2, 60))] * 2 + [(51, prose(3, 40)), (51, prose(4, 45))]
     unnamed = [(None, prose(5, 70)), (None, None)]
-    return [*enumerate(ODD_TEXTS), (-7, prose(1, 20_000)), twice, twice, (51, prose(3, 40)), (51, prose(4, 45)), *unnamed]
+    return [*enumerate(ODD_TEXTS), (-7, prose(1, 20_000)), *repeated, *unnamed]
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:

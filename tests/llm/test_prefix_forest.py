@@ -47,8 +47,9 @@ def test_ties_go_to_the_lowest_ids_across_segments_and_blocks(spark):
     hot = draw.normal(size=7).tolist()
     vectors = table(spark, VECTORS, [(n, hot if n % 3 == 0 else draw.normal(size=7).tolist()) for n in range(600)])
     found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 6, 300)"), 3, Forest(8), 100, 1)
-    expected = {0: (3, 6, 9), 6: (0, 3, 9), 300: (0, 3, 6)}
-    assert_same_rows(found.drop("score"), [(query, *row) for query, ids in expected.items() for row in enumerate(ids, 1)])
+    nearest = {0: (3, 6, 9), 6: (0, 3, 9), 300: (0, 3, 6)}
+    expected = [(query, *row) for query, ids in nearest.items() for row in enumerate(ids, 1)]
+    assert_same_rows(found.drop("score"), expected)
 
 
 def test_unusable_rows_take_no_part(spark):

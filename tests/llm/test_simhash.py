@@ -61,7 +61,8 @@ def test_no_link_is_lost_in_crowded_cells(spark, distance, tile_rows):
     }
     signed = table(spark, "fingerprint long", [(value - (value >> 63 << 64),) for value in prints])
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        edges = [(one % 2**64, other % 2**64) for one, other in link_fingerprints(signed, distance, tile_rows).collect()]
+        links = link_fingerprints(signed, distance, tile_rows).collect()
+    edges = [(one % 2**64, other % 2**64) for one, other in links]
     assert components(prints, edges) == components(prints, near_pairs(prints, distance))
 
 

@@ -17,9 +17,11 @@ from taplake.sources.tables import read_table
 from tests.llm.corpora import SAMPLE_DIR, documents, id_bytes, library_ids, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_files
 
+EDGE_COUNTS = [0, 1, 63, 64, 512, 513, 3000]
+
 
 @settings(deadline=None)
-@given(st.sampled_from([0, 1, 63, 64, 512, 513, 3000]), st.integers(1, 32), st.sampled_from([None, (8,) * 4, (1, 5, 26)]))
+@given(st.sampled_from(EDGE_COUNTS), st.integers(1, 32), st.sampled_from([None, (8,) * 4, (1, 5, 26)]))
 def test_any_number_reads_back_at_any_place(count, bits, widths):
     draw = np.random.default_rng(count + bits)
     values = draw.integers(0, 2**bits, count, np.uint32) >> draw.integers(0, bits, count, np.uint32)
@@ -59,6 +61,7 @@ def test_files_hold_all_documents_in_order_and_give_any_token(spark, tmp_path):
     stream, ids = TokenStream(folder), np.frombuffer(b"".join(row.ids for row in found), "<u4")
     places = [0, total - 1, *random.Random(0).sample(range(total), 300)]
     assert len(stream) == total and [stream[place] for place in places] == ids[places].tolist()
+    assert np.array_equal(stream.read(7, total - 7), ids[7:-7])
 
 
 def test_an_empty_table_reads_back_empty_and_an_unfinished_folder_is_refused(spark, tmp_path):
