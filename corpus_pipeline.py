@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from taplake.llm.packing import pack_pieces
 from taplake.llm.quality_classifier import keep_accepted
 from taplake.llm.quality_rules import keep_passing
-from taplake.llm.queries import REPEAT_WORDS, SEQUENCE_TOKENS, learn_quality, training_pieces
+from taplake.llm.queries import REPEAT_WORDS, SEQUENCE_TOKENS, learn_quality, read_documents, training_pieces
 from taplake.llm.simhash import drop_near_duplicates
 from taplake.llm.substring_dedup import remove_repeats
 from taplake.sources.storage import replace_table, scratch_folder, scratch_scope
-from taplake.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder, keeping each one's result under ``spark.checkpoint.dir``."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         with scratch_scope(spark):
             docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
