@@ -99,7 +99,7 @@ def gold_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish counts by type and location in which one place is not split over its spellings."""
     gold_path = scratch_folder(spark, "gold")
     counts = standardized_counts(read_table(spark, data_dir, "breweries"), _aliases(spark, data_dir))
-    publish_counts(counts, gold_path, FINEST_GRAIN)
+    publish_counts(counts, gold_path, FINEST_GRAIN, files=None)
     return read_gold(spark, gold_path, FINEST_GRAIN).drop("created_at")
 
 
@@ -233,7 +233,7 @@ def gold_repaired_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_path = scratch_folder(spark, "gold")
     counts = count_raw_by(read_table(spark, data_dir, "breweries"), TYPE_AND_LOCATION, key=folded_any_script_place_key)
     moved = apply_crosswalk(counts, location_crosswalk(spark, data_dir))
-    publish_counts(sum_by(moved, TYPE_AND_LOCATION), gold_path, FINEST_GRAIN)
+    publish_counts(sum_by(moved, TYPE_AND_LOCATION), gold_path, FINEST_GRAIN, files=None)
     return read_gold(spark, gold_path, FINEST_GRAIN).drop("created_at")
 
 
