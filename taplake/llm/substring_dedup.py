@@ -29,8 +29,8 @@ _BLOCK_WORDS = 1 << 18
 _PARCEL_BUFFER_BYTES = 24 << 20
 # A leaf whose words are longer than this on average counts as several.
 _WORD_BYTES = 10
-# A prefix is crowded if it is drawn this often, at a rate at which that stands for a quarter of a group.
-_CROWDED_DRAWS = 32
+# Enough to tell which prefixes are crowded, that is, would fill a quarter of a group.
+_DRAWS_PER_GROUP = 128
 # These bound the plan that every task gets to a few tens of megabytes. It only balances groups.
 _MAX_CROWDED_PREFIXES = 1 << 21
 _MAX_COMMON_WINDOWS = 1 << 16
@@ -189,7 +189,7 @@ class _PrefixPlan:
 
 def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixPlan:
     """Size the groups from a draw of all leaves, as a range partitioner does. Every task gets as many."""
-    rate, head = min(1.0, 4 * _CROWDED_DRAWS / group_leaves), head_length(window)
+    rate, head = min(1.0, _DRAWS_PER_GROUP / group_leaves), head_length(window)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
@@ -206,11 +206,11 @@ def _plan_prefixes(texts: DataFrame, window: int, group_leaves: int) -> _PrefixP
     with scratch_scope(texts.sparkSession):
         leaves = materialize(texts.mapInArrow(draw, "prefixes array<long>, windows array<binary>"), "leaves")
         total = leaves.select(weight).agg(F.sum("weight")).first()[0] or 0
+        groups = tasks * (int(total / rate / group_leaves / tasks) + 1)
         prefixes = leaves.select(F.explode("prefixes").alias("value"), weight)
-        crowded = _commonest(prefixes, max(2, rate * group_leaves / 4), _MAX_CROWDED_PREFIXES)
+        crowded = _commonest(prefixes, max(3, total / groups / 4), _MAX_CROWDED_PREFIXES)
         windows = leaves.select(F.explode(short_windows).alias("value"), F.lit(1).alias("weight"))
         common = _commonest(windows, 2, _MAX_COMMON_WINDOWS)
-    groups = tasks * (int(total / rate / group_leaves / tasks) + 1)
     return _PrefixPlan(groups, np.sort(crowded.to_numpy().astype(np.uint64)), frozenset(common.to_pylist()))
 
 
