@@ -34,7 +34,7 @@ def write_pulls(pulls: DataFrame, pages: DataFrame, path: str) -> None:
     """
     spark, held = pulls.sparkSession, read_manifest(pulls.sparkSession, path)
     pages = pages.selectExpr("feed_id", f"(page - 1) DIV {PAGES_PER_FILE} AS part", "page", "body")
-    if holds_pulls(spark, path):
+    if replaces := holds_pulls(spark, path):
         surplus = _files(spark, path).join(pulls, "feed_id").where(f"part * {PAGES_PER_FILE} + 1 >= stop_page")
         pages = pages.unionByName(surplus.select(_FILE), allowMissingColumns=True)
     else:
@@ -48,7 +48,7 @@ def write_pulls(pulls: DataFrame, pages: DataFrame, path: str) -> None:
             .where("is_copy IS NOT TRUE")
             .sortWithinPartitions(*_FILE, "page")
             .select(*_FILE, F.coalesce(lines, F.lit("")))
-            .write.mode("overwrite")
+            .write.mode("overwrite" if replaces else "append")
             .options(partitionOverwriteMode="DYNAMIC", maxRecordsPerFile=0, **NO_SIDE_FILES)
             .partitionBy(_FILE)
             .text(path)

@@ -10,6 +10,7 @@ def spark(tmp_path_factory):
     settings = {
         # As on a cluster, a failed task gets another try.
         "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
