@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANK_BUCKETS = 4096
+_RANK_BUCKETS_PER_TASK = 3
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -17,14 +21,14 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_rank(rows: DataFrame, name: str, keys: Sequence[str], identity: Sequence[Column]) -> DataFrame:
-    """Number the rows of each key from 0 without gaps, in an order that the hash of ``identity`` fixes.
+    """Number the rows of each key from 0 without gaps, in an order that is fixed by the hash of ``identity``.
 
-    No task sees a whole key. Its rows are dealt into buckets and numbered there, and each bucket starts
-    where the counts of the buckets before it end. ``rows`` is read twice.
+    No task sees a whole key. Its rows are dealt into a few buckets per shuffle partition and numbered there, and
+    each bucket starts where the counts of the buckets before it end. ``rows`` is read twice.
     """
     bucket, before = unused_name(rows, "bucket"), unused_name(rows, "before")
-    shuffled = F.xxhash64(*identity)
-    dealt = rows.withColumn(bucket, F.struct(*keys, F.pmod(shuffled, _RANK_BUCKETS).alias("_number")))
+    shuffled, buckets = F.xxhash64(*identity), _RANK_BUCKETS_PER_TASK * shuffle_partitions(rows)
+    dealt = rows.withColumn(bucket, F.struct(*keys, F.pmod(shuffled, buckets).alias("_number")))
     buckets_of_key = Window.partitionBy(*(F.col(bucket)[key] for key in keys)).orderBy(F.col(bucket)["_number"])
     starts = dealt.groupBy(bucket).count().select(
         bucket, (F.sum("count").over(buckets_of_key) - F.col("count")).alias(before)
