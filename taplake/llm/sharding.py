@@ -5,14 +5,16 @@ quotas grant as many wishes as keep every shard within its capacity. Documents w
 they lie, so they take no part in the passes and fill what room is left. Only Spark's own functions are used.
 """
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from taplake.llm.frames import unused_name, with_rank
 from taplake.operators.joins import lookup
-from taplake.sources.storage import materialize, replace_table, temporary_folder
+from taplake.sources.storage import replace_table, scratch_folder, temporary_folder
 
 MAX_PASSES = 20
 
@@ -39,12 +41,12 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
         raise ValueError("shards must be positive")
     total = docs.count()
     capacities = [(total + shards - 1 - shard) // shards for shard in range(shards)]
+    placements = scratch_folder(docs.sparkSession, "placements")
     with temporary_folder(docs.sparkSession, "passes") as folder:
-        edges = replace_table(_edges(docs, links), f"{folder}/edges")
-        nodes = with_rank(edges.select("node").distinct(), "rank", [], [F.col("node")])
-        placed = replace_table(nodes.select("node", (F.col("rank") % shards).cast("int").alias("shard")), f"{folder}/0")
+        edges = replace_table(_edges(links), f"{folder}/edges")
+        placed = replace_table(_first_placement(docs, edges, shards), f"{placements}/0")
+        rooms = _rooms(placed, capacities)
         for number in range(1, max_passes + 1):
-            rooms = _rooms(placed, capacities)
             wishes = replace_table(_wishes(edges, placed, rooms, number), f"{folder}/wishes")
             if wishes.isEmpty():
                 break
@@ -54,17 +56,21 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
                 break
             moved = placed.join(_granted(unopposed, quotas), "node", "left")
             moved = moved.select("node", F.coalesce("target", "shard").alias("shard"))
-            placed = replace_table(moved, f"{folder}/{number % 2}")
-        filled = materialize(_fill(docs, placed, _rooms(placed, capacities)), "shards")
-    return with_rank(filled, "slot", ["shard"], [F.col("doc_id"), F.col("shard")])
+            placed = replace_table(moved, f"{placements}/{number % 2}")
+            rooms = _rooms(placed, capacities)
+    return _fill(docs, placed, rooms, capacities)
+
 
+def _edges(links: DataFrame) -> DataFrame:
+    both_ways = "stack(2, doc_id, other_id, other_id, doc_id) AS (node, neighbour)"
+    return links.where("doc_id != other_id").selectExpr(both_ways).distinct()
 
-def _edges(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """Both directions of every link between two documents that their ids identify."""
-    ids = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    known = lookup(links.select("doc_id", "other_id").where("doc_id != other_id"), ids, ["doc_id"], "left_semi")
-    known = lookup(known, ids.toDF("other_id"), ["other_id"], "left_semi")
-    return known.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (node, neighbour)").distinct()
+
+def _first_placement(docs: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
+    """Deal out the linked documents that their id identifies. Edges to any other node find no shard and drop out."""
+    ids = docs.groupBy(F.col("doc_id").alias("node")).count().where("count = 1")
+    nodes = with_rank(edges.select("node").distinct().join(ids, "node"), "rank", [], [F.col("node")])
+    return nodes.select("node", (F.col("rank") % shards).cast("int").alias("shard"))
 
 
 def _rooms(placed: DataFrame, capacities: Sequence[int]) -> list[int]:
@@ -72,7 +78,7 @@ def _rooms(placed: DataFrame, capacities: Sequence[int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
-def _constants(numbers: Sequence[int]) -> Column:
+def _constants(numbers: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
 
 
@@ -111,21 +117,25 @@ def _quotas(wishes: DataFrame, rooms: Sequence[int]) -> DataFrame:
 
     Two shards swap as many as both have to offer, which needs no room. A target's room goes to the best of the rest.
     """
+    pair = Window.partitionBy("pair")
+    best_first, goes_up, count = (F.desc("gain"), "shard"), F.col("shard") < F.col("target"), F.col("count")
 
-    def before(amount: str, *keys: str) -> Column:
-        order = Window.partitionBy(*keys).orderBy(F.desc("gain"), "shard")
-        return F.sum(amount).over(order) - F.col(amount)
+    def offers(window: WindowSpec) -> list[Column]:
+        return [F.sum(F.when(way, count).otherwise(0)).over(window) for way in (goes_up, ~goes_up)]
 
-    def share(amount: str, available: Column, *keys: str) -> Column:
-        return F.greatest(F.least(F.col(amount), available - before(amount, *keys)), F.lit(0))
+    def share(amount: Column, so_far: Column, available: Column) -> Column:
+        return F.greatest(F.least(amount, available - so_far + amount), F.lit(0))
 
-    demand = wishes.groupBy("shard", "target", "gain").count()
-    returning = demand.groupBy("target", "shard").agg(F.sum("count")).toDF("shard", "target", "returning")
+    ups_so_far, downs_so_far = offers(pair.orderBy(*best_first))
+    swapped = share(count, F.when(goes_up, ups_so_far).otherwise(downs_so_far), F.least(*offers(pair)))
+    rest = count - F.col("swapped")
+    rest_so_far = F.sum(rest).over(Window.partitionBy("target").orderBy(*best_first))
     return (
-        demand.join(returning, ["shard", "target"], "left")
-        .withColumn("swapped", share("count", F.coalesce("returning", F.lit(0)), "target", "shard"))
-        .withColumn("rest", F.col("count") - F.col("swapped"))
-        .withColumn("quota", F.col("swapped") + share("rest", _constants(rooms)[F.col("target")], "target"))
+        wishes.groupBy("shard", "target", "gain")
+        .count()
+        .withColumn("pair", F.sort_array(F.array("shard", "target")))
+        .withColumn("swapped", swapped)
+        .withColumn("quota", F.col("swapped") + share(rest, rest_so_far, _constants(rooms)[F.col("target")]))
         .where("quota > 0")
         .select("shard", "target", "gain", "count", "quota")
     )
@@ -139,11 +149,20 @@ def _granted(wishes: DataFrame, quotas: DataFrame) -> DataFrame:
     return asking.where("quota = count").unionByName(drawn.drop("rank")).select("node", "target")
 
 
-def _fill(docs: DataFrame, placed: DataFrame, rooms: Sequence[int]) -> DataFrame:
-    """All rows with their shard: unlinked ones are numbered, and each shard takes as many as it has room for."""
-    node, shard, rank = (unused_name(docs, stem) for stem in ("node", "shard", "rank"))
-    rows = docs.join(placed.toDF(node, shard), F.col("doc_id") == F.col(node), "left")
-    ends = _constants([sum(rooms[:count]) for count in range(1, len(rooms) + 1)])
+def _fill(docs: DataFrame, placed: DataFrame, rooms: Sequence[int], capacities: Sequence[int]) -> DataFrame:
+    """All rows with their shard and slot. Unlinked ones are numbered, and each shard takes what it has room for."""
+    node, own, rank, shard = (unused_name(docs, stem) for stem in ("node", "own_shard", "rank", "shard"))
+    rows = docs.join(placed.toDF(node, own), F.col("doc_id") == F.col(node), "left")
+    ends = _constants(itertools.accumulate(rooms))
     with_room = F.size(F.filter(ends, lambda end: end <= F.col(rank)))
-    ranked = with_rank(rows, rank, [shard], [F.col("doc_id")])
-    return ranked.withColumn("shard", F.coalesce(shard, with_room)).drop(node, shard, rank)
+    # Linked rows count up from 0 and the others end at -1. A stride that is prime to every capacity mixes the two.
+    place = F.col(rank) - F.when(F.col(own).isNull(), ends[F.col(shard)]).otherwise(0)
+    sizes = math.prod(set(capacities) - {0})
+    stride = next(step for step in itertools.count(capacities[0] * 5 // 13) if math.gcd(step, sizes) == 1)
+    slot = F.pmod(place.cast("decimal(19)") * stride, _constants(capacities)[F.col(shard)]).cast("long")
+    return (
+        with_rank(rows, rank, [own], [F.col("doc_id"), F.col(own)])
+        .withColumn(shard, F.coalesce(own, with_room))
+        .withColumns({"shard": F.col(shard), "slot": slot})
+        .drop(node, own, rank, shard)
+    )
