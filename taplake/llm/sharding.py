@@ -17,6 +17,7 @@ from taplake.operators.joins import lookup
 from taplake.sources.storage import replace_table, scratch_folder, temporary_folder
 
 MAX_PASSES = 20
+TOLERANCE = 0.01
 
 
 def links_within_groups(docs: DataFrame, group: Column) -> DataFrame:
@@ -27,11 +28,14 @@ def links_within_groups(docs: DataFrame, group: Column) -> DataFrame:
     return linked.where("doc_id != other_id").select("doc_id", "other_id")
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: int = MAX_PASSES) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, links: DataFrame, shards: int, max_passes: int = MAX_PASSES, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0. Shards differ by one row at most.
 
-    ``links`` has ``doc_id`` and ``other_id``, in either direction. Passes go on until no wish is granted, or for
-    ``max_passes``; the shards are even after any number. A group that no shard can hold fills one and stays spread.
+    ``links`` has ``doc_id`` and ``other_id``, in either direction. Passes end once a later one moves no more than
+    the share ``tolerance`` of the linked documents, or after ``max_passes``; the shards are even after any number.
+    A group that no shard can hold fills one, and its rest stays spread.
 
     Every row is placed. One whose id is null or repeated counts as unlinked, and links that are repeated, lead
     to themselves or name no such document are ignored. An empty table stays empty. ``docs`` is read several
@@ -52,12 +56,15 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
                 break
             unopposed = replace_table(_unopposed(wishes, edges), f"{folder}/unopposed")
             quotas = replace_table(_quotas(unopposed, rooms), f"{folder}/quotas")
-            if quotas.isEmpty():
+            if not (moves := quotas.agg(F.sum("quota")).first()[0]):
                 break
             moved = placed.join(_granted(unopposed, quotas), "node", "left")
             moved = moved.select("node", F.coalesce("target", "shard").alias("shard"))
             placed = replace_table(moved, f"{placements}/{number % 2}")
             rooms = _rooms(placed, capacities)
+            # The first pass may move little but the hubs, which all their neighbours then follow.
+            if moves <= tolerance * (total - sum(rooms)) and number > 1:
+                break
     return _fill(docs, placed, rooms, capacities)
 
 
