@@ -45,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a BPE or unigram model that marks spaces at the start of pieces and has no user-defined ones."""
+        """Read a BPE or unigram model that marks spaces at the start of pieces and has no unused ones."""
         content = Path(path).read_bytes()
         fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECES]
@@ -53,15 +53,18 @@ class PieceModel:
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
             for wanted in (_TRAINER, _NORMALIZER)
         )
+        pieces = [entry[_TEXT].decode() for entry in entries]
         kinds = [entry.get(_KIND, int(Kind.NORMAL)) for entry in entries]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
-        if model_type not in (_UNIGRAM, _BPE) or {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):
-            raise ValueError(f"{path} is not a BPE or unigram model without user-defined and unused pieces")
+        if model_type not in (_UNIGRAM, _BPE) or Kind.UNUSED in kinds:
+            raise ValueError(f"{path} is not a BPE or unigram model without unused pieces")
+        if any(" " in piece and kind == Kind.USER_DEFINED for piece, kind in zip(pieces, kinds, strict=True)):
+            raise ValueError(f"{path} has a user-defined piece with a space that is not marked")
         if trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True):
             raise ValueError(f"{path} does not mark spaces at the start of pieces")
         has_rules = normalizer.get(_CHARACTER_MAP)
         return cls(
-            pieces=[entry[_TEXT].decode() for entry in entries],
+            pieces=pieces,
             scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
             kinds=kinds,
             merges_pairs=model_type == _BPE,

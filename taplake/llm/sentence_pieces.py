@@ -32,7 +32,8 @@ def encode_pieces(docs: DataFrame, model_path: str, batch_bytes: int = BATCH_BYT
 
     They do unless the model's normalizer changes the text, it holds the model's own space mark, or a character
     is unknown to a model without byte fallback. A null text counts as empty and has no ids. Every row is encoded
-    on its own, whatever its id, and an empty table stays empty.
+    on its own, whatever its id, and an empty table stays empty. A user-defined piece is always one id; of two
+    that overlap, the leftmost and then the longest counts.
     """
     model = PieceModel.load(model_path)
     transducer, decoder, boundaries = PieceTransducer(model), _Decoder(model), _boundaries(model)
@@ -120,7 +121,7 @@ def _utf8(data: bytes) -> str:
 
 def _boundaries(model: PieceModel) -> Boundaries:
     """A cut is safe between two characters that no rule touches and that no piece has side by side."""
-    pieces = model.ids_of(Kind.NORMAL)
+    pieces = model.ids_of(Kind.NORMAL) | model.ids_of(Kind.USER_DEFINED)
     neighbours = {pair for piece in pieces for pair in itertools.pairwise(piece)}
     rewritten = set("".join(model.rules))
     unsafe = rewritten | {" ", SPACE_MARK, _OPENER, "\uffff"}

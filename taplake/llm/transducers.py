@@ -7,6 +7,8 @@ semiring (weights add up along a path, and the least sum wins) is the encoding.
 A unigram model weighs a piece by its negative log probability. BPE has no such weights, but a row of pieces is its
 encoding exactly if BPE leaves every two neighbours as they are (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023). For it the lattice is also composed with an acceptor that gives all other pairs infinite weight.
+
+A user-defined piece, such as a chat marker, passes the normalizer unchanged and is the only arc over its characters.
 """
 
 import itertools
@@ -56,6 +58,23 @@ class Lexicon:
             if not len(starts):
                 return tuple(np.concatenate(column) for column in zip(*arcs, strict=True))
 
+    def leftmost_longest(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arcs that a scan from the left takes if it always reads the longest spelling. No two overlap."""
+        starts, ends, labels = (column[::-1] for column in self.compose(symbols))
+        starts, longest = np.unique(starts, return_index=True)
+        ends, labels = ends[longest], labels[longest]
+        is_long, is_inside, consumed = ends - starts > 1, np.zeros(len(symbols), bool), 0
+        for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist(), strict=True):
+            if start >= consumed:
+                is_inside[start + 1 : end], consumed = True, end
+        is_taken = ~is_inside[starts]
+        return starts[is_taken], ends[is_taken], labels[is_taken]
+
+
+def _places_under(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    arc, place = ragged(ends - starts)
+    return starts[arc] + place
+
 
 class Rewriter:
     """A transducer that applies the leftmost and longest rule wherever one matches, and copies all else."""
@@ -66,15 +85,10 @@ class Rewriter:
         self._offsets = offsets_of(np.array([len(target) for target in rules.values()], np.int64))
 
     def __call__(self, symbols: np.ndarray) -> np.ndarray:
-        starts, ends, rules = (column[::-1] for column in self._sources.compose(symbols))
-        starts, longest = np.unique(starts, return_index=True)
-        ends, rules = ends[longest], rules[longest]
+        starts, ends, rules = self._sources.leftmost_longest(symbols)
         sources, lengths = np.arange(len(symbols)) + len(self._targets), np.ones(len(symbols), np.int64)
+        lengths[_places_under(starts, ends)] = 0
         sources[starts], lengths[starts] = self._offsets[rules], np.diff(self._offsets)[rules]
-        is_long, consumed = ends - starts > 1, 0
-        for start, end in zip(starts[is_long].tolist(), ends[is_long].tolist(), strict=True):
-            if start >= consumed:
-                lengths[start + 1 : end], consumed = 0, end
         symbol, place = ragged(lengths)
         return np.concatenate([self._targets, symbols])[sources[symbol] + place]
 
@@ -84,7 +98,9 @@ class Normalizer:
 
     def __init__(self, model: PieceModel):
         self._squeezes_spaces = model.squeezes_spaces
-        self._characters = Rewriter(model.rules | {START + END: END})
+        protected = tuple(model.ids_of(Kind.USER_DEFINED))
+        rules = {source: target for source, target in model.rules.items() if not source.startswith(protected)}
+        self._characters = Rewriter(rules | {piece: piece for piece in protected} | {START + END: END})
         self._marks = Rewriter({" ": SPACE_MARK, START: SPACE_MARK if model.adds_prefix else ""})
 
     def __call__(self, symbols: np.ndarray) -> np.ndarray:
@@ -169,6 +185,7 @@ class PieceTransducer:
         self._normalizer = Normalizer(model)
         self._acceptor = PairAcceptor(pieces, model.scores) if model.merges_pairs else None
         self._lexicon = Lexicon(self._acceptor.reachable if self._acceptor else pieces)
+        self._user_defined = Lexicon(model.ids_of(Kind.USER_DEFINED))
         self._byte_ids = np.array([byte_pieces[f"<0x{byte:02X}>"] for byte in range(256) if byte_pieces], np.int32)
         (self._unknown,) = model.ids_of(Kind.UNKNOWN).values()
         self._weights = np.ones(len(model.scores)) if model.merges_pairs else -np.array(model.scores)
@@ -193,12 +210,13 @@ class PieceTransducer:
         return ids, np.append(0, np.cumsum(counts)[is_end])
 
     def _lattice(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        starts, ends, labels = self._lexicon.compose(symbols)
-        is_unspelled = np.ones(len(symbols), bool)
+        forced, is_unspelled = self._user_defined.leftmost_longest(symbols), np.ones(len(symbols), bool)
+        is_unspelled[_places_under(*forced[:2])] = False
+        starts, ends, _ = spelled = self._lexicon.compose(np.where(is_unspelled, symbols, ord(END)))
         is_unspelled[starts[ends - starts == 1]] = False
         unspelled = np.flatnonzero(is_unspelled).astype(np.int32)
-        fallback = np.full(len(unspelled), self._unknown, np.int32)
-        return np.append(unspelled, starts), np.append(unspelled + 1, ends), np.append(fallback, labels)
+        fallback = unspelled, unspelled + 1, np.full(len(unspelled), self._unknown, np.int32)
+        return tuple(np.concatenate(column) for column in zip(fallback, spelled, forced, strict=True))
 
     def _shortest_paths(self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
         """At each position, the label of the arc that the shortest path takes from there, if it takes one.
