@@ -1,5 +1,6 @@
 """Jobs that build and update the gold count tables."""
 
+import itertools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,8 +19,8 @@ from taplake.plans.guards import require_rows
 from taplake.sources.gold import read_gold, write_gold
 from taplake.sources.long_names import restore_long_names
 from taplake.sources.partitioned import folder_columns, write_partitioned
-from taplake.sources.silver import scan_silver, unreadable_files
-from taplake.sources.storage import count_listed_files, replace_table, require_folder, temporary_folder
+from taplake.sources.silver import is_read_failure, partly_readable_files, scan_silver, unreadable_files
+from taplake.sources.storage import count_listed_files, empty_table, replace_table, require_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -47,25 +48,38 @@ def count_silver(
 ) -> SilverReport:
     """Build the finest gold table, by type and location. This is the only full scan of silver that gold needs.
 
-    Unreadable silver files are skipped, counted and logged by name. Missing or empty silver fails before
-    anything is written.
+    The scan tolerates no error at first, so Spark retries a read that fails in passing. Only if a file stays
+    unreadable is silver searched for damaged files, which are left out whole, counted and logged by name.
+    Missing or empty silver fails before anything is written.
     """
-    scan, files_read = scan_silver(spark, silver_path, skip_unreadable=True), Observation()
-    marked = scan.withColumn("_opens_file", F.col("_metadata.row_index") == 0)
-    silver = restore_long_names(marked, folder_columns(spark, silver_path))
-    require_rows(silver, "silver")
-    counts = (
-        silver.groupBy(*TYPE_AND_LOCATION)
-        .agg(F.count("*").alias(COUNT), F.count_if("_opens_file").alias("files"))
-        .observe(files_read, F.sum("files").alias("files"))
-    )
-    rows, skipped = publish_counts(counts.drop("files"), gold_path, FINEST_GRAIN, as_of, files), 0
-    if files_read.get["files"] != count_listed_files(scan):
-        for skipped, name in enumerate(unreadable_files(scan), 1):
-            log.warning("Skipped unreadable silver file %d: %s", skipped, name)
-    schema = silver.drop("_opens_file").schema
-    log.info("Counted %d silver rows with the schema\n%s", rows, schema.treeString())
-    return SilverReport(rows, schema, skipped)
+
+    def count(scan: DataFrame, left_out: DataFrame) -> SilverReport:
+        marks = {"_file": F.col("_metadata.file_path"), "_opens_file": F.col("_metadata.row_index") == 0}
+        sound = scan.withColumns(marks).join(left_out.toDF("_file"), "_file", "left_anti")
+        silver, files_read = restore_long_names(sound, folder_columns(spark, silver_path)), Observation()
+        require_rows(silver, "silver")
+        counts = (
+            silver.groupBy(*TYPE_AND_LOCATION)
+            .agg(F.count("*").alias(COUNT), F.count_if("_opens_file").alias("files"))
+            .observe(files_read, F.sum("files").alias("files"))
+        )
+        rows, skipped = publish_counts(counts.drop("files"), gold_path, FINEST_GRAIN, as_of, files), 0
+        if files_read.get["files"] != count_listed_files(scan):
+            names = itertools.chain((name for (name,) in left_out.toLocalIterator()), unreadable_files(scan))
+            for skipped, name in enumerate(names, 1):
+                log.warning("Skipped unreadable silver file %d: %s", skipped, name)
+        schema = silver.drop(*marks).schema
+        log.info("Counted %d silver rows with the schema\n%s", rows, schema.treeString())
+        return SilverReport(rows, schema, skipped)
+
+    try:
+        return count(scan_silver(spark, silver_path), empty_table(spark, StructType().add("source_file", "string")))
+    except Exception as error:
+        if not is_read_failure(error):
+            raise
+    lenient = scan_silver(spark, silver_path, skip_unreadable=True)
+    with temporary_folder(spark, "damaged") as folder:
+        return count(lenient, replace_table(partly_readable_files(lenient, TYPE_AND_LOCATION), folder))
 
 
 def derive_grain(

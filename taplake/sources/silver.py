@@ -49,9 +49,9 @@ def write_silver(
 def read_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, columns: str | None = None) -> DataFrame:
     """Read the table. Locations come back as text, so '007' keeps its zeros.
 
-    With ``skip_unreadable``, damaged files are left out instead of failing the job. Jobs that rewrite
-    silver leave it off, since they would make the loss permanent. With ``columns`` declared in DDL, the
-    location among them, even a table that has no file yet can be read.
+    With ``skip_unreadable``, a file is left out from where it is damaged instead of failing the job; see
+    :func:`partly_readable_files`. Jobs that rewrite silver leave it off, since they would make the loss permanent.
+    With ``columns`` declared in DDL, the location among them, even a table that has no file yet can be read.
     """
     return restore_long_names(scan_silver(spark, path, skip_unreadable, columns), folder_columns(spark, path))
 
@@ -64,7 +64,7 @@ def scan_silver(spark: SparkSession, path: str, skip_unreadable: bool = False, c
 
 
 def unreadable_files(scan: DataFrame) -> Iterator[str]:
-    """The files that a scan with ``skip_unreadable`` leaves out. This opens every file's footer."""
+    """The files that a scan with ``skip_unreadable`` cannot open. This reads every file's footer."""
     with_rows = scan.select(F.col("_metadata.file_path").alias("source_file")).distinct()
     for (name,) in listed_files(scan).join(with_rows, "source_file", "left_anti").toLocalIterator():
         try:
@@ -73,6 +73,21 @@ def unreadable_files(scan: DataFrame) -> Iterator[str]:
             yield name
 
 
+def partly_readable_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``source_file`` that a scan with ``skip_unreadable`` opens, but whose ``columns`` break off early."""
+    files = scan.withColumn("source_file", F.col("_metadata.file_path")).groupBy("source_file")
+    stored = [F.col(name) for name in (*columns, FULL_LOCATION) if name in scan.columns]
+    rows_read = F.greatest(F.lit(0), *(F.count(column) + F.count_if(column.isNull()) for column in stored))
+    # A count that needs no column is answered from the footers.
+    promised, read = files.count(), files.agg(rows_read.alias("count"))
+    return promised.join(read, ["source_file", "count"], "left_anti").select("source_file")
+
+
+def is_read_failure(error: Exception) -> bool:
+    """Whether a job failed on a file that it could not read."""
+    return isinstance(error, PySparkException | Py4JJavaError) and "FAILED_READ_FILE" in str(error)
+
+
 def read_state(spark: SparkSession, path: str, country: str | None, state: str | None) -> DataFrame:
     """The rows of one state, given by its normalized names. No other state's files are scanned.
 

@@ -1,6 +1,7 @@
 from contextlib import suppress
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -80,6 +81,22 @@ def test_skipped_files_are_counted_and_named(spark, tmp_path, gold, caplog):
     assert (report.rows, report.skipped_files) == (len(RECORDS), 1) and "part-damaged.parquet" in caplog.text
 
 
+@pytest.mark.parametrize("row_group", [0, 1])
+def test_a_file_that_breaks_off_midway_is_left_out_whole_and_named(spark, tmp_path, gold, caplog, row_group):
+    silver = stored(spark, tmp_path, RECORDS)
+    torn = min(data_files(silver)).with_name("part-torn.parquet")
+    pq.write_table(pa.table({"brewery_type": ["micro"] * 20}), torn, row_group_size=10)
+    # One page is overwritten with made-up bytes for the test, and the footer stays whole.
+    page = pq.read_metadata(torn).row_group(row_group).column(0).data_page_offset
+    with torn.open("r+b") as file:
+        file.seek(page)
+        file.write(b"\xff" * 16)
+
+    report = build_gold(spark, silver, gold, at(1))
+    assert (report.rows, report.skipped_files) == (len(RECORDS), 1) and torn.name in caplog.text
+    assert_same_rows(stack(read_all_gold(spark, gold), "grain"), [(*row, at(1)) for row in COUNTS])
+
+
 def test_a_stop_at_any_write_leaves_a_whole_table_to_read(spark, gold, monkeypatch):
     write = DataFrameWriter.parquet
 
