@@ -4,8 +4,9 @@ Each rule owns one bit of ``failures`` for good, so a stored ledger stays valid
 is built from Spark's own functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from taplake.llm.words import SPACES, split_words
 MEASUREMENTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 5
 
+# Enough for any place in an array.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -143,30 +147,53 @@ def _measure(text: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Windows with distinct hashes are distinct, which settles most texts. The others compare the words themselves."""
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
-
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
+    """Only windows whose hash occurs twice are spelled out and compared, so a long text is not held five times over."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_neighbour(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + side)["words"] for side in (-1, 1))
-            return (entry["words"] == before) | (entry["words"] == after)
-
-        return F.sort_array(F.filter(ordered, equals_neighbour)["start"])
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("words"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         added = F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
-    )
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+    def count(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_repeats(hashes), spelled_out)
+        starts = F.sort_array(_sharing_a_key(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, covered))
+
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(_window_hashes(words), count))
+
+
+def _window(values: Column, start: Column) -> list[Column]:
+    return [F.get(values, start + step if step else start) for step in range(REPEAT_WINDOW)]
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, mixed from those of its words, so that every word is hashed once."""
+
+    def mixed(hashes: list[Column]) -> Column:
+        return reduce(lambda earlier, later: F.shiftleft(earlier, 1).bitwiseXOR(later), hashes)
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return let(word_hashes, lambda hashes: F.transform(starts, lambda start: mixed(_window(hashes, start))))
+
+
+def _places_of_repeats(hashes: Column) -> Column:
+    """The places of all hashes that occur twice, and of a few more: half a hash and its place sort as one number."""
+    entries = F.transform(hashes, lambda value, place: F.shiftleft(value, _PLACE_BITS).bitwiseOR(place))
+    repeated = _sharing_a_key(entries, lambda entry: F.shiftright(entry, _PLACE_BITS))
+    return F.transform(repeated, lambda entry: entry.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int"))
+
+
+def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Sorting the entries must bring equal keys together."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def equals_neighbour(entry: Column, place: Column) -> Column:
+            before, after = (key(F.get(ordered, place + side)) for side in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, equals_neighbour)
+
+    return let(F.sort_array(entries), with_equal_neighbour)

@@ -50,6 +50,12 @@ def test_measurements_equal_brute_force(spark):
     assert_same_rows(ledger, [(doc_id, *measure(text)) for doc_id, text in rows])
 
 
+def test_windows_whose_hashes_agree_by_chance_are_no_repeats(spark):
+    words = [f"w{number}" for number in range(600_000)]
+    ledger = build_ledger(documents(spark, [(1, " ".join(words + words[:7]))]))
+    assert_same_rows(ledger.select("n_words", "n_repeat_words"), [(600_007, 14)])
+
+
 def test_each_policy_version_decides_from_the_same_ledger(spark):
     ledger, names = build_ledger(documents(spark, enumerate(KINDS.values()))), list(KINDS)
 
