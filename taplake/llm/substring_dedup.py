@@ -20,6 +20,7 @@ from taplake.llm.arrays import binary_rows, byte_slices, flat_bytes, list_rows,
 from taplake.llm.frames import shuffle_partitions, unused_name
 from taplake.llm.suffix_trees import Leaves, choose_leaves, head_length, occurs_twice, repeated_windows
 from taplake.llm.words import RunHasher, Words
+from taplake.session import session_defaults
 from taplake.sources.storage import materialize, scratch_scope
 
 GROUP_LEAVES = 1 << 16
@@ -43,6 +44,9 @@ _LEAF = np.dtype(
 )
 _SPANS = "doc_id long, text_hash long, start int, end int"
 
+# Spark would otherwise keep the shuffled leaves on the executors' disks while the texts are shuffled.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def remove_repeats(
     docs: DataFrame, window: int, group_leaves: int = GROUP_LEAVES, with_counts: bool = True
@@ -59,11 +63,13 @@ def remove_repeats(
         .groupBy(F.struct("doc_id", "text_hash").alias(key))
         .agg(F.collect_list(F.struct("start", "end")).alias(spans))
     )
+    with session_defaults(docs.sparkSession, _RELEASE_SHUFFLES):
+        found = materialize(found, "repeats")
     cut = F.arrow_udf(_cut_spans, "text string, n_words long, n_removed long")
     outputs = ("text", "n_words", "n_removed") if with_counts else ("text",)
     # A hash join streams the texts past the spans, where a merge join would sort and spill them.
     return (
-        docs.join(materialize(found, "repeats").hint("shuffle_hash"), F.struct(*_document_key()) == F.col(key), "left")
+        docs.join(found.hint("shuffle_hash"), F.struct(*_document_key()) == F.col(key), "left")
         .withColumn(result, cut("text", spans))
         .withColumns({name: F.col(result)[name] for name in outputs})
         .drop(key, spans, result)
