@@ -64,3 +64,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``data[starts[i]:ends[i]]`` for each ``i``, wherever they lie."""
+    lengths = ends - starts
+    steps = np.maximum((lengths + 7) >> 3, 1)
+    span, step = ragged(steps)
+    lanes = unaligned_words(np.pad(data, (0, 8)))[starts[span] + 8 * step]
+    lanes <<= (8 * np.maximum(8 * step + 8 - lengths[span], 0)).astype(np.uint64)
+    lanes += (step + lengths[span]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return np.add.reduceat(scramble(lanes), offsets_of(steps)[:-1])

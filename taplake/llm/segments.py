@@ -1,13 +1,14 @@
 """Cutting texts where no token can cross, so that work is balanced by bytes and a repeated word is encoded once."""
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from taplake.llm.arrays import binary_rows, flat_bytes
+from taplake.llm.arrays import binary_rows, flat_bytes, offsets_of, span_hashes
 
 BATCH_BYTES = 4 << 20
 
@@ -62,6 +63,44 @@ def _character_ending_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return codes
 
 
+@dataclass(frozen=True)
+class _SegmentIndex:
+    """``segments`` in the order in which they were met, and their ``hashes`` and ``places`` by ascending hash.
+
+    Each segment is hashed once, when it is added. Arrow's own look-ups would hash all of them again on every call.
+    """
+
+    segments: pa.Array
+    hashes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def empty(cls, kind: pa.DataType) -> "_SegmentIndex":
+        return cls(pa.array([], kind), np.empty(0, np.uint64), np.empty(0, np.int32))
+
+    def including(self, distinct: pa.Array) -> tuple["_SegmentIndex", np.ndarray]:
+        """The index with those of these segments added that it lacks, and the place of each of them there."""
+        data, offsets = flat_bytes(distinct)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        rows = np.argsort(hashes)
+        hashes = hashes[rows]
+        slots = np.searchsorted(self.hashes, hashes)
+        places, is_new = np.zeros(len(rows), np.int32), np.ones(len(rows), bool)
+        if len(self.segments):
+            places[rows] = self.places.take(slots, mode="clip")
+            # A hash only proposes a place. The bytes decide.
+            is_new = np.array(pc.not_equal(self.segments.take(places), distinct), bool)
+        segments = pa.concat_arrays([self.segments, distinct.filter(is_new)])
+        places[is_new] = np.arange(len(self.segments), len(segments))
+        added = is_new[rows]
+        all_hashes = np.insert(self.hashes, slots[added], hashes[added])
+        return _SegmentIndex(segments, all_hashes, np.insert(self.places, slots[added], places[rows[added]])), places
+
+    def first(self, count: int) -> "_SegmentIndex":
+        kept = self.places < count
+        return _SegmentIndex(self.segments[:count], self.hashes[kept], self.places[kept])
+
+
 class SegmentMemo:
     """What each Python worker has worked out for the segments that it has met, in at most ``max_bytes``.
 
@@ -76,26 +115,35 @@ class SegmentMemo:
     def look_up(self, segments: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The value of every segment. ``compute`` is given those that are new, each once, as strings."""
         store = self._store.value
-        known = store.get("segments", segments[:0])
-        coded = pc.dictionary_encode(pa.concat_arrays([known, segments]))
+        known = store.get("index") or _SegmentIndex.empty(segments.type)
+        coded = pc.dictionary_encode(segments)
+        index, places = known.including(coded.dictionary)
         # Arrow's allocator would hold on to the hash table's memory, which NumPy and tokenizers cannot reuse.
         pa.default_memory_pool().release_unused()
-        values = compute(coded.dictionary[len(known) :].cast(pa.string()))
-        if len(known):
+        values = compute(index.segments[len(known.segments) :].cast(pa.string()))
+        if len(known.segments):
             values = pa.concat_arrays([store["values"], values])
         # Frequent segments are met early, so the later half makes room when the memo is full.
-        _, offsets = flat_bytes(coded.dictionary)
-        kept = len(values) if offsets[-1] <= self._max_bytes else np.searchsorted(offsets[1:], self._max_bytes // 2)
-        store.update(segments=coded.dictionary[:kept], values=values[:kept])
-        return values.take(coded.indices[len(known) :])
+        if index.segments.total_values_length > self._max_bytes:
+            _, offsets = flat_bytes(index.segments)
+            index = index.first(np.searchsorted(offsets[1:], self._max_bytes // 2))
+        store.update(index=index, values=values[: len(index.segments)])
+        return values.take(places).take(coded.indices)
 
     def ids(
         self, texts: pa.Array, boundaries: Boundaries, encode: Callable[[pa.Array], pa.ListArray], batch_bytes: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets, given a function that encodes segments."""
+
+        # Arrow takes a binary value in one copy, but a list element by element.
+        def encode_as_bytes(segments: pa.Array) -> pa.Array:
+            encoded = encode(segments)
+            ids = np.asarray(encoded.flatten(), np.int32)
+            return binary_rows(ids, offsets_of(encoded.value_lengths().to_numpy()))
+
         parts, offsets = [np.empty(0, np.int32)], np.zeros(len(texts) + 1, np.int64)
         for segments, firsts in boundaries.batches(texts, batch_bytes):
-            encoded = self.look_up(segments, encode)
-            parts.append(encoded.flatten().to_numpy())
-            offsets += encoded.offsets.to_numpy()[firsts]
+            data, byte_offsets = flat_bytes(self.look_up(segments, encode_as_bytes))
+            parts.append(data.view(np.int32))
+            offsets += byte_offsets[firsts] // 4
         return np.concatenate(parts), offsets

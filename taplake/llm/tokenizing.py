@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from taplake.llm.arrays import list_rows, offsets_of
 from taplake.llm.segments import BATCH_BYTES, Boundaries, SegmentMemo
@@ -37,6 +37,12 @@ _FITS_IN_A_LINE = r"^[ \n][^\x01]*[^\x00-\x20\x{85}\x{180E}\pZ]$"
 _SEGMENTS_PER_LINE = 64
 _LINES_PER_CALL = 64
 
+# Latin, Greek and Cyrillic letters that stay letters under all of those steps. "İ" is lower-cased to one with a mark.
+_ALPHABETS = range(0x41, 0x250), range(0x386, 0x3CF), range(0x400, 0x500)
+_PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, itertools.chain(*_ALPHABETS)))) - {"İ"}
+_PLAIN_WORD = rf"^[ \n][{''.join(sorted(_PLAIN_LETTERS))}]+$"
+_WORD_END = "</w>"
+
 
 def vocabulary_path(name: str) -> str:
     """The vocabulary file of this name in the folder that ``TOKENIZER_DIR`` names."""
@@ -58,15 +64,17 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
         if batch_bytes < 1:
             raise ValueError("batch_bytes must be positive")
-        description = Path(path).read_text(encoding="utf-8")
-        tokenizer = Tokenizer.from_str(description)
+        content = Path(path).read_text(encoding="utf-8")
+        tokenizer, description = Tokenizer.from_str(content), json.loads(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.batch_bytes = batch_bytes
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._splits_words = _splits_words(json.loads(description))
-        rules = dict.fromkeys(" \n", _is_not_space) | dict.fromkeys(",.", string.ascii_letters.__contains__)
-        self._boundaries = Boundaries(rules if self._splits_words else {})
+        splits_words = _splits_words(description)
+        self._has_divider = splits_words and bool(tokenizer.encode(_DIVIDER[-1], add_special_tokens=False).ids)
+        self._plain_words = _PlainWordEncoder(description) if _marks_word_ends(description) else None
+        rules = dict.fromkeys(" \n", _is_not_space) | dict.fromkeys(",.", _PLAIN_LETTERS.__contains__)
+        self._boundaries = Boundaries(rules if splits_words else {})
         self._known_ids, self._known_counts = SegmentMemo(spark), SegmentMemo(spark)
 
     def counts(self, texts: pa.Array) -> np.ndarray:
@@ -84,29 +92,59 @@ class TextEncoder:
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         texts = segments.to_numpy(zero_copy_only=False)
-        in_line = np.array(pc.match_substring_regex(segments, _FITS_IN_A_LINE), bool) & self._splits_words
-        encoded = [list_rows(*self._encode(texts[~in_line].tolist()))]
-        if in_line.any():
-            encoded.append(self._encode_in_lines(texts[in_line].tolist()))
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(in_line, kind="stable"), kind="stable"))
-
-    def _encode_in_lines(self, segments: list[str]) -> pa.ListArray:
-        divider, _ = self._encode([_DIVIDER])
-        lines = [_DIVIDER.join(line) + _DIVIDER for line in itertools.batched(segments, _SEGMENTS_PER_LINE)]
-        ids, _ = self._encode(lines)
-        ends = np.flatnonzero(ids == divider[-1])
-        lengths = np.diff(ends, prepend=-1) - len(divider)
-        return list_rows(np.delete(ids, (ends[:, None] - np.arange(len(divider))).ravel()), offsets_of(lengths))
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, parts, lengths = self._tokenizer.value, [np.empty(0, np.int32)], []
-        for some in itertools.batched(texts, _LINES_PER_CALL):
-            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(itertools.chain.from_iterable(ids), np.int32))
-            lengths += map(len, ids)
-        return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
+        in_line = np.array(pc.match_substring_regex(segments, _FITS_IN_A_LINE), bool) & self._has_divider
+        is_plain = np.zeros(len(segments), bool)
+        if self._plain_words:
+            is_plain = np.array(pc.match_substring_regex(segments, _PLAIN_WORD), bool)
+        tokenizer, is_divided = self._tokenizer.value, in_line & ~is_plain
+        encoded = [list_rows(*_encode(tokenizer, texts[~in_line].tolist()))]
+        if is_divided.any():
+            encoded.append(_encode_in_lines(tokenizer, texts[is_divided].tolist()))
+        if is_plain.any():
+            encoded.append(self._plain_words(tokenizer, texts[is_plain].tolist()))
+        rows = np.concatenate([np.flatnonzero(chosen) for chosen in (~in_line, is_divided, is_plain)])
+        return pa.concat_arrays(encoded).take(np.argsort(rows, kind="stable"))
+
+
+class _PlainWordEncoder:
+    """Encodes words of plain letters with a vocabulary that marks the last token of every word.
+
+    The marks tell the words of a line apart, so they need no divider, and the steps that cannot change them are spared.
+    """
+
+    def __init__(self, description: dict):
+        vocabulary = description["model"]["vocab"]
+        self._lowers_case = {"type": "Lowercase"} in _steps(description, "normalizer", "normalizers")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def __call__(self, tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+        lean, as_bytes = Tokenizer(tokenizer.model), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        lean.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        if self._lowers_case:
+            lean.normalizer = normalizers.Lowercase()
+        ids, _ = _encode(lean, ["".join(line) for line in itertools.batched(words, _SEGMENTS_PER_LINE)])
+        return list_rows(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
+def _encode_in_lines(tokenizer: Tokenizer, segments: list[str]) -> pa.ListArray:
+    divider, _ = _encode(tokenizer, [_DIVIDER])
+    lines = [_DIVIDER.join(line) + _DIVIDER for line in itertools.batched(segments, _SEGMENTS_PER_LINE)]
+    ids, _ = _encode(tokenizer, lines)
+    ends = np.flatnonzero(ids == divider[-1])
+    lengths = np.diff(ends, prepend=-1) - len(divider)
+    return list_rows(np.delete(ids, (ends[:, None] - np.arange(len(divider))).ravel()), offsets_of(lengths))
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    # A task has one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    parts, lengths = [np.empty(0, np.int32)], []
+    for some in itertools.batched(texts, _LINES_PER_CALL):
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        parts.append(np.fromiter(itertools.chain.from_iterable(ids), np.int32))
+        lengths += map(len, ids)
+    return np.concatenate(parts), offsets_of(np.array(lengths, np.int64))
 
 
 def _is_not_space(character: str) -> bool:
@@ -114,20 +152,34 @@ def _is_not_space(character: str) -> bool:
     return not character.isspace() and character != "\u180e"
 
 
-def _splits_words(description: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        step = description.get(stage)
-        return step.get(members, [step]) if step else []
+def _steps(description: dict, stage: str, members: str) -> list[dict]:
+    step = description.get(stage)
+    return step.get(members, [step]) if step else []
+
 
+def _splits_words(description: dict) -> bool:
     def is_plain(token: dict) -> bool:
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
         return not looks_around and set(token["content"]).isdisjoint(" \n,." + _DIVIDER)
 
     model = description["model"]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and steps("pre_tokenizer", "pretokenizers") in _LOCAL_PRE_TOKENIZERS
+        all(step in _LOCAL_NORMALIZERS for step in _steps(description, "normalizer", "normalizers"))
+        and _steps(description, "pre_tokenizer", "pretokenizers") in _LOCAL_PRE_TOKENIZERS
         and all(map(is_plain, description["added_tokens"]))
         and model["type"] == "BPE"
         and not (model["dropout"] or model["unk_token"])
     )
+
+
+def _marks_word_ends(description: dict) -> bool:
+    """Whether a word of plain letters always reaches the model whole, and its last token alone has the end mark."""
+    model = description["model"]
+    return (
+        _splits_words(description)
+        and _WORD_SPLIT in _steps(description, "pre_tokenizer", "pretokenizers")
+        and not any(set(token["content"]).isdisjoint(string.punctuation) for token in description["added_tokens"])
+        and model.get("end_of_word_suffix") == _WORD_END
+        and not (model.get("continuing_subword_prefix") or model.get("ignore_merges"))
+        and all(symbol + _WORD_END in model["vocab"] for symbol in pre_tokenizers.ByteLevel.alphabet())
+    )

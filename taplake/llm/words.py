@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from taplake.llm.arrays import flat_bytes, offsets_of, ragged, scramble, unaligned_words
+from taplake.llm.arrays import flat_bytes, offsets_of, scramble, span_hashes
 
 SPACES = r"\x20\x09-\x0D"
 
@@ -86,7 +86,7 @@ class RunHasher:
             np.cumprod(np.full(len(words), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
         )
         self._sums = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(_word_hashes(words) * powers, out=self._sums[1:])
+        np.cumsum(span_hashes(words.data, words.starts, words.ends) * powers, out=self._sums[1:])
 
     def at(self, firsts: np.ndarray, length: int) -> np.ndarray:
         """The hashes of the runs of ``length`` words that start at these words."""
@@ -96,13 +96,3 @@ class RunHasher:
         """The hashes of all runs of ``length`` words, those that cross from one text into the next included."""
         sums = self._sums[length:] - self._sums[:-length]
         return scramble(sums * self._inverse_powers[: len(sums)])
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    lengths = words.ends - words.starts
-    steps = (lengths + 7) >> 3
-    word, step = ragged(steps)
-    lanes = unaligned_words(np.pad(words.data, (0, 8)))[words.starts[word] + 8 * step]
-    lanes <<= (8 * np.maximum(8 * step + 8 - lengths[word], 0)).astype(np.uint64)
-    lanes += (step + lengths[word]).astype(np.uint64) * np.uint64(_BASE)
-    return np.add.reduceat(scramble(lanes), offsets_of(steps)[:-1])
