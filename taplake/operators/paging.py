@@ -6,10 +6,11 @@ brings no records. That is found by aggregation, so pages may be fetched and log
 feed of any length is spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
+from taplake.functions.columns import let
 from taplake.functions.json_text import array_elements, array_length, is_json, parse_exact
 from taplake.functions.times import utc_hour
 from taplake.operators.joins import lookup
@@ -119,11 +120,30 @@ def pulled_pages(responses: DataFrame, pulls: DataFrame) -> DataFrame:
     return read.where(F.col("page").between(1, F.col("stop_page") - 1)).drop("stop_page")
 
 
+def _tally(ids: Column) -> Column:
+    """Each distinct ``id`` of an array without nulls, with the ``times`` it occurs there."""
+
+    def entry(id_: Column, times: Column) -> Column:
+        return F.struct(id_.alias("id"), times.alias("times"))
+
+    def runs(ordered: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.size(ordered) - 1)
+        firsts = F.filter(positions, lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at - 1)))
+        lasts = F.filter(positions, lambda at: ~ordered[at].eqNullSafe(F.get(ordered, at + 1)))
+        return F.zip_with(firsts, lasts, lambda first, last: entry(ordered[first], last - first + 1))
+
+    # Only an array with repeats has to be sorted.
+    all_differ = F.size(F.array_distinct(ids)) == F.size(ids)
+    once_each = F.transform(ids, lambda id_: entry(id_, F.lit(1)))
+    return F.when(all_differ, once_each).otherwise(let(F.sort_array(ids), runs))
+
+
 def served_twice(responses: DataFrame) -> DataFrame:
     """The ids that one attempt served more than once, with how often and on which pages.
 
     A listing that shifts while it is being paged repeats records, and these would inflate gold. Only ids
-    are shuffled, never bodies.
+    are shuffled, never bodies, and only once. A long feed is spread over all tasks by its ids, and a hot id
+    shrinks to one row per logged page before the shuffle.
     """
     body, with_id = F.col("body"), StructType().add("id", VariantType())
     # An array that holds anything but objects has to be taken apart element by element.
@@ -132,16 +152,32 @@ def served_twice(responses: DataFrame) -> DataFrame:
         F.transform(array_elements(body), lambda element: F.from_json(element, with_id)),
     )
     ids = F.transform(records, lambda r: F.when(F.schema_of_variant(r["id"]) == "STRING", r["id"].cast("string")))
+    # This tells a response that was logged twice from another answer to the very same request.
+    answer = F.xxhash64(F.to_json("ids"))
     served = (
         responses.where(is_ok(F.col("status")))
         .select(*PAGE, ids.alias("ids"))
-        .distinct()
-        .select(*PAGE, F.explode(F.array_compact("ids")).alias("id"))
+        .select(*PAGE, answer.alias("answer"), F.array_compact("ids").alias("ids"))
+        .select(*PAGE, "answer", F.inline(_tally(F.col("ids"))))
     )
+    # A feed's pulls repeat its ids, which compress well side by side. The number of partitions is given
+    # because Spark would merge them by their compressed size, and so leave each task more rows to sort.
+    partitions = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The windows share one sort, where aggregates would each hold a hash table of nearly all the rows.
+    same_id = Window.partitionBy("id", *ATTEMPT)
+    by_page = same_id.orderBy("page", "answer")
+    totals = {
+        "times_served": F.sum("times").over(same_id),
+        "first_page": F.min("page").over(same_id),
+        "last_page": F.max("page").over(same_id),
+    }
     return (
-        served.groupBy(*ATTEMPT, "id")
-        .agg(F.count("*").alias("times_served"), F.min("page").alias("first_page"), F.max("page").alias("last_page"))
-        .where(F.col("times_served") > 1)
+        served.repartition(partitions, *FEED, "id")
+        .withColumns({"row_no": F.row_number().over(by_page), "first_copy": F.rank().over(by_page)})
+        .where(F.col("row_no") == F.col("first_copy"))
+        .withColumns(totals)
+        .where((F.col("row_no") == 1) & (F.col("times_served") > 1))
+        .select(*ATTEMPT, "id", *totals)
     )
 
 

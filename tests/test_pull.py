@@ -16,7 +16,7 @@ from taplake.plans.bronze import PullReport, describe_pulls, feed_status, land_p
 from taplake.sources.pulls import PAGES_PER_FILE, read_pulls
 from taplake.sources.service import ServiceClient, http_get, page_url
 from tests.fake_service import END, ERROR, HTML, LOST, page, publish_feed, response_log
-from tests.support import assert_same_rows, data_files, day, table
+from tests.support import PAGES, assert_same_rows, at, data_files, day, table
 
 
 def landed_ids(spark, path) -> dict[int, list[str]]:
@@ -208,3 +208,30 @@ def test_only_string_ids_of_objects_count_as_served_twice(spark):
     log = response_log(spark, {(1, 1, 1): [page("a", "b", "b"), ERROR, odd, (500, odd[1])], (1, 1, 2): [page("a")]})
     served = paging.served_twice(log.union(log)).select("attempt", "id", "times_served", "first_page", "last_page")
     assert_same_rows(served, [(1, "a", 2, 1, 3), (1, "b", 2, 1, 1)])
+
+
+def test_repeats_on_a_page_and_across_pages_add_up_within_each_attempt(spark):
+    pages = [page("b", "a", "b", "", "b"), page("c"), END, (200, None), page("", "b", "a", "a")]
+    log = response_log(spark, {(1, 1, 1): pages, (1, 1, 2): pages[:2], (1, 2, 1): pages[1:2], (2, 1, 1): pages[1:2]})
+    assert_same_rows(
+        paging.served_twice(log.union(log).union(log.where("page = 1"))),
+        [
+            (1, day(1), 1, "", 2, 1, 5),
+            (1, day(1), 1, "a", 3, 1, 5),
+            (1, day(1), 1, "b", 4, 1, 5),
+            (1, day(1), 2, "b", 3, 1, 1),
+        ],
+    )
+    assert paging.served_twice(log.limit(0)).isEmpty()
+
+
+def test_different_answers_to_one_request_all_count_and_their_copies_do_not(spark):
+    # These responses are made up for the test.
+    answers = [page("a", "b"), page("b", "a"), page("a"), (200, '[{"id": "a"}, {}]'), page("a", name="Same ids")]
+    log = table(spark, PAGES, [(1, day(1), 1, 1, at(1), *answer) for answer in answers] * 2)
+    assert_same_rows(paging.served_twice(log).select("id", "times_served"), [("a", 4), ("b", 2)])
+
+
+def test_pages_with_null_keys_are_audited_like_any_other(spark):
+    log = table(spark, PAGES, [(None, None, None, number, None, *page("a", None, None)) for number in (None, 2)] * 2)
+    assert_same_rows(paging.served_twice(log), [(None, None, None, "a", 2, 2, 2)])

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from taplake.catalog import LOCATION, TYPE_AND_LOCATION
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
+from taplake.operators.paging import served_twice
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.queries import all_queries
 from taplake.session import session_settings
 from taplake.sources.silver import read_silver
+from tests.fake_service import page, response_log
 from tests.support import data_files
 
 ROWS = 60_000
@@ -68,6 +70,19 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query and give the number of rows that each of its shuffles wrote."""
+
+    def written(node) -> list[int]:
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [count for index in range(children.size()) for count in written(children.apply(index))]
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return written(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_never_join_all_rows_with_all(spark, odd_dir, plan_of, name):
     plan = plan_of(all_queries()[name](spark, odd_dir))
@@ -108,3 +123,16 @@ def test_a_lookup_spreads_a_hot_key_over_many_tasks(spark, skewed):
         rows = joined.select("name", "brewery_count", F.spark_partition_id().alias("task")).toPandas()
     assert len(rows) == ROWS and rows.brewery_count.max() == ROWS / 3
     assert rows.task.value_counts().max() < ROWS / 10
+
+
+def test_served_ids_are_shuffled_once_and_a_hot_id_as_one_row_per_page(spark):
+    log = response_log(spark, {(1, 1, 1): [page(str(number), *["hot"] * 49) for number in range(20)]})
+    assert shuffled_rows(served_twice(log)) == [2 * 20]
+
+
+def test_one_long_attempt_is_audited_by_many_tasks(spark):
+    pages = [page(*map(str, range(start, start + 50))) for start in range(0, 2_000, 50)]
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        served = served_twice(response_log(spark, {(1, 1, 1): pages * 2}))
+        rows = served.select(F.spark_partition_id().alias("task")).toPandas()
+    assert len(rows) == 2_000 and rows.task.value_counts().max() < 200
