pull_diff: shuffle the pulled records once, by id

Symptom: The diff shuffled 68 MB to read 29 MB of pulls.
Evidence: 41 MB went by id and date to choose each day's newest record, then nearly the same rows, 27 MB, went by id to compare the days.
Fix: Group each date as a session window, which Spark shuffles by id alone and still reduces in each task first, so a hot id stays small. The comparison reuses that shuffle and its sort. To keep the sorted rows from growing, the location travels as one key and the fetch order only once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 178 -> 193 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 423 -> 422 s, shuffle 4.57 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 218 -> 201 MB; with hot keys, at 1 GB of input CPU 183 -> 186 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taplake.catalog import TYPE_AND_LOCATION
+from taplake.catalog import LOCATION, TYPE, TYPE_AND_LOCATION
 from taplake.functions.columns import named
 from taplake.operators.locations import with_place_keys
 from taplake.operators.pull_days import with_adjacent_days
@@ -16,14 +16,19 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 # The fields whose change makes a new version of a brewery.
 TRACKED = ("name", *TYPE_AND_LOCATION)
 
+# The day number that stands for a null date. It lies before every real one, just as null sorts first.
+_NO_DAY = -(2**32)
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **totals: Column) -> DataFrame:
+
+def keep_last(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *, drop: Sequence[str] = (), **totals: Column
+) -> DataFrame:
     """Per key, the whole row that is last in ``order``, with any further aggregates named by keyword.
 
     This aggregates instead of ranking in a window, so a hot key shrinks to one row in each task before
-    the shuffle. A total replaces the column of its name.
+    the shuffle. A total replaces the column of its name. Columns in ``drop`` can serve the order, but are not kept.
     """
-    others = [name for name in rows.columns if name not in keys and name not in totals]
+    others = [name for name in rows.columns if name not in (*keys, *totals, *drop)]
     last = F.max_by(F.struct(*map(named, others)), F.struct(*order)).alias("_last")
     aggregated = rows.groupBy(*keys).agg(last, *[total.alias(name) for name, total in totals.items()])
     return aggregated.select(*keys, "_last.*", *totals)
@@ -44,18 +49,38 @@ def deduplicate(records: DataFrame) -> DataFrame:
     return kept.select(*map(named, records.columns), "copy_count")
 
 
+def _day_window(date: Column) -> Column:
+    """A session window that holds exactly one date, in any time zone: its start counts days as seconds."""
+    day_number = F.coalesce(F.unix_date(date), F.lit(_NO_DAY))
+    return F.session_window(F.timestamp_seconds(day_number), "1 millisecond")
+
+
+def _date_of(day_window: Column) -> Column:
+    return F.date_from_unix_date(F.nullif(F.unix_seconds(day_window["start"]), F.lit(_NO_DAY)).cast("int"))
+
+
 def daily_records(pulls: DataFrame) -> DataFrame:
     """The tracked fields of each id's newest record on each pull date.
 
-    This leaves at most one row per id and day, which bounds every window over an id.
+    This leaves at most one row per id and day, which bounds every window over an id. The rows come
+    partitioned by id and sorted by ``day``, so a window in that order needs no further shuffle or sort.
     """
-    narrow = identified(pulls).select("id", "pull_date", *FETCH_ORDER, *TRACKED)
-    return with_place_keys(keep_last(narrow, ["id", "pull_date"], FETCH_ORDER)).drop(*FETCH_ORDER)
+    # Grouped by id and date, the rows would be shuffled by both. With the date as a session window Spark
+    # shuffles by id alone, and unlike after repartition("id") a hot id still shrinks before the shuffle.
+    day = _day_window(F.col("pull_date"))
+    # One string takes less room than three. Place keys are never empty and hold no '/', so it can be split again.
+    location = F.concat_ws("/", *[F.coalesce(name, F.lit("")) for name in LOCATION])
+    narrow = with_place_keys(identified(pulls)).select(
+        "id", day.alias("day"), *FETCH_ORDER, location.alias("location"), TYPE, "name"
+    )
+    places = [F.nullif(F.split("location", "/")[index], F.lit("")).alias(name) for index, name in enumerate(LOCATION)]
+    newest = keep_last(narrow, ["id", "day"], FETCH_ORDER, drop=FETCH_ORDER)
+    return newest.select("id", "day", _date_of(F.col("day")).alias("pull_date"), "name", TYPE, *places)
 
 
 def diff_pulls(pulls: DataFrame) -> DataFrame:
     """The ids added, removed or changed from each pull to the next, with the names of the changed fields."""
-    by_day = Window.partitionBy("id").orderBy("pull_date")
+    by_day = Window.partitionBy("id").orderBy("day")
     differing = [F.when(~F.col(name).eqNullSafe(F.lag(name).over(by_day)), name) for name in TRACKED]
     sightings = with_adjacent_days(daily_records(pulls), pulls).select(
         "id",
@@ -92,7 +117,7 @@ def history(pulls: DataFrame) -> DataFrame:
     A version is valid from its first pull until the next version begins. Days on which the brewery was
     not pulled do not end it, and a return to earlier values starts a new one.
     """
-    by_day = Window.partitionBy("id").orderBy("pull_date")
+    by_day = Window.partitionBy("id").orderBy("day")
     values = F.struct(*TRACKED)
     starts_version = ~values.eqNullSafe(F.lag(values).over(by_day))
     versions = (

@@ -12,12 +12,13 @@ from taplake.catalog import LOCATION, TYPE_AND_LOCATION
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
 from taplake.operators.paging import served_twice
+from taplake.operators.versions import diff_pulls
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.queries import all_queries
 from taplake.session import session_settings
 from taplake.sources.silver import read_silver
 from tests.fake_service import page, response_log
-from tests.support import data_files
+from tests.support import PULLS, data_files, fetch, table
 
 ROWS = 60_000
 
@@ -61,6 +62,16 @@ def skewed(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=16).withColumns({**columns, "name": F.md5(number.cast("string"))})
 
 
+@pytest.fixture
+def hot_pulls(spark, tmp_path) -> DataFrame:
+    """Three daily pulls, each a file with 100 ordinary ids and 1,000 fetches of one more."""
+    ids = [*map(str, range(100)), *["hot"] * 1_000]
+    for number in (1, 2, 3):
+        fetches = [fetch(fetch_id, number, id=id_) for fetch_id, id_ in enumerate(ids, number * len(ids))]
+        table(spark, PULLS, fetches).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    return spark.read.parquet(str(tmp_path))
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows: DataFrame) -> str:
@@ -136,3 +147,10 @@ def test_one_long_attempt_is_audited_by_many_tasks(spark):
         served = served_twice(response_log(spark, {(1, 1, 1): pages * 2}))
         rows = served.select(F.spark_partition_id().alias("task")).toPandas()
     assert len(rows) == 2_000 and rows.task.value_counts().max() < 200
+
+
+def test_a_diff_shuffles_and_sorts_its_records_once_after_a_hot_id_has_shrunk(hot_pulls, plan_of):
+    *calendar, records = sorted(shuffled_rows(diff_pulls(hot_pulls)))
+    assert records == 3 * 101 and max(calendar) < 100
+    # One sort on either side of the shuffle.
+    assert len(re.findall(r"\(\d+\) Sort\b", plan_of(diff_pulls(hot_pulls)))) == 2

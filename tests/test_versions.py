@@ -1,7 +1,12 @@
 """Following breweries and counts from one pull to the next."""
 
+from datetime import date
+
+import pytest
+
 from taplake.operators.pull_days import count_changes, daily_counts, volume_check
 from taplake.operators.versions import deduplicate, diff_pulls, history
+from taplake.session import session_settings
 from tests.support import PULLS, assert_same_rows, breweries, day, fetch, table
 
 
@@ -36,6 +41,42 @@ def test_pulls_are_compared_with_the_one_before_even_across_a_gap(spark):
     )
 
 
+def test_the_diff_copes_with_copies_ties_and_nulls(spark):
+    pulls = [
+        fetch(1, 1, id="tied", name="Old"),
+        fetch(3, 2, id="tied", name="New"),
+        fetch(2, 2, id="tied", name="Old"),
+        fetch(4, 2, id="tied", name="Old", fetched_at=None),
+        fetch(5, 1, id="", name="", state=" "),
+        fetch(6, 2, id="", brewery_type=""),
+        fetch(7, 1, id="moved", country="a/b"),
+        fetch(8, 2, id="moved", country="a", state="b"),
+        fetch(9, 1, id="undated", pull_date=None),
+        fetch(10, 2, id="undated"),
+        fetch(11, 2, name="No id"),
+    ]
+    assert_same_rows(
+        diff_pulls(table(spark, PULLS, pulls * 2)),
+        [
+            (day(2), "tied", "changed", "name"),
+            (day(2), "", "changed", "name,brewery_type"),
+            (day(2), "moved", "changed", "country,state"),
+            (None, "undated", "removed", None),
+            (day(2), "undated", "added", None),
+        ],
+    )
+    assert diff_pulls(table(spark, PULLS, [])).isEmpty()
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Apia"])
+def test_every_date_is_a_pull_of_its_own_in_any_time_zone(spark, zone):
+    # Apia's clocks skipped 30 December 2011.
+    dates = [date.min, date(1969, 12, 31), date(1970, 1, 1), date(2011, 12, 30), date(2011, 12, 31), date.max]
+    pulls = [fetch(number, 1, id="a", name=str(number), pull_date=on) for number, on in enumerate(dates)]
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert_same_rows(diff_pulls(table(spark, PULLS, pulls)), [(on, "a", "changed", "name") for on in dates[1:]])
+
+
 def test_a_missed_day_does_not_end_a_version_and_a_return_starts_a_new_one(spark):
     names = {1: None, 3: None, 4: "New", 6: None, 7: None}
     pulls = table(spark, PULLS, [fetch(number, number, id="a", name=name) for number, name in names.items()])
