brewery_history: build the versions in the sorted pass after its one shuffle

Symptom: The history shuffled 78 MB to read 29 MB of pulls, and its largest task held 87 MB.
Evidence: The records moved twice, 41 MB by id and date and 37 MB by id. Shuffling the daily records by id alone (previous commit) left 35 MB, but the task behind it still held 71 MB for two sorts and two hash aggregates.
Fix: Keep the last record of each version and take its dates from its neighbours, instead of grouping and sorting again. Every step now reuses the one shuffle and its sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 201 -> 197 s, shuffle 0.83 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 214 -> 75 MB; at 6 GB of input CPU 523 -> 422 s, shuffle 5.31 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 293 -> 201 MB; with hot keys, at 1 GB of input CPU 214 -> 203 s, shuffle 0.84 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 294 -> 75 MB.

@@ -119,13 +119,23 @@ def history(pulls: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("id").orderBy("day")
     values = F.struct(*TRACKED)
-    starts_version = ~values.eqNullSafe(F.lag(values).over(by_day))
-    versions = (
+    # A version's last record stands for it. Unlike grouping, filtering keeps the order that the shuffle left.
+    last_records = (
         daily_records(pulls)
-        .withColumn("starts_version", starts_version)
-        .withColumn("version_no", F.count_if("starts_version").over(by_day).cast("int"))
-        .groupBy("id", "version_no", *TRACKED)
-        .agg(F.min("pull_date").alias("valid_from"), F.max("pull_date").alias("last_seen"))
+        .withColumns(
+            {
+                "ends_version": ~values.eqNullSafe(F.lead(values).over(by_day)),
+                "first_seen": F.min("pull_date").over(by_day),
+                "valid_to": F.lead("pull_date").over(by_day),
+            }
+        )
+        .where("ends_version")
+    )
+    return last_records.select(
+        "id",
+        F.row_number().over(by_day).alias("version_no"),
+        *TRACKED,
+        F.coalesce(F.lag("valid_to").over(by_day), "first_seen").alias("valid_from"),
+        "valid_to",
+        F.col("pull_date").alias("last_seen"),
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version_no"))
-    return versions.select("id", "version_no", *TRACKED, "valid_from", valid_to.alias("valid_to"), "last_seen")

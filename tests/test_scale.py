@@ -12,7 +12,7 @@ from taplake.catalog import LOCATION, TYPE_AND_LOCATION
 from taplake.operators.counts import count_by
 from taplake.operators.joins import lookup
 from taplake.operators.paging import served_twice
-from taplake.operators.versions import diff_pulls
+from taplake.operators.versions import diff_pulls, history
 from taplake.plans.silver import SilverTable, store_silver
 from taplake.queries import all_queries
 from taplake.session import session_settings
@@ -154,3 +154,9 @@ def test_a_diff_shuffles_and_sorts_its_records_once_after_a_hot_id_has_shrunk(ho
     assert records == 3 * 101 and max(calendar) < 100
     # One sort on either side of the shuffle.
     assert len(re.findall(r"\(\d+\) Sort\b", plan_of(diff_pulls(hot_pulls)))) == 2
+
+
+def test_a_history_takes_one_shuffle_and_one_sorted_pass_after_a_hot_id_has_shrunk(hot_pulls, plan_of):
+    assert shuffled_rows(history(hot_pulls)) == [3 * 101]
+    steps = re.findall(r"\(\d+\) (Sort|Exchange|HashAggregate)\b", plan_of(history(hot_pulls)))
+    assert steps == ["Sort", "Exchange", "Sort"]

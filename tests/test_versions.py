@@ -86,6 +86,32 @@ def test_a_missed_day_does_not_end_a_version_and_a_return_starts_a_new_one(spark
     )
 
 
+def test_the_history_copes_with_copies_ties_and_nulls(spark):
+    pulls = [
+        fetch(1, 1, id="", country="A/B", state=" ", city="東京"),
+        fetch(3, 2, id="", country="a b", city="--"),
+        fetch(2, 2, id="", name="Superseded"),
+        fetch(4, 1, id="undated", pull_date=None),
+        fetch(5, 1, id="continued", pull_date=None),
+        fetch(6, 2, id="continued"),
+        fetch(7, 3, id="continued"),
+        fetch(8, 1, id="renamed", pull_date=None),
+        fetch(9, 2, id="renamed", name=""),
+        fetch(10, 2, name="No id"),
+    ]
+    assert_same_rows(
+        history(table(spark, PULLS, pulls * 2)),
+        [
+            ("", 1, None, None, "a_b", None, "_", day(1), None, day(2)),
+            ("undated", 1, None, None, None, None, None, None, None, None),
+            ("continued", 1, None, None, None, None, None, day(2), None, day(3)),
+            ("renamed", 1, None, None, None, None, None, None, day(2), None),
+            ("renamed", 2, "", None, None, None, None, day(2), None, day(2)),
+        ],
+    )
+    assert history(table(spark, PULLS, [])).isEmpty()
+
+
 def test_a_drop_of_more_than_a_tenth_is_flagged(spark):
     sizes = {(1, "us"): 10, (2, "us"): 9, (5, "us"): 8, (2, None): 1}
     rows = [(number, country) for (number, country), size in sizes.items() for _ in range(size)]
