pull_diff: join the pull calendar on a day number

Symptom: A task that compares pulls held 36 MB, about twice what its sort needs.
Evidence: The broadcast calendar has one row per pull, but under a date key Spark gives its hash table a whole memory page, in the same task that sorts the records.
Fix: Join on the date's day number, for which Spark builds its compact table of integer keys. The calendar still has at most one row per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 178 -> 193 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB; at 6 GB of input CPU 423 -> 422 s, shuffle 4.57 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 218 -> 201 MB; with hot keys, at 1 GB of input CPU 183 -> 186 s, shuffle 0.72 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 143 -> 75 MB.

@@ -26,13 +26,15 @@ def _date_at(offset: int) -> Column:
 
 def with_adjacent_days(rows: DataFrame, pulls: DataFrame) -> DataFrame:
     """Add the ``previous_date`` and ``next_date`` on which ``pulls`` has rows; null at either end."""
+    # Joined on a date instead of a number, even a few broadcast rows would take up a whole page of memory.
+    day_number = F.unix_date("pull_date")
     days = (
         _pull_dates(pulls)
         .select("dates", F.posexplode("dates").alias("index", "pull_date"))
-        .select("pull_date", _date_at(-1).alias("previous_date"), _date_at(1).alias("next_date"))
+        .select(day_number.alias("_day_number"), _date_at(-1).alias("previous_date"), _date_at(1).alias("next_date"))
     )
     # At most one row per calendar day, however large the pulls are.
-    return rows.join(F.broadcast(days), "pull_date", "left")
+    return rows.join(F.broadcast(days), day_number == F.col("_day_number"), "left").drop("_day_number")
 
 
 def daily_counts(pulls: DataFrame, keys: Sequence[str] = TYPE_AND_LOCATION, name: str = COUNT) -> DataFrame:

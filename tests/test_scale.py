@@ -160,3 +160,8 @@ def test_a_history_takes_one_shuffle_and_one_sorted_pass_after_a_hot_id_has_shru
     assert shuffled_rows(history(hot_pulls)) == [3 * 101]
     steps = re.findall(r"\(\d+\) (Sort|Exchange|HashAggregate)\b", plan_of(history(hot_pulls)))
     assert steps == ["Sort", "Exchange", "Sort"]
+
+
+def test_the_calendar_of_a_diff_is_broadcast_under_a_numeric_key(hot_pulls, plan_of):
+    [key] = re.findall(r"HashedRelationBroadcastMode\((.*)\)", plan_of(diff_pulls(hot_pulls)))
+    assert "bigint" in key
